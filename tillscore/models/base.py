@@ -15,7 +15,7 @@ from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
 from tillscore.session import cached
 
 _MAX_ROWS_PER_TASK = 250_000
-_MIN_ROWS_PER_TASK = 4_000
+_MIN_ROWS_PER_TASK = 8_000
 _TASK_WAVE = 8
 
 

@@ -20,6 +20,8 @@ from tillscore.sources.scratch import checkpoint_root
 FOREST = "random_forest"
 BOOSTED = "boosted_trees"
 LEARNING_RATE = 0.3
+# MLlib does not shrink leaf values, so without a floor deep trees spend their splits on single customers.
+MIN_BOOSTED_LEAF_ROWS = 20
 
 ENSEMBLE_CLASSES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassificationModel}
 
@@ -81,7 +83,7 @@ def fit_trees(
     if model_type == FOREST:
         estimator = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
     else:
-        estimator = GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE)
+        estimator = GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE, minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS)
     examples = rows.select(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         _vector([column_sql(name) for name in training.features]).alias(

@@ -43,9 +43,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark work side by side and return the results in order."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
