@@ -12,8 +12,9 @@ from tillscore.operators.profiles import (
     popularity_counts,
 )
 from tillscore.operators.rfm import customer_activity, rfm_from_activity
-from tillscore.schema import CUSTOMER
+from tillscore.schema import CUSTOMER, TRANSACTION
 from tillscore.session import cached
+from tillscore.sources.tables import Source, read_table, read_transactions
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
 
@@ -63,3 +64,20 @@ class CustomerStore:
                 untouched = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns)
                 profiles = untouched.union(recomputed).join(customer_popularity(transactions, counts), CUSTOMER)
                 self.profiles.replace(profiles.select(*stored.columns), version)
+
+
+def run_refresh_job(
+    spark: SparkSession, deliveries: Source, output: str, transactions: Source | None = None
+) -> DataFrame:
+    """Merge deliveries into the history under ``output`` and bring its customer profiles up to date.
+
+    The first run needs ``transactions``, the history so far; later runs ignore them.
+    """
+    deliveries = read_table(spark, deliveries, "the deliveries", [TRANSACTION, "delivery_id", "received_at"])
+    store = CustomerStore(spark, output)
+    if transactions is not None and store.history.version() is None:
+        store.history.start(read_transactions(spark, transactions, [TRANSACTION, CUSTOMER]))
+    store.refresh_profiles()
+    store.history.merge(deliveries)
+    store.refresh_profiles()
+    return store.profiles.read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscore.operators.profiles import customer_profiles, with_frequencies, with_transaction_features
 from tillscore.operators.reshape import long_form
 from tillscore.plans.features import run_feature_job
-from tillscore.plans.refresh import CustomerStore
+from tillscore.plans.refresh import run_refresh_job
 from tillscore.queries.ingestion import MERGED_TRANSACTIONS_SQL
 from tillscore.queries.shared import stacked_sql, timed_sql
 from tillscore.schema import CUSTOMER, TIME, TRANSACTION
@@ -33,10 +33,8 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles of the history, bring them up to date with the deliveries and return them."""
-    store = profiled_store(spark, data_dir)
-    store.history.merge(load_table(spark, data_dir, "incoming_transactions"))
-    store.refresh_profiles()
-    return store.profiles.read()
+    history, deliveries = (load_table(spark, data_dir, f"{name}_transactions") for name in ("raw", "incoming"))
+    return run_refresh_job(spark, deliveries, work_folder(spark, "customers"), history)
 
 
 def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +43,6 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form(result.table, CUSTOMER)
 
 
-def profiled_store(spark: SparkSession, data_dir: str) -> CustomerStore:
-    """A new store with the folder's transaction history and its profiles."""
-    store = CustomerStore(spark, work_folder(spark, "customers"))
-    store.history.start(load_table(spark, data_dir, "raw_transactions"))
-    store.refresh_profiles()
-    return store
-
-
 def _transaction_features_sql(transactions: str) -> str:
     return f"""
         SELECT *, hour(ts) AS transaction_hour, day(ts) AS transaction_day, month(ts) AS transaction_month,

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.functions.names import feature_names
 from tillscore.operators.encoding import SparseOneHot
+from tillscore.operators.history import apply_deliveries
 from tillscore.operators.imputation import approximate_medians, fill_levels, fill_numbers, medians, modes
 from tillscore.operators.preprocessing import Preprocessor, fit_scalings
+from tillscore.operators.profiles import customer_profiles
 from tillscore.operators.reshape import long_form
 from tillscore.operators.selection import feature_variances, keep_selected
-from tillscore.queries.features import PROFILES_SQL, REFRESHED_PROFILES_SQL, preprocessed_sql, profiled_store
+from tillscore.queries.features import PROFILES_SQL, REFRESHED_PROFILES_SQL, preprocessed_sql
 from tillscore.queries.shared import FEATURE_VALUES_SQL, MONEY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from tillscore.schema import CUSTOMER, TRANSACTION
 from tillscore.session import concurrently
@@ -52,15 +54,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the history's profiles, then apply the reloaded state to refreshed ones."""
-    store = profiled_store(spark, data_dir)
-    history_profiles, saved = store.profiles.read(), f"{work_folder(spark, 'preprocessor')}/preprocessor.json"
-
-    def refresh() -> None:
-        store.history.merge(load_table(spark, data_dir, "incoming_transactions"))
-        store.refresh_profiles()
-
-    concurrently(spark, lambda: Preprocessor.fit(history_profiles, impute=False).save(spark, saved), refresh)
-    return long_form(Preprocessor.load(spark, saved).transform(store.profiles.read()), CUSTOMER)
+    history, deliveries = (load_table(spark, data_dir, f"{name}_transactions") for name in ("raw", "incoming"))
+    saved = f"{work_folder(spark, 'preprocessor')}/preprocessor.json"
+    _, later_profiles = concurrently(
+        spark,
+        lambda: Preprocessor.fit(materialize(customer_profiles(history)), impute=False).save(spark, saved),
+        lambda: materialize(customer_profiles(apply_deliveries(history, deliveries))),
+    )
+    return long_form(Preprocessor.load(spark, saved).transform(later_profiles), CUSTOMER)
 
 
 def variance_select(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
