@@ -68,13 +68,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 @pytest.mark.parametrize("compact_after", [1, 2, 16])
 def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_after):
-    table = VersionedTable(spark, str(tmp_path), "key", compact_after)
+    table = VersionedTable(spark, str(tmp_path), "key", compact_after, null_key=True)
     table.replace(frame(spark, "key int, value string", [(1, "a"), (1, "again"), (2, "b"), (2, "b"), (None, "guest")]))
     table.upsert(frame(spark, "key int, value string", [(1, "new"), (3, "c")]))
     table.upsert(frame(spark, "key int, value string", [(1, None), (None, "guests")]))
     table.upsert(frame(spark, f"key int, value string, {REMOVED} boolean", [(3, None, True), (4, "d", False)]))
 
-    reopened = VersionedTable(spark, str(tmp_path), "key")
+    reopened = VersionedTable(spark, str(tmp_path), "key", null_key=True)
     assert_same_rows(reopened.read(), [(1, None), (2, "b"), (2, "b"), (4, "d"), (None, "guests")])
     assert_same_rows(reopened.read(1), [(1, "new"), (2, "b"), (2, "b"), (3, "c"), (None, "guest")])
     assert_same_rows(reopened.changed_rows(1, 3).select("key"), [(1,), (None,), (3,), (4,)])

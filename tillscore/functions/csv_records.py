@@ -6,6 +6,7 @@ to quarantine needs a yes or no instead, which these patterns give.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Field texts that stand for a missing value.
 NULL_TEXTS = ("", "NA", "NaN", "null")
@@ -16,6 +17,12 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def is_plainly_valid(line: Column, schema: StructType) -> Column:
+    """Whether a line is unquoted and holds only short, ordinary numbers; other lines may be valid too."""
+    plain = {"bigint": r"(?:-?[0-9]{1,18}+)?", "double": r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?)?", "string": r'[^",]*+'}
+    return line.rlike(r"\A" + ",".join(plain[field.dataType.simpleString()] for field in schema) + r"\z")
+
+
 def null_if_missing(field: Column) -> Column:
     """The field's text, or null if it is one of ``NULL_TEXTS``."""
     return F.when(~field.isin(*NULL_TEXTS), field)

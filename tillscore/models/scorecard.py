@@ -1,5 +1,6 @@
 """The classic scorecard: informative features, replaced by their weight of evidence, in a logistic model."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,8 +65,8 @@ def _encode(rows: DataFrame, bins: Bins, evidence: list[dict]) -> DataFrame:
     def weight_sql(name: str) -> str:
         edges = bins.edges[name]
         by_bin = ", ".join(double_sql(weights.get((name, number), 0.0)) for number in range(GAP_BIN, len(edges) + 1))
-        above = "".join(f" + int({column_sql(name)} > {double_sql(edge)})" for edge in edges)
-        return f"get(array({by_bin}), IF({finite_sql(name)} IS NULL, 0, 1{above}))"
+        below = f"filter(array({', '.join(map(double_sql, [*edges, math.inf]))}), edge -> edge < {column_sql(name)})"
+        return f"get(array({by_bin}), IF({finite_sql(name)} IS NULL, 0, 1 + array_size({below})))"
 
     columns = [weight_sql(name) if name in bins.edges else column_sql(name) for name in rows.columns]
     return with_plain_names(rows).selectExpr(*columns).toDF(*rows.columns)

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscore.functions.barrier import computed_once
 from tillscore.functions.numbers import double_sql, finite_sql
 from tillscore.models import kmeans
 from tillscore.operators.preprocessing import fit_scalings
@@ -90,7 +91,7 @@ class Segmentation:
         to_centres = self._distances([segment.centre for segment in self.segments])
         to_means = self._distances([self._standardised_mean(segment) for segment in self.segments])
         cluster = F.col("cluster")
-        return rfm.withColumn("cluster", kmeans.nearest(to_centres)).withColumns(
+        return rfm.withColumn("cluster", computed_once(kmeans.nearest(to_centres))).withColumns(
             {"distance": F.sqrt(to_means[cluster]), LABEL: (cluster == F.lit(self.high_risk)).cast("long")}
         )
 

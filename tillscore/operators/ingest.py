@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillscore.functions.barrier import computed_once
-from tillscore.functions.csv_records import record_fields, typed_field_sql
+from tillscore.functions.csv_records import is_plainly_valid, record_fields, typed_field_sql
 from tillscore.operators.joins import lookup
 from tillscore.operators.reshape import every_series, series_name
 from tillscore.schema import TRANSACTIONS
@@ -57,14 +57,14 @@ def check_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFram
     checked = (
         _split_records(lines, schema)
         .withColumn("record", computed_once(F.expr(f"struct({typed})")))
-        .withColumn("column_name", F.expr(f"CASE {offender} END"))
+        .withColumn("column_name", computed_once(F.expr(f"CASE {offender} END")))
     )
     skipped = _is_skipped(schema)
     problem = F.when(F.col("fields").isNull(), "malformed").when(F.col("column_name").isNotNull(), "bad_number")
     reason = F.when(~skipped, problem)
     return checked.select(
         *_POSITION,
-        F.when(skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
+        F.when(skipped, SKIPPED).when(problem.isNull(), ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
         reason.alias("reason"),
         "column_name",
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
@@ -72,6 +72,12 @@ def check_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFram
     )
 
 
+def find_refused_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFrame:
+    """The ``quarantined_lines`` alone. Nearly all lines pass on a single pattern match and are never split."""
+    doubtful = lines.where(~is_plainly_valid(F.col("line_text"), schema))
+    return quarantined_lines(check_lines(doubtful, schema))
+
+
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed records of the lines that passed ``check_lines``."""
     return checked.where(F.col("outcome") == ACCEPTED).select("record.*")

@@ -101,16 +101,14 @@ def refusal_reasons(features: DataFrame, model: LogisticModel, count: int = REAS
     """For each refused customer, the features that raise their log-odds most above the average customer's."""
     names = sorted(set(model.features) & set(feature_names(features)))
     means = {row.column_name: row.mean or 0.0 for row in column_moments(features, names, fill=0.0).collect()}
-    # Sorting ascending on (-contribution, position of the name) puts the largest first and settles ties.
     lowered = ", ".join(
-        f"struct({double_sql(model.weights[name])} * ({double_sql(means[name])} - {finite_sql(name, 0.0)}), {series})"
-        for series, name in enumerate(names)
+        f"{double_sql(model.weights[name])} * ({double_sql(means[name])} - {finite_sql(name, 0.0)})" for name in names
     )
-    largest = F.expr(f"slice(sort_array(CAST(array({lowered}) AS ARRAY<STRUCT<lowered DOUBLE, series INT>>)), 1, {count})")
+    refused = with_plain_names(model.predict(features)).where(is_refused(F.col(PROBABILITY)))
+    # Sorting ascending on (-contribution, position of the name) puts the largest first and settles ties.
+    indexed = F.expr(f"transform(CAST(array({lowered}) AS ARRAY<DOUBLE>), (lowered, series) -> struct(lowered, series))")
     return (
-        with_plain_names(model.predict(features))
-        .where(is_refused(F.col(PROBABILITY)))
-        .select(CUSTOMER, F.posexplode(largest).alias("place", "reason"))
+        refused.select(CUSTOMER, F.posexplode(F.slice(F.sort_array(indexed), 1, count)).alias("place", "reason"))
         .select(CUSTOMER, "place", "reason.*")
         .where("lowered < 0")
         .select(

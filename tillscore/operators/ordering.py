@@ -1,4 +1,4 @@
-"""Running totals over groups that are too large for one window task."""
+"""Ordered work on groups that are too large for one window task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from tillscore.sources.scratch import materialize
 
+RANGE = "_range"
+
+
+def with_ranges(rows: DataFrame, groups: Sequence[str], order: Column | str) -> DataFrame:
+    """Cut the ordered rows into balanced stretches, numbered in ascending order in the ``RANGE`` column.
+
+    Spark samples the boundaries anew on every evaluation, so store the result before reading it twice.
+    """
+    return rows.repartitionByRange(*groups, order).withColumn(RANGE, F.spark_partition_id())
+
 
 def running_totals(
     rows: DataFrame,
@@ -17,38 +27,34 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<measure>_so_far`` (this row included) and ``<measure>_total`` within each group.
 
-    ``order`` is ascending and must be unique within a group. With ``look_ahead``, a ``following`` column
+    ``order`` is ascending, never null and unique within a group. With ``look_ahead``, a ``following`` column
     holds that expression's value in the group's next row.
 
-    Rows are cut into balanced ranges; each range is summed on its own and shifted by the sums of the ranges
-    before it. The cut is stored first, because Spark samples its boundaries anew on every evaluation.
+    Each range is summed on its own, behind an opening row that carries in what it needs from the others.
     """
-    keyed = rows.withColumns({"_group": F.struct(F.lit(0), *groups), "_order": order, **_inputs(measures)})
-    ranged = keyed.repartitionByRange(*groups, "_order").withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.withColumn("_ahead", F.lit(0) if look_ahead is None else look_ahead))
+    inputs = {f"_{name}": measure for name, measure in measures.items()}
+    keyed = rows.withColumns({"_order": order, "_ahead": F.lit(0) if look_ahead is None else look_ahead, **inputs})
+    ranged = materialize(with_ranges(keyed, groups, "_order"))
 
-    across = Window.partitionBy("_group").orderBy("_range")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*groups).orderBy(RANGE)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.min_by("_ahead", "_order").alias("_first"), *(F.sum(f"_{m}").alias(f"_{m}") for m in measures))
+    openings = (
+        ranged.groupBy(*groups, RANGE)
+        .agg(F.min_by("_ahead", "_order").alias("_ahead"), *(F.sum(name).alias(name) for name in inputs))
         .select(
-            "_group",
-            "_range",
-            F.lead("_first").over(across).alias("_next_first"),
-            *(F.coalesce(F.sum(f"_{m}").over(earlier), F.lit(0)).alias(f"_{m}_before") for m in measures),
-            *(F.sum(f"_{m}").over(whole).alias(f"{m}_total") for m in measures),
+            *groups,
+            RANGE,
+            F.lead("_ahead").over(across).alias("_next_range_starts"),
+            *((F.sum(name).over(across) - F.col(name)).alias(name) for name in inputs),
+            *(F.sum(f"_{name}").over(whole).alias(f"_{name}_total") for name in measures),
         )
     )
 
-    within = Window.partitionBy("_group", "_range").orderBy("_order")
+    within = Window.partitionBy(RANGE, *groups).orderBy(F.asc_nulls_first("_order"))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = [(F.col(f"_{m}_before") + F.sum(f"_{m}").over(so_far)).alias(f"{m}_so_far") for m in measures]
+    added = {f"{name}_so_far": F.sum(f"_{name}").over(so_far) for name in measures}
     if look_ahead is not None:
-        added.append(F.coalesce(F.lead("_ahead").over(within), "_next_first").alias("following"))
-    return ranged.join(offsets, ["_group", "_range"]).select(*rows.columns, *added, *(f"{m}_total" for m in measures))
-
-
-def _inputs(measures: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_{name}": measure for name, measure in measures.items()}
+        added["following"] = F.coalesce(F.lead("_ahead").over(within), F.first("_next_range_starts").over(so_far))
+    added |= {f"{name}_total": F.first(f"_{name}_total").over(so_far) for name in measures}
+    summed = ranged.unionByName(openings, allowMissingColumns=True).withColumns(added)
+    return summed.where(F.col("_order").isNotNull()).select(*rows.columns, *added)

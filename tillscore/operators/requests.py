@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.functions.barrier import computed_once
 from tillscore.functions.json_requests import request_features
 from tillscore.functions.scores import four_decimals, is_refused, score_columns
 from tillscore.functions.times import hour_start
@@ -42,7 +43,7 @@ def check_requests(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     for name, reason in zip(_FAULT_LISTS, ERRORS[1:]):
         error = error.when(F.array_size(name) > 0, reason)
     decoded = requests.withColumn("features", request_features(F.col("body"))).drop("body")
-    return decoded.withColumns(dict(zip(_FAULT_LISTS, faults))).withColumn("error", error)
+    return decoded.withColumns(dict(zip(_FAULT_LISTS, faults))).withColumn("error", computed_once(error))
 
 
 def rejections(requests: DataFrame, signature: Sequence[str]) -> DataFrame:

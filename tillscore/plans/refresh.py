@@ -1,5 +1,7 @@
 """Keep stored per-customer tables in step with a history that takes new and corrected transactions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillscore.operators.profiles import (
 )
 from tillscore.operators.rfm import customer_activity, rfm_from_activity
 from tillscore.schema import CUSTOMER, TRANSACTION
-from tillscore.session import cached
+from tillscore.session import cached, concurrently
 from tillscore.sources.tables import Source, read_table, read_transactions
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
@@ -26,44 +28,54 @@ class CustomerStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.history = TransactionHistory(spark, f"{path}/history")
         self.profiles = VersionedTable(spark, f"{path}/profiles", CUSTOMER)
-        self.activity = VersionedTable(spark, f"{path}/activity", CUSTOMER)
+        self.activity = VersionedTable(spark, f"{path}/activity", CUSTOMER, null_key=True)
 
     def rfm(self) -> DataFrame:
         """The current measures. Recency is derived on reading, as each new sale changes it for everyone."""
         return rfm_from_activity(self.activity.read())
 
-    def refresh_activity(self) -> None:
-        """Upsert the touched customers, and remove those left without transactions."""
-        done, version = self.activity.version(), self.history.version()
+    def refresh(self, *tables: VersionedTable) -> None:
+        """Build the given derived tables, or bring them up to the latest version of the history."""
+        version = self.history.version()
         transactions = self.history.read(version)
-        if done is None:
-            self.activity.replace(customer_activity(transactions), version)
-        elif done < version:
+        build = {self.profiles: customer_profiles, self.activity: customer_activity}
+        update = {self.profiles: self._update_profiles, self.activity: self._update_activity}
+
+        def first_commit(table: VersionedTable) -> None:
+            table.replace(build[table](transactions), version)
+
+        for done in {table.version() for table in tables} - {version}:
+            behind = [table for table in tables if table.version() == done]
+            if done is None:
+                concurrently(self.spark, *(partial(first_commit, table) for table in behind))
+                continue
             with cached(self.history.touched_customers(done, version)) as touched:
-                current = customer_activity(matching(transactions, touched, with_nulls=True))
-                changes = touched.join(current.withColumnRenamed(CUSTOMER, "_id"), F.expr(f"{CUSTOMER} <=> _id"), "left")
-                self.activity.upsert(changes.drop("_id").withColumn(REMOVED, F.col("frequency").isNull()), version)
+                concurrently(self.spark, *(partial(update[table], transactions, touched, version) for table in behind))
 
-    def refresh_profiles(self) -> None:
+    def _update_activity(self, transactions: DataFrame, touched: DataFrame, version: int) -> None:
+        """Upsert the touched customers, and remove those left without transactions."""
+        current = customer_activity(matching(transactions, touched, with_nulls=True)).withColumnRenamed(CUSTOMER, "_id")
+        changes = touched.join(current, F.col(CUSTOMER).eqNullSafe(F.col("_id")), "left").drop("_id")
+        self.activity.upsert(changes.withColumn(REMOVED, F.col("frequency").isNull()), version)
+
+    def _update_profiles(self, transactions: DataFrame, touched: DataFrame, version: int) -> None:
         """Update, insert and remove profiles.
 
         A customer's own statistics are recomputed only if they were touched. Every sale shifts the table-wide
         popularity counts, though, so those two means are renewed for everyone, from three narrow columns.
         """
-        done, version = self.profiles.version(), self.history.version()
-        transactions = self.history.read(version)
-        counts = popularity_counts(transactions)
-        if done is None or (done < version and counts is None):
-            self.profiles.replace(customer_profiles(transactions), version)
-        elif done < version:
-            stored = self.profiles.read()
-            with cached(self.history.touched_customers(done, version)) as touched, cached(counts):
-                recomputed = customer_statistics(matching(transactions, touched))
-                untouched = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns)
-                profiles = untouched.union(recomputed).join(customer_popularity(transactions, counts), CUSTOMER)
-                self.profiles.replace(profiles.select(*stored.columns), version)
+        stored = self.profiles.read()
+        recomputed = customer_statistics(matching(transactions, touched))
+        statistics = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
+        if (counts := popularity_counts(transactions)) is None:
+            self.profiles.replace(statistics, version)
+            return
+        with cached(counts):
+            profiles = statistics.join(customer_popularity(transactions, counts), CUSTOMER)
+            self.profiles.replace(profiles.select(*stored.columns), version)
 
 
 def run_refresh_job(
@@ -77,7 +89,7 @@ def run_refresh_job(
     store = CustomerStore(spark, output)
     if transactions is not None and store.history.version() is None:
         store.history.start(read_transactions(spark, transactions, [TRANSACTION, CUSTOMER]))
-    store.refresh_profiles()
+    store.refresh(store.profiles)
     store.history.merge(deliveries)
-    store.refresh_profiles()
+    store.refresh(store.profiles)
     return store.profiles.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.operators.history import TransactionHistory
-from tillscore.operators.ingest import check_lines, infer_line_types, quarantined_lines
+from tillscore.operators.ingest import find_refused_lines, infer_line_types
 from tillscore.plans.ingest import run_ingest_job
 from tillscore.schema import TRANSACTIONS
 from tillscore.sources.scratch import work_folder
@@ -18,7 +18,7 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that cannot be loaded, with their position and the reason."""
-    return quarantined_lines(check_lines(load_table(spark, data_dir, "export_lines")))
+    return find_refused_lines(load_table(spark, data_dir, "export_lines"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

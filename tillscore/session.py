@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Streaming state grows with the customers and request ids seen, so by default it is kept off the heap.
-_STATE_STORE = {
+# Settings for a session that does not choose its own.
+_DEFAULTS = {
+    # The JVM does not compile longer methods, which wide feature tables would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the customers and request ids seen, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,7 +26,7 @@ _STATE_STORE = {
 def build_session(app_name: str = "tillscore") -> SparkSession:
     """The session of the command-line jobs; master, memory and folders come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in _STATE_STORE.items():
+    for name, value in _DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -25,13 +25,17 @@ _MARKER = "_COMMITTED"
 
 
 class VersionedTable:
-    """The table at ``path``. Every ``compact_after`` upserts are folded into a new full copy."""
+    """The table at ``path``. Every ``compact_after`` upserts are folded into a new full copy.
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16):
+    ``null_key`` makes null a key like any other, at the price of a slower overlay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16, null_key: bool = False):
         self.spark = spark
         self.path = path
         self.key = key
         self.compact_after = compact_after
+        self.null_key = null_key
         self._schema: StructType | None = None
 
     def version(self) -> int | None:
@@ -46,7 +50,8 @@ class VersionedTable:
             return rows
         changes = self._read_changes(overlays)
         changed = changes.select(F.col(self.key).alias("_changed"))
-        kept = rows.join(changed, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti")
+        key, other = F.col(self.key), F.col("_changed")
+        kept = rows.join(changed, key.eqNullSafe(other) if self.null_key else key == other, "left_anti")
         if len(overlays) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -10,7 +10,6 @@ from tillscore.operators.rfm import RFM_COLUMNS
 from tillscore.operators.scoring import customer_scores
 from tillscore.plans.refresh import CustomerStore
 from tillscore.schema import CUSTOMER, DELIVERIES, TRANSACTIONS
-from tillscore.session import concurrently
 from tillscore.sources import files
 from tillscore.sources.versioned import VersionedTable
 from tillscore.streaming.base import StreamJob, upsert_batch
@@ -47,7 +46,7 @@ class RfmTracker(StreamJob):
         super().__init__(spark, output)
         self._store = CustomerStore(spark, output)
         self._store.history.start(transactions)
-        self._store.refresh_activity()
+        self._store.refresh(self._store.activity)
 
     def result(self) -> DataFrame:
         return self._store.rfm().drop("snapshot")
@@ -57,7 +56,7 @@ class RfmTracker(StreamJob):
 
     def _apply(self, deliveries: DataFrame, _batch_id: int) -> None:
         self._store.history.merge(deliveries)
-        self._store.refresh_activity()
+        self._store.refresh(self._store.activity)
 
 
 class Rescorer(StreamJob):
@@ -96,4 +95,4 @@ class Rescorer(StreamJob):
         self._scores.replace(customer_scores(inputs, self._serving))
 
     def _refresh(self) -> None:
-        concurrently(self.spark, self._store.refresh_profiles, self._store.refresh_activity)
+        self._store.refresh(self._store.profiles, self._store.activity)
