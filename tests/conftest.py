@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import write_awkward_tables
-from tillscore.operators.joins import BROADCAST_SETTING
 from tillscore.session import session_settings
 
 
@@ -47,7 +46,6 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark):
     """Take the paths that large inputs take: no broadcast joins, and no merging of small partitions."""
     settings = {
-        BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

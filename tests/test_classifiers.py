@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, stored_files
 from tests.samples import frame
 from tillscore.errors import UnusableDataError
 from tillscore.models.base import training_set
@@ -80,7 +80,7 @@ def test_the_scorecard_matches_one_built_by_hand(spark, folder, tmp_path):
             encoded[name] = number.map(np.log(good / bad)).fillna(0)
     assert set(result.features_used) == {len(encoded)}
     assert result.probability.values == pytest.approx(exact_probabilities(pd.DataFrame(encoded), result), abs=1e-5)
-    assert set(pd.read_parquet(tmp_path).feature) == {"intercept", *encoded}
+    assert set(pd.read_parquet(stored_files(tmp_path)).feature) == {"intercept", *encoded}
 
 
 def test_separable_and_badly_scaled_rows_still_reach_the_minimum(spark):

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, stored_files
 from tests.samples import INF, NAN, frame
 from tillscore.errors import UnusableDataError
 from tillscore.models.stages import CalendarParts, CustomerProfiler, FeatureEncoder, VarianceFilter
@@ -128,14 +128,14 @@ def test_a_saved_pipeline_transforms_like_the_fitted_one(transactions, tmp_path)
 
 def test_variance_selection_stores_the_narrowed_table(spark, awkward_dir, tmp_path):
     variance_select(spark, awkward_dir, str(tmp_path))
-    stored = pd.read_parquet(tmp_path)
+    stored = pd.read_parquet(stored_files(tmp_path))
     assert list(stored) == ["num__amount_sum", "cat__channel_id_web", "monetary", "frequency", "recency", "customer_id"]
     assert len(stored) == 90
 
 
 def test_sketched_medians_are_values_from_the_middle(spark, data_dir, tmp_path):
     report = approx_median_impute(spark, data_dir, str(tmp_path)).collect()
-    given, stored = pd.read_parquet(f"{data_dir}/raw_transactions.parquet"), pd.read_parquet(tmp_path)
+    given, stored = pd.read_parquet(f"{data_dir}/raw_transactions.parquet"), pd.read_parquet(stored_files(tmp_path))
     for name, present, filled, fill_value in report:
         values = given[name][np.isfinite(given[name])]
         assert (present, filled) == (len(values), len(given) - len(values))

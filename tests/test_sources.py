@@ -4,14 +4,16 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stored_files
 from tests.samples import INF, NAN, frame
 from tillscore.errors import MissingInputError
+from tillscore.sources import commits, versioned
 from tillscore.sources.csv_files import read_csv, write_csv
 from tillscore.sources.scratch import materialize
-from tillscore.sources.tables import read_table, read_transactions
+from tillscore.sources.tables import read_table, read_transactions, write_table
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
 
@@ -31,7 +33,7 @@ def test_csv_headers_hold_levels_verbatim(spark, tmp_path):
     write_csv(spark.range(1).select(*map(F.lit, range(5))).toDF(*names).coalesce(1), str(tmp_path))
     restored = read_csv(spark, str(tmp_path))
     assert (restored.columns, [tuple(row) for row in restored.collect()]) == (names, [(0, 1, 2, 3, 4)])
-    assert next(tmp_path.glob("*.csv")).read_text().startswith('cat__web,cat__Web,cat__web ,"cat__a, ""b""",')
+    assert next(stored_files(tmp_path).glob("*.csv")).read_text().startswith('cat__web,cat__Web,cat__web ,"cat__a, ""b""",')
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
@@ -66,9 +68,41 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert_same_rows(stored, [(0, 0), (1, -1), (2, -2)])
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 16])
-def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_after):
-    table = VersionedTable(spark, str(tmp_path), "key", compact_after, null_key=True)
+def test_a_failed_write_leaves_the_last_good_output(spark, tmp_path):
+    failing = spark.range(5).selectExpr("IF(id < 4, id, raise_error('disk full')) AS id")
+    with pytest.raises(PySparkException, match="disk full"):
+        write_table(failing, str(tmp_path))
+    with pytest.raises(MissingInputError, match="No write"):
+        read_table(spark, str(tmp_path), "the table")
+    write_table(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException, match="disk full"):
+        write_table(failing, str(tmp_path))
+    assert read_table(spark, str(tmp_path), "the table").count() == 2
+
+
+def test_replacing_removes_only_what_this_run_wrote(spark, tmp_path, monkeypatch):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    write_table(spark.range(1), str(tmp_path))
+    monkeypatch.setattr(commits, "_written_here", set())
+    for rows in (2, 3):
+        write_table(spark.range(rows), str(tmp_path))
+    assert [commit.version for commit in commits.history(spark, str(tmp_path))] == [0, 2]
+    assert len(list(tmp_path.glob("*-full-*"))) == 2 and (tmp_path / "notes.txt").exists()
+    assert read_table(spark, str(tmp_path), "the table").count() == 3
+
+
+def test_a_long_running_writer_does_not_pile_up_copies(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id", compact_after=2)
+    for batch in range(7):
+        table.upsert(spark.range(batch, batch + 2))
+    assert {commit.version for commit in commits.history(spark, str(tmp_path))} == {4, 5, 6}
+    assert_same_rows(table.read(), spark.range(8))
+
+
+@pytest.mark.parametrize(("compact_after", "rewrite_share"), [(1, 0), (2, 0), (2, INF), (16, 0)])
+def test_upserts_replace_insert_and_remove(spark, tmp_path, monkeypatch, compact_after, rewrite_share):
+    monkeypatch.setattr(versioned, "_REWRITE_SHARE", rewrite_share)
+    table = VersionedTable(spark, str(tmp_path), "key", compact_after, null_key=True, keep_history=True)
     table.replace(frame(spark, "key int, value string", [(1, "a"), (1, "again"), (2, "b"), (2, "b"), (None, "guest")]))
     table.upsert(frame(spark, "key int, value string", [(1, "new"), (3, "c")]))
     table.upsert(frame(spark, "key int, value string", [(1, None), (None, "guests")]))
@@ -83,7 +117,7 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, compact_after):
 def test_a_half_written_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id")
     table.replace(spark.range(2))
-    spark.range(50, 60).write.parquet(str(tmp_path / "changes-0000000001"))
+    spark.range(50, 60).write.parquet(str(tmp_path / "0000000001-changes-abc"))
     assert (table.version(), table.read().count()) == (0, 2)
     table.upsert(spark.range(1, 3))
     assert_same_rows(table.read(), [(0,), (1,), (2,)])

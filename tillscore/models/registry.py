@@ -5,6 +5,7 @@ logistic model, its coefficients. Tree ensembles are saved by MLlib in the folde
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,7 +17,7 @@ from tillscore.models.base import Classifier
 from tillscore.models.logistic import LogisticModel
 from tillscore.models.trees import ENSEMBLE_CLASSES, TreeModel
 from tillscore.session import small_table
-from tillscore.sources import files
+from tillscore.sources import commits, files
 from tillscore.sources.versioned import VersionedTable
 
 PRODUCTION = "Production"
@@ -48,7 +49,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._table = VersionedTable(spark, f"{path}/versions", "model_version")
+        self._table = VersionedTable(spark, f"{path}/versions", "model_version", keep_history=True)
 
     def versions(self) -> DataFrame:
         """One row per version; none if there is no registry."""
@@ -72,7 +73,7 @@ class ModelRegistry:
         """Add a model as the highest version. It gets no stage: registering never promotes."""
         self._require_writable()
         version = self.next_version()
-        entry = _store(model, version, f"{self.path}/ensembles/{version}")
+        entry = _store(model, version, f"{self.path}/ensembles/{version}-{uuid.uuid4().hex}")
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         self._table.upsert(small_table(self.spark, [{**entry, "created_at": now}], _COLUMNS))
         return version
@@ -97,7 +98,7 @@ class ModelRegistry:
         """The model to score with: the highest production version, else the local copy, else the highest."""
         serving = self._load_first(self.versions(), F.col("stage").eqNullSafe(PRODUCTION).desc())
         if serving is None or serving.stage != PRODUCTION:
-            if local_copy is not None and files.exists(self.spark, f"{local_copy}/{_ENTRY_FILE}"):
+            if local_copy is not None and commits.history(self.spark, local_copy):
                 serving = load_local_copy(self.spark, local_copy)
         if serving is None:
             places = self.path if local_copy is None else f"{self.path} or {local_copy}"
@@ -119,13 +120,18 @@ class ModelRegistry:
 
 def save_local_copy(spark: SparkSession, model: Classifier, version: int, path: str) -> None:
     """Store a model in a folder of its own, which serves when the registry cannot."""
-    files.write_json(spark, f"{path}/{_ENTRY_FILE}", _store(model, version, f"{path}/ensemble-{version}"))
+
+    def write(folder: str) -> None:
+        files.write_json(spark, f"{folder}/{_ENTRY_FILE}", _store(model, version, f"{folder}/ensemble"))
+
+    commits.publish(spark, path, write)
 
 
 def load_local_copy(spark: SparkSession, path: str) -> ModelVersion:
     """The model that ``save_local_copy`` stored, wherever its folder has been taken since."""
-    entry = files.read_json(spark, f"{path}/{_ENTRY_FILE}", "the model")
-    return _restore({**entry, "ensemble_path": f"{path}/ensemble-{entry['model_version']}"}, FROM_LOCAL_COPY)
+    folder = commits.current_folder(spark, path)
+    entry = files.read_json(spark, f"{folder}/{_ENTRY_FILE}", "the model")
+    return _restore({**entry, "ensemble_path": f"{folder}/ensemble"}, FROM_LOCAL_COPY)
 
 
 def _store(model: Classifier, version: int, ensemble_path: str) -> dict:
@@ -133,7 +139,7 @@ def _store(model: Classifier, version: int, ensemble_path: str) -> dict:
     if isinstance(model, LogisticModel):
         weights = [{"feature": name, "weight": weight} for name, weight in model.weights.items()]
         return {**entry, "intercept": model.intercept, "weights": weights}
-    model.ensemble.write().overwrite().save(ensemble_path)
+    model.ensemble.save(ensemble_path)
     signature = [{"feature": name, "weight": None} for name in model.features]
     return {**entry, "intercept": 0.0, "weights": signature, "ensemble_path": ensemble_path}
 

@@ -102,9 +102,13 @@ class Segmentation:
             for segment in self.segments
         ]
 
+    def to_document(self) -> dict:
+        """The scaling, the segments and the high-risk choice as plain data."""
+        return {"measures": MEASURES, **asdict(self), "high_risk": self.high_risk}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scaling, the segments and the high-risk choice as one JSON file."""
-        files.write_json(spark, path, {"measures": MEASURES, **asdict(self), "high_risk": self.high_risk})
+        """Store ``to_document`` as a new JSON file."""
+        files.write_json(spark, path, self.to_document())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":

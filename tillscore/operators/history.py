@@ -30,7 +30,7 @@ class TransactionHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, TRANSACTION)
+        self._table = VersionedTable(spark, path, TRANSACTION, keep_history=True)
 
     def start(self, transactions: DataFrame) -> None:
         """Store the transactions from before the feed, repeats included, unless that is done already."""

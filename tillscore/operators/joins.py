@@ -19,7 +19,10 @@ _SALTS = 512
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns and say whether it is within the session's broadcast budget."""
-    budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    budget = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.lit(16 + 8 * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType):

@@ -135,7 +135,7 @@ class Preprocessor:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the fitted state as one JSON file."""
+        """Store the fitted state as a new JSON file."""
         files.write_json(spark, path, self.to_document())
 
     @classmethod

@@ -1,7 +1,6 @@
 """Everything from raw transactions to customer scores, as stages that a later run picks up again."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,19 @@ from tillscore.functions.scores import score_columns
 from tillscore.models.registry import load_local_copy
 from tillscore.models.tuning import GRID, Candidate
 from tillscore.operators.rfm import RFM_COLUMNS
+from tillscore.operators.splits import with_split
 from tillscore.plans.features import run_feature_job
 from tillscore.plans.labels import run_label_job
-from tillscore.plans.training import LOCAL_COPY, PREDICTIONS, run_training_job
+from tillscore.plans.training import LOCAL_COPY, run_training_job
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
-from tillscore.sources import files
+from tillscore.sources import commits, files
 from tillscore.sources.csv_files import read_csv
-from tillscore.sources.tables import Source, write_table
+from tillscore.sources.scratch import materialize
+from tillscore.sources.tables import Source, read_table, write_table
 
-STAGES = ("features", "labels", "training", "scores")
+# The stages in order, each with the output that it commits last.
+_LAST_OUTPUT = {"features": "features", "labels": "labels", "training": f"training/{LOCAL_COPY}", "scores": "scores"}
+STAGES = tuple(_LAST_OUTPUT)
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +31,10 @@ logger = logging.getLogger(__name__)
 def run_all_stages(
     spark: SparkSession, transactions: Source, output: str, only: str | None = None, grid: Sequence[Candidate] = GRID
 ) -> list[str]:
-    """Run the unfinished stages in turn, or ``only`` the named one, and return the names of those that ran.
+    """Run features, labels, training and scoring in turn, skipping the stages that have finished.
 
-    Each stage writes ``output/<stage>`` and reads only finished stages. Running a stage again makes the
-    later ones unfinished.
+    Each stage writes ``output/<stage>`` and reads only finished stages. ``only`` runs one stage, finished or
+    not, which makes the later ones unfinished. Returns the names of the stages that ran.
     """
     features, labels, training, scores = (f"{output}/{stage}" for stage in STAGES)
     work = {
@@ -40,74 +43,58 @@ def run_all_stages(
         "training": lambda: run_training_job(spark, labels, training, grid),
         "scores": lambda: write_table(_score_with_winner(spark, labels, training), scores),
     }
-    progress = _Progress(spark, f"{output}/_progress")
-    finished = len(progress.finished())
-    if only is None:
-        pending = STAGES[finished:]
-    elif only not in STAGES:
-        raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
-    elif finished < STAGES.index(only):
-        raise MissingInputError(f"The {only} stage needs the {STAGES[finished]} stage to finish at {output}")
-    else:
-        pending = (only,)
+    pending = unfinished_stages(spark, output)
+    if only is not None:
+        if only not in STAGES:
+            raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
+        if only in pending[1:]:
+            raise MissingInputError(f"The {only} stage needs the {pending[0]} stage to finish at {output}")
+        pending = [only]
 
     for stage in pending:
         logger.info("Running the %s stage", stage)
-        progress.begin(stage)
         work[stage]()
-        progress.finish(stage)
-    return list(pending)
+        files.write_text(spark, _receipt(spark, output, stage), "")
+    return pending
 
 
-def stored_scores(spark: SparkSession, output: str) -> DataFrame:
-    """The scores of a finished run."""
-    if len(_Progress(spark, f"{output}/_progress").finished()) < len(STAGES):
-        raise MissingInputError(f"The run at {output} has not finished")
-    return spark.read.parquet(f"{output}/scores")
-
-
-class _Progress:
-    """One receipt per finished stage, which repeats the receipt of the stage it was built on."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+def unfinished_stages(spark: SparkSession, output: str) -> list[str]:
+    """The first stage that is missing or was built on an outdated input, and all those after it."""
+    for place, stage in enumerate(STAGES):
+        written = commits.history(spark, f"{output}/{_LAST_OUTPUT[stage]}")
+        if not (written and files.exists(spark, _receipt(spark, output, stage))):
+            return list(STAGES[place:])
+    return []
 
-    def finished(self) -> list[str]:
-        """The receipts of the leading stages that are finished and still built on each other."""
-        receipts = [""]
-        for path in map(self._path, STAGES):
-            receipt = files.read_text(self.spark, path, "the receipt") if files.exists(self.spark, path) else ""
-            if not receipt.startswith(receipts[-1] + "/"):
-                break
-            receipts.append(receipt)
-        return receipts[1:]
 
-    def begin(self, stage: str) -> None:
-        files.write_text(self.spark, self._path(stage), "")
+def stored_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The scores of a finished run."""
+    if pending := unfinished_stages(spark, output):
+        raise MissingInputError(f"The run at {output} has not finished its {pending[0]} stage")
+    return read_table(spark, f"{output}/scores", "the scores")
 
-    def finish(self, stage: str) -> None:
-        previous = ["", *self.finished()][-1]
-        files.write_text(self.spark, self._path(stage), f"{previous}/{uuid.uuid4().hex}")
 
-    def _path(self, stage: str) -> str:
-        return f"{self.folder}/{stage}"
+def _receipt(spark: SparkSession, output: str, stage: str) -> str:
+    """The file that marks a stage's current output as built on the current output of the stage before."""
+    *earlier, own = (
+        commits.current_folder(spark, f"{output}/{_LAST_OUTPUT[name]}") for name in STAGES[: STAGES.index(stage) + 1]
+    )
+    return f"{own}/_built_on_{earlier[-1].rpartition('/')[2] if earlier else 'transactions'}"
 
 
 def _score_with_winner(spark: SparkSession, labels: str, training: str) -> DataFrame:
-    winner = load_local_copy(spark, f"{training}/{LOCAL_COPY}")
-    model_type = F.lit(winner.model.model_type)
-    held_out = (
-        spark.read.parquet(f"{training}/{PREDICTIONS}/run_id={winner.version}")
-        .where(F.col("model_type") == model_type)
-        .select(CUSTOMER, F.lit(True).alias("held_out"))
-    )
-    scored = winner.model.predict(read_csv(spark, labels)).select(CUSTOMER, *RFM_COLUMNS, LABEL, PROBABILITY)
-    return scored.join(held_out, CUSTOMER, "left").select(
-        CUSTOMER,
-        *RFM_COLUMNS,
-        LABEL,
-        F.when(F.col(LABEL).isNotNull(), F.col("held_out").isNotNull()).alias("is_test"),
-        model_type.alias("model_type"),
-        *score_columns(F.col(PROBABILITY)),
+    winner = load_local_copy(spark, f"{training}/{LOCAL_COPY}").model
+    scored = materialize(winner.predict(read_csv(spark, labels)).select(CUSTOMER, *RFM_COLUMNS, LABEL, PROBABILITY))
+    unlabeled = scored.where(F.col(LABEL).isNull())
+    return (
+        with_split(scored)
+        .unionByName(unlabeled, allowMissingColumns=True)
+        .select(
+            CUSTOMER,
+            *RFM_COLUMNS,
+            LABEL,
+            "is_test",
+            F.lit(winner.model_type).alias("model_type"),
+            *score_columns(F.col(PROBABILITY)),
+        )
     )

@@ -73,8 +73,7 @@ def run_label_job(
     rfm = materialize(rfm_from_activity(activity, snapshot).select(CUSTOMER, *RFM_COLUMNS))
     segmentation = Segmentation.fit(rfm, segments, seed=seed)
     labels = segmentation.assign(rfm)
-    write_csv(join_labels(features, labels), output)
-    segmentation.save(spark, f"{output}/{SEGMENTS_FILE}")
+    write_csv(join_labels(features, labels), output, {SEGMENTS_FILE: segmentation.to_document()})
 
     summary = sorted(measures_by_label(labels).collect())
     logger.info("Snapshot %s; cluster %s is high risk among %s", as_of, segmentation.high_risk, segmentation.segments)

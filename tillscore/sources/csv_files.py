@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillscore.functions.csv_records import null_if_missing, typed_field_sql
 from tillscore.functions.names import column_sql, plain_name, with_plain_names
 from tillscore.operators.ingest import field_types
 from tillscore.session import session_settings
-from tillscore.sources import files
+from tillscore.sources import commits, files
 
 SCHEMA_FILE = "_schema.json"
 
@@ -21,10 +22,11 @@ _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhi
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with the table as headed CSV; null and NaN become empty fields.
+def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None = None) -> None:
+    """Replace the output at ``path`` with the table as headed CSV; null and NaN become empty fields.
 
-    The column types are stored beside the data, so ``read_csv`` restores the table without guessing.
+    The column types are stored beside the data, so ``read_csv`` restores the table without guessing. Any
+    further JSON ``documents`` are committed with it, under file names that start with an underscore.
     """
     blanked = [
         f"nanvl({column_sql(field.name)}, NULL)"
@@ -33,9 +35,15 @@ def write_csv(table: DataFrame, path: str) -> None:
         for field in table.schema
     ]
     rows = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns)
-    with session_settings(table.sparkSession, _CASE_SENSITIVE):
-        rows.write.mode("overwrite").options(**_RFC_4180).csv(path, header=True)
-    files.write_json(table.sparkSession, f"{path}/{SCHEMA_FILE}", table.schema.jsonValue())
+    spark = table.sparkSession
+
+    def write(folder: str) -> None:
+        with session_settings(spark, _CASE_SENSITIVE):
+            rows.write.options(**_RFC_4180).csv(folder, header=True)
+        for name, document in {SCHEMA_FILE: table.schema.jsonValue(), **(documents or {})}.items():
+            files.write_json(spark, f"{folder}/{name}", document)
+
+    commits.publish(spark, path, write)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -44,13 +52,14 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     Output of ``write_csv`` comes back under its stored types. In other files, a column's type is taken from
     ``types`` or else inferred from all its fields, and a record of the wrong length fails the read.
     """
+    path = commits.current_folder(spark, path)
     files.require_path(spark, path, "the CSV input")
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         schema = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema"))
         plain = StructType([StructField(plain_name(field.name), field.dataType) for field in schema])
         reader = spark.read.schema(plain).options(**_RFC_4180, multiLine=True, mode="FAILFAST")
         # Spark reads a field that equals nullValue as null. No text here does, so "" stays the empty string.
-        return reader.csv(path, header=True, nullValue="￿").toDF(*schema.names)
+        return reader.csv(path, header=True, nullValue="\uffff").toDF(*schema.names)
 
     names = csv_header(spark, path)
     as_text = StructType([StructField(plain_name(name), StringType()) for name in names])
@@ -63,7 +72,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a headed CSV file or folder."""
-    file = files.first_data_file(spark, path)
+    file = files.first_data_file(spark, commits.current_folder(spark, path))
     header = file and spark.read.options(**_RFC_4180).csv(re.sub(r"([*?\[\]{}\\])", r"\\\1", file)).first()
     if not header:
         raise MissingInputError(f"Cannot find a CSV header at {path}")

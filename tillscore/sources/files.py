@@ -1,6 +1,7 @@
 """Small file operations on whichever Hadoop file system a path names (local, HDFS, an object store)."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -8,14 +9,15 @@ from pyspark.sql import SparkSession
 from tillscore.errors import MissingInputError, TillscoreError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -27,15 +29,21 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, sorted; a file lists itself and a missing path nothing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored at or under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The path of one data file at or under ``path``, without listing them all."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     found = file_system.listFiles(location, True)
     while found.hasNext():
         file = found.next().getPath()
@@ -44,19 +52,25 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free, creating the parent folder if needed."""
-    file_system, location = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, location = locate(spark, source)
+    _, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(location, destination):
         raise TillscoreError(f"Cannot move {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Store a small text file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Store a small text file under a name that is still free."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
@@ -66,7 +80,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str, what: str) -> str:
     """The content of a small text file."""
     require_path(spark, path, what)
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -76,7 +90,7 @@ def read_text(spark: SparkSession, path: str, what: str) -> str:
 
 def read_start(spark: SparkSession, path: str, length: int) -> bytes:
     """The first bytes of a file, enough to tell its format."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readNBytes(length))
@@ -85,8 +99,10 @@ def read_start(spark: SparkSession, path: str, length: int) -> bytes:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store fitted statistics or other metadata; doubles come back bit for bit."""
-    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+    """Store fitted statistics or other metadata, whole or not at all; doubles come back bit for bit."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(document, indent=2) + "\n")
+    move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str, what: str) -> Any:

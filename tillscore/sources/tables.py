@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscore.errors import MissingInputError
 from tillscore.functions.names import snake_case
 from tillscore.schema import TIME
-from tillscore.sources import files
+from tillscore.sources import commits, files
 from tillscore.sources.csv_files import csv_header, read_csv
 from tillscore.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def is_parquet(spark: SparkSession, path: str, what: str) -> bool:
     """Whether the files at a path are Parquet, going by their content."""
     files.require_path(spark, path, what)
-    file = files.first_data_file(spark, path)
+    file = files.first_data_file(spark, commits.current_folder(spark, path))
     if file is None:
         raise MissingInputError(f"Cannot find {what}: {path} holds no data files")
     return files.read_start(spark, file, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
@@ -49,7 +49,8 @@ def is_parquet(spark: SparkSession, path: str, what: str) -> bool:
 def read_table(spark: SparkSession, source: Source, what: str, required: Iterable[str] = ()) -> DataFrame:
     """Open an input, failing clearly if it or a required column is missing."""
     if not isinstance(source, DataFrame):
-        source = spark.read.parquet(source) if is_parquet(spark, source, what) else read_csv(spark, source)
+        folder = commits.current_folder(spark, source)
+        source = spark.read.parquet(folder) if is_parquet(spark, folder, what) else read_csv(spark, folder)
     require_columns(source, required, what)
     return source
 
@@ -76,8 +77,8 @@ def read_transactions(spark: SparkSession, source: Source, required: Iterable[st
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(commits.publish(spark, path, rows.write.parquet))
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:

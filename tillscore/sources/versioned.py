@@ -1,12 +1,10 @@
-"""A keyed Parquet table that takes upserts without being rewritten and is never seen half-written.
+"""A keyed Parquet table that takes upserts without being rewritten.
 
-Every commit is a new folder: ``full-N`` holds all rows of version N, ``changes-N`` only those that version
-N replaced, added or removed. A folder counts once its marker file exists. Reading overlays the changes on
-the last full copy. Earlier versions are never touched, so readers are safe during a commit. There is one
-writer at a time.
+An upsert commits only the rows that it replaces, adds or removes. Reading lays those changes over the last
+full copy with an anti join, whose sides are plain scans: Spark broadcasts the keys while their files are
+small, and beyond that splits any skewed partition.
 """
 
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,64 +12,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillscore.errors import MissingInputError
-from tillscore.sources import files
+from tillscore.sources import commits, files
+from tillscore.sources.commits import FULL, Commit
 
 REMOVED = "_removed"
 
-_FULL = "full"
+# Beside full copies there are the rows of one upsert, and all changes since the last full copy folded together.
 _CHANGES = "changes"
-_COMMIT_FOLDER = re.compile(rf"({_FULL}|{_CHANGES})-(\d+)")
-_MARKER = "_COMMITTED"
+_FOLDED = "folded"
+# The table is rewritten only once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class VersionedTable:
-    """The table at ``path``. Every ``compact_after`` upserts are folded into a new full copy.
+    """The table at ``path``, whose changes are compacted after every ``compact_after`` upserts.
 
-    ``null_key`` makes null a key like any other, at the price of a slower overlay.
+    ``null_key`` makes null a key like any other, at the price of a slower join. With ``keep_history`` all
+    versions stay readable; otherwise a long-running writer clears away its own outdated commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16, null_key: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        compact_after: int = 16,
+        null_key: bool = False,
+        keep_history: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.compact_after = compact_after
         self.null_key = null_key
-        self._schema: StructType | None = None
+        self.keep_history = keep_history
+        self._known_schema: StructType | None = None
 
     def version(self) -> int | None:
         """The latest committed version; None before the first commit."""
-        return next((version for version, _ in self._commits()), None)
+        return commits.latest_version(self.spark, self.path)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
         base, *overlays = self._layers(version)
-        rows = self._read_full(base)
+        rows = self.spark.read.schema(self._schema()).parquet(base.folder)
         if not overlays:
             return rows
-        changes = self._read_changes(overlays)
-        changed = changes.select(F.col(self.key).alias("_changed"))
-        key, other = F.col(self.key), F.col("_changed")
-        kept = rows.join(changed, key.eqNullSafe(other) if self.null_key else key == other, "left_anti")
-        if len(overlays) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return kept.unionByName(changes.where(~F.col(REMOVED)).select(*rows.columns))
+        key, changed = F.col(self.key), F.col("_changed")
+        changed_keys = self._read_changes(overlays).select(key.alias("_changed"))
+        kept = rows.join(changed_keys, key.eqNullSafe(changed) if self.null_key else key == changed, "left_anti")
+        return kept.union(self._latest_changes(overlays).where(~F.col(REMOVED)).select(*rows.columns))
 
     def changed_rows(self, after: int, until: int) -> DataFrame:
         """Every row that an upsert wrote in the versions above ``after``, up to ``until``."""
-        self._read_full(self._layers(until)[0])
-        versions = []
-        for version, kind in self._commits(until):
-            if version <= after:
-                break
-            if kind == _CHANGES:
-                versions.append(version)
-        return self._read_changes(versions).drop("_version")
+        upserts = [commit for commit in commits.history(self.spark, self.path) if commit.kind == _CHANGES]
+        return self._read_changes([commit for commit in upserts if after < commit.version <= until]).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole content of a new version."""
-        self._commit(rows, _FULL, self._new_version(version))
-        self._schema = rows.schema
+        self._commit_full(rows, self._new_version(version))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit one row per key, each replacing all stored rows with that key.
@@ -84,9 +83,26 @@ class VersionedTable:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), version)
             return
         version = self._new_version(version)
-        self._commit(rows, _CHANGES, version)
+        commits.add(self.spark, self.path, rows.write.parquet, version, _CHANGES)
         if len(self._layers(version)) > self.compact_after:
-            self._commit(self.read(version), _FULL, version)
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        base, *overlays = self._layers(version)
+        changed_bytes = sum(files.size(self.spark, commit.folder) for commit in overlays)
+        if changed_bytes >= _REWRITE_SHARE * files.size(self.spark, base.folder):
+            self._commit_full(self.read(version), version)
+        else:
+            commits.add(self.spark, self.path, self._latest_changes(overlays).write.parquet, version, _FOLDED)
+
+    def _commit_full(self, rows: DataFrame, version: int) -> None:
+        earlier = commits.history(self.spark, self.path)
+        commits.add(self.spark, self.path, rows.write.parquet, version)
+        self._known_schema = rows.schema
+        if earlier and not self.keep_history:
+            # The previous full copy and its changes stay for readers who are still in the middle of them.
+            previous = max(commit for commit in earlier if commit.kind == FULL)
+            commits.discard_own(self.spark, [commit for commit in earlier if commit < previous])
 
     def _new_version(self, wanted: int | None) -> int:
         current = self.version()
@@ -95,40 +111,30 @@ class VersionedTable:
             raise ValueError(f"{self.path} is already at version {current}; cannot commit version {wanted}")
         return lowest if wanted is None else wanted
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = self._folder(kind, version)
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
-
-    def _commits(self, until: int | None = None):
-        """Committed ``(version, kind)`` pairs, newest first, a full copy before the changes it folds in."""
-        matches = map(_COMMIT_FOLDER.fullmatch, files.list_names(self.spark, self.path))
-        for version, kind in sorted(((int(match[2]), match[1]) for match in matches if match), reverse=True):
-            if until is None or version <= until:
-                if files.exists(self.spark, f"{self._folder(kind, version)}/{_MARKER}"):
-                    yield version, kind
-
-    def _layers(self, until: int | None) -> list[int]:
-        """The version of the last full copy, then those of the changes on top of it."""
-        layers = []
-        for version, kind in self._commits(until):
-            layers.insert(0, version)
-            if kind == _FULL:
-                return layers
-        raise MissingInputError(f"Cannot find a committed table at {self.path}")
-
-    def _read_full(self, version: int) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(self._folder(_FULL, version))
-        self._schema = rows.schema
-        return rows
-
-    def _read_changes(self, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self._schema, StructField(REMOVED, BooleanType())]))
-        return reduce(
-            DataFrame.unionByName,
-            (reader.parquet(self._folder(_CHANGES, v)).withColumn("_version", F.lit(v)) for v in versions),
-        )
+    def _layers(self, until: int | None) -> list[Commit]:
+        """The last full copy, then the changes on top of it."""
+        layers: list[Commit] = []
+        for commit in commits.history(self.spark, self.path):
+            if until is None or commit.version <= until:
+                beneath = {FULL: [], _FOLDED: layers[:1], _CHANGES: layers}[commit.kind]
+                layers = [*beneath, commit]
+        if not layers:
+            raise MissingInputError(f"Cannot find a committed table at {self.path}")
+        return layers
+
+    def _schema(self) -> StructType:
+        if self._known_schema is None:
+            self._known_schema = self.spark.read.parquet(self._layers(None)[0].folder).schema
+        return self._known_schema
+
+    def _read_changes(self, overlays: list[Commit]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self._schema(), StructField(REMOVED, BooleanType())]))
+        parts = (reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version)) for commit in overlays)
+        return reduce(DataFrame.union, parts)
+
+    def _latest_changes(self, overlays: list[Commit]) -> DataFrame:
+        changes = self._read_changes(overlays)
+        if len(overlays) > 1:
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return changes.drop("_version", "_age")

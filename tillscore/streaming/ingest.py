@@ -1,14 +1,17 @@
 """Load CSV exports as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillscore.errors import MissingInputError
 from tillscore.operators.ingest import accepted_records, check_lines, file_ledger, number_lines, quarantined_lines
 from tillscore.schema import EXPORT_LINES
 from tillscore.session import cached, concurrently
+from tillscore.sources import commits
 from tillscore.sources.csv_files import with_file_position
-from tillscore.sources.tables import write_table
 from tillscore.sources.versioned import VersionedTable
 from tillscore.streaming.base import MAX_FILES_PER_BATCH, StreamJob, is_committed
 
@@ -16,14 +19,15 @@ from tillscore.streaming.base import MAX_FILES_PER_BATCH, StreamJob, is_committe
 class ExportLoader(StreamJob):
     """Appends accepted records and refused lines to their tables, and keeps a ledger per file.
 
-    Each batch owns one partition of both tables, which a repeated batch overwrites. The ledger is committed
-    last, and readers see only the batches that it covers, so the three always agree.
+    A batch adds to both tables in one commit and then to the ledger in another. Both bear the batch id, so a
+    batch that is repeated after a restart does only what it had not finished.
     """
 
     schema = EXPORT_LINES
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        self._batches = f"{output}/batches"
         self._ledger = VersionedTable(spark, f"{output}/ledger", "file_name")
 
     def read_csv_feed(self, landing: str) -> DataFrame:
@@ -44,8 +48,10 @@ class ExportLoader(StreamJob):
         return self._committed("quarantine")
 
     def _committed(self, table: str) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.output}/{table}")
-        return rows.where(F.col("batch") <= F.lit(self._ledger.version())).drop("batch")
+        batches = commits.history(self.spark, self._batches)
+        if not batches:
+            raise MissingInputError(f"Nothing has been loaded into {self.output} yet")
+        return self.spark.read.parquet(*(f"{batch.folder}/{table}" for batch in batches))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self._load)
@@ -54,13 +60,17 @@ class ExportLoader(StreamJob):
         if is_committed(self._ledger, batch_id):
             return
         with cached(check_lines(lines if "line_no" in lines.columns else number_lines(lines))) as checked:
-            concurrently(
-                self.spark,
-                lambda: write_table(accepted_records(checked), f"{self.output}/transactions/batch={batch_id}"),
-                lambda: write_table(quarantined_lines(checked), f"{self.output}/quarantine/batch={batch_id}"),
-            )
+            if commits.latest_version(self.spark, self._batches) != batch_id:
+                commits.add(self.spark, self._batches, partial(self._write_tables, checked), batch_id, "batch")
             self._ledger.upsert(self._with_earlier_counts(file_ledger(checked)), batch_id)
 
+    def _write_tables(self, checked: DataFrame, folder: str) -> None:
+        concurrently(
+            self.spark,
+            lambda: accepted_records(checked).write.parquet(f"{folder}/transactions"),
+            lambda: quarantined_lines(checked).write.parquet(f"{folder}/quarantine"),
+        )
+
     def _with_earlier_counts(self, counts: DataFrame) -> DataFrame:
         if self._ledger.version() is None:
             return counts
