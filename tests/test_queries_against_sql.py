@@ -28,13 +28,17 @@ CASES = [
     (exploration.feature_correlations, exploration.CORRELATIONS_SQL),
     (features.temporal_features, features.TEMPORAL_FEATURES_SQL),
     (features.frequency_encode, features.FREQUENCIES_SQL),
+    (features.customer_numeric_aggs, features.CUSTOMER_STATISTICS_SQL),
+    (features.customer_modes, features.FAVOURITES_SQL),
     (features.customer_profile, features.PROFILES_SQL),
     (features.refresh_customer_profiles, features.REFRESHED_PROFILES_SQL),
     (features.feature_job, features.FEATURE_TABLE_SQL),
+    (features.feature_preview, features.FIRST_CUSTOMERS_SQL),
     (preprocessing.median_impute, preprocessing.MEDIAN_FILLED_SQL),
     (preprocessing.mode_impute, preprocessing.MODE_FILLED_SQL),
     (preprocessing.standard_scale, preprocessing.STANDARDISED_SQL),
     (preprocessing.one_hot_encode, preprocessing.ONE_HOT_SQL),
+    (preprocessing.preprocess, preprocessing.PROFILE_FEATURES_SQL),
     (preprocessing.apply_saved_preprocessor, preprocessing.REFRESHED_FEATURES_SQL),
     (preprocessing.variance_select, preprocessing.VARIANCES_SQL),
     (evidence.woe_bins, evidence.EVIDENCE_BINS_SQL),
@@ -48,6 +52,7 @@ CASES = [
     (evaluation.roc_auc, evaluation.ROC_AREAS_SQL),
     (evaluation.roc_curve, evaluation.ROC_POINTS_SQL),
     (evaluation.best_model, evaluation.BEST_FAMILIES_SQL),
+    (evaluation.experiment_results, evaluation.RUN_RESULTS_SQL),
     (scoring.score_table, scoring.TABLE_SCORES_SQL),
     (scoring.score_customers, scoring.LOOKUP_ANSWERS_SQL),
     (scoring.score_transactions, scoring.TRANSACTION_SCORES_SQL),
@@ -56,12 +61,13 @@ CASES = [
     (scoring.validate_requests, scoring.REJECTIONS_SQL),
     (monitoring.registry_backtest, monitoring.BACKTEST_SQL),
     (monitoring.score_cutoff_table, monitoring.CUTOFFS_SQL),
+    (monitoring.score_calibration, monitoring.CALIBRATION_SQL),
     (monitoring.champion_challenger, monitoring.DECISION_CHANGES_SQL),
     (monitoring.segment_audit, monitoring.SEGMENT_RATES_SQL),
     (monitoring.score_reasons, monitoring.REFUSAL_REASONS_SQL),
     (monitoring.request_drift, monitoring.DRIFT_SQL),
     (streams.stream_ingest_files, streams.FILE_LEDGER_SQL),
-    (streams.stream_customer_aggs, streams.CUSTOMER_STATISTICS_SQL),
+    (streams.stream_customer_aggs, features.CUSTOMER_STATISTICS_SQL),
     (streams.stream_rfm, streams.MERGED_RFM_SQL),
     (streams.stream_rescore_customers, streams.REFRESHED_SCORES_SQL),
     (streams.score_stream, streams.TIMED_RESPONSES_SQL),

@@ -1,5 +1,7 @@
 """Customer segments and the proxy label, against brute-force k-means."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from tests.samples import frame
 from tillscore.models.segments import MEASURES, Segment, Segmentation
 from tillscore.queries import labels
 from tillscore.queries.streams import MERGED_RFM_SQL
+from tillscore.sources.tables import load_table
 
 COLUMNS = "customer_id long, recency long, frequency long, monetary double"
 
@@ -73,6 +76,17 @@ def test_relabelling_uses_the_old_segments(spark, folder, clustered):
     assert (after.is_high_risk == (after.cluster == 2)).all()
 
 
+def test_migration_counts_each_customers_monthly_moves(spark, awkward_dir):
+    segmentation = Segmentation.fit(labels.stored_measures(load_table(spark, awkward_dir, "raw_transactions")))
+    centres, moves, previous = np.array([segment.centre for segment in segmentation.segments]), Counter(), {}
+    for snapshot, customer, frequency, monetary, recency in sorted(run_sql(labels.MONTHLY_RFM_SQL, awkward_dir).fetchall()):
+        point = (np.array([[recency, frequency, monetary]], float) - segmentation.means) / segmentation.stds
+        label = None if monetary is None else int(brute_force.nearest(point, centres)[0] == 2)
+        moves[snapshot, previous.get(customer), label] += 1
+        previous[customer] = label
+    assert_same_rows(labels.label_migration(spark, awkward_dir), [(*move, count) for move, count in moves.items()])
+
+
 def test_planted_groups_are_found_however_the_rows_are_divided(spark):
     chance = np.random.default_rng(0)
     centres = [(5, 60, 12.0), (40, 8, 8.0), (300, 2, 4.0)]

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import HEADER, csv_line
 from tillscore.cli import main
-from tillscore.queries import ingestion, streams
+from tillscore.queries import features, ingestion, streams
 from tillscore.queries.shared import open_registry
 from tillscore.sources import files
 from tillscore.sources.tables import load_table
@@ -18,7 +18,7 @@ from tillscore.streaming.serving import LookupResponder, RequestMonitor
 
 JOBS = {
     ExportLoader: ([], "export_lines", streams.FILE_LEDGER_SQL),
-    StatisticsTracker: ([], "raw_transactions", streams.CUSTOMER_STATISTICS_SQL),
+    StatisticsTracker: ([], "raw_transactions", features.CUSTOMER_STATISTICS_SQL),
     RfmTracker: (["raw_transactions"], "incoming_transactions", streams.MERGED_RFM_SQL),
     Rescorer: (["raw_transactions", "model"], "incoming_transactions", streams.REFRESHED_SCORES_SQL),
     RequestMonitor: (["model"], "prediction_requests", streams.HOURLY_REQUESTS_SQL),

@@ -20,6 +20,7 @@ from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
 from tillscore.session import small_table
 
 REASONS = 3
+BAND_WIDTH = 10
 
 
 def backtest(labeled: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
@@ -62,6 +63,22 @@ def cutoff_table(labeled: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
+def calibration(labeled: DataFrame, model: Classifier, band_width: int = BAND_WIDTH) -> DataFrame:
+    """Per band of scores, the predicted and the observed share of high-risk customers, and the Brier score."""
+    probability, risky = F.col(PROBABILITY), F.col(LABEL)
+    band = F.floor(F.least(credit_score(probability), F.lit(MAX_SCORE - 1)) / band_width)
+    return (
+        model.predict(labeled)
+        .groupBy((band * band_width).alias("lowest_score"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg(probability).alias("predicted_rate"),
+            F.avg(risky).alias("observed_rate"),
+            F.avg((probability - risky) ** 2).alias("brier_score"),
+        )
+    )
+
+
 def decision_changes(features: DataFrame, champion: Classifier, challenger: Classifier) -> DataFrame:
     """Customers counted by the category that each of two models gives them."""
     scored = challenger.predict(champion.predict(features, "champion"), "challenger")

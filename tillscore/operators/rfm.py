@@ -106,6 +106,13 @@ def measures_by_label(labeled: DataFrame) -> DataFrame:
     )
 
 
+def label_transitions(labeled_history: DataFrame) -> DataFrame:
+    """Per snapshot, customers counted by their label at the snapshot before and now; null means none."""
+    previous = F.lag(LABEL).over(Window.partitionBy(CUSTOMER).orderBy("snapshot"))
+    moves = labeled_history.withColumn("was_high_risk", previous)
+    return moves.groupBy("snapshot", "was_high_risk", LABEL).agg(F.count("*").alias("customers"))
+
+
 def _measures() -> list[Column]:
     return [
         F.col("frequency"),

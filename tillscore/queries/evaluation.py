@@ -33,6 +33,11 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_families(roc_auc(spark, data_dir), ["run_id"])
 
 
+def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table of past runs, rebuilt from their predictions: all five metrics per run and family."""
+    return evaluation.model_quality(_judged(spark, data_dir), _MODEL)
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = load_table(spark, data_dir, "run_predictions")
     return evaluation.with_labels(predictions, load_table(spark, data_dir, "labeled_features"))
@@ -69,6 +74,9 @@ THRESHOLD_METRICS_SQL = metrics_sql(_JUDGED_SQL, "run_id, model_type")
 
 ROC_AREAS_SQL = areas_sql(_JUDGED_SQL, "run_id, model_type")
 
+RUN_RESULTS_SQL = f"""
+SELECT * EXCLUDE (positives, negatives) FROM ({THRESHOLD_METRICS_SQL}) JOIN ({ROC_AREAS_SQL}) USING (run_id, model_type)"""
+
 ROC_POINTS_SQL = f"""
 WITH steps AS (
     SELECT run_id, model_type, probability AS threshold,

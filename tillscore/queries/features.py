@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.operators.profiles import customer_profiles, with_frequencies, with_transaction_features
+from tillscore.operators.profiles import (
+    FAVOURITE_COLUMNS,
+    customer_profiles,
+    customer_statistics,
+    with_frequencies,
+    with_transaction_features,
+)
 from tillscore.operators.reshape import long_form
-from tillscore.plans.features import run_feature_job
+from tillscore.plans.features import build_features, first_customers, run_feature_job
 from tillscore.plans.refresh import run_refresh_job
 from tillscore.queries.ingestion import MERGED_TRANSACTIONS_SQL
 from tillscore.queries.shared import stacked_sql, timed_sql
@@ -26,6 +32,16 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_frequencies(transactions).drop(*ids)
 
 
+def customer_numeric_aggs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend, fraud and timing statistics: the cheap part of a profile, from a single scan."""
+    return customer_statistics(load_table(spark, data_dir, "raw_transactions"), favourites=())
+
+
+def customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most frequent category, channel, country and pricing strategy."""
+    return customer_statistics(load_table(spark, data_dir, "raw_transactions").select(CUSTOMER, *FAVOURITE_COLUMNS))
+
+
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend, fraud, timing, product popularity and favourite categories."""
     return customer_profiles(load_table(spark, data_dir, "raw_transactions"))
@@ -43,6 +59,12 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form(result.table, CUSTOMER)
 
 
+def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the feature job: fit on everyone, store nothing, and show the first five customers."""
+    features, _ = build_features(load_table(spark, data_dir, "raw_transactions"))
+    return long_form(first_customers(features), CUSTOMER)
+
+
 def _transaction_features_sql(transactions: str) -> str:
     return f"""
         SELECT *, hour(ts) AS transaction_hour, day(ts) AS transaction_day, month(ts) AS transaction_month,
@@ -114,6 +136,11 @@ FROM ({_transaction_features_sql("raw_transactions")}) WINDOW customer AS (PARTI
 
 PROFILES_SQL = _profiles_sql("raw_transactions")
 
+CUSTOMER_STATISTICS_SQL = f"""
+SELECT * EXCLUDE (product_id_mean_freq, provider_id_mean_freq, {", ".join(FAVOURITE_COLUMNS)}) FROM ({PROFILES_SQL})"""
+
+FAVOURITES_SQL = f"SELECT customer_id, {', '.join(FAVOURITE_COLUMNS)} FROM ({PROFILES_SQL})"
+
 REFRESHED_PROFILES_SQL = _profiles_sql(f"({MERGED_TRANSACTIONS_SQL})")
 
 _FILLED_TRANSACTIONS_SQL = """(
@@ -125,3 +152,5 @@ _FILLED_TRANSACTIONS_SQL = """(
 FEATURE_TABLE_SQL = f"""
 SELECT * FROM ({preprocessed_sql(_profiles_sql(_FILLED_TRANSACTIONS_SQL), "FROM fitted")})
 QUALIFY var_samp(value) OVER (PARTITION BY feature) > 0.02"""
+
+FIRST_CUSTOMERS_SQL = f"FROM ({FEATURE_TABLE_SQL}) QUALIFY dense_rank() OVER (ORDER BY customer_id) <= 5"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscore.models.segments import Segmentation
 from tillscore.operators.history import apply_deliveries
-from tillscore.operators.rfm import RFM_COLUMNS, customer_rfm, measures_by_label, monthly_rfm
+from tillscore.operators.rfm import RFM_COLUMNS, customer_rfm, label_transitions, measures_by_label, monthly_rfm
 from tillscore.plans.features import run_feature_job
 from tillscore.plans.labels import run_label_job
 from tillscore.queries.shared import timed_sql
@@ -70,6 +70,15 @@ def relabel_with_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return moved.select(CUSTOMER, *RFM_COLUMNS, "old_cluster", "cluster", LABEL)
 
 
+def label_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stable the proxy label is: month by month, the moves into and out of today's high-risk segment."""
+    transactions = load_table(spark, data_dir, "raw_transactions")
+    segmentation, history = concurrently(
+        spark, lambda: Segmentation.fit(stored_measures(transactions)), lambda: monthly_rfm(transactions)
+    )
+    return label_transitions(segmentation.assign(history))
+
+
 def label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, label them, and return the measures and labels of the stored labelled table."""
     transactions, folder = load_table(spark, data_dir, "raw_transactions"), work_folder(spark, "labels")

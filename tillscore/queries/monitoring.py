@@ -28,6 +28,12 @@ def score_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.cutoff_table(labeled, open_registry(spark, data_dir).load_serving().model)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the serving model's probabilities can be taken at face value, per band of ten scores."""
+    labeled = labeled_only(load_table(spark, data_dir, "labeled_features"))
+    return monitoring.calibration(labeled, open_registry(spark, data_dir).load_serving().model)
+
+
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that promoting the staged model would change; no rows if none is staged."""
     registry, features = open_registry(spark, data_dir), load_table(spark, data_dir, "labeled_features")
@@ -77,6 +83,12 @@ FROM (SELECT is_high_risk, floor(probability * 100) AS score, unnest(range(101))
       FROM ({_SCORED_SQL}) WHERE is_high_risk IN (0, 1))
 GROUP BY cutoff"""
 
+CALIBRATION_SQL = f"""
+SELECT least(CAST(floor(probability * 100) AS BIGINT) // 10, 9) * 10 AS lowest_score, count(*) AS customers,
+       avg(probability) AS predicted_rate, avg(is_high_risk) AS observed_rate,
+       avg((probability - is_high_risk) ** 2) AS brier_score
+FROM ({_SCORED_SQL}) WHERE is_high_risk IN (0, 1) GROUP BY 1"""
+
 _STAGED_MODEL_SQL = "(FROM model_versions WHERE stage = 'Staging' ORDER BY model_version DESC LIMIT 1)"
 
 DECISION_CHANGES_SQL = f"""

@@ -52,6 +52,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.transform(load_table(spark, data_dir, "incoming_transactions"), keep=["delivery_id"])
 
 
+def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scaled and encoded feature of the profiles, before any is dropped for low variance."""
+    profiles = materialize(customer_profiles(load_table(spark, data_dir, "raw_transactions")))
+    return long_form(Preprocessor.fit(profiles).transform(profiles), CUSTOMER)
+
+
 def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the history's profiles, then apply the reloaded state to refreshed ones."""
     history, deliveries = (load_table(spark, data_dir, f"{name}_transactions") for name in ("raw", "incoming"))
@@ -116,6 +122,8 @@ FROM (FROM incoming_transactions UNPIVOT INCLUDE NULLS (level FOR column_name IN
 LEFT JOIN modes USING (column_name)
 LEFT JOIN levels ON levels.column_name = given.column_name AND levels.level = coalesce(given.level, mode) AND place > 0"""
 
+PROFILE_FEATURES_SQL = preprocessed_sql(PROFILES_SQL, "FROM fitted")
+
 REFRESHED_FEATURES_SQL = preprocessed_sql(PROFILES_SQL, REFRESHED_PROFILES_SQL)
 
 VARIANCES_SQL = f"""

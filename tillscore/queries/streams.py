@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.queries.features import PROFILES_SQL
 from tillscore.queries.ingestion import CHECKED_LINES_SQL, MERGED_TRANSACTIONS_SQL
 from tillscore.queries.labels import measures_sql
 from tillscore.queries.preprocessing import REFRESHED_FEATURES_SQL
@@ -71,11 +70,6 @@ SELECT export_lines.file_name, count(*) AS lines, count(*) - count(checked.line_
        coalesce(sum(try_cast(texts[12] AS DOUBLE)) FILTER (offender IS NULL), 0) AS amount_sum
 FROM export_lines LEFT JOIN checked ON export_lines.line_id = checked.line_id GROUP BY 1"""
 
-CUSTOMER_STATISTICS_SQL = f"""
-SELECT * EXCLUDE (product_id_mean_freq, provider_id_mean_freq, product_category, channel_id, country_code,
-                  pricing_strategy)
-FROM ({PROFILES_SQL})"""
-
 MERGED_RFM_SQL = f"SELECT * EXCLUDE (snapshot) FROM ({measures_sql(f'({MERGED_TRANSACTIONS_SQL})')})"
 
 REFRESHED_SCORES_SQL = f"""
