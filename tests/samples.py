@@ -24,7 +24,8 @@ REGISTRY_COLUMNS = """model_version long, stage string, created_at timestamp_ntz
 CLOCK_CHANGE = datetime(2025, 3, 9, 2, 30)
 
 _CATEGORIES = ["web", "Web", "web ", "a.b", "a`b", 'say "hi", twice', "", "é", "é", "～", "\U0001f381", None]
-_TIMES = ["2025-03-09T02:30:00Z", "2024-02-29", "2025-02-29", "2025-01-01 24:00:00", "0001-01-01", " 2025-01-01", "", None]
+_TIMES = ["2025-03-09T02:30:00Z", "2024-02-29", "2025-02-29", "2025-01-01 24:00:00", "0001-01-01"]
+_TIMES += [" 2025-01-01", "", None]
 _FEATURES = ["num__amount_sum", "num__flat", "num__absent", "cat__channel_id_web", "cat__channel_id_fax", "monetary"]
 _SIGNATURE = {"recency": 0.01, "num__amount_sum": -0.7, "cat__channel_id_web": 0.6, "num__flat": 1.0, "retired": 0.3}
 
@@ -141,7 +142,8 @@ def _customer(chance: random.Random, number: int) -> tuple:
 
 
 def _predictions(chance: random.Random) -> list[tuple]:
-    scores = [(chance.choice([*range(95), None]), chance.choice([0.0, 0.5, 1.0, chance.random(), NAN])) for _ in range(150)]
+    customers = [*range(95), None]
+    scores = [(chance.choice(customers), chance.choice([0.0, 0.5, 1.0, chance.random(), NAN])) for _ in range(150)]
     tied = [(1, family, *score) for family in ("boosted_trees", "random_forest", "Logistic") for score in scores]
     crowded = [(2, "logistic", customer, 0.5 + customer * 1e-13) for customer in range(90)]
     return [*tied, *crowded, *((3, "logistic", 7, 0.25) for _ in range(3)), *((4, "b", n, 0.5) for n in range(90))]

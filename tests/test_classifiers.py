@@ -41,7 +41,8 @@ def exact_probabilities(inputs, result) -> np.ndarray:
 
 def test_the_logistic_model_is_the_minimiser_on_the_training_rows(spark, folder):
     result = training.logistic_regression(spark, folder).toPandas()
-    assert result.probability.values == pytest.approx(exact_probabilities(features_of(folder, result), result), abs=1e-5)
+    inputs = features_of(folder, result)
+    assert result.probability.values == pytest.approx(exact_probabilities(inputs, result), abs=1e-5)
     assert (result.prediction == (result.probability > 0.5)).all()
 
 
@@ -86,8 +87,8 @@ def test_the_scorecard_matches_one_built_by_hand(spark, folder, tmp_path):
 def test_separable_and_badly_scaled_rows_still_reach_the_minimum(spark):
     rows = [(n, int(n >= 50), float(n), 1e9 if n == 0 else n % 3, 1e6 + n % 7) for n in range(100)]
     table = frame(spark, "customer_id long, is_high_risk long, a double, b double, c double", rows)
-    with training_set(table, ["a", "b", "c"]) as prepared:
-        model = fit_logistic(prepared, c=10)
+    prepared = training_set(table, ["a", "b", "c"])
+    model = fit_logistic(prepared, c=10)
     design, weights = brute_force.with_intercept([row[2:] for row in rows]), [0.0, *model.weights.values()]
     errors = brute_force.sigmoid(model.intercept + design @ weights) - [row[1] for row in rows]
     assert (10 * design.T @ errors + weights) / np.abs(design).max(axis=0) == pytest.approx(0, abs=1e-6)
@@ -95,7 +96,8 @@ def test_separable_and_badly_scaled_rows_still_reach_the_minimum(spark):
 
 def test_overflowing_features_fail_clearly(spark):
     table = frame(spark, "customer_id long, is_high_risk long, a double", [(1, 0, 1e300), (2, 1, 0.0)])
-    with training_set(table, ["a"]) as prepared, pytest.raises(UnusableDataError, match="too large"):
+    prepared = training_set(table, ["a"])
+    with pytest.raises(UnusableDataError, match="too large"):
         fit_logistic(prepared)
 
 
@@ -117,9 +119,9 @@ def test_tree_models_hold_up_on_held_out_customers(spark, data_dir, query, slack
 
 def test_the_first_trees_are_a_complete_smaller_model(spark, awkward_dir):
     table = load_table(spark, awkward_dir, "labeled_features")
-    with training_set(with_split(table), ["recency", "monetary", "num__absent"]) as prepared:
-        longer, shorter = (fit_trees(prepared, BOOSTED, trees, 2) for trees in (5, 3))
-        forest = fit_trees(prepared, FOREST, 6, 3)
+    prepared = training_set(with_split(table), ["recency", "monetary", "num__absent"])
+    longer, shorter = (fit_trees(prepared, BOOSTED, trees, 2) for trees in (5, 3))
+    forest = fit_trees(prepared, FOREST, 6, 3)
     assert_same_rows(longer.first(3).predict(table), shorter.predict(table), tolerance=0)
     kept = [tree.toDebugString for tree in forest.first(2).ensemble.trees]
     assert kept == [tree.toDebugString for tree in forest.ensemble.trees[:2]]
@@ -130,8 +132,8 @@ def test_contributions_are_shapley_values(spark):
     grid = pd.DataFrame(np.indices((6, 6, 6)).reshape(3, -1).T.astype(float), columns=["a", "b", "c"])
     grid = grid.assign(customer_id=grid.index, is_high_risk=(grid.a * grid.b + 2 * grid.c > 11).astype(int))
     table = spark.createDataFrame(grid)
-    with training_set(table, ["a", "b", "c"]) as prepared:
-        model = fit_trees(prepared, BOOSTED, 4, 3)
+    prepared = training_set(table, ["a", "b", "c"])
+    model = fit_trees(prepared, BOOSTED, 4, 3)
     probability = model.predict(table).toPandas().set_index("customer_id").probability.sort_index()
     log_odds = np.log(probability / (1 - probability))
 
@@ -141,7 +143,8 @@ def test_contributions_are_shapley_values(spark):
     explained = explain_scores(table, model).toPandas().set_index(["feature", "customer_id"]).sort_index()
     assert explained.base_log_odds.values == pytest.approx(log_odds.mean())
     for name in "abc":
-        gains = [worth(order[: order.index(name) + 1]) - worth(order[: order.index(name)]) for order in permutations("abc")]
+        predecessors = [order[: order.index(name)] for order in permutations("abc")]
+        gains = [worth([*known, name]) - worth(known) for known in predecessors]
         assert explained.contribution[name].values == pytest.approx(np.mean(gains, axis=0), abs=1e-9)
 
 
@@ -159,7 +162,8 @@ def test_out_of_time_inputs_come_from_before_the_cutoff(spark, folder):
     known = run_sql(measures_sql(earlier, cutoff), folder).df().set_index("customer_id").sort_index()
     known = known[known.index.isin(run_sql(measures_sql("raw_transactions"), folder).df().dropna().customer_id)]
     assert result.index.tolist() == known.index.tolist()
-    assert result[["cutoff_recency", "cutoff_frequency"]].values.tolist() == known[["recency", "frequency"]].values.tolist()
+    assert result.cutoff_recency.tolist() == known.recency.tolist()
+    assert result.cutoff_frequency.tolist() == known.frequency.tolist()
     assert result.is_test.sum() == math.ceil(len(result) / 5)
     if len(result) >= 500:
         tested = result[result.is_test]

@@ -52,7 +52,8 @@ def test_a_profile_covers_the_columns_that_are_there(spark):
     rows = drop_unused(frame(spark, columns, [(1, 10, "2023-01-01", 5), (1, 20, "2023-01-02", 5)]))
     profile = customer_profiles(rows).first()
     assert "batch_id" not in rows.columns
-    assert (profile.customer_id, profile.amount_sum, profile.amount_mean, profile.transaction_hour_mean) == (1, 30, 15, 0)
+    assert (profile.customer_id, profile.amount_sum, profile.amount_mean) == (1, 30, 15)
+    assert profile.transaction_hour_mean == 0
 
 
 def test_profiles_handle_refunds_ties_gaps_and_guests(transactions):
@@ -97,7 +98,7 @@ def test_preprocessing_goes_by_column_type(spark, tmp_path):
 
     later = frame(spark, columns, [("n", 3, 0.1, 1.0, "b", None), ("m", None, 2.1, 1.0, "unseen", True)])
     features = Preprocessor.load(spark, str(tmp_path / "fitted.json")).transform(later)
-    assert features.columns == ["num__code", "num__flat", "cat__level_a", "cat__level_b", "remainder__flag", "customer_id"]
+    assert features.columns == "num__code num__flat cat__level_a cat__level_b remainder__flag customer_id".split()
     assert_same_rows(features, [(math.sqrt(1.5), 0.0, 0.0, 1.0, None, "n"), (0.0, 2.0, 0.0, 0.0, True, "m")])
 
 
@@ -108,7 +109,8 @@ def test_rare_levels_never_leave_spark(spark, monkeypatch):
     with pytest.raises(UnusableDataError, match="over 50 levels"):
         Preprocessor.fit(table)
     encoded = SparseOneHot.fit(table, ["level"]).transform(table, ["customer_id"])
-    assert encoded.where("width = 2000 AND position <=> nullif(IF(customer_id < 1000, 2000, customer_id - 1000), 0)").count() == 3_000
+    place = "nullif(IF(customer_id < 1000, 2000, customer_id - 1000), 0)"
+    assert encoded.where(f"width = 2000 AND position <=> {place}").count() == 3_000
 
 
 @pytest.mark.parametrize(("threshold", "kept"), [(0.9, ["x", "customer_id"]), (1.0, ["customer_id"])])
@@ -118,7 +120,8 @@ def test_the_variance_threshold_is_strict(spark, threshold, kept):
 
 
 def test_a_saved_pipeline_transforms_like_the_fitted_one(transactions, tmp_path):
-    fitted = Pipeline(stages=[CalendarParts(), CustomerProfiler(), FeatureEncoder(), VarianceFilter()]).fit(transactions)
+    stages = [CalendarParts(), CustomerProfiler(), FeatureEncoder(), VarianceFilter()]
+    fitted = Pipeline(stages=stages).fit(transactions)
     fitted.save(str(tmp_path / "stages"))
     features = PipelineModel.load(str(tmp_path / "stages")).transform(transactions)
     assert features.columns[0] == "num__amount_sum" and features.columns[-2:] == ["cat__channel_id_web", "customer_id"]
@@ -139,7 +142,8 @@ def test_sketched_medians_are_values_from_the_middle(spark, data_dir, tmp_path):
     for name, present, filled, fill_value in report:
         values = given[name][np.isfinite(given[name])]
         assert (present, filled) == (len(values), len(given) - len(values))
-        assert fill_value in values.values and min((values <= fill_value).mean(), (values >= fill_value).mean()) >= 0.499
+        assert fill_value in values.values
+        assert min((values <= fill_value).mean(), (values >= fill_value).mean()) >= 0.499
         given[name] = given[name].where(np.isfinite(given[name]), fill_value)
     assert_same_rows(stored.itertuples(index=False), given.itertuples(index=False), tolerance=0)
 
@@ -147,16 +151,18 @@ def test_sketched_medians_are_values_from_the_middle(spark, data_dir, tmp_path):
 def test_sketched_bins_are_near_the_deciles_and_count_exactly(spark, data_dir):
     table = pd.read_parquet(f"{data_dir}/labeled_features.parquet").dropna(subset="is_high_risk")
     for feature, bins in approx_woe_bins(spark, data_dir).toPandas().groupby("feature"):
-        values, edges = table[feature].dropna(), np.sort(pd.concat([bins.lower_edge, bins.upper_edge]).dropna().unique())
+        values = table[feature].dropna()
+        edges = np.sort(pd.concat([bins.lower_edge, bins.upper_edge]).dropna().unique())
         for share in np.arange(1, 10) / 10:
             assert any((values < edge).mean() - 0.001 <= share <= (values <= edge).mean() + 0.001 for edge in edges)
         number = np.where(table[feature].isna(), -1, np.searchsorted(edges, table[feature]))
-        assert bins.sort_values("bin")[["good", "bad"]].values.tolist() == pd.crosstab(number, table.is_high_risk).values.tolist()
+        assert np.array_equal(bins.sort_values("bin")[["good", "bad"]], pd.crosstab(number, table.is_high_risk))
 
 
 def test_level_estimates_are_close(spark, data_dir):
     for name, present, levels in approx_level_counts(spark, data_dir).collect():
-        rows, exact = run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM raw_transactions", data_dir).fetchall()[0]
+        counts = run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM raw_transactions", data_dir)
+        rows, exact = counts.fetchall()[0]
         assert present == rows and levels == pytest.approx(exact, rel=0.02)
     table = frame(spark, "text string, nothing long", [("",), ("a",), ("A",), ("a",), (None,)])
     assert_same_rows(estimated_levels(table, table.columns), [("text", 4, 3), ("nothing", 0, 0)])

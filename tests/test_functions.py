@@ -38,7 +38,8 @@ def test_everything_else_is_unreadable(spark):
 
 def test_elapsed_days_floors_24_hour_periods(spark):
     tick = timedelta(microseconds=1)
-    gaps = {timedelta(1): 1, timedelta(1) - tick: 0, -tick: -1, timedelta(hours=-26): -2, timedelta(700_000) - tick: 699_999}
+    gaps = {timedelta(1): 1, timedelta(1) - tick: 0, -tick: -1, timedelta(hours=-26): -2}
+    gaps[timedelta(700_000) - tick] = 699_999
     starts = [CLOCK_CHANGE - gap for gap in gaps]
     found = evaluate(spark, "timestamp_ntz", starts, lambda start: elapsed_days(start, time_literal(CLOCK_CHANGE)))
     assert found == list(gaps.values())

@@ -51,8 +51,8 @@ def test_a_plain_table_is_copied_before_it_is_added_to(spark, data_dir, tmp_path
 @pytest.mark.parametrize("family", [FOREST, BOOSTED])
 def test_a_reloaded_ensemble_scores_identically(spark, awkward_dir, tmp_path, family):
     table = load_table(spark, awkward_dir, "labeled_features")
-    with training_set(labeled_only(table), ["recency", "monetary"]) as training:
-        model = fit_trees(training, family, trees=3, max_depth=2)
+    training = training_set(labeled_only(table), ["recency", "monetary"])
+    model = fit_trees(training, family, trees=3, max_depth=2)
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     save_local_copy(spark, model, registry.register(model), str(tmp_path / "local"))
     for reloaded in (registry.load_serving(), load_local_copy(spark, str(tmp_path / "local"))):

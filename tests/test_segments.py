@@ -31,7 +31,8 @@ def test_clusters_are_a_good_fixed_point(clustered, folder):
     points = brute_force.standardised(clustered[list(MEASURES)])
     means = np.array([points[clustered.cluster == cluster].mean(axis=0) for cluster in range(3)])
     assert list(means[:, 0]) == sorted(means[:, 0])
-    assert clustered.distance.values == pytest.approx(np.linalg.norm(points - means[clustered.cluster], axis=1), abs=1e-9)
+    distances = np.linalg.norm(points - means[clustered.cluster], axis=1)
+    assert clustered.distance.values == pytest.approx(distances, abs=1e-9)
     assert (brute_force.nearest(points, means) == clustered.cluster).mean() >= 0.99
     assert np.square(clustered.distance).sum() <= 1.01 * brute_force.best_kmeans(points, 3)[0]
 
@@ -79,7 +80,8 @@ def test_relabelling_uses_the_old_segments(spark, folder, clustered):
 def test_migration_counts_each_customers_monthly_moves(spark, awkward_dir):
     segmentation = Segmentation.fit(labels.stored_measures(load_table(spark, awkward_dir, "raw_transactions")))
     centres, moves, previous = np.array([segment.centre for segment in segmentation.segments]), Counter(), {}
-    for snapshot, customer, frequency, monetary, recency in sorted(run_sql(labels.MONTHLY_RFM_SQL, awkward_dir).fetchall()):
+    history = sorted(run_sql(labels.MONTHLY_RFM_SQL, awkward_dir).fetchall())
+    for snapshot, customer, frequency, monetary, recency in history:
         point = (np.array([[recency, frequency, monetary]], float) - segmentation.means) / segmentation.stds
         label = None if monetary is None else int(brute_force.nearest(point, centres)[0] == 2)
         moves[snapshot, previous.get(customer), label] += 1

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stored_files
-from tests.samples import INF, NAN, frame
+from tests.samples import CLOCK_CHANGE, INF, NAN, frame
 from tillscore.errors import MissingInputError
 from tillscore.sources import commits, versioned
 from tillscore.sources.csv_files import read_csv, write_csv
@@ -33,7 +33,8 @@ def test_csv_headers_hold_levels_verbatim(spark, tmp_path):
     write_csv(spark.range(1).select(*map(F.lit, range(5))).toDF(*names).coalesce(1), str(tmp_path))
     restored = read_csv(spark, str(tmp_path))
     assert (restored.columns, [tuple(row) for row in restored.collect()]) == (names, [(0, 1, 2, 3, 4)])
-    assert next(stored_files(tmp_path).glob("*.csv")).read_text().startswith('cat__web,cat__Web,cat__web ,"cat__a, ""b""",')
+    text = next(stored_files(tmp_path).glob("*.csv")).read_text()
+    assert text.startswith('cat__web,cat__Web,cat__web ,"cat__a, ""b""",')
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
@@ -52,6 +53,11 @@ def test_transactions_may_have_camel_case_headers_and_text_ids(spark, tmp_path):
     assert tuple(transactions.first()) == ("C_1", 10.0, 10.0, "2025-01-01T02:00:00Z", "3")
 
 
+def test_zoned_timestamps_are_read_in_utc(spark):
+    given = spark.range(1).selectExpr("timestamp'2025-03-09 02:30:00Z' AS transaction_start_time")
+    assert read_transactions(spark, given).first()[0] == CLOCK_CHANGE
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="the table at .*nowhere"):
         read_table(spark, str(tmp_path / "nowhere"), "the table")
@@ -102,13 +108,13 @@ def test_a_long_running_writer_does_not_pile_up_copies(spark, tmp_path):
 @pytest.mark.parametrize(("compact_after", "rewrite_share"), [(1, 0), (2, 0), (2, INF), (16, 0)])
 def test_upserts_replace_insert_and_remove(spark, tmp_path, monkeypatch, compact_after, rewrite_share):
     monkeypatch.setattr(versioned, "_REWRITE_SHARE", rewrite_share)
-    table = VersionedTable(spark, str(tmp_path), "key", compact_after, null_key=True, keep_history=True)
+    table = VersionedTable(spark, str(tmp_path), "key", compact_after, keep_history=True)
     table.replace(frame(spark, "key int, value string", [(1, "a"), (1, "again"), (2, "b"), (2, "b"), (None, "guest")]))
     table.upsert(frame(spark, "key int, value string", [(1, "new"), (3, "c")]))
     table.upsert(frame(spark, "key int, value string", [(1, None), (None, "guests")]))
     table.upsert(frame(spark, f"key int, value string, {REMOVED} boolean", [(3, None, True), (4, "d", False)]))
 
-    reopened = VersionedTable(spark, str(tmp_path), "key", null_key=True)
+    reopened = VersionedTable(spark, str(tmp_path), "key")
     assert_same_rows(reopened.read(), [(1, None), (2, "b"), (2, "b"), (4, "d"), (None, "guests")])
     assert_same_rows(reopened.read(1), [(1, "new"), (2, "b"), (2, "b"), (3, "c"), (None, "guest")])
     assert_same_rows(reopened.changed_rows(1, 3).select("key"), [(1,), (None,), (3,), (4,)])

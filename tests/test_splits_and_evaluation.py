@@ -57,7 +57,8 @@ def test_folds_and_split_agree_and_ignore_the_order_of_ids(spark, data_dir):
 
 def test_metrics_of_a_small_example(spark):
     rows = [(1, 0.9), (1, 0.6), (0, 0.6), (1, 0.5), (0, 0.29), (1, 0.2), (0, 0.1), (0, 0.0)]
-    scored = frame(spark, "is_high_risk long, probability double, model int", [(*row, 1) for row in rows] + [(0, 0.1, 2)])
+    rows = [(*row, 1) for row in rows] + [(0, 0.1, 2)]
+    scored = frame(spark, "is_high_risk long, probability double, model int", rows)
     expected = [(1, 2, 1, 2, 3, 0.625, 2 / 3, 0.5, 4 / 7, 0.78125), (2, 0, 0, 0, 1, 1.0, 0.0, 0.0, 0.0, None)]
     assert_same_rows(evaluation.model_quality(scored, ["model"]), expected)
 

@@ -27,7 +27,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
-def test_crashes_just_before_and_after_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_class):
+def test_crashes_beside_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_class):
     inputs, feed, sql = JOBS[job_class]
     serving, landing = open_registry(spark, awkward_dir).load_serving(), tmp_path / "landing"
     arguments = [serving if name == "model" else load_table(spark, awkward_dir, name) for name in inputs]

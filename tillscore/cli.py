@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -94,15 +95,15 @@ def _parser() -> argparse.ArgumentParser:
     promote.add_argument("version", type=int)
     promote.add_argument("--stage", default=PRODUCTION)
 
-    fallback = ["local-copy"]
-    command("score", scoring.run_table_scoring, "features", "registry", "output", optional=fallback)
-    command("score-requests", scoring.run_request_scoring, "requests", "registry", "output", optional=fallback)
-    command("score-transactions", scoring.run_transaction_scoring, "transactions", "registry", "output", optional=fallback)
-    command("score-lookups", _store_lookups, "lookups", "features", "registry", "output", optional=fallback)
-    command("show", _show, "features", "registry", optional=fallback).add_argument("customer_ids", nargs="+")
+    scorer = partial(command, optional=["local-copy"])
+    scorer("score", scoring.run_table_scoring, "features", "registry", "output")
+    scorer("score-requests", scoring.run_request_scoring, "requests", "registry", "output")
+    scorer("score-transactions", scoring.run_transaction_scoring, "transactions", "registry", "output")
+    scorer("score-lookups", _store_lookups, "lookups", "features", "registry", "output")
+    scorer("show", _show, "features", "registry").add_argument("customer_ids", nargs="+")
     command("refresh", run_refresh_job, "deliveries", "output", optional=["transactions"])
 
-    inputs = ["transactions", "features", "registry", *fallback]
+    inputs = ["transactions", "features", "registry", "local-copy"]
     stream = command("stream", _stream, "landing", "output", optional=inputs)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help='keep running, with a batch this often, such as "1 minute"')
@@ -127,7 +128,9 @@ def _show(spark: SparkSession, customer_ids: list[str], features: str, registry:
     scoring.run_lookups(spark, lookups, table, registry, local_copy).drop(CUSTOMER).show(len(customer_ids), False)
 
 
-def _stream(spark: SparkSession, job: str, landing: str, output: str, interval: str | None, **paths: str | None) -> None:
+def _stream(
+    spark: SparkSession, job: str, landing: str, output: str, interval: str | None, **paths: str | None
+) -> None:
     """Run a streaming job over the files in a landing folder, resuming from its checkpoint."""
     job_class, needed = _STREAMS[job]
     if missing := [f"--{name}" for name in needed if paths[name] is None]:

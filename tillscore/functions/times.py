@@ -25,6 +25,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock_time(instant: Column) -> Column:
+    """A zoned ``TIMESTAMP`` as the time that a clock in UTC shows."""
+    return time_literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def days(count: int) -> Column:
     """An interval of whole 24-hour periods."""
     return F.make_dt_interval(F.lit(count))

@@ -1,8 +1,7 @@
 """What every classifier offers, and the prepared rows that all of them are fitted on."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from tillscore.functions.names import column_sql, feature_names, with_plain_names
 from tillscore.functions.numbers import finite_sql
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
-from tillscore.session import cached
 
 _MAX_ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 8_000
@@ -34,14 +32,13 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of label, ``fold`` and gap-free features under their plain names."""
+    """Rows of label, ``fold`` and gap-free features under their plain names."""
 
     rows: DataFrame
     features: list[str]
 
 
-@contextmanager
-def training_set(labeled: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
+def training_set(labeled: DataFrame, features: Sequence[str]) -> TrainingSet:
     """Prepare labelled rows for fitting; of a table from ``with_split``, only the training rows.
 
     Rows are placed and ordered by customer, in a number of tasks that follows from their count alone, so a
@@ -51,8 +48,7 @@ def training_set(labeled: DataFrame, features: Sequence[str]) -> Iterator[Traini
     rows = rows.where("NOT is_test") if "is_test" in rows.columns else rows.withColumn("fold", F.lit(0))
     inputs = [f"{finite_sql(name, 0.0)} AS {column_sql(name)}" for name in features]
     placed = rows.repartition(_task_count(rows.count()), CUSTOMER).sortWithinPartitions(CUSTOMER)
-    with cached(placed.selectExpr(LABEL, "fold", *inputs)) as prepared:
-        yield TrainingSet(prepared, list(features))
+    return TrainingSet(placed.selectExpr(LABEL, "fold", *inputs), list(features))
 
 
 def input_sql(rows: DataFrame, features: Sequence[str]) -> list[str]:

@@ -21,6 +21,7 @@ from tillscore.functions.names import with_plain_names
 from tillscore.functions.numbers import double_sql
 from tillscore.models.base import TrainingSet, input_sql
 from tillscore.schema import PROBABILITY
+from tillscore.session import cached
 
 MAX_ITERATIONS = 1_000
 
@@ -78,12 +79,12 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LogisticModel:
 def fit_logistic_models(training: TrainingSet, fits: Sequence[LogisticFit]) -> list[LogisticModel]:
     """Fit several models together, with one scan of the training rows per iteration."""
     searches = [_NewtonSearch(fit, training.features) for fit in fits]
-    for _ in range(MAX_ITERATIONS):
-        running = [search for search in searches if not search.converged]
-        if not running:
-            break
-        for search, sums in zip(running, _loss_and_derivatives(training, running)):
-            search.advance(sums)
+    with cached(_as_blocks(training.rows)) as blocks:
+        for _ in range(MAX_ITERATIONS):
+            if not (running := [search for search in searches if not search.converged]):
+                break
+            for search, sums in zip(running, _loss_and_derivatives(blocks, len(training.rows.columns), running)):
+                search.advance(sums)
     return [search.model() for search in searches]
 
 
@@ -123,7 +124,18 @@ class _NewtonSearch:
         return LogisticModel(intercept, dict(zip(self.features, weights)))
 
 
-def _loss_and_derivatives(training: TrainingSet, searches: list[_NewtonSearch]) -> list[np.ndarray]:
+def _as_blocks(rows: DataFrame) -> DataFrame:
+    """The rows as dense matrices, one per Arrow batch, which each iteration reads without converting values."""
+
+    def pack(batches):
+        for batch in batches:
+            matrix = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+            yield pa.record_batch([pa.array([matrix.tobytes()], pa.binary())], names=["block"])
+
+    return rows.mapInArrow(pack, "block binary")
+
+
+def _loss_and_derivatives(blocks: DataFrame, width: int, searches: list[_NewtonSearch]) -> list[np.ndarray]:
     """Per search, the summed log loss at its trial point, then the gradient, then the flattened Hessian."""
     trials = [(search.fit.held_out_fold, search.columns, search.trial) for search in searches]
     lengths = [1 + len(search.columns) * (1 + len(search.columns)) for search in searches]
@@ -138,8 +150,8 @@ def _loss_and_derivatives(training: TrainingSet, searches: list[_NewtonSearch])
 
     def task_sums(batches):
         total = np.zeros(sum(lengths))
-        for batch in batches:
-            label, fold, *features = (column.to_numpy() for column in batch.columns)
+        for block in (block for batch in batches for block in batch["block"]):
+            label, fold, *features = np.frombuffer(block.as_buffer()).reshape(width, -1)
             inputs = np.array([np.ones(len(label)), *features])
             parts = []
             for held_out, columns, coefficients in trials:
@@ -148,7 +160,7 @@ def _loss_and_derivatives(training: TrainingSet, searches: list[_NewtonSearch])
             total += np.concatenate(parts)
         yield pa.record_batch([np.arange(len(total)), total], names=["position", "part"])
 
-    summed = training.rows.mapInArrow(task_sums, "position long, part double").groupBy("position").sum("part")
+    summed = blocks.mapInArrow(task_sums, "position long, part double").groupBy("position").sum("part")
     totals = np.zeros(sum(lengths))
     for position, value in summed.collect():
         totals[position] = value

@@ -38,8 +38,8 @@ class Scorecard:
             informative = information_values(by_bin, min_iv).where("selected")
             evidence = [row.asDict() for row in sorted(by_bin.join(informative, "feature", "left_semi").collect())]
         bins = Bins({entry["feature"]: candidates.edges[entry["feature"]] for entry in evidence})
-        with training_set(_encode(split, bins, evidence), bins.features) as training:
-            return cls(bins, evidence, fit_logistic(training, c))
+        training = training_set(_encode(split, bins, evidence), bins.features)
+        return cls(bins, evidence, fit_logistic(training, c))
 
     @property
     def features(self) -> list[str]:

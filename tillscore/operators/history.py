@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscore.operators.joins import matching, without
 from tillscore.schema import CUSTOMER, TRANSACTION
+from tillscore.sources.scratch import materialize
 from tillscore.sources.versioned import VersionedTable
 
 # Which of two versions of a transaction is newer: the later received, then the later in the feed's log.
@@ -17,9 +19,9 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def apply_deliveries(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows that a ``TransactionHistory`` of these transactions would hold after a merge, without storing any."""
-    untouched = transactions.join(deliveries.select(TRANSACTION), TRANSACTION, "left_anti")
-    return untouched.unionByName(newest_deliveries(deliveries).select(*transactions.columns))
+    """The rows that a ``TransactionHistory`` would hold after a merge, without copying the transactions."""
+    newest = materialize(newest_deliveries(deliveries).select(*transactions.columns))
+    return without(transactions, newest.select(TRANSACTION)).union(newest)
 
 
 class TransactionHistory:
@@ -30,7 +32,7 @@ class TransactionHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, TRANSACTION, keep_history=True)
+        self._table = VersionedTable(spark, path, TRANSACTION, repeated_keys=True, keep_history=True)
 
     def start(self, transactions: DataFrame) -> None:
         """Store the transactions from before the feed, repeats included, unless that is done already."""
@@ -48,7 +50,7 @@ class TransactionHistory:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Make each transaction's newest delivery its only row."""
-        stored = self._table.read()
+        stored = self._table.stored_rows()
         version = F.struct(*_VERSION)
         applied = stored.where("delivery_id IS NOT NULL").select(
             F.col(TRANSACTION).alias("applied_id"), version.alias("applied_version")
@@ -59,5 +61,5 @@ class TransactionHistory:
     def touched_customers(self, after: int, until: int) -> DataFrame:
         """The distinct customers, null included, who gained or lost a row between two versions."""
         written = self._table.changed_rows(after, until)
-        replaced = self._table.read(after).join(written.select(TRANSACTION), TRANSACTION, "left_semi")
+        replaced = matching(self._table.read(after), written.select(TRANSACTION))
         return written.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct()

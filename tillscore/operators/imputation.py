@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.names import plain_name, with_plain_names
-from tillscore.functions.numbers import finite, finite_sql
+from tillscore.functions.numbers import finite
 from tillscore.operators.quantiles import exact_quantiles
-from tillscore.operators.reshape import series_name
-from tillscore.operators.statistics import level_counts, level_summary
+from tillscore.operators.statistics import level_counts, level_summary, summarise_each
 
 # What fills a text column that has no value at all.
 UNKNOWN_LEVEL = "unknown"
@@ -25,17 +24,12 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """From a single scan, each column's finite values, its gaps and a ``fill_value`` close to its median."""
-    summaries = ", ".join(
-        f"""struct(count({value}) AS present, count(*) - count({value}) AS filled,
-                   percentile_approx({value}, 0.5, {SKETCH_ACCURACY}) AS fill_value)"""
-        for value in map(finite_sql, columns)
-    )
-    return (
-        with_plain_names(rows)
-        .selectExpr(f"array({summaries}) AS summaries")
-        .select(F.posexplode("summaries").alias("series", "summary"))
-        .select(series_name(columns).alias("column_name"), "summary.*")
-    )
+
+    def summary(name: str) -> Column:
+        present, median = F.count(finite(name)), F.percentile_approx(finite(name), 0.5, SKETCH_ACCURACY)
+        return F.struct(present.alias("present"), (F.count("*") - present).alias("filled"), median.alias("fill_value"))
+
+    return summarise_each(rows, columns, summary)
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -8,36 +8,13 @@ from pyspark.sql.types import StringType, StructType
 
 from tillscore.functions.barrier import computed_once
 from tillscore.functions.csv_records import is_plainly_valid, record_fields, typed_field_sql
-from tillscore.operators.joins import lookup
 from tillscore.operators.reshape import every_series, series_name
 from tillscore.schema import TRANSACTIONS
-from tillscore.sources.scratch import materialize
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
-_POSITION = ("line_id", "file_name", "line_no")
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of ``with_file_position`` from 1 in each file, however the files are split.
-
-    A scan numbers its rows consecutively, so a line's number is its distance from the first line of its
-    split plus the lines of the earlier splits. ``line_id`` is unique within one read.
-    """
-    lines = text.withColumns(
-        {"line_id": F.monotonically_increasing_id(), "split": F.concat_ws("@", "file_name", "split_start")}
-    )
-    splits = lines.groupBy("split", "file_name", "split_start").agg(
-        F.count("*").alias("lines"), F.max("line_id").alias("last_id")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(splits.select("split", (last_line - F.col("last_id")).alias("shift")))
-    return lookup(lines, {"split": shifts}).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
-
 
 def check_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFrame:
     """Give every line an ``outcome``, with its typed ``record`` or the reason it is refused.
@@ -45,6 +22,8 @@ def check_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFram
     Empty lines and headers are skipped. A line is ``malformed`` if its quoting is broken or it has the wrong
     number of fields, and a ``bad_number`` if a field, named in ``column_name``, does not fit its type.
     """
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     typed = ", ".join(
         f"{typed_field_sql(f'fields[{index}]', field.dataType.simpleString())} AS {field.name}"
         for index, field in enumerate(schema)
@@ -63,7 +42,7 @@ def check_lines(lines: DataFrame, schema: StructType = TRANSACTIONS) -> DataFram
     problem = F.when(F.col("fields").isNull(), "malformed").when(F.col("column_name").isNotNull(), "bad_number")
     reason = F.when(~skipped, problem)
     return checked.select(
-        *_POSITION,
+        *lines.drop("line_text").columns,
         F.when(skipped, SKIPPED).when(problem.isNull(), ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
         reason.alias("reason"),
         "column_name",
@@ -84,8 +63,15 @@ def accepted_records(checked: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
-    """The lines that ``check_lines`` refused, with what is needed to repair them."""
-    return checked.where(F.col("outcome") == QUARANTINED).select(*_POSITION, "reason", "column_name", "line_text")
+    """The lines that ``check_lines`` refused, with what is needed to repair them.
+
+    Lines from ``with_file_position`` are numbered here, which reads ``checked`` twice, so cache it.
+    """
+    refused = checked.where(F.col("outcome") == QUARANTINED)
+    if "line_no" not in checked.columns:
+        refused = refused.join(_line_shifts(checked), ["file_name", "split_start"])
+        refused = refused.withColumn("line_no", F.col("line_id") + F.col("shift"))
+    return refused.select("line_id", "file_name", "line_no", "reason", "column_name", "line_text")
 
 
 def file_ledger(checked: DataFrame) -> DataFrame:
@@ -134,6 +120,13 @@ def field_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _line_shifts(lines: DataFrame) -> DataFrame:
+    """Per split of a file, what turns its consecutive line ids into line numbers counted from the file's start."""
+    splits = lines.groupBy("file_name", "split_start").agg(F.count("*").alias("lines"), F.max("line_id").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    return splits.select("file_name", "split_start", (last_line_no - F.col("last")).alias("shift"))
+
+
 def _is_skipped(schema: StructType) -> Column:
     line = F.col("line_text")
     return (line == "") | line.startswith(f"{schema.names[0]},")

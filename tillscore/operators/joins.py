@@ -12,9 +12,11 @@ from tillscore.session import concurrently
 BROADCAST_SETTING = "spark.tillscore.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Distinct numbers do not compress this well, so files that many times below the budget need no measuring.
+_UNPACKING = 64
 # A key is hot above this share of the rows, so there are never more than 1 / _HOT_SHARE hot keys.
 _HOT_SHARE = 0.001
-_SALTS = 512
+_MAX_SALTS = 1_024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,10 +25,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     budget = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    if not texts and _stored_bytes(table) * _UNPACKING <= budget:
+        return True
     row_bytes = F.lit(16 + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    for name in texts:
+        row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
 
 
@@ -47,10 +51,23 @@ def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def matching(facts: DataFrame, keys: DataFrame, with_nulls: bool = False) -> DataFrame:
-    """The facts whose key is in ``keys``, a one-column table of distinct values, or optionally is null."""
+    """The facts whose key is in the one-column table ``keys``, once per entry there, or optionally is null."""
     (key,) = keys.columns
-    wanted = F.col("_matched") | F.col(key).isNull() if with_nulls else F.col("_matched")
-    return lookup(facts, {key: keys.withColumn("_matched", F.lit(True))}).where(wanted).drop("_matched")
+    return _filter_by_keys(facts, keys, F.col("_matched") | (F.col(key).isNull() & F.lit(with_nulls)))
+
+
+def without(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts whose key is null or not in ``keys``, a one-column table."""
+    return _filter_by_keys(facts, keys, F.col("_matched").isNull())
+
+
+def _filter_by_keys(facts: DataFrame, keys: DataFrame, condition: Column) -> DataFrame:
+    (key,) = keys.columns
+    return lookup(facts, {key: keys.withColumn("_matched", F.lit(True))}).where(condition).drop("_matched")
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _is_hot(facts: DataFrame, key: str) -> Column:
@@ -59,9 +76,10 @@ def _is_hot(facts: DataFrame, key: str) -> Column:
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, is_hot: Column) -> DataFrame:
+    salts = min(_MAX_SALTS, 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Salting by input partition also spreads exact copies, and a retried task draws the same salt again.
-    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
         .join(dimension.withColumn("_salt", every_salt).hint("merge"), [key, "_salt"], "left")

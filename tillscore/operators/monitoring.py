@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscore.errors import UnusableDataError
 from tillscore.functions.names import column_sql, feature_names, with_plain_names
 from tillscore.functions.numbers import double_sql, finite_sql
 from tillscore.functions.scores import MAX_SCORE, credit_score, is_refused, risk_category
@@ -116,6 +117,8 @@ def audit_segments(labeled: DataFrame, model: Classifier, indicators: Sequence[s
 
 def refusal_reasons(features: DataFrame, model: LogisticModel, count: int = REASONS) -> DataFrame:
     """For each refused customer, the features that raise their log-odds most above the average customer's."""
+    if not isinstance(model, LogisticModel):
+        raise UnusableDataError(f"Reasons need a logistic model, not {model.model_type}; see explain_scores")
     names = sorted(set(model.features) & set(feature_names(features)))
     means = {row.column_name: row.mean or 0.0 for row in column_moments(features, names, fill=0.0).collect()}
     lowered = ", ".join(
@@ -123,7 +126,10 @@ def refusal_reasons(features: DataFrame, model: LogisticModel, count: int = REAS
     )
     refused = with_plain_names(model.predict(features)).where(is_refused(F.col(PROBABILITY)))
     # Sorting ascending on (-contribution, position of the name) puts the largest first and settles ties.
-    indexed = F.expr(f"transform(CAST(array({lowered}) AS ARRAY<DOUBLE>), (lowered, series) -> struct(lowered, series))")
+    indexed = F.transform(
+        F.expr(f"array({lowered})").cast("array<double>"),
+        lambda value, index: F.struct(value.alias("lowered"), index.alias("series")),
+    )
     return (
         refused.select(CUSTOMER, F.posexplode(F.slice(F.sort_array(indexed), 1, count)).alias("place", "reason"))
         .select(CUSTOMER, "place", "reason.*")

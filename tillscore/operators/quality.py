@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.errors import UnusableDataError
-from tillscore.functions.names import column_sql, with_plain_names
+from tillscore.functions.names import plain_name
 from tillscore.functions.times import parse_time
 from tillscore.operators.quantiles import exact_quantiles
 from tillscore.operators.reshape import series_name
-from tillscore.operators.statistics import column_moments, level_counts
+from tillscore.operators.statistics import column_moments, level_counts, summarise_each
 from tillscore.schema import CUSTOMER, TIME, TRANSACTION
 
 # Fewer transactions than this are thought too few to train a production model on.
@@ -88,18 +88,14 @@ def level_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Non-null rows and a HyperLogLog estimate of the distinct values of each column; only sketches move."""
-    # Values are hashed first because the sketch would skip the empty string.
-    estimates = ", ".join(
-        f"""struct(count({name}) AS present,
-                   hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})) AS levels)"""
-        for name in map(column_sql, columns)
-    )
-    return (
-        with_plain_names(rows)
-        .selectExpr(f"array({estimates}) AS estimates")
-        .select(F.posexplode("estimates").alias("series", "estimate"))
-        .select(series_name(columns).alias("column_name"), "estimate.*")
-    )
+
+    def estimate(name: str) -> Column:
+        value = F.col(plain_name(name))
+        # Values are hashed first because the sketch would skip the empty string.
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        return F.struct(F.count(value).alias("present"), F.hll_sketch_estimate(sketch).alias("levels"))
+
+    return summarise_each(rows, columns, estimate)
 
 
 def _with_unreadable_time(transactions: DataFrame) -> DataFrame:

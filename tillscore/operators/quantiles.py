@@ -6,6 +6,7 @@ hold a wanted rank. Two or three scans usually settle all ranks of all columns,
 row per wanted rank is ever collected.
 """
 
+import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ from tillscore.operators.reshape import stack_finite
 
 _CELLS_PER_DOUBLING = 32
 _CELLS_PER_RANGE = 32_768
-_LOWEST_EXPONENT = -1_075
 
 
 class RankSearch(NamedTuple):
@@ -56,8 +56,8 @@ def values_at_ranks(
     """
     value = F.col("value")
     values = values.where(value.isNotNull())
-    magnitude = F.floor((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _CELLS_PER_DOUBLING)
-    cells = _count_cells(values, ["series"], [F.coalesce(F.signum(value) * magnitude, F.lit(0.0))])
+    magnitude = (F.log(F.abs(value)) * (_CELLS_PER_DOUBLING / math.log(2))).cast("int")
+    cells = _count_cells(values, ["series"], [value > 0, magnitude])
     cells = cells.withColumn("total", F.sum("cell_size").over(Window.partitionBy("series")))
     hits = _cells_holding(cells, F.array(*ranks(F.col("total"))))
 

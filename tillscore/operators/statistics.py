@@ -1,10 +1,11 @@
 """Table-wide statistics, one row per column, each from a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.functions.names import with_plain_names
 from tillscore.operators.reshape import every_series, series_name, stack_finite, stack_levels
 
 
@@ -32,6 +33,16 @@ def column_moments(rows: DataFrame, columns: Sequence[str], fill: float | None =
     return complete.withColumn("column_name", series_name(columns))
 
 
+def summarise_each(rows: DataFrame, columns: Sequence[str], summary: Callable[[str], Column]) -> DataFrame:
+    """``column_name`` and the fields of ``summary``, a struct of aggregates, for each of the columns."""
+    return (
+        with_plain_names(rows)
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(F.posexplode("summaries").alias("series", "summary"))
+        .select(series_name(columns).alias("column_name"), "summary.*")
+    )
+
+
 def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``series``, ``level`` and ``row_count`` for every non-null level of the columns."""
     levels = stack_levels(rows, columns).where(F.col("level").isNotNull())

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.operators.ingest import accepted_records, check_lines, number_lines, quarantined_lines
+from tillscore.operators.ingest import accepted_records, check_lines, quarantined_lines
 from tillscore.schema import EXPORT_LINES
 from tillscore.session import cached, concurrently
 from tillscore.sources.csv_files import with_file_position
@@ -24,10 +24,10 @@ class IngestResult:
 
 
 def read_export_lines(spark: SparkSession, exports: Source) -> DataFrame:
-    """Numbered lines from a CSV file or folder, or from a table that holds such lines already."""
+    """The lines of a CSV file or folder, or of a table that holds numbered lines already."""
     what = "the CSV exports"
     if not isinstance(exports, DataFrame) and not is_parquet(spark, exports, what):
-        return number_lines(with_file_position(spark.read.text(exports, recursiveFileLookup=True)))
+        return with_file_position(spark.read.text(exports, recursiveFileLookup=True))
     return read_table(spark, exports, what, EXPORT_LINES.names)
 
 

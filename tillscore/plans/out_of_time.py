@@ -39,8 +39,8 @@ def predict_from_the_past(transactions: DataFrame, horizon_days: int = HORIZON_D
     split = with_split(materialize(past.join(present, CUSTOMER)))
     preprocessor = Preprocessor.fit(split.where("NOT is_test").select(*past.columns), impute=False)
     prepared = preprocessor.transform(split, keep=["recency", "frequency", LABEL, "is_test", "fold"])
-    with training_set(prepared, preprocessor.features) as training:
-        model = fit_logistic(training)
+    training = training_set(prepared, preprocessor.features)
+    model = fit_logistic(training)
     return model.predict(prepared).select(
         CUSTOMER,
         F.col("recency").alias("cutoff_recency"),

@@ -15,8 +15,8 @@ from tillscore.operators.profiles import (
 )
 from tillscore.operators.rfm import customer_activity, rfm_from_activity
 from tillscore.schema import CUSTOMER, TRANSACTION
-from tillscore.session import cached, concurrently
-from tillscore.sources.tables import Source, read_table, read_transactions
+from tillscore.session import concurrently
+from tillscore.sources.tables import Source, read_table, read_transactions, write_table
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
 
@@ -29,9 +29,10 @@ class CustomerStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.history = TransactionHistory(spark, f"{path}/history")
         self.profiles = VersionedTable(spark, f"{path}/profiles", CUSTOMER)
-        self.activity = VersionedTable(spark, f"{path}/activity", CUSTOMER, null_key=True)
+        self.activity = VersionedTable(spark, f"{path}/activity", CUSTOMER)
 
     def rfm(self) -> DataFrame:
         """The current measures. Recency is derived on reading, as each new sale changes it for everyone."""
@@ -51,8 +52,8 @@ class CustomerStore:
             behind = [table for table in tables if table.version() == done]
             if done is None:
                 concurrently(self.spark, *(partial(first_commit, table) for table in behind))
-                continue
-            with cached(self.history.touched_customers(done, version)) as touched:
+            else:
+                touched = write_table(self.history.touched_customers(done, version), f"{self.path}/touched")
                 concurrently(self.spark, *(partial(update[table], transactions, touched, version) for table in behind))
 
     def _update_activity(self, transactions: DataFrame, touched: DataFrame, version: int) -> None:
@@ -69,13 +70,11 @@ class CustomerStore:
         """
         stored = self.profiles.read()
         recomputed = customer_statistics(matching(transactions, touched))
-        statistics = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
-        if (counts := popularity_counts(transactions)) is None:
-            self.profiles.replace(statistics, version)
-            return
-        with cached(counts):
-            profiles = statistics.join(customer_popularity(transactions, counts), CUSTOMER)
-            self.profiles.replace(profiles.select(*stored.columns), version)
+        profiles = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
+        if (counts := popularity_counts(transactions)) is not None:
+            counts = write_table(counts, f"{self.path}/popularity")
+            profiles = profiles.join(customer_popularity(transactions, counts), CUSTOMER)
+        self.profiles.replace(profiles.select(*stored.columns), version)
 
 
 def run_refresh_job(

@@ -1,4 +1,4 @@
-"""Judging the logged test predictions of past training runs."""
+"""Evaluating the logged test predictions of past training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +10,22 @@ _MODEL = ("run_id", "model_type")
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 per run and family."""
-    return evaluation.confusion_metrics(_judged(spark, data_dir), _MODEL)
+    return evaluation.confusion_metrics(_outcomes(spark, data_dir), _MODEL)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per run and family."""
-    return evaluation.area_under_roc(_judged(spark, data_dir), _MODEL)
+    return evaluation.area_under_roc(_outcomes(spark, data_dir), _MODEL)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area per run and family within guaranteed bounds, without sorting the predictions."""
-    return evaluation.bounded_area_under_roc(_judged(spark, data_dir), _MODEL)
+    return evaluation.bounded_area_under_roc(_outcomes(spark, data_dir), _MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curve per run and family, without redundant points."""
-    return evaluation.roc_points(_judged(spark, data_dir), _MODEL)
+    return evaluation.roc_points(_outcomes(spark, data_dir), _MODEL)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,15 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table of past runs, rebuilt from their predictions: all five metrics per run and family."""
-    return evaluation.model_quality(_judged(spark, data_dir), _MODEL)
+    return evaluation.model_quality(_outcomes(spark, data_dir), _MODEL)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = load_table(spark, data_dir, "run_predictions")
     return evaluation.with_labels(predictions, load_table(spark, data_dir, "labeled_features"))
 
 
-def metrics_sql(judged: str, by: str) -> str:
+def metrics_sql(outcomes: str, by: str) -> str:
     """DuckDB SQL for the threshold metrics of rows with a ``probability`` and a label."""
     return f"""
         SELECT {by}, count(*) FILTER (probability > 0.5 AND is_high_risk = 1) AS tp,
@@ -52,42 +52,44 @@ def metrics_sql(judged: str, by: str) -> str:
                count(*) FILTER (probability <= 0.5 AND is_high_risk = 0) AS tn,
                (tp + tn) / count(*) AS accuracy, tp / greatest(tp + fp, 1) AS precision,
                tp / greatest(tp + fn, 1) AS recall, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
-        FROM {judged} GROUP BY {by}"""
+        FROM {outcomes} GROUP BY {by}"""
 
 
-def areas_sql(judged: str, by: str) -> str:
+def areas_sql(outcomes: str, by: str) -> str:
     """DuckDB SQL for the area under the ROC curve, by the rank-sum formula."""
     return f"""
         SELECT {by}, count(*) FILTER (is_high_risk = 1) AS positives, count(*) - positives AS negatives,
                (sum(middle_rank * is_high_risk) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
                    AS roc_auc
         FROM (SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS middle_rank
-              FROM {judged} WINDOW ascending AS (PARTITION BY {by} ORDER BY probability))
+              FROM {outcomes} WINDOW ascending AS (PARTITION BY {by} ORDER BY probability))
         GROUP BY {by}"""
 
 
-_JUDGED_SQL = """(
+_OUTCOMES_SQL = """(
     SELECT run_id, model_type, probability, is_high_risk FROM run_predictions JOIN labeled_features USING (customer_id)
     WHERE isfinite(probability) AND is_high_risk IN (0, 1))"""
 
-THRESHOLD_METRICS_SQL = metrics_sql(_JUDGED_SQL, "run_id, model_type")
+THRESHOLD_METRICS_SQL = metrics_sql(_OUTCOMES_SQL, "run_id, model_type")
 
-ROC_AREAS_SQL = areas_sql(_JUDGED_SQL, "run_id, model_type")
+ROC_AREAS_SQL = areas_sql(_OUTCOMES_SQL, "run_id, model_type")
 
 RUN_RESULTS_SQL = f"""
-SELECT * EXCLUDE (positives, negatives) FROM ({THRESHOLD_METRICS_SQL}) JOIN ({ROC_AREAS_SQL}) USING (run_id, model_type)"""
+SELECT * EXCLUDE (positives, negatives)
+FROM ({THRESHOLD_METRICS_SQL}) JOIN ({ROC_AREAS_SQL}) USING (run_id, model_type)"""
 
 ROC_POINTS_SQL = f"""
 WITH steps AS (
     SELECT run_id, model_type, probability AS threshold,
            count(*) FILTER (is_high_risk = 0) AS across, count(*) FILTER (is_high_risk = 1) AS up
-    FROM {_JUDGED_SQL} GROUP BY ALL
+    FROM {_OUTCOMES_SQL} GROUP BY ALL
 ), kept AS (
     SELECT run_id, model_type, threshold, CAST(sum(across) OVER falling AS BIGINT) AS fp,
            CAST(sum(up) OVER falling AS BIGINT) AS tp,
            fp / sum(across) OVER model AS fpr, tp / sum(up) OVER model AS tpr
     FROM steps
-    WINDOW model AS (PARTITION BY run_id, model_type), falling AS (PARTITION BY run_id, model_type ORDER BY threshold DESC)
+    WINDOW model AS (PARTITION BY run_id, model_type),
+           falling AS (PARTITION BY run_id, model_type ORDER BY threshold DESC)
     QUALIFY sum(across) OVER model > 0 AND sum(up) OVER model > 0
         AND (row_number() OVER falling = 1 OR [across, up] IS DISTINCT FROM lead([across, up]) OVER falling)
 )

@@ -40,7 +40,8 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_edges_sql(values: str) -> str:
     """DuckDB SQL for the list of ``edges`` of each ``feature`` in a table of values."""
     return f"""
-        SELECT feature, coalesce(list_sort(list_distinct([sorted[(k * n + 9) // 10] FOR k IN range(1, 10)])), []) AS edges
+        SELECT feature,
+               coalesce(list_sort(list_distinct([sorted[(k * n + 9) // 10] FOR k IN range(1, 10)])), []) AS edges
         FROM (SELECT feature, list(value ORDER BY value NULLS LAST) AS sorted, count(value) AS n
               FROM {values} GROUP BY feature)"""
 

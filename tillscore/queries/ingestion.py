@@ -22,7 +22,7 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export column's type, judged by all its fields; types decide what is scaled and what is encoded."""
+    """Each export column's type, inferred from all its fields; types decide what is scaled and what is encoded."""
     return infer_line_types(load_table(spark, data_dir, "export_lines"))
 
 

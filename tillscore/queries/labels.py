@@ -50,7 +50,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments and their sums of squares for two to six clusters, to judge whether three suits."""
+    """The segments and their sums of squares for two to six clusters, to see whether three suits."""
     fits = Segmentation.fit_each(stored_measures(load_table(spark, data_dir, "raw_transactions")), SWEPT_COUNTS)
     segments = [{"k": k, **segment} for k, segmentation in fits.items() for segment in segmentation.describe()]
     return small_table(spark, segments, f"k bigint, {_SEGMENT_COLUMNS}, cost double")

@@ -66,14 +66,15 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 _SCORED_SQL = probabilities_sql(FEATURE_VALUES_SQL, "customer_id, is_high_risk")
 
 BACKTEST_SQL = f"""
-WITH judged AS (
+WITH outcomes AS (
     FROM ({probabilities_sql(FEATURE_VALUES_SQL, "customer_id, is_high_risk", "model_versions")})
     WHERE is_high_risk IN (0, 1)
 )
 SELECT model_version, stage, customers, mean_probability, accuracy, precision, recall, f1, roc_auc
-FROM (SELECT model_version, stage, count(*) AS customers, avg(probability) AS mean_probability FROM judged GROUP BY ALL)
-JOIN ({metrics_sql("judged", "model_version")}) USING (model_version)
-JOIN ({areas_sql("judged", "model_version")}) USING (model_version)"""
+FROM (SELECT model_version, stage, count(*) AS customers, avg(probability) AS mean_probability
+      FROM outcomes GROUP BY ALL)
+JOIN ({metrics_sql("outcomes", "model_version")}) USING (model_version)
+JOIN ({areas_sql("outcomes", "model_version")}) USING (model_version)"""
 
 CUTOFFS_SQL = f"""
 SELECT cutoff, count(*) FILTER (score <= cutoff) AS approved,

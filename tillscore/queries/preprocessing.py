@@ -120,7 +120,8 @@ SELECT delivery_id, given.column_name, coalesce(width, 0) AS width,
        'cat__' || given.column_name || '_' || levels.level AS feature, place AS position
 FROM (FROM incoming_transactions UNPIVOT INCLUDE NULLS (level FOR column_name IN (product_category, channel_id))) given
 LEFT JOIN modes USING (column_name)
-LEFT JOIN levels ON levels.column_name = given.column_name AND levels.level = coalesce(given.level, mode) AND place > 0"""
+LEFT JOIN levels ON levels.column_name = given.column_name
+                AND levels.level = coalesce(given.level, mode) AND place > 0"""
 
 PROFILE_FEATURES_SQL = preprocessed_sql(PROFILES_SQL, "FROM fitted")
 

@@ -58,8 +58,10 @@ SCORE_COLUMNS_SQL = """
 def probabilities_sql(values: str, key: str, models: str = SERVING_MODEL_SQL) -> str:
     """DuckDB SQL for each model's ``probability`` per key, from ``(key, feature, value)`` rows."""
     return f"""
-        SELECT {key}, model_version, stage, 1 / (1 + exp(-intercept - coalesce(sum(term ORDER BY feature), 0))) AS probability
-        FROM (SELECT *, value * list_sum([w.weight FOR w IN weights IF w.feature = feature AND isfinite(w.weight)]) AS term
+        SELECT {key}, model_version, stage,
+               1 / (1 + exp(-intercept - coalesce(sum(term ORDER BY feature), 0))) AS probability
+        FROM (SELECT *,
+                     value * list_sum([w.weight FOR w IN weights IF w.feature = feature AND isfinite(w.weight)]) AS term
               FROM (SELECT *, unnest((SELECT list(model) FROM {models} model), max_depth := 2) FROM ({values})))
         GROUP BY {key}, model_version, stage, intercept"""
 

@@ -71,8 +71,8 @@ def tree_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect on the log-odds of high risk, at every penalty of the tuning grid."""
     labeled = labeled_only(load_table(spark, data_dir, "labeled_features"))
-    with training_set(labeled, feature_names(labeled)) as training:
-        models = fit_logistic_models(training, [LogisticFit(c) for c in PENALTIES])
+    training = training_set(labeled, feature_names(labeled))
+    models = fit_logistic_models(training, [LogisticFit(c) for c in PENALTIES])
     terms = [
         {"c": c, "term": term, "coefficient": coefficient}
         for c, model in zip(PENALTIES, models)
@@ -85,8 +85,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic risk with and without the columns that define the label, to show how much they flatter it."""
     split = _split(spark, data_dir)
-    with training_set(split, _inputs(split)) as training:
-        full, reduced = fit_logistic_models(training, [LogisticFit(), LogisticFit(exclude=LEAKING_FEATURES)])
+    training = training_set(split, _inputs(split))
+    full, reduced = fit_logistic_models(training, [LogisticFit(), LogisticFit(exclude=LEAKING_FEATURES)])
     tested = predict_each(split.where("is_test"), {"all": full, "reduced": reduced}, "inputs", [LABEL])
     for row in area_under_roc(tested, ["inputs"]).collect():
         logger.info("Test ROC-AUC with %s inputs: %s", row.inputs, row.roc_auc)
@@ -111,8 +111,8 @@ def out_of_time_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold AUCs of all eleven candidate settings, with each family's winner marked and refitted."""
     split = _split(spark, data_dir)
-    with training_set(split, _inputs(split)) as training:
-        families = tune(training)
+    training = training_set(split, _inputs(split))
+    families = tune(training)
     trials = [
         {
             "candidate": GRID.index(trial.candidate) + 1,
@@ -149,8 +149,8 @@ def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     of reach and the new model's local copy serves, with the probabilities that it gave before it was saved.
     """
     table, folder = load_table(spark, data_dir, "labeled_features"), work_folder(spark, "release")
-    with training_set(labeled_only(table), feature_names(table)) as training:
-        model = fit_logistic(training)
+    training = training_set(labeled_only(table), feature_names(table))
+    model = fit_logistic(training)
     registry = open_registry(spark, data_dir).copy_to(f"{folder}/registry")
     save_local_copy(spark, model, registry.register(model), f"{folder}/local")
 
@@ -176,8 +176,8 @@ def _inputs(split: DataFrame) -> list[str]:
 
 
 def _fit(split: DataFrame, candidate: Candidate) -> Classifier:
-    with training_set(split, _inputs(split)) as training:
-        return fit_candidate(training, candidate)
+    training = training_set(split, _inputs(split))
+    return fit_candidate(training, candidate)
 
 
 def _holdout_predictions(split: DataFrame, candidate: Candidate) -> DataFrame:

@@ -44,11 +44,12 @@ def size(spark: SparkSession, path: str) -> int:
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The path of one data file at or under ``path``, without listing them all."""
     file_system, location = locate(spark, path)
+    root = file_system.makeQualified(location).toString()
     found = file_system.listFiles(location, True)
     while found.hasNext():
-        file = found.next().getPath()
-        if not file.getName().startswith(("_", ".")):
-            return file.toString()
+        file = found.next().getPath().toString()
+        if not any(hidden in file.removeprefix(root) for hidden in ("/_", "/.")):
+            return file
     return None
 
 

@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscore.errors import MissingInputError
 from tillscore.functions.names import snake_case
+from tillscore.functions.times import utc_clock_time
 from tillscore.schema import TIME
 from tillscore.sources import commits, files
 from tillscore.sources.csv_files import csv_header, read_csv
@@ -72,7 +74,11 @@ def read_transactions(spark: SparkSession, source: Source, required: Iterable[st
         types = {name: _FIXED_TYPES[standard[name]] for name in standard if standard[name] in _FIXED_TYPES}
         source = materialize(read_csv(spark, source, types))
     transactions = read_table(spark, source, what)
-    return read_table(spark, transactions.toDF(*map(_standard_name, transactions.columns)), what, required)
+    transactions = transactions.toDF(*map(_standard_name, transactions.columns))
+    require_columns(transactions, required, what)
+    if dict(transactions.dtypes).get(TIME) == "timestamp":
+        transactions = transactions.withColumn(TIME, utc_clock_time(F.col(TIME)))
+    return transactions
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """A keyed Parquet table that takes upserts without being rewritten.
 
 An upsert commits only the rows that it replaces, adds or removes. Reading lays those changes over the last
-full copy with an anti join, whose sides are plain scans: Spark broadcasts the keys while their files are
-small, and beyond that splits any skewed partition.
+full copy; that needs no shuffle of the full copy as long as the changed keys are few enough to broadcast.
 """
 
 from functools import reduce
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillscore.errors import MissingInputError
+from tillscore.operators.joins import without
 from tillscore.sources import commits, files
 from tillscore.sources.commits import FULL, Commit
 
@@ -27,8 +27,8 @@ _REWRITE_SHARE = 0.25
 class VersionedTable:
     """The table at ``path``, whose changes are compacted after every ``compact_after`` upserts.
 
-    ``null_key`` makes null a key like any other, at the price of a slower join. With ``keep_history`` all
-    versions stay readable; otherwise a long-running writer clears away its own outdated commits.
+    Set ``repeated_keys`` if a full copy may hold many rows of one key, which must then never be null. With
+    ``keep_history`` all versions stay readable; otherwise a long-running writer clears away its own outdated ones.
     """
 
     def __init__(
@@ -37,14 +37,14 @@ class VersionedTable:
         path: str,
         key: str,
         compact_after: int = 16,
-        null_key: bool = False,
+        repeated_keys: bool = False,
         keep_history: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.key = key
         self.compact_after = compact_after
-        self.null_key = null_key
+        self.repeated_keys = repeated_keys
         self.keep_history = keep_history
         self._known_schema: StructType | None = None
 
@@ -58,11 +58,18 @@ class VersionedTable:
         rows = self.spark.read.schema(self._schema()).parquet(base.folder)
         if not overlays:
             return rows
-        key, changed = F.col(self.key), F.col("_changed")
-        changed_keys = self._read_changes(overlays).select(key.alias("_changed"))
-        kept = rows.join(changed_keys, key.eqNullSafe(changed) if self.null_key else key == changed, "left_anti")
+        changed_keys = self._read_changes(overlays).select(self.key)
+        if self.repeated_keys:
+            kept = without(rows, changed_keys)
+        else:
+            kept = rows.join(changed_keys, rows[self.key].eqNullSafe(changed_keys[self.key]), "left_anti")
         return kept.union(self._latest_changes(overlays).where(~F.col(REMOVED)).select(*rows.columns))
 
+    def stored_rows(self) -> DataFrame:
+        """The current rows together with any that they replaced since the last full copy; needs no join."""
+        base, *overlays = self._layers(None)
+        return self.spark.read.schema(self._schema()).parquet(base.folder, *(commit.folder for commit in overlays))
+
     def changed_rows(self, after: int, until: int) -> DataFrame:
         """Every row that an upsert wrote in the versions above ``after``, up to ``until``."""
         upserts = [commit for commit in commits.history(self.spark, self.path) if commit.kind == _CHANGES]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscore.errors import MissingInputError
-from tillscore.operators.ingest import accepted_records, check_lines, file_ledger, number_lines, quarantined_lines
+from tillscore.operators.ingest import accepted_records, check_lines, file_ledger, quarantined_lines
 from tillscore.schema import EXPORT_LINES
 from tillscore.session import cached, concurrently
 from tillscore.sources import commits
@@ -59,7 +59,7 @@ class ExportLoader(StreamJob):
     def _load(self, lines: DataFrame, batch_id: int) -> None:
         if is_committed(self._ledger, batch_id):
             return
-        with cached(check_lines(lines if "line_no" in lines.columns else number_lines(lines))) as checked:
+        with cached(check_lines(lines)) as checked:
             if commits.latest_version(self.spark, self._batches) != batch_id:
                 commits.add(self.spark, self._batches, partial(self._write_tables, checked), batch_id, "batch")
             self._ledger.upsert(self._with_earlier_counts(file_ledger(checked)), batch_id)
