@@ -84,3 +84,13 @@ def test_a_response_batch_repeated_after_a_crash_is_not_doubled(spark, awkward_d
         entry.unlink()
     assert main(command) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "responses")), streams.TIMED_RESPONSES_SQL, awkward_dir)
+
+
+def test_the_command_line_resumes_from_state_kept_in_rocksdb(spark, awkward_dir, tmp_path):
+    rows, landing = pq.read_table(f"{awkward_dir}/raw_transactions.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    for name, half in {"first": rows[:200], "second": rows[200:]}.items():
+        pq.write_table(half, landing / f"{name}.parquet")
+        assert main(["stream", "statistics", "--landing", str(landing), "--output", str(tmp_path)]) == 0
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert_matches_sql(StatisticsTracker(spark, str(tmp_path)).result(), features.CUSTOMER_STATISTICS_SQL, awkward_dir)

@@ -22,7 +22,7 @@ from tillscore.plans.labels import run_label_job
 from tillscore.plans.refresh import run_refresh_job
 from tillscore.plans.training import run_training_job
 from tillscore.schema import CUSTOMER
-from tillscore.session import build_session, small_table
+from tillscore.session import job_session, small_table
 from tillscore.sources.tables import read_table, read_transactions, write_table
 from tillscore.streaming.customers import Rescorer, RfmTracker, StatisticsTracker
 from tillscore.streaming.ingest import ExportLoader
@@ -60,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillscore").setLevel(logging.INFO)
     try:
-        arguments.pop("run")(build_session(), **arguments)
+        with job_session() as spark:
+            arguments.pop("run")(spark, **arguments)
     except TillscoreError as error:
         print(f"tillscore: {error}", file=sys.stderr)
         return 1
@@ -98,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     scorer = partial(command, optional=["local-copy"])
     scorer("score", scoring.run_table_scoring, "features", "registry", "output")
     scorer("score-requests", scoring.run_request_scoring, "requests", "registry", "output")
-    scorer("score-transactions", scoring.run_transaction_scoring, "transactions", "registry", "output")
+    direct = scorer("score-transactions", scoring.run_transaction_scoring, "transactions", "registry", "output")
+    direct.add_argument("--fitted-on", metavar="PATH", help="reuse the scaling and levels of this feature table")
     scorer("score-lookups", _store_lookups, "lookups", "features", "registry", "output")
     scorer("show", _show, "features", "registry").add_argument("customer_ids", nargs="+")
     command("refresh", run_refresh_job, "deliveries", "output", optional=["transactions"])

@@ -10,7 +10,7 @@ from tillscore.models.registry import ModelRegistry
 from tillscore.operators import rfm
 from tillscore.operators.requests import responses
 from tillscore.operators.scoring import answer_lookups, customer_scores
-from tillscore.plans.features import REQUIRED_COLUMNS, build_features
+from tillscore.plans.features import REQUIRED_COLUMNS, FeatureRecipe, build_features
 from tillscore.schema import CUSTOMER
 from tillscore.session import concurrently
 from tillscore.sources.tables import Source, read_table, read_transactions, write_table
@@ -43,13 +43,24 @@ def run_request_scoring(
 
 
 def run_transaction_scoring(
-    spark: SparkSession, transactions: Source, registry: str, output: str, local_copy: str | None = None
+    spark: SparkSession,
+    transactions: Source,
+    registry: str,
+    output: str,
+    local_copy: str | None = None,
+    fitted_on: str | None = None,
 ) -> DataFrame:
-    """Replace ``output`` with every customer's score, computed straight from their transactions."""
+    """Replace ``output`` with every customer's score, computed straight from their transactions.
+
+    Scaling and levels are learned from these transactions, unless ``fitted_on`` names the stored feature table
+    whose recipe to follow, normally the one that the model was trained on.
+    """
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
+    recipe = fitted_on and FeatureRecipe.load(spark, fitted_on)
     transactions = read_transactions(spark, transactions, dict.fromkeys(REQUIRED_COLUMNS + rfm.REQUIRED_COLUMNS))
-    (features, _), measures = concurrently(
-        spark, lambda: build_features(transactions), lambda: rfm.customer_rfm(transactions)
+    features, measures = concurrently(
+        spark,
+        lambda: recipe.apply(transactions) if recipe else build_features(transactions)[0],
+        lambda: rfm.customer_rfm(transactions).select(CUSTOMER, *rfm.RFM_COLUMNS),
     )
-    inputs = features.join(measures.select(CUSTOMER, *rfm.RFM_COLUMNS), CUSTOMER)
-    return write_table(customer_scores(inputs, serving), output)
+    return write_table(customer_scores(features.join(measures, CUSTOMER), serving), output)

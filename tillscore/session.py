@@ -23,13 +23,13 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "tillscore") -> SparkSession:
-    """The session of the command-line jobs; master, memory and folders come from ``spark-submit``."""
+@contextmanager
+def job_session(app_name: str = "tillscore") -> Iterator[SparkSession]:
+    """The session of a command-line job; master, memory and folders come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in _DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    unset = {name: value for name, value in _DEFAULTS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
+        yield spark
 
 
 @contextmanager

@@ -75,11 +75,12 @@ class Rescorer(StreamJob):
         self._scores = VersionedTable(spark, f"{output}/scores", CUSTOMER)
         self._store = CustomerStore(spark, output)
         self._store.history.start(transactions)
-        self._refresh()
         saved = f"{output}/preprocessor.json"
         if not files.exists(spark, saved):
+            self._store.refresh(self._store.profiles, self._store.activity)
             Preprocessor.fit(self._store.profiles.read(), impute=False).save(spark, saved)
         self._preprocessor = Preprocessor.load(spark, saved)
+        self._rescore()
 
     def result(self) -> DataFrame:
         return self._scores.read()
@@ -89,10 +90,12 @@ class Rescorer(StreamJob):
 
     def _apply(self, deliveries: DataFrame, _batch_id: int) -> None:
         self._store.history.merge(deliveries)
-        self._refresh()
-        features = self._preprocessor.transform(self._store.profiles.read())
-        inputs = features.join(self._store.rfm().select(CUSTOMER, *RFM_COLUMNS), CUSTOMER)
-        self._scores.replace(customer_scores(inputs, self._serving))
-
-    def _refresh(self) -> None:
-        self._store.refresh(self._store.profiles, self._store.activity)
+        self._rescore()
+
+    def _rescore(self) -> None:
+        version = self._store.history.version()
+        if self._scores.version() != version:
+            self._store.refresh(self._store.profiles, self._store.activity)
+            features = self._preprocessor.transform(self._store.profiles.read())
+            inputs = features.join(self._store.rfm().select(CUSTOMER, *RFM_COLUMNS), CUSTOMER)
+            self._scores.replace(customer_scores(inputs, self._serving), version)
