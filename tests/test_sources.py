@@ -18,7 +18,7 @@ from tillscore.sources.versioned import REMOVED, VersionedTable
 
 
 def test_csv_gives_back_every_number_and_text(spark, tmp_path):
-    texts = ["007", "", None, ' a,"b" ', "two\nlines", "back\\slash", "NA", "#1"]
+    texts = ["007", "", None, ' a,"b" ', "two\nlines\r\n", "back\\slash", "NA", "#1"]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, INF, -INF, None, NAN, 1e22]
     rows = [(text, 2**63 - 1 - n, number) for n, (text, number) in enumerate(zip(texts, numbers))]
     folder = str(tmp_path / "new" / "export")
@@ -29,7 +29,7 @@ def test_csv_gives_back_every_number_and_text(spark, tmp_path):
 
 
 def test_csv_headers_hold_levels_verbatim(spark, tmp_path):
-    names = ["cat__web", "cat__Web", "cat__web ", 'cat__a, "b"', "cat__a.b\nc"]
+    names = ["cat__web", "cat__Web", "cat__web ", 'cat__a, "b"', "cat__a.b\r\nc"]
     write_csv(spark.range(1).select(*map(F.lit, range(5))).toDF(*names).coalesce(1), str(tmp_path))
     restored = read_csv(spark, str(tmp_path))
     assert (restored.columns, [tuple(row) for row in restored.collect()]) == (names, [(0, 1, 2, 3, 4)])

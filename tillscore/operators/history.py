@@ -48,6 +48,10 @@ class TransactionHistory:
         """The transactions as of a version, by default the latest."""
         return self._table.read(version).drop(*_VERSION)
 
+    def read_customers(self, customers: DataFrame, version: int, with_guests: bool = False) -> DataFrame:
+        """The transactions of some customers; everyone else's are dropped during the scan."""
+        return self._table.read(version, lambda rows: matching(rows, customers, with_guests)).drop(*_VERSION)
+
     def merge(self, deliveries: DataFrame) -> None:
         """Make each transaction's newest delivery its only row."""
         stored = self._table.stored_rows()
@@ -61,5 +65,5 @@ class TransactionHistory:
     def touched_customers(self, after: int, until: int) -> DataFrame:
         """The distinct customers, null included, who gained or lost a row between two versions."""
         written = self._table.changed_rows(after, until)
-        replaced = matching(self._table.read(after), written.select(TRANSACTION))
+        replaced = self._table.read(after, lambda rows: matching(rows, written.select(TRANSACTION)))
         return written.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct()

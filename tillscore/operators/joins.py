@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,6 +12,8 @@ from tillscore.session import concurrently
 BROADCAST_SETTING = "spark.tillscore.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The budget in a session that has switched automatic broadcasts off.
+_TRIVIAL_BYTES = 16 * 1024
 # Distinct numbers do not compress this well, so files that many times below the budget need no measuring.
 _UNPACKING = 64
 # A key is hot above this share of the rows, so there are never more than 1 / _HOT_SHARE hot keys.
@@ -21,10 +23,7 @@ _MAX_SALTS = 1_024
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns and say whether it is within the session's broadcast budget."""
-    settings = table.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    budget = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    budget = _broadcast_budget(table.sparkSession)
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     if not texts and _stored_bytes(table) * _UNPACKING <= budget:
         return True
@@ -44,10 +43,11 @@ def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     joined = facts
     for (key, dimension), small in zip(dimensions.items(), concurrently(facts.sparkSession, *sizes)):
         if small:
-            joined = joined.join(F.broadcast(dimension), key, "left")
+            wider = joined.join(F.broadcast(dimension), key, "left")
         else:
-            joined = _salted_join(joined, dimension, key, _is_hot(facts, key))
-    return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))
+            wider = _salted_join(joined, dimension, key, _is_hot(facts, key))
+        joined = wider.select(*joined.columns, *dimension.drop(key).columns)
+    return joined
 
 
 def matching(facts: DataFrame, keys: DataFrame, with_nulls: bool = False) -> DataFrame:
@@ -66,6 +66,11 @@ def _filter_by_keys(facts: DataFrame, keys: DataFrame, condition: Column) -> Dat
     return lookup(facts, {key: keys.withColumn("_matched", F.lit(True))}).where(condition).drop("_matched")
 
 
+def _broadcast_budget(spark: SparkSession) -> int:
+    discouraged = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_SETTING, None) or (_TRIVIAL_BYTES if discouraged else DEFAULT_BROADCAST_BYTES))
+
+
 def _stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -77,11 +82,9 @@ def _is_hot(facts: DataFrame, key: str) -> Column:
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, is_hot: Column) -> DataFrame:
     salts = min(_MAX_SALTS, 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Salting by input partition also spreads exact copies, and a retried task draws the same salt again.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # The input partition spreads exact copies and the first column, usually a row id, spreads the rest. Unlike a
+    # random salt, both are the same again when a task is retried.
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), facts[0]), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt).hint("merge"), [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    copies = dimension.withColumn("_salt", every_salt).hint("merge")
+    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], "left")

@@ -76,10 +76,10 @@ def popularity_counts(transactions: DataFrame) -> DataFrame | None:
     return transactions.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("freq"))
 
 
-def customer_popularity(transactions: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each customer's mean of the ``popularity_counts`` of what they bought, 0 if there is none."""
+def customer_popularity(transactions: DataFrame, counts: DataFrame, default: float | None = 0.0) -> DataFrame:
+    """Each customer's mean of the ``popularity_counts`` of what they bought, or ``default`` if there is none."""
     rows = lookup(transactions.where(F.col(CUSTOMER).isNotNull()), _frequency_tables(counts))
-    return rows.groupBy(CUSTOMER).agg(*_mean_frequencies(rows, default=0.0))
+    return rows.groupBy(CUSTOMER).agg(*_mean_frequencies(rows, default))
 
 
 def customer_profiles(transactions: DataFrame) -> DataFrame:
@@ -97,10 +97,9 @@ def customer_profiles(transactions: DataFrame) -> DataFrame:
 
 def with_frequencies(transactions: DataFrame) -> DataFrame:
     """Add to every transaction ``<column>_freq``, how common its value is, and its customer's mean of that."""
-    frequencies = _frequency_tables(materialize(popularity_counts(transactions)))
-    encoded = lookup(transactions, frequencies)
-    means = encoded.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*_mean_frequencies(encoded))
-    return lookup(encoded, {CUSTOMER: materialize(means)})
+    counts = materialize(popularity_counts(transactions))
+    means = materialize(customer_popularity(transactions, counts, default=None))
+    return lookup(transactions, {**_frequency_tables(counts), CUSTOMER: means})
 
 
 def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -126,7 +125,7 @@ def _numeric_aggregates(rows: DataFrame) -> list[Column]:
     ]
 
 
-def _mean_frequencies(rows: DataFrame, default: float | None = None) -> list[Column]:
+def _mean_frequencies(rows: DataFrame, default: float | None) -> list[Column]:
     return [
         F.coalesce(F.avg(f"{name}_freq"), F.lit(default)).alias(f"{name}_mean_freq")
         for name in _present(rows, POPULARITY_COLUMNS)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.operators.history import TransactionHistory
-from tillscore.operators.joins import matching
 from tillscore.operators.profiles import (
     customer_popularity,
     customer_profiles,
@@ -41,12 +40,11 @@ class CustomerStore:
     def refresh(self, *tables: VersionedTable) -> None:
         """Build the given derived tables, or bring them up to the latest version of the history."""
         version = self.history.version()
-        transactions = self.history.read(version)
         build = {self.profiles: customer_profiles, self.activity: customer_activity}
         update = {self.profiles: self._update_profiles, self.activity: self._update_activity}
 
         def first_commit(table: VersionedTable) -> None:
-            table.replace(build[table](transactions), version)
+            table.replace(build[table](self.history.read(version)), version)
 
         for done in {table.version() for table in tables} - {version}:
             behind = [table for table in tables if table.version() == done]
@@ -54,22 +52,23 @@ class CustomerStore:
                 concurrently(self.spark, *(partial(first_commit, table) for table in behind))
             else:
                 touched = write_table(self.history.touched_customers(done, version), f"{self.path}/touched")
-                concurrently(self.spark, *(partial(update[table], transactions, touched, version) for table in behind))
+                concurrently(self.spark, *(partial(update[table], touched, version) for table in behind))
 
-    def _update_activity(self, transactions: DataFrame, touched: DataFrame, version: int) -> None:
+    def _update_activity(self, touched: DataFrame, version: int) -> None:
         """Upsert the touched customers, and remove those left without transactions."""
-        current = customer_activity(matching(transactions, touched, with_nulls=True)).withColumnRenamed(CUSTOMER, "_id")
+        transactions = self.history.read_customers(touched, version, with_guests=True)
+        current = customer_activity(transactions).withColumnRenamed(CUSTOMER, "_id")
         changes = touched.join(current, F.col(CUSTOMER).eqNullSafe(F.col("_id")), "left").drop("_id")
         self.activity.upsert(changes.withColumn(REMOVED, F.col("frequency").isNull()), version)
 
-    def _update_profiles(self, transactions: DataFrame, touched: DataFrame, version: int) -> None:
+    def _update_profiles(self, touched: DataFrame, version: int) -> None:
         """Update, insert and remove profiles.
 
         A customer's own statistics are recomputed only if they were touched. Every sale shifts the table-wide
         popularity counts, though, so those two means are renewed for everyone, from three narrow columns.
         """
-        stored = self.profiles.read()
-        recomputed = customer_statistics(matching(transactions, touched))
+        stored, transactions = self.profiles.read(), self.history.read(version)
+        recomputed = customer_statistics(self.history.read_customers(touched, version))
         profiles = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
         if (counts := popularity_counts(transactions)) is not None:
             counts = write_table(counts, f"{self.path}/popularity")

@@ -35,10 +35,10 @@ def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None =
         for field in table.schema
     ]
     rows = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns)
-    spark = table.sparkSession
+    spark, names_clash = table.sparkSession, len({name.casefold() for name in table.columns}) < len(table.columns)
 
     def write(folder: str) -> None:
-        with session_settings(spark, _CASE_SENSITIVE):
+        with session_settings(spark, _CASE_SENSITIVE if names_clash else {}):
             rows.write.options(**_RFC_4180).csv(folder, header=True)
         for name, document in {SCHEMA_FILE: table.schema.jsonValue(), **(documents or {})}.items():
             files.write_json(spark, f"{folder}/{name}", document)
@@ -57,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         schema = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema"))
         plain = StructType([StructField(plain_name(field.name), field.dataType) for field in schema])
-        reader = spark.read.schema(plain).options(**_RFC_4180, multiLine=True, mode="FAILFAST")
+        reader = spark.read.schema(plain).options(**_RFC_4180, multiLine=True, lineSep="\n", mode="FAILFAST")
         # Spark reads a field that equals nullValue as null. No text here does, so "" stays the empty string.
         return reader.csv(path, header=True, nullValue="\uffff").toDF(*schema.names)
 

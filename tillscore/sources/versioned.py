@@ -4,6 +4,7 @@ An upsert commits only the rows that it replaces, adds or removes. Reading lays
 full copy; that needs no shuffle of the full copy as long as the changed keys are few enough to broadcast.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,13 @@ _FOLDED = "folded"
 # The table is rewritten only once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The ``RowFilter`` that keeps everything."""
+    return rows
+
 
 class VersionedTable:
     """The table at ``path``, whose changes are compacted after every ``compact_after`` upserts.
@@ -52,10 +60,10 @@ class VersionedTable:
         """The latest committed version; None before the first commit."""
         return commits.latest_version(self.spark, self.path)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+    def read(self, version: int | None = None, only: RowFilter = all_rows) -> DataFrame:
+        """The rows as of a version, by default the latest. ``only`` filters them before the changes are joined."""
         base, *overlays = self._layers(version)
-        rows = self.spark.read.schema(self._schema()).parquet(base.folder)
+        rows = only(self.spark.read.schema(self._schema()).parquet(base.folder))
         if not overlays:
             return rows
         changed_keys = self._read_changes(overlays).select(self.key)
@@ -63,7 +71,7 @@ class VersionedTable:
             kept = without(rows, changed_keys)
         else:
             kept = rows.join(changed_keys, rows[self.key].eqNullSafe(changed_keys[self.key]), "left_anti")
-        return kept.union(self._latest_changes(overlays).where(~F.col(REMOVED)).select(*rows.columns))
+        return kept.union(only(self._latest_changes(overlays).where(~F.col(REMOVED)).drop(REMOVED)))
 
     def stored_rows(self) -> DataFrame:
         """The current rows together with any that they replaced since the last full copy; needs no join."""
