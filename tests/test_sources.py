@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, stored_files
 from tests.samples import CLOCK_CHANGE, INF, NAN, frame
 from tillscore.errors import MissingInputError
+from tillscore.functions.names import column_sql, with_plain_names
 from tillscore.sources import commits, versioned
 from tillscore.sources.csv_files import read_csv, write_csv
 from tillscore.sources.scratch import materialize
@@ -38,6 +39,21 @@ def test_csv_headers_hold_levels_verbatim(spark, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_awkward_names_can_be_filtered_on(spark, tmp_path):
+    names = ["a.b", "c`d", 'e, "f" ', "g\r\nh"]
+    write_csv(spark.range(3).select(*["id"] * 4).toDF(*names), str(tmp_path))
+    restored = with_plain_names(read_csv(spark, str(tmp_path)))
+    assert_same_rows(restored.where(" AND ".join(f"{column_sql(name)} = 1" for name in names)), [(1, 1, 1, 1)])
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("\ufeffa,b\n1,2\n")
+    assert read_csv(spark, str(tmp_path)).first().asDict() == {"a": 1, "b": 2}
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_foreign_csv_types_come_from_all_fields(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text("whole,decimal,text,empty\n1,1,1,\nNA,2.5,x,null\n")

@@ -118,7 +118,7 @@ def _promote(spark: SparkSession, registry: str, version: int, stage: str) -> No
 
 
 def _store_lookups(spark: SparkSession, output: str, **inputs: str | None) -> None:
-    """Replace ``output`` with an answer to every row of a table of customer lookups."""
+    """Store an answer to every row of a table of customer lookups, replacing earlier output."""
     write_table(scoring.run_lookups(spark, **inputs), output)
 
 

@@ -55,7 +55,7 @@ def run_label_job(
     strict_times: bool = False,
     seed: int = SEED,
 ) -> LabelResult:
-    """Replace ``output`` with the labelled features as headed CSV and the fitted segments.
+    """Label the features and store them as headed CSV with the fitted segments, replacing earlier output.
 
     Unreadable times are reported and count as missing; with ``strict_times`` they fail the job.
     """

@@ -19,7 +19,7 @@ from tillscore.sources.tables import Source, read_table, read_transactions, writ
 def run_table_scoring(
     spark: SparkSession, features: Source, registry: str, output: str, local_copy: str | None = None
 ) -> DataFrame:
-    """Replace ``output`` with a score for every row of the feature table."""
+    """Score every row of the feature table, replacing earlier output."""
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
     features = read_table(spark, features, "the feature table", [CUSTOMER])
     return write_table(customer_scores(features, serving), output)
@@ -37,7 +37,7 @@ def run_lookups(
 def run_request_scoring(
     spark: SparkSession, requests: Source, registry: str, output: str, local_copy: str | None = None
 ) -> DataFrame:
-    """Replace ``output`` with a response to every request, rejections included."""
+    """Store a response to every request, rejections included, replacing earlier output."""
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
     return write_table(responses(read_table(spark, requests, "the requests", ["body"]), serving.model), output)
 
@@ -50,7 +50,7 @@ def run_transaction_scoring(
     local_copy: str | None = None,
     fitted_on: str | None = None,
 ) -> DataFrame:
-    """Replace ``output`` with every customer's score, computed straight from their transactions.
+    """Score every customer straight from their transactions, replacing earlier output.
 
     Scaling and levels are learned from these transactions, unless ``fitted_on`` names the stored feature table
     whose recipe to follow, normally the one that the model was trained on.

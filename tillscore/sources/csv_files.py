@@ -35,10 +35,10 @@ def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None =
         for field in table.schema
     ]
     rows = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns)
-    spark, names_clash = table.sparkSession, len({name.casefold() for name in table.columns}) < len(table.columns)
+    spark = table.sparkSession
 
     def write(folder: str) -> None:
-        with session_settings(spark, _CASE_SENSITIVE if names_clash else {}):
+        with session_settings(spark, _CASE_SENSITIVE if _clash(table.columns) else {}):
             rows.write.options(**_RFC_4180).csv(folder, header=True)
         for name, document in {SCHEMA_FILE: table.schema.jsonValue(), **(documents or {})}.items():
             files.write_json(spark, f"{folder}/{name}", document)
@@ -50,20 +50,18 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """A headed CSV file or folder.
 
     Output of ``write_csv`` comes back under its stored types. In other files, a column's type is taken from
-    ``types`` or else inferred from all its fields, and a record of the wrong length fails the read.
+    ``types`` or else inferred from all its fields. A record of the wrong length fails the read, as does a file
+    with another header; the ingest job is for such input.
     """
     path = commits.current_folder(spark, path)
     files.require_path(spark, path, "the CSV input")
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         schema = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema"))
-        plain = StructType([StructField(plain_name(field.name), field.dataType) for field in schema])
-        reader = spark.read.schema(plain).options(**_RFC_4180, multiLine=True, lineSep="\n", mode="FAILFAST")
         # Spark reads a field that equals nullValue as null. No text here does, so "" stays the empty string.
-        return reader.csv(path, header=True, nullValue="\uffff").toDF(*schema.names)
+        return _scan(spark, path, schema, multiLine=True, lineSep="\n", nullValue="\uffff")
 
     names = csv_header(spark, path)
-    as_text = StructType([StructField(plain_name(name), StringType()) for name in names])
-    text = spark.read.schema(as_text).options(**_RFC_4180, mode="FAILFAST").csv(path, header=True)
+    text = with_plain_names(_scan(spark, path, StructType([StructField(name, StringType()) for name in names])))
     text = text.select(*(null_if_missing(F.col(name)).alias(name) for name in text.columns))
     types = dict(types or {})
     types |= _inferred_types(text, [name for name in names if name not in types])
@@ -76,7 +74,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     header = file and spark.read.options(**_RFC_4180).csv(re.sub(r"([*?\[\]{}\\])", r"\\\1", file)).first()
     if not header:
         raise MissingInputError(f"Cannot find a CSV header at {path}")
-    return [name or f"unnamed_{position}" for position, name in enumerate(header)]
+    return [name or "" for name in header]
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -88,6 +86,18 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
+def _clash(names: list[str]) -> bool:
+    return len({name.casefold() for name in names}) < len(names)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, **options: Any) -> DataFrame:
+    reader = spark.read.options(**_RFC_4180, **options, header=True, mode="FAILFAST")
+    if not _clash(schema.names):
+        return reader.csv(path, schema, enforceSchema=False)
+    by_position = StructType([StructField(plain_name(field.name), field.dataType) for field in schema])
+    return reader.csv(path, by_position).toDF(*schema.names)
+
+
 def _inferred_types(text: DataFrame, names: list[str]) -> dict[str, str]:
     if not names:
         return {}
