@@ -11,9 +11,9 @@ from tests.compare import assert_same_rows, stored_files
 from tests.samples import CLOCK_CHANGE, INF, NAN, frame
 from tillscore.errors import MissingInputError
 from tillscore.functions.names import column_sql, with_plain_names
-from tillscore.sources import commits, versioned
+from tillscore.sources import commits, files, versioned
 from tillscore.sources.csv_files import read_csv, write_csv
-from tillscore.sources.scratch import materialize
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.tables import read_table, read_transactions, write_table
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
@@ -56,10 +56,10 @@ def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
 
 def test_foreign_csv_types_come_from_all_fields(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_text("whole,decimal,text,empty\n1,1,1,\nNA,2.5,x,null\n")
+    path.write_text('whole,decimal,text,empty\n1,1,1,\nNA,2.5,"x\ny",null\n')
     table = read_table(spark, str(path), "the table")
     assert [sql_type for _, sql_type in table.dtypes] == ["bigint", "double", "string", "double"]
-    assert_same_rows(table, [(1, 1.0, "1", None), (None, 2.5, "x", None)])
+    assert_same_rows(table, [(1, 1.0, "1", None), (None, 2.5, "x\ny", None)])
 
 
 def test_transactions_may_have_camel_case_headers_and_text_ids(spark, tmp_path):
@@ -90,6 +90,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert_same_rows(stored, [(0, 0), (1, -1), (2, -2)])
 
 
+def test_only_the_tables_made_inside_a_temporary_block_are_removed(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_tables(spark):
+        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+    assert earlier.count() == 3 and not files.exists(spark, file)
+
+
 def test_a_failed_write_leaves_the_last_good_output(spark, tmp_path):
     failing = spark.range(5).selectExpr("IF(id < 4, id, raise_error('disk full')) AS id")
     with pytest.raises(PySparkException, match="disk full"):

@@ -23,6 +23,7 @@ from tillscore.plans.refresh import run_refresh_job
 from tillscore.plans.training import run_training_job
 from tillscore.schema import CUSTOMER
 from tillscore.session import job_session, small_table
+from tillscore.sources.scratch import temporary_tables
 from tillscore.sources.tables import read_table, read_transactions, write_table
 from tillscore.streaming.customers import Rescorer, RfmTracker, StatisticsTracker
 from tillscore.streaming.ingest import ExportLoader
@@ -60,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillscore").setLevel(logging.INFO)
     try:
-        with job_session() as spark:
+        with job_session() as spark, temporary_tables(spark):
             arguments.pop("run")(spark, **arguments)
     except TillscoreError as error:
         print(f"tillscore: {error}", file=sys.stderr)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
 from tillscore.sources import commits, files
 from tillscore.sources.csv_files import read_csv
 from tillscore.sources.scratch import materialize
-from tillscore.sources.tables import Source, read_table, write_table
+from tillscore.sources.tables import Source, read_table, read_transactions, write_table
 
 # The stages in order, each with the output that it commits last.
 _LAST_OUTPUT = {"features": "features", "labels": "labels", "training": f"training/{LOCAL_COPY}", "scores": "scores"}
@@ -37,9 +38,10 @@ def run_all_stages(
     not, which makes the later ones unfinished. Returns the names of the stages that ran.
     """
     features, labels, training, scores = (f"{output}/{stage}" for stage in STAGES)
+    opened = cache(lambda: read_transactions(spark, transactions))
     work = {
-        "features": lambda: run_feature_job(spark, transactions, features),
-        "labels": lambda: run_label_job(spark, transactions, features, labels),
+        "features": lambda: run_feature_job(spark, opened(), features),
+        "labels": lambda: run_label_job(spark, opened(), features, labels),
         "training": lambda: run_training_job(spark, labels, training, grid),
         "scores": lambda: write_table(_score_with_winner(spark, labels, training), scores),
     }

@@ -100,7 +100,7 @@ def stored_measures(transactions: DataFrame) -> DataFrame:
 _MEASURES_SQL = """
     count(ts) AS frequency,
     ln(nullif(greatest(1 + coalesce(sum(txn_value) FILTER (isfinite(txn_value)), 0), 0), 0)) AS monetary,
-    CAST(floor((epoch_us(snapshot) - epoch_us(max(ts))) / 86400e6) AS BIGINT) AS recency"""
+    date_diff('day', max(ts)::DATE, snapshot::DATE) - CAST(snapshot::TIME < max(ts)::TIME AS BIGINT) AS recency"""
 
 
 def measures_sql(transactions: str, snapshot: str = "max(ts) OVER () + INTERVAL 1 DAY") -> str:

@@ -115,7 +115,7 @@ WITH bodies AS (
                 WHEN unknown <> [] THEN 'unknown' WHEN infinite <> [] THEN 'not_finite' END AS error
     FROM faults
 ), accepted AS (
-    SELECT request_id, feature, coalesce(number, 0) AS value FROM members JOIN checked USING (request_id)
+    SELECT request_id, feature, coalesce(number, 0) AS value FROM checked LEFT JOIN members USING (request_id)
     WHERE error IS NULL
 ), answered AS (
     SELECT request_id, error, probability, round_even(probability * 10000, 0) / 10000 AS risk_probability,

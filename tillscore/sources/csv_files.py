@@ -61,7 +61,8 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
         return _scan(spark, path, schema, multiLine=True, lineSep="\n", nullValue="\uffff")
 
     names = csv_header(spark, path)
-    text = with_plain_names(_scan(spark, path, StructType([StructField(name, StringType()) for name in names])))
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    text = with_plain_names(_scan(spark, path, as_text, multiLine=_records_span_lines(spark, path)))
     text = text.select(*(null_if_missing(F.col(name)).alias(name) for name in text.columns))
     types = dict(types or {})
     types |= _inferred_types(text, [name for name in names if name not in types])
@@ -98,6 +99,12 @@ def _scan(spark: SparkSession, path: str, schema: StructType, **options: Any) ->
     return reader.csv(path, by_position).toDF(*schema.names)
 
 
+def _records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Only then must each file be read by a single task."""
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(F.col("value").contains('"') & open_quote).isEmpty()
+
+
 def _inferred_types(text: DataFrame, names: list[str]) -> dict[str, str]:
     if not names:
         return {}

@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.errors import MissingInputError
 from tillscore.functions.names import with_plain_names
+from tillscore.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that this process has written, in order.
+_made_here: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session falls back to a temporary one."""
@@ -39,4 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "table")
     plain = with_plain_names(rows)
     plain.write.parquet(path)
+    _made_here.append(path)
     return spark.read.schema(plain.schema).parquet(path).toDF(*rows.columns)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes during the block. Nothing may read them afterwards."""
+    made_before = len(_made_here)
+    try:
+        yield
+    finally:
+        while len(_made_here) > made_before:
+            file_system, location = files.locate(spark, _made_here.pop())
+            file_system.delete(location, True)

@@ -98,7 +98,8 @@ class VersionedTable:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), version)
             return
         version = self._new_version(version)
-        commits.add(self.spark, self.path, rows.write.parquet, version, _CHANGES)
+        changes = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema()), REMOVED)
+        commits.add(self.spark, self.path, changes.write.parquet, version, _CHANGES)
         if len(self._layers(version)) > self.compact_after:
             self._compact(version)
 
