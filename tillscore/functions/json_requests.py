@@ -18,7 +18,7 @@ _NUMERIC_TEXT = re.compile(
 
 
 def request_features(body: Column) -> Column:
-    """The ``features`` object of a request as a map of doubles; null if the body is malformed.
+    """The ``features`` object of a request as a map of doubles, sorted by name; null if the body is malformed.
 
     Numbers, booleans and numeric strings become their value, which is infinite if it overflows. Any other
     value becomes null. Of repeated keys the last counts.
@@ -44,7 +44,7 @@ def request_features(body: Column) -> Column:
         if b"\\u" in raw:
             # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
             features = {name.encode(errors="replace").decode(): value for name, value in features.items()}
-        return [(name, value if type(value) is float else as_number(value)) for name, value in features.items()]
+        return [(name, value if type(value) is float else as_number(value)) for name, value in sorted(features.items())]
 
     @F.arrow_udf(MapType(StringType(), DoubleType()))
     def decode_request(bodies: pa.Array) -> pa.Array:

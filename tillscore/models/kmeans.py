@@ -9,6 +9,7 @@ result independent of how the rows are partitioned.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,12 @@ class Clustering:
         return Clustering(self.centres[used], self.sizes[used], self.means[used], self.costs[used])
 
 
+class _Start(NamedTuple):
+    k: int
+    centres: np.ndarray
+    last_cost: float = math.inf
+
+
 def best_clusterings(
     points: DataFrame,
     cluster_counts: Sequence[int],
@@ -64,25 +71,22 @@ def best_clusterings(
     fewer than ``k`` clusters only if there are fewer than ``k`` distinct points.
     """
     cells, weights = _grid_summary(points)
-    running = [
-        (k, centres, math.inf)
-        for k in cluster_counts
-        for centres in _starting_centres(cells, weights, k, starts, seed)
-    ]
+    running = [_Start(k, centres) for k in cluster_counts for centres in _seeds(cells, weights, k, starts, seed)]
     leading_cost = dict.fromkeys(cluster_counts, math.inf)
     best: dict[int, Clustering] = {}
     for iteration in range(1, max_iterations + 1):
         unfinished = []
-        for (k, _, cost_before), found in zip(running, _assign(points, [centres for _, centres, _ in running])):
+        for (k, _, cost_before), found in zip(running, _assign(points, [start.centres for start in running])):
             leading_cost[k] = min(leading_cost[k], found.cost)
             hopeless = found.cost - leading_cost[k] > _PATIENCE * max(cost_before - found.cost, 0.0)
             centres = _next_centres(points, found)
             if not (hopeless or iteration == max_iterations or _settled(found.centres, centres)):
-                unfinished.append((k, centres, found.cost))
+                unfinished.append(_Start(k, centres, found.cost))
             elif k not in best or found.cost < best[k].cost:
                 best[k] = found.occupied()
-        if not (running := unfinished):
+        if not unfinished:
             break
+        running = unfinished
     return best
 
 
@@ -149,7 +153,7 @@ def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return summary[:, len(cell) + 1 :], summary[:, len(cell)]
 
 
-def _starting_centres(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
+def _seeds(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
     """The most promising of many seedings. Those that agree on the grid would stay equal, so one stands for all."""
     random = np.random.default_rng([seed, k])
     costs = {}

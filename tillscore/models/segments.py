@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
@@ -88,11 +88,16 @@ class Segmentation:
 
         All three are null for a customer who lacks a measure.
         """
-        to_centres = self._distances([segment.centre for segment in self.segments])
-        to_means = self._distances([self._standardised_mean(segment) for segment in self.segments])
+        axes = [f"_scaled_{name}" for name in MEASURES]
+        to_centres = kmeans.squared_distances(axes, [segment.centre for segment in self.segments])
+        to_means = kmeans.squared_distances(axes, [self._standardised_mean(segment) for segment in self.segments])
         cluster = F.col("cluster")
-        return rfm.withColumn("cluster", computed_once(kmeans.nearest(to_centres))).withColumns(
-            {"distance": F.sqrt(to_means[cluster]), LABEL: (cluster == F.lit(self.high_risk)).cast("long")}
+        return (
+            rfm.withColumns(dict(zip(axes, map(F.expr, self._coordinates()))))
+            .withColumn("cluster", computed_once(kmeans.nearest(to_centres)))
+            .withColumn("distance", F.sqrt(to_means[cluster]))
+            .withColumn(LABEL, (cluster == F.lit(self.high_risk)).cast("long"))
+            .drop(*axes)
         )
 
     def describe(self) -> list[dict]:
@@ -122,9 +127,6 @@ class Segmentation:
             for name, mean, std in zip(MEASURES, self.means, self.stds)
         ]
 
-    def _distances(self, centres: Sequence[Sequence[float]]) -> Column:
-        return kmeans.squared_distances(self._coordinates(), centres)
-
     def _standardised_mean(self, segment: Segment) -> np.ndarray:
         return (np.array([getattr(segment, name) for name in MEASURES]) - self.means) / self.stds
 

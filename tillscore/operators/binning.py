@@ -51,7 +51,7 @@ class Bins:
 
     def stack(self, rows: DataFrame, keep: Sequence[str] = (), fill: float | None = None) -> DataFrame:
         """One row per input row and feature: ``keep``, ``series``, ``value`` and its ``bin``."""
-        below = [f"int(value > edges[{slot}])" for slot in range(self._most_edges)]
+        below = [f"int(value > get(edges, {slot}))" for slot in range(self._most_edges)]
         bin_number = F.expr(f"bigint(IF(value IS NULL, {GAP_BIN}, {' + '.join(below)}))")
         stacked = stack_finite(rows, self.features, keep, fill).withColumn("edges", self._series_edges())
         return stacked.withColumn("bin", bin_number).drop("edges")
@@ -72,4 +72,4 @@ class Bins:
         """The edges of a stacked row's feature, padded with infinity to a common length."""
         padded = ([*edges, *[math.inf] * (self._most_edges - len(edges))] for edges in self.edges.values())
         arrays = ", ".join(f"array({', '.join(map(double_sql, edges))})" for edges in padded)
-        return F.expr(f"CAST(array({arrays}) AS ARRAY<ARRAY<DOUBLE>>)[series]")
+        return F.expr(f"get(CAST(array({arrays}) AS ARRAY<ARRAY<DOUBLE>>), series)")

@@ -33,11 +33,15 @@ def feature_values(requests: DataFrame) -> DataFrame:
 
 def check_requests(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     """Replace ``body`` by its ``features`` map, the lists of faulty feature names and the ``error``, if any."""
-    expected, given = F.lit(list(signature)).cast("array<string>"), F.map_keys("features")
+    expected, given = F.lit(sorted(signature)).cast("array<string>"), F.map_keys("features")
+    values = F.map_values("features")
+    # The lists are worked out only for the few requests that fail these two quick tests, and are null otherwise.
+    other_names = given != expected
+    any_infinite = (F.array_max(values) == math.inf) | (F.array_min(values) == -math.inf)
     faults = (
-        F.array_except(expected, given),
-        F.array_except(given, expected),
-        F.map_keys(F.map_filter("features", lambda _, value: F.abs(value) == math.inf)),
+        F.when(other_names, F.array_except(expected, given)),
+        F.when(other_names, F.array_except(given, expected)),
+        F.when(any_infinite, F.map_keys(F.map_filter("features", lambda _, value: F.abs(value) == math.inf))),
     )
     error = F.when(F.col("features").isNull(), ERRORS[0])
     for name, reason in zip(_FAULT_LISTS, ERRORS[1:]):
@@ -48,17 +52,16 @@ def check_requests(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
 
 def rejections(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     """The rejected requests, each with its missing, unknown and infinite features as sorted lists."""
-    listed = [
-        F.when(F.array_size(name) > 0, F.array_join(F.sort_array(name), ",")).alias(name) for name in _FAULT_LISTS
-    ]
+    listed = [F.when(F.array_size(name) > 0, F.array_join(name, ",")).alias(name) for name in _FAULT_LISTS]
     return check_requests(requests, signature).where("error IS NOT NULL").select("request_id", "error", *listed)
 
 
 def request_inputs(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
-    """The requests with their ``error`` and one column per signature feature in place of the body."""
+    """The requests with their ``error`` and, meaningful where there is none, a column per signature feature."""
     own = [*(name for name in requests.columns if name != "body"), "error"]
-    values = [F.try_element_at("features", F.lit(name)) for name in signature]
-    return check_requests(requests, signature).select(*own, *values).toDF(*own, *signature)
+    # An accepted request has exactly the signature's names, so its values come in their sorted order.
+    values = [F.expr(f"get(map_values(features), {place})") for place in range(len(signature))]
+    return check_requests(requests, signature).select(*own, *values).toDF(*own, *sorted(signature))
 
 
 def with_request_probability(requests: DataFrame, model: Classifier) -> DataFrame:
