@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     labels.add_argument("--snapshot", type=datetime.fromisoformat, help="the time that recency is measured to")
     labels.add_argument("--segments", type=int, default=SEGMENT_COUNT, help="the number of clusters")
     labels.add_argument("--strict-times", action="store_true", help="fail on an unreadable time")
+    labels.add_argument("--fitted-on", metavar="PATH", help="reuse the segments of this labelled table")
     train = command("train", run_training_job, "labeled-features", "output")
     train.add_argument("--exclude", nargs="+", default=(), metavar="COLUMN", help="columns to withhold")
     train.add_argument("--select-by", choices=("roc_auc", "cv_score"), default="roc_auc", help="what picks the winner")

@@ -19,6 +19,7 @@ from tillscore.operators.rfm import (
     snapshot_time,
 )
 from tillscore.schema import CUSTOMER, LABEL, SEED
+from tillscore.sources import commits
 from tillscore.sources.csv_files import read_csv, write_csv
 from tillscore.sources.scratch import materialize
 from tillscore.sources.tables import Source, read_table, read_transactions
@@ -54,10 +55,12 @@ def run_label_job(
     segments: int = SEGMENT_COUNT,
     strict_times: bool = False,
     seed: int = SEED,
+    fitted_on: str | None = None,
 ) -> LabelResult:
     """Label the features and store them as headed CSV with the fitted segments, replacing earlier output.
 
-    Unreadable times are reported and count as missing; with ``strict_times`` they fail the job.
+    Unreadable times are reported and count as missing; with ``strict_times`` they fail the job. ``fitted_on``
+    names an earlier output of this job, whose segments are then reused instead of clustering again.
     """
     transactions = read_transactions(spark, transactions, REQUIRED_COLUMNS)
     features = read_table(spark, features, "the feature table", [CUSTOMER])
@@ -71,7 +74,10 @@ def run_label_job(
             require_readable_times(transactions)
 
     rfm = materialize(rfm_from_activity(activity, snapshot).select(CUSTOMER, *RFM_COLUMNS))
-    segmentation = Segmentation.fit(rfm, segments, seed=seed)
+    if fitted_on is None:
+        segmentation = Segmentation.fit(rfm, segments, seed=seed)
+    else:
+        segmentation = Segmentation.load(spark, f"{commits.current_folder(spark, fitted_on)}/{SEGMENTS_FILE}")
     labels = segmentation.assign(rfm)
     write_csv(join_labels(features, labels), output, {SEGMENTS_FILE: segmentation.to_document()})
 
