@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.operators.joins import matching, without
-from tillscore.schema import CUSTOMER, TRANSACTION
+from tillscore.schema import TRANSACTION
 from tillscore.sources.scratch import materialize
-from tillscore.sources.versioned import VersionedTable
+from tillscore.sources.versioned import REMOVED, VersionedTable
 
 # Which of two versions of a transaction is newer: the later received, then the later in the feed's log.
 _VERSION = {"received_at": "timestamp_ntz", "delivery_id": "long"}
@@ -62,8 +62,8 @@ class TransactionHistory:
         outdated = (F.col(TRANSACTION) == F.col("applied_id")) & (version <= F.col("applied_version"))
         self._table.upsert(newest_deliveries(deliveries).join(applied, outdated, "left_anti").select(*stored.columns))
 
-    def touched_customers(self, after: int, until: int) -> DataFrame:
-        """The distinct customers, null included, who gained or lost a row between two versions."""
-        written = self._table.changed_rows(after, until)
-        replaced = self._table.read(after, lambda rows: matching(rows, written.select(TRANSACTION)))
-        return written.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct()
+    def changes(self, after: int, until: int) -> DataFrame:
+        """The difference between two versions: gained transactions with ``sign`` 1, replaced ones with -1."""
+        gained = self._table.changed_rows(after, until).drop(REMOVED)
+        lost = self._table.read(after, lambda rows: matching(rows, gained.select(TRANSACTION)))
+        return gained.withColumn("sign", F.lit(1)).union(lost.withColumn("sign", F.lit(-1))).drop(*_VERSION)

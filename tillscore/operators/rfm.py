@@ -1,5 +1,6 @@
 """Recency, frequency and monetary value: how lately, how often and how much each customer bought."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,23 +14,34 @@ from tillscore.sources.scratch import materialize
 REQUIRED_COLUMNS = (CUSTOMER, TIME, "txn_value")
 RFM_COLUMNS = ("frequency", "monetary", "recency")
 
+# A total is trusted while all the value that has passed through it is at most this many times larger.
+_MAX_CANCELLATION = 1_000
+
 
 def customer_activity(transactions: DataFrame) -> DataFrame:
     """The sums behind the three measures, which do not depend on the snapshot.
 
     Guests form one row with a null customer, since their latest time also moves the snapshot.
     """
-    frequency = F.count("time")
-    return (
-        transactions.withColumn("time", parse_time(F.col(TIME)))
-        .groupBy(CUSTOMER)
-        .agg(
-            F.max("time").alias("last_time"),
-            frequency.alias("frequency"),
-            F.sum(finite("txn_value", 0.0)).alias("value_sum"),
-            (F.count(TIME) - frequency).alias("unreadable_times"),
-        )
-    )
+    return _activity_terms(transactions, F.lit(1)).groupBy(CUSTOMER).agg(*_activity_totals())
+
+
+def updated_activity(activity: DataFrame, changes: DataFrame) -> DataFrame:
+    """The activity of the customers in ``changes``, transactions whose ``sign`` is 1 if gained and -1 if lost.
+
+    Sums are adjusted without reading the customer's other transactions. ``stale`` marks the few rows for which
+    that is not enough: the latest time was taken away, or so much value that the remainder has lost its digits.
+    """
+    changed = changes.select(F.col(CUSTOMER).alias("changed"))
+    before = activity.join(changed, F.col(CUSTOMER).eqNullSafe(F.col("changed")), "left_semi")
+    terms = _activity_terms(changes, F.col("sign")).unionByName(before.withColumn("sign", F.lit(0)))
+
+    gained, lost = (F.max(F.when(F.col("sign") == sign, F.col("last_time"))) for sign in (1, -1))
+    lost_latest = (lost == F.max("last_time")) & ~lost.eqNullSafe(gained)
+    total, turnover = F.sum("value_sum"), F.sum("turnover")
+    precise = (turnover < math.inf) & (turnover <= _MAX_CANCELLATION * F.least(F.abs(total), F.abs(1 + total)))
+    stale = (F.min("sign") < 0) & (F.sum("transactions") > 0) & (lost_latest | ~precise)
+    return terms.groupBy(CUSTOMER).agg(*_activity_totals(), stale.eqNullSafe(True).alias("stale"))
 
 
 def snapshot_time(snapshot: datetime | None = None) -> Column:
@@ -53,7 +65,7 @@ def rfm_from_activity(activity: DataFrame, snapshot: datetime | None = None) ->
 
 def customer_rfm(transactions: DataFrame, snapshot: datetime | None = None) -> DataFrame:
     """``rfm_from_activity`` from one scan of the transactions; those after a given snapshot still count."""
-    activity = customer_activity(transactions)
+    activity = customer_activity(transactions).select(CUSTOMER, "last_time", "frequency", "value_sum")
     return rfm_from_activity(materialize(activity) if snapshot is None else activity, snapshot)
 
 
@@ -113,6 +125,26 @@ def label_transitions(labeled_history: DataFrame) -> DataFrame:
     return moves.groupBy("snapshot", "was_high_risk", LABEL).agg(F.count("*").alias("customers"))
 
 
+def _activity_terms(transactions: DataFrame, sign: Column) -> DataFrame:
+    """What each transaction adds to, or with a negative sign takes from, its customer's activity."""
+    readable, value = F.col("last_time").isNotNull(), finite("txn_value", 0.0)
+    return transactions.withColumn("last_time", parse_time(F.col(TIME))).select(
+        CUSTOMER,
+        sign.alias("sign"),
+        "last_time",
+        sign.alias("transactions"),
+        (sign * readable.cast("int")).alias("frequency"),
+        (sign * (F.col(TIME).isNotNull() & ~readable).cast("int")).alias("unreadable_times"),
+        (sign * value).alias("value_sum"),
+        F.abs(value).alias("turnover"),
+    )
+
+
+def _activity_totals() -> list[Column]:
+    summed = ("transactions", "frequency", "unreadable_times", "value_sum", "turnover")
+    return [F.max("last_time").alias("last_time"), *(F.sum(name).alias(name) for name in summed)]
+
+
 def _measures() -> list[Column]:
     return [
         F.col("frequency"),

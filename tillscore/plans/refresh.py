@@ -12,7 +12,7 @@ from tillscore.operators.profiles import (
     customer_statistics,
     popularity_counts,
 )
-from tillscore.operators.rfm import customer_activity, rfm_from_activity
+from tillscore.operators.rfm import REQUIRED_COLUMNS, customer_activity, rfm_from_activity, updated_activity
 from tillscore.schema import CUSTOMER, TRANSACTION
 from tillscore.session import concurrently
 from tillscore.sources.tables import Source, read_table, read_transactions, write_table
@@ -22,8 +22,8 @@ from tillscore.sources.versioned import REMOVED, VersionedTable
 class CustomerStore:
     """A folder with the transaction ``history`` and the ``profiles`` and ``activity`` derived from it.
 
-    A derived table is committed under the history version that it reflects. A refresh recomputes the
-    customers touched since then, so one that was stopped at any point is finished by running it again.
+    A derived table is committed under the history version that it reflects. A refresh applies the
+    changes since then, so one that was stopped at any point is finished by running it again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,27 +51,38 @@ class CustomerStore:
             if done is None:
                 concurrently(self.spark, *(partial(first_commit, table) for table in behind))
             else:
-                touched = write_table(self.history.touched_customers(done, version), f"{self.path}/touched")
-                concurrently(self.spark, *(partial(update[table], touched, version) for table in behind))
+                changes = self._stored_changes(done, version)
+                concurrently(self.spark, *(partial(update[table], changes, version) for table in behind))
 
-    def _update_activity(self, touched: DataFrame, version: int) -> None:
-        """Upsert the touched customers, and remove those left without transactions."""
-        transactions = self.history.read_customers(touched, version, with_guests=True)
-        current = customer_activity(transactions).withColumnRenamed(CUSTOMER, "_id")
-        changes = touched.join(current, F.col(CUSTOMER).eqNullSafe(F.col("_id")), "left").drop("_id")
-        self.activity.upsert(changes.withColumn(REMOVED, F.col("frequency").isNull()), version)
+    def _stored_changes(self, after: int, until: int) -> DataFrame:
+        changes = self.history.changes(after, until)
+        needed = [name for name in changes.columns if name in (*REQUIRED_COLUMNS, "sign")]
+        return write_table(changes.select(*needed), f"{self.path}/latest_changes")
 
-    def _update_profiles(self, touched: DataFrame, version: int) -> None:
+    def _update_activity(self, changes: DataFrame, version: int) -> None:
+        """Upsert the changed customers and remove those left without transactions.
+
+        Only the customers whose sums cannot simply be adjusted are read from the history again.
+        """
+        updated = write_table(updated_activity(self.activity.read(), changes), f"{self.path}/latest_activity")
+        rows, stale = updated.where("NOT stale").drop("stale"), updated.where("stale").select(CUSTOMER)
+        count, with_guests = stale.agg(F.count("*"), F.bool_or(F.col(CUSTOMER).isNull())).collect()[0]
+        if count:
+            rows = rows.union(customer_activity(self.history.read_customers(stale, version, with_guests)))
+        self.activity.upsert(rows.withColumn(REMOVED, F.col("transactions") == 0), version)
+
+    def _update_profiles(self, changes: DataFrame, version: int) -> None:
         """Update, insert and remove profiles.
 
         A customer's own statistics are recomputed only if they were touched. Every sale shifts the table-wide
         popularity counts, though, so those two means are renewed for everyone, from three narrow columns.
         """
         stored, transactions = self.profiles.read(), self.history.read(version)
+        touched = changes.select(CUSTOMER).distinct()
         recomputed = customer_statistics(self.history.read_customers(touched, version))
         profiles = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
         if (counts := popularity_counts(transactions)) is not None:
-            counts = write_table(counts, f"{self.path}/popularity")
+            counts = write_table(counts, f"{self.path}/latest_popularity")
             profiles = profiles.join(customer_popularity(transactions, counts), CUSTOMER)
         self.profiles.replace(profiles.select(*stored.columns), version)
 

@@ -79,9 +79,9 @@ class VersionedTable:
         return self.spark.read.schema(self._schema()).parquet(base.folder, *(commit.folder for commit in overlays))
 
     def changed_rows(self, after: int, until: int) -> DataFrame:
-        """Every row that an upsert wrote in the versions above ``after``, up to ``until``."""
+        """For each key, the last row that was upserted in the versions above ``after``, up to ``until``."""
         upserts = [commit for commit in commits.history(self.spark, self.path) if commit.kind == _CHANGES]
-        return self._read_changes([commit for commit in upserts if after < commit.version <= until]).drop("_version")
+        return self._latest_changes([commit for commit in upserts if after < commit.version <= until])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole content of a new version."""

@@ -35,8 +35,9 @@ class StatisticsTracker(StreamJob):
 class RfmTracker(StreamJob):
     """Recency, frequency and monetary value from a feed that also corrects earlier transactions.
 
-    A correction can retract a customer's latest time, which no running aggregate can undo. The state is
-    therefore the stored history, from which each batch recomputes the customers that it touched.
+    A correction has to take back what its earlier version added, however old that is, which a streaming
+    aggregate cannot do. Each batch therefore looks up the replaced rows in the stored history and adjusts the
+    stored sums of their customers.
     """
 
     schema = DELIVERIES
