@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from tests.compare import assert_same_rows, run_sql, stored_files
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, stored_files
 from tests.samples import INF, NAN, frame
 from tillscore.errors import UnusableDataError
 from tillscore.models.stages import CalendarParts, CustomerProfiler, FeatureEncoder, VarianceFilter
-from tillscore.operators import preprocessing
+from tillscore.operators import favourites, preprocessing
 from tillscore.operators.encoding import SparseOneHot
 from tillscore.operators.imputation import medians, modes
 from tillscore.operators.preprocessing import Preprocessor
@@ -22,6 +22,7 @@ from tillscore.operators.rfm import customer_rfm
 from tillscore.operators.selection import feature_variances, keep_selected
 from tillscore.queries.evidence import approx_woe_bins
 from tillscore.queries.exploration import approx_level_counts
+from tillscore.queries.features import FAVOURITES_SQL, PROFILES_SQL, customer_modes, customer_profile
 from tillscore.queries.preprocessing import approx_median_impute, variance_select
 
 
@@ -70,6 +71,12 @@ def test_profiles_handle_refunds_ties_gaps_and_guests(transactions):
     assert profiles["pricing_strategy"] == [2, 2, 4]
 
 
+def test_favourites_are_the_same_when_levels_are_too_many_for_counters(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(favourites, "MAX_COUNTERS", 3)
+    assert_matches_sql(customer_profile(spark, awkward_dir), PROFILES_SQL, awkward_dir)
+    assert_matches_sql(customer_modes(spark, awkward_dir), FAVOURITES_SQL, awkward_dir)
+
+
 def test_recency_counts_elapsed_days_not_dates(transactions):
     measures = customer_rfm(transactions).select("customer_id", "recency", "frequency", "monetary", "snapshot")
     snapshot = datetime(2023, 1, 4, 1)

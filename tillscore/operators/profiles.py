@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.numbers import finite, log_magnitude
 from tillscore.functions.times import calendar_parts, parse_time
+from tillscore.operators.favourites import Favourites
 from tillscore.operators.joins import lookup
 from tillscore.schema import CUSTOMER, TIME
+from tillscore.session import concurrently
 from tillscore.sources.scratch import materialize
 
 # The aggregates of a profile, by transaction column; each becomes the column <column>_<aggregate>.
@@ -65,7 +67,7 @@ def customer_statistics(transactions: DataFrame, favourites: Sequence[str] = FAV
     of one amount, is 0, or ``'0'`` for text. Without ``favourites`` this also runs on a stream.
     """
     rows = _customer_rows(transactions)
-    return rows.groupBy(CUSTOMER).agg(*_numeric_aggregates(rows), *_favourites(rows, favourites))
+    return Favourites.of(transactions, favourites).aggregate(rows, *_numeric_aggregates(rows))
 
 
 def popularity_counts(transactions: DataFrame) -> DataFrame | None:
@@ -87,12 +89,14 @@ def customer_profiles(transactions: DataFrame) -> DataFrame:
 
     Guests have no profile but count towards popularity. Columns that the input lacks are left out.
     """
-    rows = _customer_rows(transactions)
-    if (counts := popularity_counts(transactions)) is not None:
-        rows = lookup(rows, _frequency_tables(materialize(counts)))
-    return rows.groupBy(CUSTOMER).agg(
-        *_numeric_aggregates(rows), *_mean_frequencies(rows, default=0.0), *_favourites(rows, FAVOURITE_COLUMNS)
+    rows, counts = _customer_rows(transactions), popularity_counts(transactions)
+    favourites, frequencies = concurrently(
+        transactions.sparkSession,
+        lambda: Favourites.of(transactions, FAVOURITE_COLUMNS),
+        lambda: {} if counts is None else _frequency_tables(materialize(counts)),
     )
+    rows = lookup(rows, frequencies)
+    return favourites.aggregate(rows, *_numeric_aggregates(rows), *_mean_frequencies(rows, default=0.0))
 
 
 def with_frequencies(transactions: DataFrame) -> DataFrame:
@@ -130,10 +134,3 @@ def _mean_frequencies(rows: DataFrame, default: float | None) -> list[Column]:
         F.coalesce(F.avg(f"{name}_freq"), F.lit(default)).alias(f"{name}_mean_freq")
         for name in _present(rows, POPULARITY_COLUMNS)
     ]
-
-
-def _favourites(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    return [
-        F.coalesce(F.mode(name, deterministic=True), F.lit(0).cast(rows.schema[name].dataType)).alias(name)
-        for name in _present(rows, columns)
-    ]
