@@ -3,16 +3,22 @@
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.samples import served
 from tillscore.errors import MissingInputError, TillscoreError
+from tillscore.functions.names import feature_names
 from tillscore.models.base import training_set
 from tillscore.models.logistic import LogisticModel
 from tillscore.models.registry import PRODUCTION, ModelRegistry, load_local_copy, save_local_copy
 from tillscore.models.trees import BOOSTED, FOREST, fit_trees
+from tillscore.operators.requests import feature_values, responses
+from tillscore.operators.scoring import customer_scores
 from tillscore.operators.splits import labeled_only
 from tillscore.queries.scoring import TABLE_SCORES_SQL
 from tillscore.queries.shared import open_registry
 from tillscore.queries.training import publish_and_reload_model
 from tillscore.sources.tables import load_table
+from tillscore.streaming.replay import replay
+from tillscore.streaming.serving import RequestScorer
 
 MODEL = LogisticModel(0.1 + 0.2, {"z": 1e-300, "a": -2.5})
 
@@ -59,6 +65,21 @@ def test_a_reloaded_ensemble_scores_identically(spark, awkward_dir, tmp_path, fa
         assert_same_rows(reloaded.model.predict(table), model.predict(table), tolerance=0)
 
 
+def test_an_ensemble_serves_requests_and_filtered_scores(spark, small_dir, tmp_path, capsys):
+    table, requests = (load_table(spark, small_dir, name) for name in ("labeled_features", "prediction_requests"))
+    model = fit_trees(training_set(labeled_only(table), feature_names(table)), FOREST, trees=3, max_depth=2)
+    customer_scores(table, served(model)).where("credit_score > 50").explain()
+    assert capsys.readouterr().out.count("Generate") == 1
+
+    answers = responses(requests, model)
+    streamed = replay(RequestScorer(spark, str(tmp_path), served(model)), requests)
+    assert_same_rows(streamed.drop("model_version"), answers)
+    values = feature_values(requests).groupBy("request_id").pivot("feature", model.features).max("value")
+    expected = model.predict(values).select("request_id", "probability")
+    accepted = answers.where("error IS NULL").join(expected, "request_id").toPandas()
+    assert len(accepted) > 50 and accepted.risk_probability.values == pytest.approx(accepted.probability, abs=1e-4)
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_publishing_never_promotes_and_the_copy_is_exact(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscore.functions.barrier import computed_once
 from tillscore.functions.names import column_sql, with_plain_names
 from tillscore.models.base import TrainingSet, input_sql
 from tillscore.schema import LABEL, PROBABILITY, SEED
@@ -44,7 +45,7 @@ class TreeModel:
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability; the trees are walked inside the JVM."""
         inputs = with_plain_names(rows).withColumn(_INPUTS, _vector(input_sql(rows, self.features)))
-        scored = self.ensemble.transform(inputs).withColumn(_CHANCES, vector_to_array(_CHANCES)[1])
+        scored = self.ensemble.transform(inputs).withColumn(_CHANCES, computed_once(vector_to_array(_CHANCES)[1]))
         return scored.drop(_INPUTS).toDF(*rows.columns, output)
 
     def first(self, trees: int) -> "TreeModel":

@@ -46,12 +46,14 @@ def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None =
     commits.publish(spark, path, write)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, empty_type: str = "DOUBLE"
+) -> DataFrame:
     """A headed CSV file or folder.
 
     Output of ``write_csv`` comes back under its stored types. In other files, a column's type is taken from
-    ``types`` or else inferred from all its fields. A record of the wrong length fails the read, as does a file
-    with another header; the ingest job is for such input.
+    ``types`` or else inferred from all its fields; one without any value gets ``empty_type``. A record of the
+    wrong length fails the read, as does a file with another header; the ingest job is for such input.
     """
     path = commits.current_folder(spark, path)
     files.require_path(spark, path, "the CSV input")
@@ -65,7 +67,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     text = with_plain_names(_scan(spark, path, as_text, multiLine=_records_span_lines(spark, path)))
     text = text.select(*(null_if_missing(F.col(name)).alias(name) for name in text.columns))
     types = dict(types or {})
-    types |= _inferred_types(text, [name for name in names if name not in types])
+    types |= _inferred_types(text, [name for name in names if name not in types], empty_type)
     return text.selectExpr(*(typed_field_sql(column_sql(name), types[name]) for name in names)).toDF(*names)
 
 
@@ -105,8 +107,9 @@ def _records_span_lines(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.col("value").contains('"') & open_quote).isEmpty()
 
 
-def _inferred_types(text: DataFrame, names: list[str]) -> dict[str, str]:
+def _inferred_types(text: DataFrame, names: list[str], empty_type: str) -> dict[str, str]:
     if not names:
         return {}
     records = text.select(F.array(*map(plain_name, names)).alias("fields"))
-    return {row.column_name: row.inferred_type for row in field_types(records, names).collect()}
+    sql_type = F.when(F.expr("integer_fields + decimal_fields + text_fields > 0"), F.col("inferred_type"))
+    return dict(field_types(records, names).select("column_name", sql_type.otherwise(empty_type)).collect())

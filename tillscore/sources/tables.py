@@ -17,8 +17,9 @@ from tillscore.sources.scratch import materialize
 Source = DataFrame | str
 
 _PARQUET_MAGIC = b"PAR1"
-# Transaction columns whose type is fixed. Ids and codes may be numbers or text, so theirs is inferred.
+# Transaction columns whose type is fixed. The other ids and codes may be numbers or text, so theirs is inferred.
 _FIXED_TYPES = {
+    "currency_code": "STRING",
     "product_category": "STRING",
     "channel_id": "STRING",
     "amount": "DOUBLE",
@@ -72,7 +73,7 @@ def read_transactions(spark: SparkSession, source: Source, required: Iterable[st
     if not isinstance(source, DataFrame) and not is_parquet(spark, source, what):
         standard = {name: _standard_name(name) for name in csv_header(spark, source)}
         types = {name: _FIXED_TYPES[standard[name]] for name in standard if standard[name] in _FIXED_TYPES}
-        source = materialize(read_csv(spark, source, types))
+        source = materialize(read_csv(spark, source, types, empty_type="BIGINT"))
     transactions = read_table(spark, source, what)
     transactions = transactions.toDF(*map(_standard_name, transactions.columns))
     require_columns(transactions, required, what)
