@@ -6,26 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "raw_transactions",
-    "incoming_transactions",
-    "export_lines",
-    "labeled_features",
-    "run_predictions",
-    "model_versions",
-    "prediction_requests",
-    "customer_lookups",
-)
-
-_SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        if (path := Path(data_dir, f"{table}.parquet")).exists():
-            connection.read_parquet(str(path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(sql)
 
 

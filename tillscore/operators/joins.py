@@ -1,16 +1,18 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillscore.session import concurrently
 
 BROADCAST_SETTING = "spark.tillscore.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+GROUP_ROWS = "group_rows"
+SALT = "group_part"
 
 # The budget in a session that has switched automatic broadcasts off.
 _TRIVIAL_BYTES = 16 * 1024
@@ -19,20 +21,26 @@ _UNPACKING = 64
 # A key is hot above this share of the rows, so there are never more than 1 / _HOT_SHARE hot keys.
 _HOT_SHARE = 0.001
 _MAX_SALTS = 1_024
+_MAX_SALTED_GROUPS = 10_000
+_MAX_PARTS = 65_536
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns and say whether it is within the session's broadcast budget."""
-    budget = _broadcast_budget(table.sparkSession)
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    if not texts and _stored_bytes(table) * _UNPACKING <= budget:
+    """Measure a table and say whether it is within the session's broadcast budget."""
+    budget = broadcast_budget(table.sparkSession)
+    fixed_width = not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema)
+    if fixed_width and _stored_bytes(table) * _UNPACKING <= budget:
         return True
-    row_bytes = F.lit(16 + 8 * len(table.columns)).cast("long")
-    for name in texts:
-        row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    row_bytes = _bytes_in_memory(F.struct("*"), table.schema)
     return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it measures small. Otherwise a join with it shuffles as usual."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join each dimension, which has one row per value of its key, to ``facts``.
 
@@ -61,14 +69,51 @@ def without(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(facts, keys, F.col("_matched").isNull())
 
 
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = 1_000,
+) -> DataFrame:
+    """Join rows back to a stored aggregate of themselves, which has the size of each group in ``GROUP_ROWS``.
+
+    The sizes tell which keys are hot, without another scan. The largest groups, ``_MAX_SALTED_GROUPS`` at most,
+    are split by the ``spread_by`` columns into parts of about ``rows_per_salt`` rows; the ``SALT`` column of the
+    result numbers the parts. Any other group holds too small a share of the rows to matter.
+    """
+    largest = (
+        groups.where(F.col(GROUP_ROWS) > rows_per_salt)
+        .orderBy(F.desc(GROUP_ROWS), *keys)
+        .limit(_MAX_SALTED_GROUPS)
+        .select(*keys, F.least(F.ceil(F.col(GROUP_ROWS) / rows_per_salt), F.lit(_MAX_PARTS)).alias("_salts"))
+    )
+    hot, salts = F.broadcast(largest), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn(SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = groups.join(hot, list(keys), "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, SALT], how)
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that a broadcast table may take in this session."""
+    discouraged = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return int(spark.conf.get(BROADCAST_SETTING, None) or (_TRIVIAL_BYTES if discouraged else DEFAULT_BROADCAST_BYTES))
+
+
 def _filter_by_keys(facts: DataFrame, keys: DataFrame, condition: Column) -> DataFrame:
     (key,) = keys.columns
     return lookup(facts, {key: keys.withColumn("_matched", F.lit(True))}).where(condition).drop("_matched")
 
 
-def _broadcast_budget(spark: SparkSession) -> int:
-    discouraged = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return int(spark.conf.get(BROADCAST_SETTING, None) or (_TRIVIAL_BYTES if discouraged else DEFAULT_BROADCAST_BYTES))
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, 2 * slot, lambda total, each: total + _bytes_in_memory(each, kind.elementType))
+        return slot + F.coalesce(elements, F.lit(0))
+    return slot + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, _VARIABLE_WIDTH) else slot
 
 
 def _stored_bytes(table: DataFrame) -> int:

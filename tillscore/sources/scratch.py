@@ -1,9 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +15,17 @@ from tillscore.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The intermediate tables that this process has written, in order.
-_made_here: list[str] = []
+_SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*])?")
+# The tables written so far inside the innermost ``temporary_tables`` block, if there is one.
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session falls back to a temporary one."""
+    """The session's shared folder. Only a single-process session falls back to a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not _SINGLE_PROCESS_MASTER.fullmatch(context.master):
             raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tillscore-")
     if context.getCheckpointDir() is None:
@@ -41,21 +44,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy is Parquet, so later steps read only the columns they need and the planner knows its size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "table")
-    plain = with_plain_names(rows)
-    plain.write.parquet(path)
-    _made_here.append(path)
-    return spark.read.schema(plain.schema).parquet(path).toDF(*rows.columns)
+    return _store(rows, _made_in_block.get())
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes during the block. Nothing may read them afterwards."""
-    made_before = len(_made_here)
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` makes during the block. Nothing may read them afterwards.
+
+    The block is given a function ``keep``, which materializes a result so that it outlasts the block.
+    """
+    outer, made = _made_in_block.get(), []
+    token = _made_in_block.set(made)
     try:
-        yield
+        yield lambda rows: _store(rows, outer)
     finally:
-        while len(_made_here) > made_before:
-            file_system, location = files.locate(spark, _made_here.pop())
+        _made_in_block.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
             file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = work_folder(spark, "table")
+    plain = with_plain_names(rows)
+    plain.write.parquet(path)
+    if made is not None:
+        made.append(path)
+    return spark.read.schema(plain.schema).parquet(path).toDF(*rows.columns)
