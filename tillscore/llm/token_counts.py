@@ -31,7 +31,7 @@ from tillscore.sources.scratch import materialize, temporary_tables
 _BOUNDARIES = (
     r"[ \t-\r]+|(?=[.,;:!?])(?<=[A-Za-z])",
     r"[ \t-\r]+",
-    r"(?= )(?<=[\p{L}\p{N}\p{P}])",
+    r"(?s)(?= .)(?<=[\p{L}\p{N}\p{P}])",
 )
 _PROBE = " It's one of the best,  isn't it?!\n\nYes: e.g. 3.14; naïve\tcafé... www.example.com  "
 # What an entry of a broadcast hash table takes besides its text.
