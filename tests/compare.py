@@ -17,11 +17,6 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def stored_files(output: Path) -> Path:
-    """The folder with the current files of an output, found as another tool would find it."""
-    return output / max(marker.name for marker in (output / "_commits").glob("[0-9]*"))
-
-
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any order."""
     expected = run_sql(sql, data_dir)

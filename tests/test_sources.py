@@ -1,4 +1,4 @@
-"""CSV files, versioned tables and scratch space."""
+"""CSV files, outputs, versioned tables and scratch space. The broken CSV lines are made up for the tests."""
 
 import re
 from pathlib import Path
@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, stored_files
+from tests.compare import assert_same_rows
 from tests.samples import CLOCK_CHANGE, INF, NAN, frame
-from tillscore.errors import MissingInputError
+from tillscore.errors import MissingInputError, OutputExistsError, UnusableDataError
 from tillscore.functions.names import column_sql, with_plain_names
-from tillscore.sources import commits, files, versioned
+from tillscore.operators.joins import KeySet
+from tillscore.session import session_settings
+from tillscore.sources import files, outputs, versioned
 from tillscore.sources.csv_files import read_csv, write_csv
 from tillscore.sources.scratch import materialize, temporary_tables
-from tillscore.sources.tables import read_table, read_transactions, write_table
+from tillscore.sources.tables import load_table, read_table, read_transactions, write_table
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
 
@@ -34,7 +36,7 @@ def test_csv_headers_hold_levels_verbatim(spark, tmp_path):
     write_csv(spark.range(1).select(*map(F.lit, range(5))).toDF(*names).coalesce(1), str(tmp_path))
     restored = read_csv(spark, str(tmp_path))
     assert (restored.columns, [tuple(row) for row in restored.collect()]) == (names, [(0, 1, 2, 3, 4)])
-    text = next(stored_files(tmp_path).glob("*.csv")).read_text()
+    text = next(tmp_path.glob("*.csv")).read_text()
     assert text.startswith('cat__web,cat__Web,cat__web ,"cat__a, ""b""",')
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
@@ -57,11 +59,47 @@ def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
 def test_foreign_csv_types_come_from_all_fields(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('whole,decimal,text,empty\n1,1,1,\nNA,2.5,"x\ny",null\n')
-    table = read_table(spark, str(path), "the table")
+    with pytest.raises(UnusableDataError, match="multi-line"):
+        read_table(spark, str(path), "the table")
+    table = read_csv(spark, str(path), multi_line=True)
     assert [sql_type for _, sql_type in table.dtypes] == ["bigint", "double", "string", "double"]
     assert_same_rows(table, [(1, 1.0, "1", None), (None, 2.5, "x\ny", None)])
 
 
+@pytest.mark.parametrize(
+    ("broken", "complaint"),
+    [('7,"tools,1.5', "7,.tools"), ("7,tools", "not 3 well-quoted"), ("7,tools,12x", "2 fields of amount")],
+)
+def test_two_bad_records_among_a_thousand_fail_the_read(spark, tmp_path, broken, complaint):
+    lines = [broken if number in (50, 940) else f"{number},tools,1.5" for number in range(1_000)]
+    (tmp_path / "export.csv").write_text("\n".join(["customer_id,product_category,amount", *lines]))
+    with pytest.raises(UnusableDataError, match=complaint):
+        read_transactions(spark, str(tmp_path))
+
+
+def test_one_large_csv_is_read_by_several_tasks(spark, tmp_path):
+    table = spark.range(2_000).selectExpr("id", """'a, "b"' AS text""").coalesce(1)
+    write_csv(table, str(tmp_path / "own"))
+    table.write.csv(str(tmp_path / "foreign"), header=True, escape='"')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        for folder in ("own", "foreign"):
+            restored = read_csv(spark, str(tmp_path / folder))
+            assert restored.select(F.spark_partition_id()).distinct().count() > 5
+            assert_same_rows(restored, table)
+
+
+def test_the_awkward_tables_come_back_from_csv(spark, awkward_dir, tmp_path):
+    features = load_table(spark, awkward_dir, "labeled_features")
+    write_csv(features, str(tmp_path / "own"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "own")), features.replace(NAN, None), tolerance=0)
+
+    sales = load_table(spark, awkward_dir, "raw_transactions")
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sales.write.csv(str(tmp_path / "foreign"), header=True, escape='"', **untrimmed)
+    expected = [[None if str(value) in ("", "nan", "inf") else value for value in row] for row in sales.collect()]
+    assert_same_rows(read_transactions(spark, str(tmp_path / "foreign")), expected, tolerance=0)
+
+
 def test_transactions_may_have_camel_case_headers_and_text_ids(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("CustomerId,Amount,Value,TransactionStartTime,ChannelId\nC_1,10,10,2025-01-01T02:00:00Z,3\n")
@@ -92,39 +130,56 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_only_the_tables_made_inside_a_temporary_block_are_removed(spark):
     earlier = materialize(spark.range(3))
-    with temporary_tables(spark):
-        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-    assert earlier.count() == 3 and not files.exists(spark, file)
+    with temporary_tables(spark) as keep:
+        inner = materialize(spark.range(3).coalesce(1))
+        (file,), kept = inner.inputFiles(), keep(inner)
+    assert earlier.count() == kept.count() == 3 and not files.exists(spark, file)
 
 
 def test_a_failed_write_leaves_the_last_good_output(spark, tmp_path):
     failing = spark.range(5).selectExpr("IF(id < 4, id, raise_error('disk full')) AS id")
     with pytest.raises(PySparkException, match="disk full"):
         write_table(failing, str(tmp_path))
-    with pytest.raises(MissingInputError, match="No write"):
+    with pytest.raises(MissingInputError, match="no data files"):
         read_table(spark, str(tmp_path), "the table")
     write_table(spark.range(2), str(tmp_path))
     with pytest.raises(PySparkException, match="disk full"):
         write_table(failing, str(tmp_path))
-    assert read_table(spark, str(tmp_path), "the table").count() == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_a_write_that_stops_while_its_files_move_is_not_read(spark, tmp_path, monkeypatch):
+    def move_until_lost(session, source, target, move=files.move):
+        if "/part-00001" in target:
+            raise ConnectionError("cluster lost")
+        move(session, source, target)
+
+    monkeypatch.setattr(files, "move", move_until_lost)
+    with pytest.raises(ConnectionError):
+        write_table(spark.range(0, 10, 1, 2), str(tmp_path))
+    with pytest.raises(MissingInputError, match="did not finish"):
+        read_table(spark, str(tmp_path), "the table")
+
 
+def test_a_run_replaces_its_own_output_and_refuses_any_other(spark, tmp_path, monkeypatch):
+    own, foreign = str(tmp_path / "own"), str(tmp_path / "foreign")
+    for rows in (2_000, 7):
+        write_csv(spark.range(rows), own)
+    assert spark.read.csv(own, header=True).count() == 7
 
-def test_replacing_removes_only_what_this_run_wrote(spark, tmp_path, monkeypatch):
-    (tmp_path / "notes.txt").write_text("someone else's")
-    write_table(spark.range(1), str(tmp_path))
-    monkeypatch.setattr(commits, "_written_here", set())
-    for rows in (2, 3):
-        write_table(spark.range(rows), str(tmp_path))
-    assert [commit.version for commit in commits.history(spark, str(tmp_path))] == [0, 2]
-    assert len(list(tmp_path.glob("*-full-*"))) == 2 and (tmp_path / "notes.txt").exists()
-    assert read_table(spark, str(tmp_path), "the table").count() == 3
+    spark.range(2_000).write.csv(foreign, header=True)
+    monkeypatch.setattr(outputs, "_written_here", {})
+    for folder, rows in ((own, 7), (foreign, 2_000)):
+        with pytest.raises(OutputExistsError, match="did not write"):
+            write_csv(spark.range(3), folder)
+        assert spark.read.csv(folder, header=True).count() == rows
 
 
 def test_a_long_running_writer_does_not_pile_up_copies(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id", compact_after=2)
     for batch in range(7):
         table.upsert(spark.range(batch, batch + 2))
-    assert {commit.version for commit in commits.history(spark, str(tmp_path))} == {4, 5, 6}
+    assert len(list(tmp_path.glob("*/by_id"))) == 2 and len(list(tmp_path.glob("0*"))) == 4
     assert_same_rows(table.read(), spark.range(8))
 
 
@@ -140,13 +195,17 @@ def test_upserts_replace_insert_and_remove(spark, tmp_path, monkeypatch, compact
     reopened = VersionedTable(spark, str(tmp_path), "key")
     assert_same_rows(reopened.read(), [(1, None), (2, "b"), (2, "b"), (4, "d"), (None, "guests")])
     assert_same_rows(reopened.read(1), [(1, "new"), (2, "b"), (2, "b"), (3, "c"), (None, "guest")])
+    some = KeySet.of(frame(spark, "key int", [(key,) for key in (None, 1, 3, *range(5, 40))]), "key")
+    assert_same_rows(reopened.read(among=some), [(1, None), (None, "guests")])
+    by_value = KeySet.of(frame(spark, "value string", [("a",), ("d",)]), "value")
+    assert_same_rows(reopened.read(among=by_value), [(4, "d")])
     assert_same_rows(reopened.changed_rows(1, 3).select("key"), [(1,), (None,), (3,), (4,)])
 
 
 def test_a_half_written_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id")
     table.replace(spark.range(2))
-    spark.range(50, 60).write.parquet(str(tmp_path / "0000000001-changes-abc"))
+    spark.range(50, 60).write.parquet(str(tmp_path / "0000000001-abc"))
     assert (table.version(), table.read().count()) == (0, 2)
     table.upsert(spark.range(1, 3))
     assert_same_rows(table.read(), [(0,), (1,), (2,)])

@@ -11,3 +11,7 @@ class MissingInputError(TillscoreError):
 
 class UnusableDataError(TillscoreError):
     """The input is there, but its content rules out the requested work."""
+
+
+class OutputExistsError(TillscoreError):
+    """The output folder holds files that this run did not write and so may not remove."""

@@ -1,13 +1,16 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillscore.session import concurrently
+from tillscore.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.tillscore.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -23,9 +26,40 @@ _HOT_SHARE = 0.001
 _MAX_SALTS = 1_024
 _MAX_SALTED_GROUPS = 10_000
 _MAX_PARTS = 65_536
+# A filter with more ranges than this costs more per row than it is likely to save.
+_KEY_RANGES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, StructType)
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct ``values`` of a column, null possibly among them, and ``bounds`` around them that a scan can skip by."""
+
+    values: DataFrame
+    bounds: Column
+    has_null: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "KeySet":
+        """The values that a stored table has in a column."""
+        key = F.col(column)
+        values = materialize(rows.select(key).distinct())
+        ends = [(row[0], row[0]) for row in values.take(_KEY_RANGES + 1)]
+        if len(ends) > _KEY_RANGES:
+            ranges = values.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id(), key.isNull())
+            ends = [row[-2:] for row in ranges.agg(F.min(key), F.max(key)).collect()]
+        within = (key.isNull() if low is None else key.between(low, high) for low, high in ends)
+        return cls(values, reduce(or_, within, F.lit(False)), (None, None) in ends)
+
+    @property
+    def column(self) -> str:
+        return self.values.columns[0]
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the values."""
+        return matching(rows.where(self.bounds), self.values, self.has_null)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and say whether it is within the session's broadcast budget."""
     budget = broadcast_budget(table.sparkSession)
@@ -41,19 +75,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join each dimension, which has one row per value of its key, to ``facts``.
+def lookup(facts: DataFrame, dimensions: Mapping[str, DataFrame], sizes: Mapping[str, str] | None = None) -> DataFrame:
+    """Left-join each dimension, which has one row or a few per value of its key, to ``facts``.
 
     A dimension that measures small is broadcast and the facts stay where they are. A larger one is joined
-    by shuffle with the hot and the null keys salted. Dimensions are read twice, so pass stored tables.
+    by shuffle with the hot and the null keys salted. Finding those takes a scan of the facts, unless ``sizes`` names,
+    per key, the dimension's column that counts them. Dimensions are read twice, so pass stored tables.
     """
-    sizes = [partial(fits_broadcast, dimension) for dimension in dimensions.values()]
+    measures = [partial(fits_broadcast, dimension) for dimension in dimensions.values()]
     joined = facts
-    for (key, dimension), small in zip(dimensions.items(), concurrently(facts.sparkSession, *sizes)):
+    for (key, dimension), small in zip(dimensions.items(), concurrently(facts.sparkSession, *measures)):
         if small:
             wider = joined.join(F.broadcast(dimension), key, "left")
         else:
-            wider = _salted_join(joined, dimension, key, _is_hot(facts, key))
+            hot = _largest_keys(dimension, key, sizes[key]) if sizes else _frequent_keys(facts, key)
+            wider = _salted_join(joined, dimension, key, F.col(key).isNull() | F.col(key).isin(hot))
         joined = wider.select(*joined.columns, *dimension.drop(key).columns)
     return joined
 
@@ -120,9 +156,13 @@ def _stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _is_hot(facts: DataFrame, key: str) -> Column:
-    (frequent,) = facts.select(key).dropna().freqItems([key], _HOT_SHARE).collect()[0]
-    return F.col(key).isNull() | F.col(key).isin(frequent)
+def _frequent_keys(facts: DataFrame, key: str) -> list:
+    return facts.select(key).dropna().freqItems([key], _HOT_SHARE).collect()[0][0]
+
+
+def _largest_keys(dimension: DataFrame, key: str, size: str) -> list:
+    hot = dimension.where(F.col(size) > _HOT_SHARE * dimension.agg(F.sum(size)).scalar())
+    return [row[0] for row in hot.select(key).collect()]
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, is_hot: Column) -> DataFrame:

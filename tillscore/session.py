@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -12,27 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Settings for a session that does not choose its own.
-_DEFAULTS = {
-    # The JVM does not compile longer methods, which wide feature tables would otherwise produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state grows with the customers and request ids seen, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The JVM does not compile longer methods, which wide feature tables would otherwise produce.
+_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @contextmanager
 def job_session(app_name: str = "tillscore") -> Iterator[SparkSession]:
     """The session of a command-line job; master, memory and folders come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    unset = {name: value for name, value in _DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    with unless_set(spark, _DEFAULTS):
         yield spark
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """``session_settings`` for those of the settings that the session has not chosen itself."""
+    return session_settings(spark, {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, then put them back."""

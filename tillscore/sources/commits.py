@@ -1,88 +1,84 @@
-"""Replacing stored output without ever overwriting it.
+"""State that a stopped job resumes from: stage results, pinned models and tables that take upserts.
 
-Every write goes to a new subfolder of the output, ``<version>-<kind>-<unique part>``, and counts once an empty
-file of the same name exists in ``_commits``. Readers follow the latest commit, so they never meet a
-half-written table, and a job that fails leaves the last good output in place. There is one writer at a time.
+Every write goes to a new subfolder and counts once the next numbered file in ``_commits`` names it. Readers follow
+the highest number, which is found without listing, so they never meet a half-written folder and the cost does not
+grow with the number of past commits. There is one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tillscore.errors import MissingInputError
 from tillscore.sources import files
-
-FULL = "full"
+from tillscore.sources.outputs import require_finished
 
 _LOG = "_commits"
-_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+")
-
-# The only commits that may be removed again: those that this process wrote itself.
-_written_here: set["Commit"] = set()
 
 
 class Commit(NamedTuple):
-    """One finished write to the output at ``path``."""
+    """One finished write under ``path``. ``names`` are the subfolders that count from then on, its own last."""
 
-    version: int
-    kind: str
     path: str
-    name: str
+    number: int
+    version: int
+    names: list[str]
+    note: str | None
 
     @property
-    def folder(self) -> str:
-        return f"{self.path}/{self.name}"
+    def folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self.names]
 
     @property
-    def marker(self) -> str:
-        return f"{self.path}/{_LOG}/{self.name}"
+    def folder(self) -> str:
+        return self.folders[-1]
+
 
+def newest_first(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """The commits under a path, each read only when it is asked for."""
 
-def history(spark: SparkSession, path: str) -> list[Commit]:
-    """The commits of an output, oldest first."""
-    names = map(_NAME.fullmatch, files.list_names(spark, f"{path}/{_LOG}"))
-    return sorted(Commit(int(name[1]), name[2], path, name[0]) for name in names if name)
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, f"{path}/{_LOG}/{number}")
 
+    limit = 1
+    while not is_free(limit - 1):
+        limit *= 2
+    for number in reversed(range(bisect_left(range(limit - 1), True, limit // 2, key=is_free))):
+        yield Commit(path, number, **files.read_json(spark, f"{path}/{_LOG}/{number}", "a commit"))
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The version of the last commit; None before the first."""
-    return max((commit.version for commit in history(spark, path)), default=None)
+
+def latest(spark: SparkSession, path: str) -> Commit | None:
+    """The last commit; None before the first."""
+    return next(newest_first(spark, path), None)
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
-    """Where the files of a table are: in its last commit, or at ``path`` itself if another tool wrote it."""
+    """Where the files of a table are: in its last commit if it has a log, and otherwise at ``path`` itself."""
     if not files.exists(spark, f"{path}/{_LOG}"):
+        require_finished(spark, path)
         return path
-    if not (finished := history(spark, path)):
+    if (commit := latest(spark, path)) is None:
         raise MissingInputError(f"No write to {path} has finished")
-    return finished[-1].folder
-
-
-def add(spark: SparkSession, path: str, write: Callable[[str], None], version: int, kind: str = FULL) -> Commit:
-    """Have ``write`` fill a new folder, then commit it."""
-    commit = Commit(version, kind, path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-    files.make_folder(spark, f"{path}/{_LOG}")
-    write(commit.folder)
-    files.write_text(spark, commit.marker, "")
-    _written_here.add(commit)
-    return commit
-
-
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Replace the output at ``path`` by what ``write`` puts in the folder it is given, and return that folder."""
-    earlier = history(spark, path)
-    commit = add(spark, path, write, earlier[-1].version + 1 if earlier else 0)
-    discard_own(spark, earlier)
     return commit.folder
 
 
-def discard_own(spark: SparkSession, superseded: Iterable[Commit]) -> None:
-    """Remove those of the superseded commits that this process wrote. What earlier runs wrote is left alone."""
-    for commit in sorted(_written_here.intersection(superseded), reverse=True):
-        _written_here.remove(commit)
-        for own_path in (commit.marker, commit.folder):
-            file_system, location = files.locate(spark, own_path)
-            file_system.delete(location, True)
+def add(
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], object],
+    version: int | None = None,
+    on_top_of: Sequence[str] = (),
+    note: str | None = None,
+) -> Commit:
+    """Have ``write`` fill a new subfolder, then commit it, alone or on top of the named earlier ones."""
+    previous = latest(spark, path)
+    number = previous.number + 1 if previous else 0
+    name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    entry = {"version": number if version is None else version, "names": [*on_top_of, name], "note": note}
+    files.make_folder(spark, f"{path}/{_LOG}")
+    write(f"{path}/{name}")
+    files.write_json(spark, f"{path}/{_LOG}/{number}", entry)
+    return Commit(path, number, **entry)

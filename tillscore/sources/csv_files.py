@@ -1,32 +1,36 @@
 """Headed CSV, the format in which transactions arrive and feature tables are handed on."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from tillscore.errors import MissingInputError
-from tillscore.functions.csv_records import null_if_missing, typed_field_sql
+from tillscore.errors import MissingInputError, UnusableDataError
+from tillscore.functions.barrier import computed_once
+from tillscore.functions.csv_records import NULL_TEXTS, null_if_missing, record_fields, typed_field_sql
 from tillscore.functions.names import column_sql, plain_name, with_plain_names
 from tillscore.operators.ingest import field_types
 from tillscore.session import session_settings
 from tillscore.sources import commits, files
+from tillscore.sources.outputs import replace_output
 
 SCHEMA_FILE = "_schema.json"
 
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark refuses columns that differ only in case, as one-hot names may, unless this is set.
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+_INFINITE = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 
-def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None = None) -> None:
-    """Replace the output at ``path`` with the table as headed CSV; null and NaN become empty fields.
+def write_csv(table: DataFrame, path: str, attach: Callable[[str], None] | None = None) -> int:
+    """Make the table the output at ``path``, as headed CSV, and return its number of rows.
 
-    The column types are stored beside the data, so ``read_csv`` restores the table without guessing. Any
-    further JSON ``documents`` are committed with it, under file names that start with an underscore.
+    Null and NaN become empty fields. The column types are stored beside the data, so ``read_csv`` restores the table
+    without guessing. ``attach`` may add more to the folder that it is given, under names that start with ``_``.
     """
     blanked = [
         f"nanvl({column_sql(field.name)}, NULL)"
@@ -34,40 +38,54 @@ def write_csv(table: DataFrame, path: str, documents: Mapping[str, Any] | None =
         else column_sql(field.name)
         for field in table.schema
     ]
-    rows = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns)
-    spark = table.sparkSession
+    texts = [plain_name(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
+    seen, broken = Observation(), F.count_if(F.concat_ws("", *texts).contains("\n"))
+    counted = with_plain_names(table).observe(seen, F.count("*").alias("rows"), broken.alias("with_line_breaks"))
+    rows, spark = counted.selectExpr(*blanked).toDF(*table.columns), table.sparkSession
 
     def write(folder: str) -> None:
         with session_settings(spark, _CASE_SENSITIVE if _clash(table.columns) else {}):
             rows.write.options(**_RFC_4180).csv(folder, header=True)
-        for name, document in {SCHEMA_FILE: table.schema.jsonValue(), **(documents or {})}.items():
-            files.write_json(spark, f"{folder}/{name}", document)
+        multi_line = seen.get["with_line_breaks"] > 0 or "\n" in "".join(table.columns)
+        layout = {"schema": table.schema.jsonValue(), "multi_line": multi_line}
+        files.write_json(spark, f"{folder}/{SCHEMA_FILE}", layout)
+        if attach:
+            attach(folder)
 
-    commits.publish(spark, path, write)
+    replace_output(spark, path, write)
+    return seen.get["rows"]
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, empty_type: str = "DOUBLE"
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    empty_type: str = "DOUBLE",
+    multi_line: bool = False,
 ) -> DataFrame:
     """A headed CSV file or folder.
 
-    Output of ``write_csv`` comes back under its stored types. In other files, a column's type is taken from
-    ``types`` or else inferred from all its fields; one without any value gets ``empty_type``. A record of the
-    wrong length fails the read, as does a file with another header; the ingest job is for such input.
+    Output of ``write_csv`` comes back under its stored types. Other files are checked in one pass, which also infers
+    the type of each column that ``types`` leaves out; one without any value gets ``empty_type``. Broken quoting, a
+    record of the wrong length, text in a number column and a file with another header all fail the read; the ingest
+    job is for such input. Every line is a record, and a large file is read by many tasks, unless ``multi_line``
+    allows line breaks inside quotes.
     """
     path = commits.current_folder(spark, path)
     files.require_path(spark, path, "the CSV input")
     if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
-        schema = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema"))
+        layout = files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema")
+        schema = StructType.fromJson(layout["schema"])
         # Spark reads a field that equals nullValue as null. No text here does, so "" stays the empty string.
-        return _scan(spark, path, schema, multiLine=True, lineSep="\n", nullValue="\uffff")
+        return _scan(spark, path, schema, multiLine=layout["multi_line"], lineSep="\n", nullValue="￿")
 
     names = csv_header(spark, path)
     as_text = StructType([StructField(name, StringType()) for name in names])
-    text = with_plain_names(_scan(spark, path, as_text, multiLine=_records_span_lines(spark, path)))
+    text = with_plain_names(_scan(spark, path, as_text, multiLine=multi_line, unescapedQuoteHandling="RAISE_ERROR"))
     text = text.select(*(null_if_missing(F.col(name)).alias(name) for name in text.columns))
-    types = dict(types or {})
-    types |= _inferred_types(text, [name for name in names if name not in types], empty_type)
+    text = text.where(~_is_header(F.array(*text.columns), names))
+    records = text.select(F.array(*text.columns).alias("fields")) if multi_line else _strict_records(spark, path, names)
+    types = _checked_types(records, names, types or {}, empty_type)
     return text.selectExpr(*(typed_field_sql(column_sql(name), types[name]) for name in names)).toDF(*names)
 
 
@@ -101,15 +119,39 @@ def _scan(spark: SparkSession, path: str, schema: StructType, **options: Any) ->
     return reader.csv(path, by_position).toDF(*schema.names)
 
 
-def _records_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Only then must each file be read by a single task."""
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(F.col("value").contains('"') & open_quote).isEmpty()
+def _is_header(fields: Column, names: list[str]) -> Column:
+    return fields == F.lit([None if name in NULL_TEXTS else name for name in names]).cast("array<string>")
 
 
-def _inferred_types(text: DataFrame, names: list[str], empty_type: str) -> dict[str, str]:
-    if not names:
-        return {}
-    records = text.select(F.array(*map(plain_name, names)).alias("fields"))
-    sql_type = F.when(F.expr("integer_fields + decimal_fields + text_fields > 0"), F.col("inferred_type"))
-    return dict(field_types(records, names).select("column_name", sql_type.otherwise(empty_type)).collect())
+def _strict_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The ``fields`` of every line but empty ones and headers. Spark's own reader would repair broken quoting."""
+    line, fields = F.col("line_text"), F.col("fields")
+    lines = with_file_position(spark.read.text(path)).where(line != "")
+    complaint = F.format_string(
+        f"%s has a line that is not {len(names)} well-quoted fields: %.200s", "file_name", "line_text"
+    )
+    checked = F.when(F.array_size(fields) == len(names), fields).otherwise(F.raise_error(complaint))
+    split = lines.withColumn("fields", computed_once(record_fields(line)))
+    return split.select(checked.alias("fields")).where(~_is_header(fields, names))
+
+
+def _checked_types(records: DataFrame, names: list[str], given: Mapping[str, str], empty_type: str) -> dict[str, str]:
+    """The type of every column. Infinity is a gap in a column that is given as DOUBLE, but other text is an error."""
+    fields = [F.col("fields")[place] for place in range(len(names))]
+    finite = [F.when(~x.rlike(_INFINITE), x) if given.get(name) == "DOUBLE" else x for name, x in zip(names, fields)]
+    try:
+        columns = field_types(records.select(F.array(*finite).alias("fields")), names).collect()
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        advice = "The ingest job quarantines such lines; quoted line breaks need the multi-line option."
+        raise UnusableDataError(f"{error.getMessageParameters()['errorMessage']}\n{advice}") from None
+
+    types = {}
+    for column in columns:
+        name, has_values = column.column_name, column.integer_fields + column.decimal_fields + column.text_fields > 0
+        types[name] = given.get(name, column.inferred_type if has_values else empty_type)
+        misfits = {"DOUBLE": column.text_fields, "BIGINT": column.text_fields + column.decimal_fields}
+        if count := misfits.get(types[name]):
+            raise UnusableDataError(f"{count} fields of {name} are not {types[name]}; the ingest job lists such lines")
+    return types

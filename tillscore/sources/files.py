@@ -11,7 +11,7 @@ from tillscore.errors import MissingInputError, TillscoreError
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,12 +27,20 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"Cannot find {what} at {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, and with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, sorted; a file lists itself and a missing path nothing."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(status.getPath().getName() for status in _statuses(spark, path))
+
+
+def modification_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each of ``list_names`` was last written."""
+    return {status.getPath().getName(): status.getModificationTime() for status in _statuses(spark, path)}
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -68,6 +76,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise TillscoreError(f"Cannot move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. It must be one that the caller itself made in this run."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a small text file under a name that is still free."""
     file_system, location = locate(spark, path)
@@ -109,3 +123,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     """A document stored by ``write_json``."""
     return json.loads(read_text(spark, path, what))
+
+
+def _statuses(spark: SparkSession, path: str):
+    file_system, location = locate(spark, path)
+    return file_system.listStatus(location) if file_system.exists(location) else []

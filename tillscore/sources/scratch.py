@@ -60,8 +60,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     finally:
         _made_in_block.reset(token)
         for path in made:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+            files.remove_own(spark, path)
 
 
 def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:

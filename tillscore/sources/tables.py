@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.errors import MissingInputError
-from tillscore.functions.names import snake_case
+from tillscore.functions.names import snake_case, with_plain_names
 from tillscore.functions.times import utc_clock_time
 from tillscore.schema import TIME
 from tillscore.sources import commits, files
 from tillscore.sources.csv_files import csv_header, read_csv
+from tillscore.sources.outputs import replace_output
 from tillscore.sources.scratch import materialize
 
 # A table that is already open, or the path of one.
@@ -64,16 +65,19 @@ def read_for_many_scans(spark: SparkSession, source: Source, what: str, required
     return table if isinstance(source, DataFrame) or is_parquet(spark, source, what) else materialize(table)
 
 
-def read_transactions(spark: SparkSession, source: Source, required: Iterable[str] = ()) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, source: Source, required: Iterable[str] = (), multi_line: bool = False
+) -> DataFrame:
     """Open transactions under their standard column names; ``CustomerId`` and ``Value`` are understood too.
 
-    CSV is converted to Parquet once, since every job scans its transactions more than once.
+    CSV is converted to Parquet once, since every job scans its transactions more than once. It may have line breaks
+    inside quotes only with ``multi_line``.
     """
     what = "the transactions"
     if not isinstance(source, DataFrame) and not is_parquet(spark, source, what):
         standard = {name: _standard_name(name) for name in csv_header(spark, source)}
         types = {name: _FIXED_TYPES[standard[name]] for name in standard if standard[name] in _FIXED_TYPES}
-        source = materialize(read_csv(spark, source, types, empty_type="BIGINT"))
+        source = materialize(read_csv(spark, source, types, empty_type="BIGINT", multi_line=multi_line))
     transactions = read_table(spark, source, what)
     transactions = transactions.toDF(*map(_standard_name, transactions.columns))
     require_columns(transactions, required, what)
@@ -83,9 +87,21 @@ def read_transactions(spark: SparkSession, source: Source, required: Iterable[st
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(commits.publish(spark, path, rows.write.parquet))
+    """Make the rows the Parquet output at ``path`` and return them as stored."""
+    replace_output(rows.sparkSession, path, rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def fingerprint(spark: SparkSession, source: Source, what: str) -> str:
+    """Text that changes when an input does: from its files' names, sizes and times, or else from all its rows."""
+    if not isinstance(source, DataFrame):
+        files.require_path(spark, source, what)
+        listing = spark.read.load(commits.current_folder(spark, source), "binaryFile", recursiveFileLookup=True)
+        source = listing.select("path", "length", "modificationTime")
+    rows = with_plain_names(source)
+    # The hash skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return repr((source.dtypes, *rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).collect()[0]))
 
 
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:

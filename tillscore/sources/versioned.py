@@ -4,39 +4,35 @@ An upsert commits only the rows that it replaces, adds or removes. Reading lays
 full copy; that needs no shuffle of the full copy as long as the changed keys are few enough to broadcast.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillscore.errors import MissingInputError
-from tillscore.operators.joins import without
+from tillscore.operators.joins import KeySet, without
+from tillscore.session import concurrently
 from tillscore.sources import commits, files
-from tillscore.sources.commits import FULL, Commit
+from tillscore.sources.commits import Commit
 
 REMOVED = "_removed"
 
-# Beside full copies there are the rows of one upsert, and all changes since the last full copy folded together.
-_CHANGES = "changes"
-_FOLDED = "folded"
+_UPSERT = "upsert"
 # The table is rewritten only once its changes have grown to this share of its size.
 _REWRITE_SHARE = 0.25
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-def all_rows(rows: DataFrame) -> DataFrame:
-    """The ``RowFilter`` that keeps everything."""
-    return rows
+# Parquet skips whole pages, so a lookup reads at least this many rows of a file.
+_PAGE_ROWS = 2_000
 
 
 class VersionedTable:
     """The table at ``path``, whose changes are compacted after every ``compact_after`` upserts.
 
-    Set ``repeated_keys`` if a full copy may hold many rows of one key, which must then never be null. With
-    ``keep_history`` all versions stay readable; otherwise a long-running writer clears away its own outdated ones.
+    Set ``repeated_keys`` if a full copy may hold many rows of one key, which must then never be null. A full copy is
+    stored once for each of the ``lookup_columns``, in its order, so that reading some of its values skips the rest.
+    With ``keep_history`` all versions stay readable; otherwise a long-running writer clears its own outdated ones.
     """
 
     def __init__(
@@ -46,6 +42,7 @@ class VersionedTable:
         key: str,
         compact_after: int = 16,
         repeated_keys: bool = False,
+        lookup_columns: Sequence[str] = (),
         keep_history: bool = False,
     ):
         self.spark = spark
@@ -53,35 +50,45 @@ class VersionedTable:
         self.key = key
         self.compact_after = compact_after
         self.repeated_keys = repeated_keys
+        self.lookup_columns = list(lookup_columns) or [key]
         self.keep_history = keep_history
         self._known_schema: StructType | None = None
+        self._own_folders: list[str] = []
 
     def version(self) -> int | None:
         """The latest committed version; None before the first commit."""
-        return commits.latest_version(self.spark, self.path)
+        commit = commits.latest(self.spark, self.path)
+        return commit and commit.version
 
-    def read(self, version: int | None = None, only: RowFilter = all_rows) -> DataFrame:
-        """The rows as of a version, by default the latest. ``only`` filters them before the changes are joined."""
-        base, *overlays = self._layers(version)
-        rows = only(self.spark.read.schema(self._schema()).parquet(base.folder))
-        if not overlays:
+    def schema(self) -> StructType:
+        """The columns of the table, which needs a first commit."""
+        if self._known_schema is None:
+            self._known_schema = self.spark.read.parquet(self._full_copy(self._commit_at(None), self.key)).schema
+        return self._known_schema
+
+    def read(self, version: int | None = None, among: KeySet | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest: all of them, or those with some values in a column."""
+        commit = self._commit_at(version)
+        only = among.select if among else lambda rows: rows
+        reader = self.spark.read.schema(self.schema())
+        rows = only(reader.parquet(self._full_copy(commit, among.column if among else self.key)))
+        if not (overlays := commit.folders[1:]):
             return rows
-        changed_keys = self._read_changes(overlays).select(self.key)
+        changes = self._read_changes(overlays)
+        if among and among.column == self.key:
+            changes = changes.where(among.bounds)
+        changed_keys = changes.select(self.key)
         if self.repeated_keys:
             kept = without(rows, changed_keys)
         else:
             kept = rows.join(changed_keys, rows[self.key].eqNullSafe(changed_keys[self.key]), "left_anti")
-        return kept.union(only(self._latest_changes(overlays).where(~F.col(REMOVED)).drop(REMOVED)))
-
-    def stored_rows(self) -> DataFrame:
-        """The current rows together with any that they replaced since the last full copy; needs no join."""
-        base, *overlays = self._layers(None)
-        return self.spark.read.schema(self._schema()).parquet(base.folder, *(commit.folder for commit in overlays))
+        return kept.union(only(self._latest(changes, len(overlays)).where(~F.col(REMOVED)).drop(REMOVED)))
 
     def changed_rows(self, after: int, until: int) -> DataFrame:
         """For each key, the last row that was upserted in the versions above ``after``, up to ``until``."""
-        upserts = [commit for commit in commits.history(self.spark, self.path) if commit.kind == _CHANGES]
-        return self._latest_changes([commit for commit in upserts if after < commit.version <= until])
+        since = takewhile(lambda commit: commit.version > after, commits.newest_first(self.spark, self.path))
+        upserts = [commit.folder for commit in since if commit.version <= until and commit.note == _UPSERT]
+        return self._latest(self._read_changes(upserts[::-1]), len(upserts))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole content of a new version."""
@@ -94,31 +101,44 @@ class VersionedTable:
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if self.version() is None:
+        if (previous := commits.latest(self.spark, self.path)) is None:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), version)
             return
-        version = self._new_version(version)
-        changes = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema()), REMOVED)
-        commits.add(self.spark, self.path, changes.write.parquet, version, _CHANGES)
-        if len(self._layers(version)) > self.compact_after:
-            self._compact(version)
-
-    def _compact(self, version: int) -> None:
-        base, *overlays = self._layers(version)
-        changed_bytes = sum(files.size(self.spark, commit.folder) for commit in overlays)
-        if changed_bytes >= _REWRITE_SHARE * files.size(self.spark, base.folder):
-            self._commit_full(self.read(version), version)
+        changes = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema()), REMOVED)
+        commit = self._commit_changes(changes, self._new_version(version), previous.names, _UPSERT)
+        if len(commit.names) > self.compact_after:
+            self._compact(commit)
+
+    def _compact(self, commit: Commit) -> None:
+        overlays = commit.folders[1:]
+        changed_bytes = sum(files.size(self.spark, folder) for folder in overlays)
+        if changed_bytes >= _REWRITE_SHARE * files.size(self.spark, self._full_copy(commit, self.key)):
+            self._commit_full(self.read(), commit.version)
         else:
-            commits.add(self.spark, self.path, self._latest_changes(overlays).write.parquet, version, _FOLDED)
+            folded = self._latest(self._read_changes(overlays), len(overlays))
+            self._commit_changes(folded, commit.version, commit.names[:1])
+
+    def _commit_changes(self, changes: DataFrame, version: int, beneath: list[str], note: str | None = None) -> Commit:
+        write = partial(_write_sorted, changes, self.lookup_columns[0])
+        commit = commits.add(self.spark, self.path, write, version, beneath, note)
+        self._own_folders.append(commit.folder)
+        return commit
 
     def _commit_full(self, rows: DataFrame, version: int) -> None:
-        earlier = commits.history(self.spark, self.path)
-        commits.add(self.spark, self.path, rows.write.parquet, version)
+        def write_copy(folder: str, column: str) -> None:
+            # Keys mostly arrive in order, so sorting within each file serves them without a shuffle.
+            placed = rows if column == self.key else rows.repartitionByRange(column, self.key)
+            _write_sorted(placed, column, f"{folder}/by_{column}")
+
+        def write(folder: str) -> None:
+            concurrently(self.spark, *(partial(write_copy, folder, column) for column in self.lookup_columns))
+
+        previous = commits.latest(self.spark, self.path)
+        self._own_folders.append(commits.add(self.spark, self.path, write, version).folder)
         self._known_schema = rows.schema
-        if earlier and not self.keep_history:
-            # The previous full copy and its changes stay for readers who are still in the middle of them.
-            previous = max(commit for commit in earlier if commit.kind == FULL)
-            commits.discard_own(self.spark, [commit for commit in earlier if commit < previous])
+        # The previous full copy and its changes stay for readers who are still in the middle of them.
+        while previous and not self.keep_history and self._own_folders[0] < previous.folders[0]:
+            files.remove_own(self.spark, self._own_folders.pop(0))
 
     def _new_version(self, wanted: int | None) -> int:
         current = self.version()
@@ -127,30 +147,28 @@ class VersionedTable:
             raise ValueError(f"{self.path} is already at version {current}; cannot commit version {wanted}")
         return lowest if wanted is None else wanted
 
-    def _layers(self, until: int | None) -> list[Commit]:
-        """The last full copy, then the changes on top of it."""
-        layers: list[Commit] = []
-        for commit in commits.history(self.spark, self.path):
-            if until is None or commit.version <= until:
-                beneath = {FULL: [], _FOLDED: layers[:1], _CHANGES: layers}[commit.kind]
-                layers = [*beneath, commit]
-        if not layers:
-            raise MissingInputError(f"Cannot find a committed table at {self.path}")
-        return layers
-
-    def _schema(self) -> StructType:
-        if self._known_schema is None:
-            self._known_schema = self.spark.read.parquet(self._layers(None)[0].folder).schema
-        return self._known_schema
+    def _commit_at(self, version: int | None) -> Commit:
+        for commit in commits.newest_first(self.spark, self.path):
+            if version is None or commit.version <= version:
+                return commit
+        raise MissingInputError(f"Cannot find a committed table at {self.path}")
 
-    def _read_changes(self, overlays: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self._schema(), StructField(REMOVED, BooleanType())]))
-        parts = (reader.parquet(commit.folder).withColumn("_version", F.lit(commit.version)) for commit in overlays)
+    def _full_copy(self, commit: Commit, column: str) -> str:
+        """The copy in the order of the column if there is one, and otherwise any."""
+        stored = files.list_names(self.spark, commit.folders[0])
+        return f"{commit.folders[0]}/{f'by_{column}' if f'by_{column}' in stored else stored[0]}"
+
+    def _read_changes(self, overlays: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema(), StructField(REMOVED, BooleanType())]))
+        parts = (reader.parquet(folder).withColumn("_layer", F.lit(layer)) for layer, folder in enumerate(overlays))
         return reduce(DataFrame.union, parts)
 
-    def _latest_changes(self, overlays: list[Commit]) -> DataFrame:
-        changes = self._read_changes(overlays)
-        if len(overlays) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
+    def _latest(self, changes: DataFrame, layers: int) -> DataFrame:
+        if layers > 1:
+            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_layer"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.drop("_version", "_age")
+        return changes.drop("_layer", "_age")
+
+
+def _write_sorted(rows: DataFrame, column: str, folder: str) -> None:
+    rows.sortWithinPartitions(column).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)
