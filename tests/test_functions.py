@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import CLOCK_CHANGE, INF, NAN, frame
 from tillscore.functions.csv_records import record_fields, typed_field_sql
-from tillscore.functions.json_requests import request_features
+from tillscore.functions.json_requests import with_request_features
 from tillscore.functions.names import plain_name, select_exactly, snake_case
 from tillscore.functions.numbers import finite
 from tillscore.functions.scores import four_decimals, score_columns
@@ -18,6 +18,10 @@ def evaluate(spark, sql_type, inputs, expression) -> list:
     return [row[0] for row in rows.select(expression(F.col("x"))).collect()]
 
 
+def decode(spark, sql_type, bodies) -> list:
+    return [row.features for row in with_request_features(frame(spark, f"body {sql_type}", zip(bodies))).collect()]
+
+
 def test_readable_times_are_taken_as_written(spark):
     readable = {
         "2024-02-29": datetime(2024, 2, 29),
@@ -91,7 +95,7 @@ def test_request_values_are_coerced(spark):
     values = {"1": 1.0, "true": 1.0, "false": 0.0, '" +2.5E-1 "': 0.25, "1e999": INF, "9" * 5_000: INF, '"-INF"': -INF}
     values |= dict.fromkeys(["null", "[1]", '{"v": 1, "v": 2}', '"true"', '"NaN"', '"1d"', '"1,250"', '"1_0"', '""'])
     bodies = ['{"features": {"a": %s}}' % value for value in values]
-    assert evaluate(spark, "string", bodies, request_features) == [{"a": number} for number in values.values()]
+    assert decode(spark, "string", bodies) == [{"a": number} for number in values.values()]
 
 
 def test_request_keys_are_unescaped_and_the_last_counts(spark):
@@ -100,15 +104,15 @@ def test_request_keys_are_unescaped_and_the_last_counts(spark):
         ' {"features": 3, "features": {}}\n': {},
         r'{"features": {"\ud800": 1}}': {"?": 1.0},
     }
-    assert evaluate(spark, "string", bodies, request_features) == list(bodies.values())
+    assert decode(spark, "string", bodies) == list(bodies.values())
 
 
 def test_only_standard_json_objects_are_well_formed(spark):
     bodies = [None, "", "null", '[{"features": {}}]', "{'features': {}}", '{"features": {}} x', '{"Features": {}}']
     bodies += ['{"features": {"a": NaN}}', '{"features": {"a": 01}}', '{"features": {"a": 1,}}', "[" * 100_000]
-    bodies += ['{"features": {}, "features": 3}']
-    assert evaluate(spark, "string", bodies, request_features) == [None] * len(bodies)
-    assert evaluate(spark, "binary", [b'{"features": {"\xff": 1}}'], request_features) == [None]
+    bodies += ['{"features": {}, "features": 3}', '{"features": {}}]', '{"features": {}}, "x"', '{"features": {}} {}']
+    assert decode(spark, "string", bodies) == [None] * len(bodies)
+    assert decode(spark, "binary", [b'{"features": {"\xff": 1}}']) == [None]
 
 
 def test_columns_are_selected_by_exact_name(spark):

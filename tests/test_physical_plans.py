@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from tillscore.operators.requests import responses
 from tillscore.operators.scoring import customer_scores
 from tillscore.queries import evaluation, evidence, exploration, features, ingestion, labels, monitoring, training
 from tillscore.queries.preprocessing import standard_scale
-from tillscore.queries.scoring import validate_requests
+from tillscore.queries.scoring import parse_request_features, validate_requests
 from tillscore.queries.shared import open_registry
 from tillscore.sources.tables import load_table
 
@@ -43,8 +44,12 @@ def test_transactions_are_aggregated_before_their_only_shuffle(spark, small_dir,
     assert "IsNotNull(customer_id)" in plan and "batch_id" not in plan
 
 
-def test_each_request_is_decoded_once(spark, small_dir, plan_of):
-    assert plan_of(validate_requests(spark, small_dir)).count("decode_request(") == 1
+def test_each_request_is_decoded_once_and_inside_the_jvm(spark, small_dir, plan_of):
+    model = open_registry(spark, small_dir).load_serving().model
+    answers = responses(load_table(spark, small_dir, "prediction_requests"), model).where("credit_score > 50")
+    for rows in (answers, validate_requests(spark, small_dir), parse_request_features(spark, small_dir)):
+        plan = plan_of(rows)
+        assert not re.search("Exchange|Python|Arrow", plan) and plan.count("transform_values(") == 1
 
 
 @pytest.mark.parametrize(

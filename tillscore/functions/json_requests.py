@@ -1,56 +1,42 @@
-"""Decoding the body of a scoring request.
+"""Decoding the body of a scoring request, inside the JVM.
 
-This is the one expression that runs in Python, in Arrow batches. ``from_json`` cannot stand in for it: it
-accepts text after the closing brace, keeps repeated keys, and reads ``true`` and ``"true"`` alike.
+Bodies are parsed as variants. ``from_json`` cannot stand in: it keeps repeated keys, and reads ``true`` and
+``"true"`` alike.
 """
 
-import json
-import re
-
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType
 
-_NUMERIC_TEXT = re.compile(
-    r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)? *|[+-]?inf(?:inity)?", re.ASCII | re.IGNORECASE
-)
+from tillscore.functions.barrier import computed_once
+
+_NUMERIC_TEXT = r"(?i)\A(?: *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:e[+-]?\d++)? *+|[+-]?inf(?:inity)?)\z"
+# A number too long for Spark's JSON parser, between the marks that surround a value.
+_OVERLONG_NUMBER = r"([:,\[]\s*+)(?=[\d.eE+-]{900})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 
 
-def request_features(body: Column) -> Column:
-    """The ``features`` object of a request as a map of doubles, sorted by name; null if the body is malformed.
+def with_request_features(requests: DataFrame) -> DataFrame:
+    """Replace ``body`` by its ``features`` object as a map of doubles; null if the body is malformed.
 
     Numbers, booleans and numeric strings become their value, which is infinite if it overflows. Any other
-    value becomes null. Of repeated keys the last counts.
+    value becomes null. Of repeated keys the last counts, which takes a setting that stays on in the session.
     """
-
-    # The helpers are nested so that they travel with the task and executors need not import this package.
-    def refuse(constant):
-        raise ValueError(f"{constant} is not standard JSON")
-
-    def as_number(value):
-        if isinstance(value, bool) or (isinstance(value, str) and _NUMERIC_TEXT.fullmatch(value)):
-            return float(value)
-        return None
-
-    def features_of(raw, decoder):
-        try:
-            request = decoder.decode(raw.decode()) if raw else None
-        except (ValueError, RecursionError):
-            return None
-        features = request.get("features") if isinstance(request, dict) else None
-        if not isinstance(features, dict):
-            return None
-        if b"\\u" in raw:
-            # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
-            features = {name.encode(errors="replace").decode(): value for name, value in features.items()}
-        return [(name, value if type(value) is float else as_number(value)) for name, value in sorted(features.items())]
-
-    @F.arrow_udf(MapType(StringType(), DoubleType()))
-    def decode_request(bodies: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        decoded = [features_of(raw, decoder) for raw in bodies.to_pylist()]
-        return pa.array(decoded, pa.map_(pa.string(), pa.float64()))
-
-    # The flag keeps Catalyst from copying the call into later filters, which would decode every body again.
-    return decode_request.asNondeterministic()(body.cast("binary"))
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a complete value. So the body is parsed as the first element of an array, and
+    # counts only if the second is its own digest, which no body can spell.
+    body, parsed = F.try_validate_utf8(F.col("body").cast("string")), F.col("_parsed")
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), "_seal", F.lit('"]'))
+    attempts = F.try_parse_json(sealed), F.try_parse_json(F.regexp_replace(sealed, _OVERLONG_NUMBER, '$1"$2"'))
+    members = F.try_variant_get(parsed, "$[0].features", "map<string, variant>")
+    features = F.when(F.try_variant_get(parsed, "$[1]", "string") == F.col("_seal"), members)
+    return (
+        requests.withColumn("_seal", F.md5("body"))
+        .withColumn("_parsed", computed_once(F.coalesce(*attempts)))
+        .withColumn("features", computed_once(F.transform_values(features, lambda _, value: _as_number(value))))
+        .drop("body", "_seal", "_parsed")
+    )
+
+
+def _as_number(value: Column) -> Column:
+    """Spark's cast alone would also take text such as ``1d`` and ``NaN``."""
+    is_junk = (F.schema_of_variant(value) == "STRING") & ~value.cast("string").rlike(_NUMERIC_TEXT)
+    return F.when(~is_junk, value.try_cast("double"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A date, optionally followed by a time with up to six decimals and a Z. Spark's cast alone would also
@@ -30,6 +30,12 @@ def utc_clock_time(instant: Column) -> Column:
     return time_literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
+def as_clock_time(rows: DataFrame, name: str) -> Column:
+    """A column of times, whether it holds text, zoned timestamps or wall-clock times already."""
+    column, kind = F.col(name), dict(rows.dtypes)[name]
+    return column if kind == "timestamp_ntz" else utc_clock_time(column) if kind == "timestamp" else parse_time(column)
+
+
 def days(count: int) -> Column:
     """An interval of whole 24-hour periods."""
     return F.make_dt_interval(F.lit(count))

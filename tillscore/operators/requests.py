@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
-from tillscore.functions.json_requests import request_features
+from tillscore.functions.json_requests import with_request_features
 from tillscore.functions.scores import four_decimals, is_refused, score_columns
 from tillscore.functions.times import hour_start
 from tillscore.models.base import Classifier
@@ -22,7 +22,7 @@ _FAULT_LISTS = ("missing_features", "unknown_features", "infinite_features")
 def feature_values(requests: DataFrame) -> DataFrame:
     """One row per feature of each well-formed request; ``defaulted`` marks junk that was replaced by 0."""
     raw = F.col("raw")
-    decoded = requests.select("request_id", request_features(F.col("body")).alias("features"))
+    decoded = with_request_features(requests.select("request_id", "body"))
     return decoded.select("request_id", F.explode("features").alias("feature", "raw")).select(
         "request_id",
         "feature",
@@ -46,22 +46,23 @@ def check_requests(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     error = F.when(F.col("features").isNull(), ERRORS[0])
     for name, reason in zip(_FAULT_LISTS, ERRORS[1:]):
         error = error.when(F.array_size(name) > 0, reason)
-    decoded = requests.withColumn("features", request_features(F.col("body"))).drop("body")
+    decoded = with_request_features(requests)
     return decoded.withColumns(dict(zip(_FAULT_LISTS, faults))).withColumn("error", computed_once(error))
 
 
 def rejections(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     """The rejected requests, each with its missing, unknown and infinite features as sorted lists."""
-    listed = [F.when(F.array_size(name) > 0, F.array_join(name, ",")).alias(name) for name in _FAULT_LISTS]
+    listed = [
+        F.when(F.array_size(name) > 0, F.array_join(F.sort_array(name), ",")).alias(name) for name in _FAULT_LISTS
+    ]
     return check_requests(requests, signature).where("error IS NOT NULL").select("request_id", "error", *listed)
 
 
 def request_inputs(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     """The requests with their ``error`` and, meaningful where there is none, a column per signature feature."""
     own = [*(name for name in requests.columns if name != "body"), "error"]
-    # An accepted request has exactly the signature's names, so its values come in their sorted order.
-    values = [F.expr(f"get(map_values(features), {place})") for place in range(len(signature))]
-    return check_requests(requests, signature).select(*own, *values).toDF(*own, *sorted(signature))
+    values = [F.col("features")[name] for name in signature]
+    return check_requests(requests, signature).select(*own, *values).toDF(*own, *signature)
 
 
 def with_request_probability(requests: DataFrame, model: Classifier) -> DataFrame:
@@ -81,13 +82,18 @@ def responses(requests: DataFrame, model: Classifier) -> DataFrame:
     )
 
 
-def hourly_summary(scored: DataFrame) -> DataFrame:
-    """Per clock hour of ``with_request_probability``: volume, rejections by reason and accepted risk."""
+def hourly_totals(scored: DataFrame) -> DataFrame:
+    """Sums per clock hour of ``with_request_probability``: volume, rejections by reason and accepted risk."""
     error = F.col("error")
     return scored.groupBy(hour_start(F.col("received_at")).alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.count_if(error.isNull()).alias("accepted"),
         *(F.count_if(error == reason).alias(reason) for reason in ERRORS),
         F.count_if(is_refused(F.col(PROBABILITY))).alias("high"),
-        F.avg(PROBABILITY).alias("mean_probability"),
+        F.sum(PROBABILITY).alias("probabilities"),
     )
+
+
+def hourly_summary(totals: DataFrame) -> DataFrame:
+    """``hourly_totals`` with the mean probability of the accepted requests, which is null without any."""
+    return totals.withColumn("mean_probability", F.try_divide("probabilities", "accepted")).drop("probabilities")
