@@ -10,13 +10,14 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_same_rows, run_sql, stored_files
+from tests.compare import assert_same_rows, run_sql
 from tests.samples import frame
 from tillscore.errors import UnusableDataError
 from tillscore.models.base import training_set
 from tillscore.models.explanations import explain_scores
 from tillscore.models.logistic import LogisticModel, fit_logistic
-from tillscore.models.trees import BOOSTED, FOREST, fit_trees
+from tillscore.models.trees import BOOSTED, FOREST, EarlyStopped, fit_trees
+from tillscore.models.tuning import Candidate, tune
 from tillscore.operators.splits import with_split
 from tillscore.queries import training
 from tillscore.queries.labels import measures_sql
@@ -81,7 +82,7 @@ def test_the_scorecard_matches_one_built_by_hand(spark, folder, tmp_path):
             encoded[name] = number.map(np.log(good / bad)).fillna(0)
     assert set(result.features_used) == {len(encoded)}
     assert result.probability.values == pytest.approx(exact_probabilities(pd.DataFrame(encoded), result), abs=1e-5)
-    assert set(pd.read_parquet(stored_files(tmp_path)).feature) == {"intercept", *encoded}
+    assert set(pd.read_parquet(tmp_path).feature) == {"intercept", *encoded}
 
 
 def test_separable_and_badly_scaled_rows_still_reach_the_minimum(spark):
@@ -117,14 +118,40 @@ def test_tree_models_hold_up_on_held_out_customers(spark, data_dir, query, slack
     assert trained.probability.mean() == pytest.approx(trained.is_high_risk.mean(), abs=slack)
 
 
-def test_the_first_trees_are_a_complete_smaller_model(spark, awkward_dir):
+def test_boosting_stopped_early_is_the_shorter_model(spark, awkward_dir):
     table = load_table(spark, awkward_dir, "labeled_features")
     prepared = training_set(with_split(table), ["recency", "monetary", "num__absent"])
-    longer, shorter = (fit_trees(prepared, BOOSTED, trees, 2) for trees in (5, 3))
-    forest = fit_trees(prepared, FOREST, 6, 3)
-    assert_same_rows(longer.first(3).predict(table), shorter.predict(table), tolerance=0)
-    kept = [tree.toDebugString for tree in forest.first(2).ensemble.trees]
-    assert kept == [tree.toDebugString for tree in forest.ensemble.trees[:2]]
+    longer, shorter = (fit_trees(prepared, BOOSTED, trees, 3) for trees in (5, 3))
+    assert_same_rows(EarlyStopped(longer, 3).predict(table), shorter.predict(table), tolerance=1e-15)
+
+
+def test_every_forest_of_a_grid_gets_a_fit_of_its_own(spark, awkward_dir):
+    split = with_split(load_table(spark, awkward_dir, "labeled_features"))
+    prepared = training_set(split, ["recency", "monetary", "num__amount_sum"])
+    smaller = tune(prepared, [Candidate(FOREST, max_depth=3, trees=trees) for trees in (3, 9)])[FOREST].trials[0]
+    for fold, auc in enumerate(smaller.fold_aucs):
+        scored = fit_trees(prepared, FOREST, 3, 3, fold).predict(split.where(f"fold = {fold}")).toPandas()
+        assert auc == pytest.approx(brute_force.auc(scored.is_high_risk, scored.probability))
+
+
+@pytest.mark.parametrize(("min_leaf_rows", "nodes"), [(None, 3), (6, 1)])
+def test_boosted_trees_split_ten_rows_unless_told_otherwise(spark, min_leaf_rows, nodes):
+    table = spark.range(10).selectExpr("id AS customer_id", "id AS x", "int(id > 4) AS is_high_risk")
+    model = fit_trees(training_set(table, ["x"]), BOOSTED, 1, 1, min_leaf_rows=min_leaf_rows)
+    assert model.ensemble.totalNumNodes == nodes
+
+
+def test_trees_grow_on_a_bounded_stratified_sample_and_are_validated_on_all_rows(spark):
+    table = spark.range(1_250).selectExpr("id AS customer_id", "hash(id) AS x", "int(id % 5 = 0) AS is_high_risk")
+    split = with_split(table)
+    prepared = training_set(split, ["x"], max_training_rows=200)
+    assert_same_rows(prepared.sample.groupBy("is_high_risk").count(), [(0, 160), (1, 40)])
+    assert prepared.rows.count() == 1_000 and prepared.sample.exceptAll(prepared.rows).count() == 0
+
+    (trial,) = tune(prepared, [Candidate(FOREST, max_depth=4, trees=2)])[FOREST].trials
+    scored = fit_trees(prepared, FOREST, 2, 4, held_out_fold=0).predict(split.where("fold = 0")).toPandas()
+    assert len(scored) > 300
+    assert trial.fold_aucs[0] == pytest.approx(brute_force.auc(scored.is_high_risk, scored.probability))
 
 
 def test_contributions_are_shapley_values(spark):

@@ -61,7 +61,9 @@ def test_a_reloaded_ensemble_scores_identically(spark, awkward_dir, tmp_path, fa
     model = fit_trees(training, family, trees=3, max_depth=2)
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     save_local_copy(spark, model, registry.register(model), str(tmp_path / "local"))
-    for reloaded in (registry.load_serving(), load_local_copy(spark, str(tmp_path / "local"))):
+    moved = ModelRegistry(spark, str((tmp_path / "registry").rename(tmp_path / "moved")))
+    copy = moved.copy_to(str(tmp_path / "copy"))
+    for reloaded in (moved.load_serving(), copy.load_serving(), load_local_copy(spark, str(tmp_path / "local"))):
         assert_same_rows(reloaded.model.predict(table), model.predict(table), tolerance=0)
 
 
@@ -72,7 +74,7 @@ def test_an_ensemble_serves_requests_and_filtered_scores(spark, small_dir, tmp_p
     assert capsys.readouterr().out.count("Generate") == 1
 
     answers = responses(requests, model)
-    streamed = replay(RequestScorer(spark, str(tmp_path), served(model)), requests)
+    streamed = replay(lambda: RequestScorer(spark, str(tmp_path), served(model)), requests)
     assert_same_rows(streamed.drop("model_version"), answers)
     values = feature_values(requests).groupBy("request_id").pivot("feature", model.features).max("value")
     expected = model.predict(values).select("request_id", "probability")

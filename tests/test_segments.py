@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import frame
+from tillscore.models import kmeans
 from tillscore.models.segments import MEASURES, Segment, Segmentation
 from tillscore.queries import labels
 from tillscore.queries.streams import MERGED_RFM_SQL
@@ -62,6 +63,30 @@ def test_labels_mark_the_most_dormant_cluster(spark, folder, clustered):
     assert_same_rows(labeled, [(*row, label.get(row[0])) for row in measures])
 
 
+def test_labels_agree_with_the_best_independent_fit(clustered):
+    points = brute_force.standardised(clustered[list(MEASURES)])
+    _, best = brute_force.best_kmeans(points, 3)
+    dormant = max(range(3), key=lambda cluster: points[best == cluster, 0].mean())
+    assert ((best == dormant) == (clustered.cluster == 2)).mean() >= 0.97
+
+
+def test_ten_or_more_starts_begin_at_real_rows_and_all_converge(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(200, 2))
+    steps, assign = [], kmeans._assign
+    monkeypatch.setattr(kmeans, "_assign", lambda rows, starts: steps.append(assign(rows, starts)) or steps[-1])
+    kmeans.best_clusterings(frame(spark, "id long, a double, b double", zip(range(200), *points.T.tolist())), [2, 3])
+
+    def as_set(centres):
+        return frozenset(map(tuple, centres))
+
+    seedings = {as_set(start.centres) for start in steps[0]}
+    assert min(Counter(map(len, seedings))[k] for k in (2, 3)) >= 10
+    assert all(seeding <= as_set(points) for seeding in seedings)
+    for now, later in zip(steps, [*steps[1:], []]):
+        moving = {as_set(start.means) for start in now if np.square(start.means - start.centres).sum() > 1e-5}
+        assert moving == {as_set(start.centres) for start in later}
+
+
 def test_relabelling_uses_the_old_segments(spark, folder, clustered):
     relabeled = labels.relabel_with_saved_clusters(spark, folder)
     current = run_sql(MERGED_RFM_SQL, folder).select("customer_id, frequency, monetary, recency")

@@ -60,7 +60,7 @@ def test_metrics_of_a_small_example(spark):
     rows = [(*row, 1) for row in rows] + [(0, 0.1, 2)]
     scored = frame(spark, "is_high_risk long, probability double, model int", rows)
     expected = [(1, 2, 1, 2, 3, 0.625, 2 / 3, 0.5, 4 / 7, 0.78125), (2, 0, 0, 0, 1, 1.0, 0.0, 0.0, 0.0, None)]
-    assert_same_rows(evaluation.model_quality(scored, ["model"]), expected)
+    assert_same_rows(evaluation.model_quality(scored, ["model"]).drop("rows", "mean_probability"), expected)
 
 
 def test_the_area_and_the_curve_match_counting_pairs(spark, as_if_large):

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.names import column_sql, feature_names, with_plain_names
 from tillscore.functions.numbers import finite_sql
+from tillscore.operators.splits import stratified_sample
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
 
+MAX_TRAINING_ROWS = 1_000_000
+
 _MAX_ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 8_000
 _TASK_WAVE = 8
@@ -32,23 +36,38 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of label, ``fold`` and gap-free features under their plain names."""
+    """Rows of label, ``fold`` and gap-free features under their plain names, and the ``sample`` that trees grow on."""
 
     rows: DataFrame
     features: list[str]
+    sample: DataFrame
+    sample_size: int
 
 
-def training_set(labeled: DataFrame, features: Sequence[str]) -> TrainingSet:
+def training_set(
+    labeled: DataFrame, features: Sequence[str], max_training_rows: int = MAX_TRAINING_ROWS
+) -> TrainingSet:
     """Prepare labelled rows for fitting; of a table from ``with_split``, only the training rows.
 
+    A tree ensemble takes hundreds of passes, so it is grown on at most ``max_training_rows`` of them, drawn by hash
+    with exact class proportions. Logistic fits, validation, testing and scoring always use every row.
+
     Rows are placed and ordered by customer, in a number of tasks that follows from their count alone, so a
     seeded fit gives the same model however the input was divided and whichever executors are lost.
     """
     rows = with_plain_names(labeled)
     rows = rows.where("NOT is_test") if "is_test" in rows.columns else rows.withColumn("fold", F.lit(0))
     inputs = [f"{finite_sql(name, 0.0)} AS {column_sql(name)}" for name in features]
-    placed = rows.repartition(_task_count(rows.count()), CUSTOMER).sortWithinPartitions(CUSTOMER)
-    return TrainingSet(placed.selectExpr(LABEL, "fold", *inputs), list(features))
+
+    def prepared(chosen: DataFrame, count: int) -> DataFrame:
+        placed = chosen.repartition(_task_count(count), CUSTOMER).sortWithinPartitions(CUSTOMER)
+        return placed.selectExpr(LABEL, "fold", *inputs)
+
+    everything = prepared(rows, size := rows.count())
+    if size <= max_training_rows:
+        return TrainingSet(everything, list(features), everything, size)
+    sample = stratified_sample(rows, Fraction(max_training_rows, size))
+    return TrainingSet(everything, list(features), prepared(sample, max_training_rows), max_training_rows)
 
 
 def input_sql(rows: DataFrame, features: Sequence[str]) -> list[str]:

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.names import with_plain_names
 from tillscore.models.base import input_sql
-from tillscore.models.trees import BOOSTED, TreeModel
+from tillscore.models.trees import BOOSTED, LOG_ODDS_PER_MARGIN, TreeModel
 from tillscore.operators.reshape import series_name
 from tillscore.schema import CUSTOMER, PROBABILITY
 from tillscore.sources.scratch import work_folder
 
-# MLlib boosts half the log-odds.
-_LOG_ODDS_PER_MARGIN = 2.0
-
 # Per feature on a path: the exclusive lower and inclusive upper bound, and the training share that passes.
 _Path = Mapping[int, tuple[float, float, float]]
 
@@ -68,7 +65,7 @@ def _leaves(spark: SparkSession, model: TreeModel) -> list[tuple[float, _Path]]:
             yield from descend(tree, child, {**path, feature: (*bounds, share * child.rawCount / node.rawCount)})
 
     return [
-        (_LOG_ODDS_PER_MARGIN * weight * prediction, path)
+        (LOG_ODDS_PER_MARGIN * weight * prediction, path)
         for tree, weight in enumerate(model.ensemble.treeWeights)
         for prediction, path in descend(tree, nodes[tree, 0], {})
     ]

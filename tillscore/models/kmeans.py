@@ -1,15 +1,13 @@
 """Best-of-many-starts k-means, with all starts advancing in the same scan.
 
 MLlib's ``KMeans`` runs one start per fit and accepts no starting centres, so ten starts cost ten times
-dozens of scans. Here one aggregation moves the centres of every start and every ``k`` at once. The starts
-come from k-means++ on a coarse grid summary of the points, which leaves only a few scans to go and makes the
-result independent of how the rows are partitioned.
+dozens of scans. Here one aggregation moves the centres of every start and every ``k`` at once. Seeding draws by a
+hash of each point's id, so the result does not depend on how the rows are partitioned. Only centres and per-cluster
+sums ever leave Spark.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,19 +16,15 @@ from pyspark.sql import functions as F
 from tillscore.functions.numbers import double_sql
 from tillscore.schema import SEED
 
-STARTS = 10
+STARTS = 12
 MAX_ITERATIONS = 300
 
 # A start has converged once the squared movements of its centres sum to no more than this.
 _TOLERANCE = 1e-5
-# A start is given up once it trails the leader by more than this many times its latest gain.
-_PATIENCE = 10
 # Squared distances below this are rounding noise between a point and the mean of its copies.
 _SAME_POINT = 1e-24
-_SEEDINGS_PER_START = 5
-# The grid has at most 2 * _GRID_REACH + 1 cells per axis, finest near 0, so that outliers keep their own.
-_GRID_DENSITY = 8
-_GRID_REACH = 32
+# Each further centre is the best of this many draws.
+_DRAWS = 3
 
 
 @dataclass(frozen=True)
@@ -52,12 +46,6 @@ class Clustering:
         return Clustering(self.centres[used], self.sizes[used], self.means[used], self.costs[used])
 
 
-class _Start(NamedTuple):
-    k: int
-    centres: np.ndarray
-    last_cost: float = math.inf
-
-
 def best_clusterings(
     points: DataFrame,
     cluster_counts: Sequence[int],
@@ -67,29 +55,53 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """For each ``k``, the start that ends with the lowest within-cluster sum of squares.
 
-    ``points`` has a few standardised columns without gaps and is scanned once per iteration. A result has
-    fewer than ``k`` clusters only if there are fewer than ``k`` distinct points.
+    ``points`` has an id and then a few standardised columns without gaps, and is scanned once per iteration. Every
+    start runs until it converges or reaches ``max_iterations``. A result has fewer than ``k`` clusters only if there
+    are fewer than ``k`` distinct points.
     """
-    cells, weights = _grid_summary(points)
-    running = [_Start(k, centres) for k in cluster_counts for centres in _seeds(cells, weights, k, starts, seed)]
-    leading_cost = dict.fromkeys(cluster_counts, math.inf)
+    seedings = spread_out_centres(points, max(cluster_counts), starts, seed)
+    coordinates = points.drop(points.columns[0])
+    running = [(k, centres[:k]) for k in cluster_counts for centres in seedings]
     best: dict[int, Clustering] = {}
     for iteration in range(1, max_iterations + 1):
-        unfinished = []
-        for (k, _, cost_before), found in zip(running, _assign(points, [start.centres for start in running])):
-            leading_cost[k] = min(leading_cost[k], found.cost)
-            hopeless = found.cost - leading_cost[k] > _PATIENCE * max(cost_before - found.cost, 0.0)
-            centres = _next_centres(points, found)
-            if not (hopeless or iteration == max_iterations or _settled(found.centres, centres)):
-                unfinished.append(_Start(k, centres, found.cost))
+        unfinished = {}
+        for (k, _), found in zip(running, _assign(coordinates, [centres for _, centres in running])):
+            centres = _next_centres(coordinates, found)
+            if iteration < max_iterations and not _settled(found.centres, centres):
+                # Starts that reach the very same centres stay together from then on, so they are computed once.
+                unfinished[k, frozenset(map(tuple, centres))] = k, centres
             elif k not in best or found.cost < best[k].cost:
                 best[k] = found.occupied()
-        if not unfinished:
+        if not (running := list(unfinished.values())):
             break
-        running = unfinished
     return best
 
 
+def spread_out_centres(points: DataFrame, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """Per start, ``count`` of the points by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    The first ``k`` of them are a seeding for ``k`` clusters. Each centre takes one scan to draw and one to choose.
+    """
+    key, *axes = points.columns
+    gap = F.array_min("distances")
+
+    def draw(rows: DataFrame, weight: Column, round_: int, draws: int) -> np.ndarray:
+        """Points with chances in proportion to their weight: those whose weight over an exponential is highest."""
+        drawn = rows.select("start", key, *axes, weight.alias("weight"), F.explode(F.lit(list(range(draws)))))
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(round_), "start", "col", key), 12) + 0.5) / 2**52
+        ranked = drawn.withColumn("priority", F.col("weight") / -F.log(uniform))
+        winners = ranked.groupBy("start", "col").agg(*(F.max_by(axis, "priority") for axis in axes)).collect()
+        return np.array(sorted(winners))[:, 2:].reshape(starts, draws, len(axes))
+
+    seedings = list(draw(points.withColumn("start", F.explode(F.lit(list(range(starts))))), F.lit(1.0), 0, 1))
+    for round_ in range(1, count):
+        drawn = draw(_with_distances(points, seedings), gap + _SAME_POINT, round_, _DRAWS)
+        tried = [np.vstack([centres, point]) for centres, own in zip(seedings, drawn) for point in own]
+        costs = np.array(sorted(_with_distances(points, tried).groupBy("start").agg(F.sum(gap)).collect()))[:, 1]
+        seedings = [tried[start * _DRAWS + own.argmin()] for start, own in enumerate(costs.reshape(starts, _DRAWS))]
+    return seedings
+
+
 def squared_distance_sql(coordinates: Sequence[str], centre: Sequence[str]) -> str:
     """SQL text for the squared Euclidean distance between two lists of SQL expressions."""
     return " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(coordinates, centre))
@@ -106,17 +118,24 @@ def nearest(distances: Column) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
-def _assign(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
-    """One Lloyd step for all starts: a single scan whose shuffle holds only a row per task and centre."""
-    axes, width = points.columns, len(points.columns)
-    flat = ", ".join(f"array({', '.join(map(double_sql, centres.ravel()))})" for centres in starts)
+def _with_distances(points: DataFrame, starts: list[np.ndarray]) -> DataFrame:
+    """Each point once per ``start``, with its squared ``distances`` to the centres; its last columns are the axes."""
+    width = starts[0].shape[1]
+    axes = points.columns[-width:]
+    flat = ", ".join(f"array({', '.join(f'{x!r}D' for x in centres.ravel().tolist())})" for centres in starts)
     distances = ", ".join(
         squared_distance_sql(axes, [f"get(centres, {cluster * width + axis})" for axis in range(width)])
         for cluster in range(max(map(len, starts)))
     )
+    paired = points.selectExpr("*", f"posexplode(array({flat})) AS (start, centres)")
+    return paired.selectExpr("*", f"array({distances}) AS distances")
+
+
+def _assign(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
+    """One Lloyd step for all starts: a single scan whose shuffle holds only a row per task and centre."""
+    axes = points.columns
     members = (
-        points.selectExpr("*", f"posexplode(array({flat})) AS (start, centres)")
-        .withColumn("distances", F.expr(f"array({distances})"))
+        _with_distances(points, starts)
         .groupBy("start", nearest(F.col("distances")).alias("cluster"))
         .agg(F.count("*"), F.expr(" + ".join(f"var_pop({axis})" for axis in axes)), *map(F.avg, axes))
     )
@@ -141,44 +160,3 @@ def _next_centres(points: DataFrame, clustering: Clustering) -> np.ndarray:
 
 def _settled(before: np.ndarray, after: np.ndarray) -> bool:
     return before.shape == after.shape and np.square(after - before).sum() <= _TOLERANCE
-
-
-def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied grid cell, in a fixed order."""
-    cell = [
-        F.expr(f"greatest(least(floor(asinh({axis}) * {_GRID_DENSITY}), {_GRID_REACH}), -{_GRID_REACH})")
-        for axis in points.columns
-    ]
-    summary = np.array(sorted(points.groupBy(*cell).agg(F.count("*"), *map(F.avg, points.columns)).collect()))
-    return summary[:, len(cell) + 1 :], summary[:, len(cell)]
-
-
-def _seeds(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> list[np.ndarray]:
-    """The most promising of many seedings. Those that agree on the grid would stay equal, so one stands for all."""
-    random = np.random.default_rng([seed, k])
-    costs = {}
-    for _ in range(starts * _SEEDINGS_PER_START):
-        centres, cost = _settle_on_grid(cells, weights, _spread_out(cells, weights, k, random))
-        costs[tuple(sorted(map(tuple, centres)))] = cost
-    return [np.array(centres) for centres in sorted(costs, key=costs.get)[:starts]]
-
-
-def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells."""
-    chosen, gaps, odds = [], np.full(len(cells), np.inf), weights
-    for _ in range(k):
-        chosen.append(cells[random.choice(len(cells), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, np.square(cells - chosen[-1]).sum(axis=1))
-        odds = weights * gaps if gaps.any() else weights
-    return np.array(chosen)
-
-
-def _settle_on_grid(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    for _ in range(MAX_ITERATIONS):
-        cluster = (np.square(centres).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
-        mass = np.bincount(cluster, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(cluster, weights * axis, len(centres)) for axis in cells.T])
-        before, centres = centres, np.where(mass > 0, sums / np.maximum(mass, 1), centres)
-        if np.array_equal(before, centres):
-            break
-    return centres, float(weights @ np.square(cells - centres[cluster]).sum(axis=1))

@@ -2,7 +2,8 @@
 
 On features of unequal scale, MLlib's L-BFGS takes about a hundred scans per model. Newton's method takes
 about ten whatever the scales, and every model of a tuning grid shares them: each task sums the loss,
-gradient and Hessian of its rows, Spark adds those up, and only that small system is solved centrally.
+gradient and Hessian of its rows, Spark adds those up, and only that small system is solved centrally. Its size is
+the square of the number of features, so one-hot vectors of any width are left to MLlib.
 """
 
 import math
@@ -12,6 +13,8 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from tillscore.functions.barrier import computed_once
 from tillscore.functions.names import with_plain_names
 from tillscore.functions.numbers import double_sql
 from tillscore.models.base import TrainingSet, input_sql
-from tillscore.schema import PROBABILITY
+from tillscore.schema import LABEL, PROBABILITY
 from tillscore.session import cached
 
 MAX_ITERATIONS = 1_000
@@ -88,6 +91,17 @@ def fit_logistic_models(training: TrainingSet, fits: Sequence[LogisticFit]) -> l
     return [search.model() for search in searches]
 
 
+def with_sparse_logistic(rows: DataFrame, training: DataFrame, c: float = 1.0) -> DataFrame:
+    """Add the probability of the same penalised model, fitted on the vector column ``features`` of ``training``."""
+    if not (size := training.count()):
+        return rows.withColumn(PROBABILITY, F.lit(0.5))
+    estimator = LogisticRegression(
+        labelCol=LABEL, regParam=1 / (c * size), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-8
+    )
+    scored = estimator.fit(training).setProbabilityCol("_chances").transform(rows)
+    return scored.select(*rows.columns, vector_to_array("_chances")[1].alias(PROBABILITY))
+
+
 class _NewtonSearch:
     """One fit in progress: ``best`` is the lowest point so far and ``trial`` the next to evaluate."""
 

@@ -1,15 +1,17 @@
 """Stored models: a registry of numbered versions, and stand-alone copies to fall back on.
 
 The registry is a table with one row per version. ``weights`` lists the ordered input signature and, for a
-logistic model, its coefficients. Tree ensembles are saved by MLlib in the folder that ``ensemble_path`` names.
+logistic model, its coefficients. A tree ensemble and the model's preprocessing lie in the folder that ``files``
+names, relative to the registry, so a registry can be moved.
 """
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.errors import MissingInputError, TillscoreError
@@ -27,20 +29,26 @@ FROM_REGISTRY = "registry"
 FROM_LOCAL_COPY = "local copy"
 
 _COLUMNS = """model_version bigint, stage string, created_at timestamp_ntz, intercept double,
-              weights array<struct<feature: string, weight: double>>, model_type string, ensemble_path string"""
+              weights array<struct<feature: string, weight: double>>, model_type string, files string,
+              has_recipe boolean, run_key string"""
 _ENTRY_FILE = "model.json"
+_FILES = "files/"
+
+# Stores a model's preprocessing in the folder that it is given.
+SaveRecipe = Callable[[str], None]
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A model loaded from storage, with where it came from."""
+    """A model loaded from storage, with where it came from and the folder of its preprocessing, if it has any."""
 
     version: int
     stage: str | None
     model: Classifier
     source: str
+    recipe_folder: str | None = None
 
 
 class ModelRegistry:
@@ -60,22 +68,30 @@ class ModelRegistry:
         return self._table.read()
 
     def copy_to(self, path: str) -> "ModelRegistry":
-        """A writable registry that starts with this one's versions."""
-        copy = ModelRegistry(self.spark, path)
-        copy._table.replace(self.versions())
+        """A writable registry that starts with this one's versions, and goes on reading their files here."""
+        copy, here = ModelRegistry(self.spark, path), files.qualified(self.spark, self.path)
+        is_relative = F.col("files").startswith(_FILES)
+        anchored = F.when(is_relative, F.concat(F.lit(f"{here}/"), "files")).otherwise(F.col("files"))
+        copy._table.replace(self.versions().withColumn("files", anchored))
         return copy
 
     def next_version(self) -> int:
         """The number that the next registered model gets."""
         return (self.versions().agg(F.max("model_version")).collect()[0][0] or 0) + 1
 
-    def register(self, model: Classifier) -> int:
-        """Add a model as the highest version. It gets no stage: registering never promotes."""
+    def version_of(self, run_key: str) -> int | None:
+        """The version that was registered with this key, if any."""
+        row = self.versions().where(F.col("run_key") == run_key).first()
+        return row and row.model_version
+
+    def register(self, model: Classifier, save_recipe: SaveRecipe | None = None, run_key: str | None = None) -> int:
+        """Add a model, with its preprocessing if given, as the highest version. Registering never promotes."""
         self._require_writable()
         version = self.next_version()
-        entry = _store(model, version, f"{self.path}/ensembles/{version}-{uuid.uuid4().hex}")
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        self._table.upsert(small_table(self.spark, [{**entry, "created_at": now}], _COLUMNS))
+        folder = f"{_FILES}{version}-{uuid.uuid4().hex}"
+        entry = _store(model, version, f"{self.path}/{folder}", save_recipe)
+        entry |= {"created_at": datetime.now(timezone.utc).replace(tzinfo=None), "files": folder, "run_key": run_key}
+        self._table.upsert(small_table(self.spark, [entry], _COLUMNS))
         return version
 
     def set_stage(self, version: int, stage: str | None) -> None:
@@ -86,9 +102,15 @@ class ModelRegistry:
             raise MissingInputError(f"The registry at {self.path} has no version {version}")
         self._table.upsert(entry.withColumn("stage", F.lit(stage).cast("string")))
 
+    def load(self, version: int) -> ModelVersion:
+        """One version, whatever its stage."""
+        if (found := self._load_first(self.versions().where(F.col("model_version") == version))) is None:
+            raise MissingInputError(f"The registry at {self.path} has no version {version}")
+        return found
+
     def load_all(self) -> list[ModelVersion]:
         """Every version, oldest first."""
-        return [_restore(row.asDict(True), FROM_REGISTRY) for row in sorted(self.versions().collect())]
+        return [self._load_row(row) for row in sorted(self.versions().collect())]
 
     def load_newest(self, stage: str) -> ModelVersion | None:
         """The highest version in a stage."""
@@ -98,7 +120,7 @@ class ModelRegistry:
         """The model to score with: the highest production version, else the local copy, else the highest."""
         serving = self._load_first(self.versions(), F.col("stage").eqNullSafe(PRODUCTION).desc())
         if serving is None or serving.stage != PRODUCTION:
-            if local_copy is not None and commits.history(self.spark, local_copy):
+            if local_copy is not None and commits.latest(self.spark, local_copy):
                 serving = load_local_copy(self.spark, local_copy)
         if serving is None:
             places = self.path if local_copy is None else f"{self.path} or {local_copy}"
@@ -108,7 +130,11 @@ class ModelRegistry:
 
     def _load_first(self, versions: DataFrame, *preferences: Column) -> ModelVersion | None:
         row = versions.orderBy(*preferences, F.desc("model_version")).first()
-        return row and _restore(row.asDict(True), FROM_REGISTRY)
+        return row and self._load_row(row)
+
+    def _load_row(self, row: Row) -> ModelVersion:
+        folder = f"{self.path}/{row.files}" if row.files and row.files.startswith(_FILES) else row.files
+        return _restore(row.asDict(True), folder, FROM_REGISTRY)
 
     def _is_plain_table(self) -> bool:
         return any(name.endswith(".parquet") for name in files.list_names(self.spark, self.path))
@@ -118,37 +144,39 @@ class ModelRegistry:
             raise TillscoreError(f"{self.path} is a plain table of versions; use copy_to for a writable registry")
 
 
-def save_local_copy(spark: SparkSession, model: Classifier, version: int, path: str) -> None:
-    """Store a model in a folder of its own, which serves when the registry cannot."""
+def save_local_copy(
+    spark: SparkSession, model: Classifier, version: int, path: str, save_recipe: SaveRecipe | None = None
+) -> None:
+    """Store a model in a folder of its own, which serves when the registry cannot. The latest copy there counts."""
 
     def write(folder: str) -> None:
-        files.write_json(spark, f"{folder}/{_ENTRY_FILE}", _store(model, version, f"{folder}/ensemble"))
+        files.write_json(spark, f"{folder}/{_ENTRY_FILE}", _store(model, version, folder, save_recipe))
 
-    commits.publish(spark, path, write)
+    commits.add(spark, path, write)
 
 
 def load_local_copy(spark: SparkSession, path: str) -> ModelVersion:
     """The model that ``save_local_copy`` stored, wherever its folder has been taken since."""
     folder = commits.current_folder(spark, path)
-    entry = files.read_json(spark, f"{folder}/{_ENTRY_FILE}", "the model")
-    return _restore({**entry, "ensemble_path": f"{folder}/ensemble"}, FROM_LOCAL_COPY)
+    return _restore(files.read_json(spark, f"{folder}/{_ENTRY_FILE}", "the model"), folder, FROM_LOCAL_COPY)
 
 
-def _store(model: Classifier, version: int, ensemble_path: str) -> dict:
-    entry = {"model_version": version, "stage": None, "model_type": model.model_type}
+def _store(model: Classifier, version: int, folder: str, save_recipe: SaveRecipe | None) -> dict:
+    entry = {"model_version": version, "stage": None, "model_type": model.model_type, "has_recipe": bool(save_recipe)}
+    if save_recipe:
+        save_recipe(folder)
     if isinstance(model, LogisticModel):
         weights = [{"feature": name, "weight": weight} for name, weight in model.weights.items()]
         return {**entry, "intercept": model.intercept, "weights": weights}
-    model.ensemble.save(ensemble_path)
-    signature = [{"feature": name, "weight": None} for name in model.features]
-    return {**entry, "intercept": 0.0, "weights": signature, "ensemble_path": ensemble_path}
+    model.ensemble.save(f"{folder}/ensemble")
+    return {**entry, "intercept": 0.0, "weights": [{"feature": name, "weight": None} for name in model.features]}
 
 
-def _restore(entry: dict, source: str) -> ModelVersion:
+def _restore(entry: dict, folder: str | None, source: str) -> ModelVersion:
     terms = [(term["feature"], term["weight"]) for term in entry["weights"] if term is not None]
     if entry["model_type"] in ENSEMBLE_CLASSES:
-        ensemble = ENSEMBLE_CLASSES[entry["model_type"]].load(entry["ensemble_path"])
+        ensemble = ENSEMBLE_CLASSES[entry["model_type"]].load(f"{folder}/ensemble")
         model = TreeModel(entry["model_type"], [feature for feature, _ in terms], ensemble)
     else:
         model = LogisticModel.from_terms(entry["intercept"], terms)
-    return ModelVersion(entry["model_version"], entry["stage"], model, source)
+    return ModelVersion(entry["model_version"], entry["stage"], model, source, folder if entry["has_recipe"] else None)

@@ -16,8 +16,9 @@ from tillscore.functions.barrier import computed_once
 from tillscore.functions.numbers import double_sql, finite_sql
 from tillscore.models import kmeans
 from tillscore.operators.preprocessing import fit_scalings
-from tillscore.schema import LABEL, SEED
+from tillscore.schema import CUSTOMER, LABEL, SEED
 from tillscore.sources import files
+from tillscore.sources.scratch import materialize, temporary_tables
 
 MEASURES = ("recency", "frequency", "monetary")
 SEGMENT_COUNT = 3
@@ -63,13 +64,14 @@ class Segmentation:
         cls, rfm: DataFrame, cluster_counts: Sequence[int], starts: int = kmeans.STARTS, seed: int = SEED
     ) -> dict[int, "Segmentation"]:
         """``fit`` for several numbers of segments, sharing every scan."""
-        complete = rfm.selectExpr(*(f"{finite_sql(name)} AS {name}" for name in MEASURES)).dropna()
+        complete = rfm.selectExpr(CUSTOMER, *(f"{finite_sql(name)} AS {name}" for name in MEASURES)).dropna()
         scalings = fit_scalings(complete, MEASURES, impute=False)
         scaled = cls([s.mean or 0.0 for s in scalings], [s.std or 1.0 for s in scalings], [])
         if scalings[0].rows == 0:
             return dict.fromkeys(cluster_counts, scaled)
-        points = complete.selectExpr(*scaled._coordinates()).toDF(*MEASURES)
-        clusterings = kmeans.best_clusterings(points, cluster_counts, starts, seed=seed)
+        with temporary_tables(rfm.sparkSession):
+            points = materialize(complete.selectExpr(CUSTOMER, *scaled._coordinates()).toDF(CUSTOMER, *MEASURES))
+            clusterings = kmeans.best_clusterings(points, cluster_counts, starts, seed=seed)
         return {k: replace(scaled, segments=scaled._segments(clusterings[k])) for k in cluster_counts}
 
     @property

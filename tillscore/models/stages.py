@@ -1,6 +1,7 @@
 """The feature steps as ``pyspark.ml`` stages, for chaining, saving and loading them in a ``Pipeline``."""
 
 import json
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillscore.functions.names import select_exactly
 from tillscore.operators.preprocessing import Preprocessor, columns_by_type
-from tillscore.operators.profiles import customer_profiles, with_calendar_parts
+from tillscore.operators.profiles import ProfileSpec, customer_profiles, with_calendar_parts
 from tillscore.operators.selection import MIN_VARIANCE, feature_variances, selected_features
 from tillscore.schema import CUSTOMER, LABEL
 from tillscore.session import cached
@@ -23,10 +24,17 @@ class CalendarParts(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class CustomerProfiler(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Reduces transactions to one profile per customer."""
+    """Reduces transactions to one profile per key, as a ``ProfileSpec`` says; by default the standard one."""
+
+    spec = Param(Params._dummy(), "spec", "the specification as JSON", TypeConverters.toString)
+
+    def __init__(self, spec: ProfileSpec | None = None):
+        super().__init__()
+        self._set(spec=json.dumps(spec and asdict(spec)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return customer_profiles(dataset)
+        spec = json.loads(self.getOrDefault(self.spec))
+        return customer_profiles(dataset, spec and ProfileSpec(**spec))
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):

@@ -1,6 +1,7 @@
 """Random forests and gradient-boosted trees, grown by MLlib."""
 
-from dataclasses import dataclass, replace
+import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -9,7 +10,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
@@ -21,13 +22,19 @@ from tillscore.sources.scratch import checkpoint_root
 FOREST = "random_forest"
 BOOSTED = "boosted_trees"
 LEARNING_RATE = 0.3
+# MLlib boosts half the log-odds.
+LOG_ODDS_PER_MARGIN = 2.0
+
 # MLlib does not shrink leaf values, so without a floor deep trees spend their splits on single customers.
-MIN_BOOSTED_LEAF_ROWS = 20
+# By default the floor is this many rows, or this share of a training set that is too small for that.
+_LEAF_ROWS = 20
+_LEAF_SHARE = 0.05
 
 ENSEMBLE_CLASSES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassificationModel}
 
 _INPUTS = "_inputs"
 _CHANCES = "_chances"
+_LEAVES = "_leaves"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -48,25 +55,33 @@ class TreeModel:
         scored = self.ensemble.transform(inputs).withColumn(_CHANCES, computed_once(vector_to_array(_CHANCES)[1]))
         return scored.drop(_INPUTS).toDF(*rows.columns, output)
 
-    def first(self, trees: int) -> "TreeModel":
-        """The ensemble of the first trees only.
 
-        That is a complete smaller forest, or boosting stopped early, so a tuning grid fits only its largest
-        size. PySpark does not expose the model constructors, hence the calls into the JVM.
-        """
-        if trees == self.ensemble.getNumTrees:
-            return self
-        jvm, fitted = SparkSession.active()._jvm, self.ensemble._java_obj
+@dataclass(frozen=True)
+class EarlyStopped:
+    """A boosted model's first ``trees``. That is exactly the shorter fit, so a tuning grid grows only its longest."""
+
+    full: TreeModel
+    trees: int
+
+    model_type = BOOSTED
 
-        def head(array):
-            shorter = jvm.java.lang.reflect.Array.newInstance(array.getClass().getComponentType(), trees)
-            jvm.System.arraycopy(array, 0, shorter, 0, trees)
-            return shorter
+    @property
+    def features(self) -> list[str]:
+        return self.full.features
 
-        members = [fitted.trees()] if self.model_type == FOREST else [fitted.trees(), fitted.treeWeights()]
-        wrapper = ENSEMBLE_CLASSES[self.model_type]
-        construct = getattr(jvm.org.apache.spark.ml.classification, wrapper.__name__)
-        return replace(self, ensemble=wrapper(construct(fitted.uid(), *map(head, members), len(self.features), 2)))
+    def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
+        """Add the probability, from the leaves that MLlib reports for each row."""
+        ensemble = self.full.ensemble.copy().setProbabilityCol("").setLeafCol(_LEAVES)
+        # The description lists each tree's leaves from left to right, which is also how they are numbered.
+        leaves = [re.findall(r"Predict: (\S+)", tree) for tree in ensemble.toDebugString.split("\n  Tree ")[1:]]
+        gains = [[weight * float(value) for value in values] for values, weight in zip(leaves, ensemble.treeWeights)]
+        listed = ", ".join(f"split('{' '.join(map(repr, tree))}', ' ')" for tree in gains[: self.trees])
+        table = F.expr(f"CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>)")
+        reached = F.slice(vector_to_array(_LEAVES), 1, self.trees).cast("array<int>")
+        margin = F.aggregate(F.zip_with(table, reached, F.get), F.lit(0.0), lambda total, gain: total + gain)
+        inputs = with_plain_names(rows).withColumn(_INPUTS, _vector(input_sql(rows, self.features)))
+        probability = computed_once(1 / (1 + F.exp(-LOG_ODDS_PER_MARGIN * margin)))
+        return ensemble.transform(inputs).withColumn(_LEAVES, probability).drop(_INPUTS).toDF(*rows.columns, output)
 
 
 def fit_trees(
@@ -76,15 +91,18 @@ def fit_trees(
     max_depth: int,
     held_out_fold: int | None = None,
     seed: int = SEED,
+    min_leaf_rows: int | None = None,
 ) -> TreeModel:
-    """A forest of bootstrapped Gini trees, or trees boosted on log loss."""
-    rows = training.rows if held_out_fold is None else training.rows.where(F.col("fold") != held_out_fold)
+    """A forest of bootstrapped Gini trees, or trees boosted on log loss, with at least ``min_leaf_rows`` per leaf."""
+    rows = training.sample if held_out_fold is None else training.sample.where(F.col("fold") != held_out_fold)
     # MLlib cuts the lineage of its iterations in the session's checkpoint folder, provided there is one.
     checkpoint_root(rows.sparkSession)
     if model_type == FOREST:
         estimator = RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True)
     else:
-        estimator = GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE, minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS)
+        estimator = GBTClassifier(maxIter=trees, stepSize=LEARNING_RATE)
+        min_leaf_rows = min_leaf_rows or min(_LEAF_ROWS, int(_LEAF_SHARE * training.sample_size))
+    estimator.setMinInstancesPerNode(min_leaf_rows or 1)
     examples = rows.select(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         _vector([column_sql(name) for name in training.features]).alias(

@@ -27,12 +27,8 @@ BAND_WIDTH = 10
 def backtest(labeled: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
     """The quality of every model version on the same labelled customers."""
     scored = predict_each(labeled, {entry.version: entry.model for entry in versions}, "model_version", [LABEL])
-    quality = model_quality(
-        scored.withColumn("model_version", F.col("model_version").cast("long")),
-        ["model_version"],
-        F.count("*").alias("customers"),
-        F.avg(PROBABILITY).alias("mean_probability"),
-    )
+    scored = scored.withColumn("model_version", F.col("model_version").cast("long"))
+    quality = model_quality(scored, ["model_version"]).withColumnRenamed("rows", "customers")
     stages = [{"model_version": entry.version, "stage": entry.stage} for entry in versions]
     return (
         small_table(labeled.sparkSession, stages, "model_version bigint, stage string")

@@ -19,13 +19,17 @@ from tillscore.schema import CUSTOMER, LABEL, SEED
 TEST_SHARE = 0.2
 FOLDS = 3
 
+_SAMPLE_SEED = -1
+
 
 def labeled_only(table: DataFrame) -> DataFrame:
     """The rows whose label is 0 or 1."""
     return table.where(F.col(LABEL).isin(0, 1))
 
 
-def with_split(table: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def with_split(
+    table: DataFrame, test_share: float | Fraction = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """The labelled customers with ``is_test`` and, for the training rows, a class-balanced ``fold``."""
     labeled = labeled_only(table)
     draw = F.xxhash64(F.lit(seed), CUSTOMER)
@@ -53,7 +57,14 @@ def with_split(table: DataFrame, test_share: float = TEST_SHARE, folds: int = FO
     )
 
 
-def part_sizes(class_sizes: dict[int, int], test_share: float, folds: int) -> dict[int, list[int]]:
+def stratified_sample(labeled: DataFrame, share: Fraction) -> DataFrame:
+    """That share of the labelled rows with exact class proportions, drawn independently of any split."""
+    hidden = {"is_test": "_is_test", "fold": "_fold"}
+    drawn = with_split(labeled.withColumnsRenamed(hidden), share, folds=1, seed=_SAMPLE_SEED)
+    return drawn.where("is_test").drop(*hidden).toDF(*labeled.columns)
+
+
+def part_sizes(class_sizes: dict[int, int], test_share: float | Fraction, folds: int) -> dict[int, list[int]]:
     """For each class, the size of its test part and then of each fold.
 
     The test set is the share of all rows, taken up to a whole row and divided by largest remainder. Fold
