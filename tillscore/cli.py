@@ -1,22 +1,28 @@
 """Command line for the batch and streaming jobs."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.errors import MissingInputError, TillscoreError
+from tillscore.models.base import MAX_TRAINING_ROWS
 from tillscore.models.registry import PRODUCTION, ModelRegistry
 from tillscore.models.segments import SEGMENT_COUNT
+from tillscore.operators.profiles import ProfileSpec
 from tillscore.operators.selection import MIN_VARIANCE
 from tillscore.plans import scoring
+from tillscore.plans.bundle import run_bundle_training
+from tillscore.plans.defaults import run_default_label_job
 from tillscore.plans.end_to_end import STAGES, run_all_stages
-from tillscore.plans.features import run_feature_job
+from tillscore.plans.features import run_feature_job, run_profile_job
 from tillscore.plans.ingest import run_ingest_job
 from tillscore.plans.labels import run_label_job
 from tillscore.plans.refresh import run_refresh_job
@@ -25,6 +31,7 @@ from tillscore.schema import CUSTOMER
 from tillscore.session import job_session, small_table
 from tillscore.sources.scratch import temporary_tables
 from tillscore.sources.tables import read_table, read_transactions, write_table
+from tillscore.streaming.base import ServingJob
 from tillscore.streaming.customers import Rescorer, RfmTracker, StatisticsTracker
 from tillscore.streaming.ingest import ExportLoader
 from tillscore.streaming.serving import LookupResponder, RequestMonitor, RequestScorer
@@ -37,6 +44,7 @@ _PATHS = {
     "labeled-features": "the labelled feature table, as Parquet or headed CSV",
     "requests": "a table of JSON requests, in a column named body",
     "lookups": "a table with a customer_id column",
+    "repayments": "the repayment ledger, one row per instalment",
     "registry": "the model registry",
     "local-copy": "a stored model that serves if the registry has no production version",
     "landing": "the folder in which new files arrive",
@@ -62,6 +70,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillscore").setLevel(logging.INFO)
     try:
         with job_session() as spark, temporary_tables(spark):
+            if arguments.pop("multi_line", False) and arguments["transactions"]:
+                arguments["transactions"] = read_transactions(spark, arguments["transactions"], multi_line=True)
             arguments.pop("run")(spark, **arguments)
     except TillscoreError as error:
         print(f"tillscore: {error}", file=sys.stderr)
@@ -79,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for path in (*paths, *optional):
             options.add_argument(f"--{path}", required=path in paths, metavar="PATH", help=_PATHS[path])
+        if "transactions" in (*paths, *optional):
+            options.add_argument("--multi-line", action="store_true", help="the CSV has line breaks inside quotes")
         return options
 
     everything = command("run", run_all_stages, "transactions", "output")
@@ -94,6 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", run_training_job, "labeled-features", "output")
     train.add_argument("--exclude", nargs="+", default=(), metavar="COLUMN", help="columns to withhold")
     train.add_argument("--select-by", choices=("roc_auc", "cv_score"), default="roc_auc", help="what picks the winner")
+    bundle = command("train-bundle", run_bundle_training, "transactions", "registry")
+    for trainer in (everything, train):
+        trainer.add_argument("--max-training-rows", type=int, default=MAX_TRAINING_ROWS, help="rows that trees grow on")
+    for reader in (everything, features, labels, bundle):
+        reader.add_argument("--time-layouts", nargs="+", default=(), metavar="LAYOUT", help="such as %%d.%%m.%%Y")
+    profiles = command("profiles", run_profile_job, "transactions", "output")
+    profiles.add_argument("--spec", type=_read_spec, metavar="FILE", help="key, aggregates, popularity and favourites")
+    defaults = command("defaults", run_default_label_job, "repayments", "output")
+    defaults.add_argument("--reporting-time", type=datetime.fromisoformat, required=True, help="ignore what is later")
     promote = command("promote", _promote, "registry")
     promote.add_argument("version", type=int)
     promote.add_argument("--stage", default=PRODUCTION)
@@ -103,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     scorer("score-requests", scoring.run_request_scoring, "requests", "registry", "output")
     direct = scorer("score-transactions", scoring.run_transaction_scoring, "transactions", "registry", "output")
     direct.add_argument("--fitted-on", metavar="PATH", help="reuse the scaling and levels of this feature table")
+    command("score-bundle", scoring.run_bundle_scoring, "transactions", "registry", "output")
     scorer("score-lookups", _store_lookups, "lookups", "features", "registry", "output")
     scorer("show", _show, "features", "registry").add_argument("customer_ids", nargs="+")
     command("refresh", run_refresh_job, "deliveries", "output", optional=["transactions"])
@@ -111,16 +133,24 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "landing", "output", optional=inputs)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help='keep running, with a batch this often, such as "1 minute"')
+    stream.add_argument("--switch-model", action="store_true", help="go on with the model that now serves")
     return parser
 
 
+def _read_spec(path: str) -> ProfileSpec:
+    try:
+        return ProfileSpec(**json.loads(Path(path).read_text()))
+    except (OSError, TillscoreError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _promote(spark: SparkSession, registry: str, version: int, stage: str) -> None:
     """Move a registered model version to a stage, by default production."""
     ModelRegistry(spark, registry).set_stage(version, stage)
 
 
 def _store_lookups(spark: SparkSession, output: str, **inputs: str | None) -> None:
-    """Store an answer to every row of a table of customer lookups, replacing earlier output."""
+    """Store an answer to every row of a table of customer lookups."""
     write_table(scoring.run_lookups(spark, **inputs), output)
 
 
@@ -133,7 +163,13 @@ def _show(spark: SparkSession, customer_ids: list[str], features: str, registry:
 
 
 def _stream(
-    spark: SparkSession, job: str, landing: str, output: str, interval: str | None, **paths: str | None
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    output: str,
+    interval: str | None,
+    switch_model: bool,
+    **paths: str | None,
 ) -> None:
     """Run a streaming job over the files in a landing folder, resuming from its checkpoint."""
     job_class, needed = _STREAMS[job]
@@ -144,6 +180,7 @@ def _stream(
         "features": lambda path: read_table(spark, path, "the feature table", [CUSTOMER]),
         "registry": lambda path: ModelRegistry(spark, path).load_serving(paths["local_copy"]),
     }
-    stream = job_class(spark, output, *(openers[name](paths[name]) for name in needed))
+    choices = {"switch_model": switch_model} if issubclass(job_class, ServingJob) else {}
+    stream = job_class(spark, output, *(openers[name](paths[name]) for name in needed), **choices)
     feed = stream.read_csv_feed(landing) if isinstance(stream, ExportLoader) else stream.read_feed(landing)
     stream.start(feed, interval).awaitTermination()

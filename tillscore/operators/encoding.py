@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.functions.names import plain_name
 from tillscore.operators.joins import lookup
 from tillscore.operators.ordering import running_totals
 from tillscore.operators.reshape import series_name, stack_levels
@@ -20,9 +21,9 @@ INDICATOR_PREFIX = "cat__"
 class SparseOneHot:
     """Every level but a column's first, by code point, has an indicator, numbered from 1."""
 
-    columns: tuple[str, ...]
-    modes: tuple[str | None, ...]
-    widths: tuple[int, ...]
+    columns: list[str]
+    modes: list[str | None]
+    widths: list[int]
     positions: DataFrame
 
     @classmethod
@@ -31,33 +32,44 @@ class SparseOneHot:
         counts = materialize(level_counts(rows, columns))
         summary = {row.series: row for row in level_summary(counts).collect()}
         ranked = running_totals(counts, ["series"], F.col("level"), {"levels": F.lit(1)})
-        positions = ranked.select(_level_key(), (F.col("levels_so_far") - 1).alias("position"))
+        positions = ranked.select("series", "level", (F.col("levels_so_far") - 1).alias("position"))
         found = [summary.get(series) for series in range(len(columns))]
         return cls(
-            tuple(columns),
-            tuple(row and row.mode for row in found),
-            tuple(row.levels - 1 if row else 0 for row in found),
+            list(columns),
+            [row and row.mode for row in found],
+            [row.levels - 1 if row else 0 for row in found],
             materialize(positions.where("position > 0")),
         )
 
+    def indicators(self) -> DataFrame:
+        """One row per indicator: ``series`` (the place of its column), ``level``, ``position`` and ``feature``."""
+        return self.positions.withColumn("feature", self._feature())
+
+    def filled_levels(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per input row and column with its ``level``, a null counting as the most frequent one."""
+        level = F.coalesce("level", F.lit(self.modes).cast("array<string>")[F.col("series")])
+        return stack_levels(rows, self.columns, keep).withColumn("level", level)
+
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per input row and column, naming the indicator that is 1.
-
-        A null counts as the most frequent level. The first level and unseen ones have no indicator.
-        """
-        series = F.col("series")
-        level = F.coalesce("level", F.lit(list(self.modes)).cast("array<string>")[series])
-        levels = stack_levels(rows, self.columns, keep).withColumn("level", level).select("*", _level_key())
-        column = series_name(self.columns)
-        feature = F.concat(F.lit(INDICATOR_PREFIX), column, F.lit("_"), "level")
-        return lookup(levels, {"level_key": self.positions}).select(
+        """One row per input row and column, naming the indicator that is 1; the first and unseen levels have none."""
+        levels = self.filled_levels(rows, keep).select("*", _level_key())
+        return lookup(levels, {"level_key": self.positions.select(_level_key(), "position")}).select(
             *keep,
-            column.alias("column_name"),
-            F.lit(list(self.widths))[series].cast("long").alias("width"),
-            F.when(F.col("position").isNotNull(), feature).alias("feature"),
+            series_name(self.columns).alias("column_name"),
+            F.lit(self.widths)[F.col("series")].cast("long").alias("width"),
+            F.when(F.col("position").isNotNull(), self._feature()).alias("feature"),
             "position",
         )
 
+    def with_position(self, rows: DataFrame, series: int) -> DataFrame:
+        """Add the ``position`` of the indicator that is 1 for one column, or null if none is."""
+        level = F.coalesce(F.col(plain_name(self.columns[series])), F.lit(self.modes[series]))
+        own = self.positions.where(F.col("series") == series).select(F.col("level").alias("_level"), "position")
+        return lookup(rows.withColumn("_level", level), {"_level": own}).drop("_level")
+
+    def _feature(self) -> Column:
+        return F.concat(F.lit(INDICATOR_PREFIX), series_name(self.columns), F.lit("_"), "level")
+
 
 def _level_key() -> Column:
     return F.concat(F.col("series").cast("string"), F.lit(":"), "level").alias("level_key")

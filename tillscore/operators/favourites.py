@@ -11,36 +11,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscore.schema import CUSTOMER
-
 # Beside a profile's other aggregates, more counters would pass Spark's limit of 100 fields for generated code.
 MAX_COUNTERS = 64
 
 
 @dataclass(frozen=True)
 class Favourites:
-    """The columns to find favourites for and, if there are few enough to count, their sorted levels."""
+    """The columns to find each key's favourites in and, if there are few enough to count, their sorted levels."""
 
+    key: str
     columns: list[str]
     levels: dict[str, list] | None
 
     @classmethod
-    def of(cls, transactions: DataFrame, columns: Sequence[str]) -> "Favourites":
-        """Look up the levels of those of the columns that the transactions have."""
-        columns = [name for name in columns if name in transactions.columns]
-        if not columns:
-            return cls([], {})
-        combinations = transactions.select(*columns).distinct()
+    def of(cls, key: str, seen: DataFrame, columns: Sequence[str]) -> "Favourites":
+        """Look up the levels of the columns in a table that has them all."""
+        if not (columns := list(columns)):
+            return cls(key, [], {})
+        combinations = seen.select(*columns).distinct()
         found = combinations.groupingSets([[name] for name in columns], *columns).count().take(MAX_COUNTERS + 1)
         if len(found) > MAX_COUNTERS:
-            return cls(columns, None)
-        return cls(columns, {name: sorted({row[name] for row in found} - {None}) for name in columns})
+            return cls(key, columns, None)
+        return cls(key, columns, {name: sorted({row[name] for row in found} - {None}) for name in columns})
 
     def aggregate(self, rows: DataFrame, *others: Column) -> DataFrame:
-        """Per customer, the ``others`` and then the favourites: the smallest on a tie, 0 or ``'0'`` if none."""
+        """Per key, the ``others`` and then the favourites: the smallest on a tie, 0 or ``'0'`` if none."""
+        if not (self.columns or others):
+            return rows.select(self.key).distinct()
         if self.levels is None:
-            numbers = rows.groupBy(CUSTOMER).agg(*others) if others else rows.select(CUSTOMER).distinct()
-            customers = numbers.join(self._by_counting_rows(rows), CUSTOMER)
+            numbers = rows.groupBy(self.key).agg(*others) if others else rows.select(self.key).distinct()
+            customers = numbers.join(self._by_counting_rows(rows), self.key)
         else:
             customers = self._by_counters(rows, others)
         return customers.fillna(dict.fromkeys(self.columns, 0)) if self.columns else customers
@@ -54,9 +54,9 @@ class Favourites:
             counters = "".join(f", count(IF({name}_place = {place + 2}, 1, NULL))" for place in range(len(levels)))
             counts = F.expr(f"array(0L{counters})")
             favourites.append(known[F.array_position(counts, F.array_max(counts)) - 1].alias(name))
-        return rows.withColumns(places).groupBy(CUSTOMER).agg(*others, *favourites)
+        return rows.withColumns(places).groupBy(self.key).agg(*others, *favourites)
 
     def _by_counting_rows(self, rows: DataFrame) -> DataFrame:
-        counts = rows.groupingSets([[CUSTOMER, name] for name in self.columns], CUSTOMER, *self.columns).count()
+        counts = rows.groupingSets([[self.key, name] for name in self.columns], self.key, *self.columns).count()
         standing = {name: F.when(F.col(name).isNotNull(), F.struct(-F.col("count"), name)) for name in self.columns}
-        return counts.groupBy(CUSTOMER).agg(*(F.min_by(name, standing[name]).alias(name) for name in self.columns))
+        return counts.groupBy(self.key).agg(*(F.min_by(name, standing[name]).alias(name) for name in self.columns))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillscore.operators.joins import matching, without
-from tillscore.schema import TRANSACTION
-from tillscore.sources.scratch import materialize
+from tillscore.operators.joins import KeySet, without
+from tillscore.schema import CUSTOMER, TRANSACTION
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
 # Which of two versions of a transaction is newer: the later received, then the later in the feed's log.
@@ -29,10 +30,16 @@ class TransactionHistory:
 
     A delivery is applied only if it is newer than the stored row, so merging the same deliveries again, or
     in other portions and another order, ends in the same table. A merge writes only the rows it changes.
+
+    The files are in order of transaction id, so finding the rows that a delivery replaces skips most of them.
+    ``by_customer`` keeps a second copy that does the same for reading a few customers.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, TRANSACTION, repeated_keys=True, keep_history=True)
+    def __init__(self, spark: SparkSession, path: str, by_customer: bool = False):
+        orders = [TRANSACTION, CUSTOMER] if by_customer else [TRANSACTION]
+        self._table = VersionedTable(
+            spark, path, TRANSACTION, repeated_keys=True, lookup_columns=orders, keep_history=True
+        )
 
     def start(self, transactions: DataFrame) -> None:
         """Store the transactions from before the feed, repeats included, unless that is done already."""
@@ -44,26 +51,28 @@ class TransactionHistory:
         """A number that grows with every merge."""
         return self._table.version()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The transactions as of a version, by default the latest."""
-        return self._table.read(version).drop(*_VERSION)
+    def schema(self) -> StructType:
+        """The columns of a transaction."""
+        return StructType([field for field in self._table.schema() if field.name not in _VERSION])
 
-    def read_customers(self, customers: DataFrame, version: int, with_guests: bool = False) -> DataFrame:
-        """The transactions of some customers; everyone else's are dropped during the scan."""
-        return self._table.read(version, lambda rows: matching(rows, customers, with_guests)).drop(*_VERSION)
+    def read(self, version: int | None = None, among: KeySet | None = None) -> DataFrame:
+        """The transactions as of a version, by default the latest: all, or those of some ids or customers."""
+        return self._table.read(version, among).drop(*_VERSION)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Make each transaction's newest delivery its only row."""
-        stored = self._table.stored_rows()
-        version = F.struct(*_VERSION)
-        applied = stored.where("delivery_id IS NOT NULL").select(
-            F.col(TRANSACTION).alias("applied_id"), version.alias("applied_version")
-        )
-        outdated = (F.col(TRANSACTION) == F.col("applied_id")) & (version <= F.col("applied_version"))
-        self._table.upsert(newest_deliveries(deliveries).join(applied, outdated, "left_anti").select(*stored.columns))
+        newest, version = newest_deliveries(deliveries), F.struct(*_VERSION)
+        with temporary_tables(deliveries.sparkSession):
+            if self.version() != 0:
+                newest = materialize(newest)
+                stored = self._table.read(among=KeySet.of(newest, TRANSACTION)).where("delivery_id IS NOT NULL")
+                applied = stored.select(F.col(TRANSACTION).alias("applied_id"), version.alias("applied_version"))
+                outdated = (F.col(TRANSACTION) == F.col("applied_id")) & (version <= F.col("applied_version"))
+                newest = newest.join(applied, outdated, "left_anti")
+            self._table.upsert(newest)
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The difference between two versions: gained transactions with ``sign`` 1, replaced ones with -1."""
         gained = self._table.changed_rows(after, until).drop(REMOVED)
-        lost = self._table.read(after, lambda rows: matching(rows, gained.select(TRANSACTION)))
+        lost = self._table.read(after, KeySet.of(gained, TRANSACTION))
         return gained.withColumn("sign", F.lit(1)).union(lost.withColumn("sign", F.lit(-1))).drop(*_VERSION)

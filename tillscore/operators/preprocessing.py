@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tillscore.errors import UnusableDataError
 from tillscore.functions.names import plain_name, with_plain_names
 from tillscore.functions.numbers import double_sql, finite_sql
 from tillscore.operators.encoding import INDICATOR_PREFIX, NUMERIC_PREFIX
@@ -17,9 +16,6 @@ from tillscore.schema import CUSTOMER
 from tillscore.session import concurrently
 from tillscore.sources import files
 
-# More indicator columns than this make a wide table unworkable; ``SparseOneHot`` has no such limit.
-MAX_INDICATORS = 10_000
-
 # A spread this small beside the mean is rounding noise from earlier arithmetic, not variation.
 _NOISE = 1e-14
 
@@ -71,7 +67,10 @@ class Indicators:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Fitted statistics and levels. Applying them is a projection, so it also works on a stream."""
+    """Fitted statistics and levels. Applying them is a projection, so it also works on a stream.
+
+    Every kept level is a column. Without a variance filter, ``SparsePreprocessor`` suits columns with many levels.
+    """
 
     scalings: list[Scaling]
     indicators: list[Indicators]
@@ -176,11 +175,7 @@ def fit_indicators(rows: DataFrame, columns: Sequence[str], min_variance: float
     if min_variance is not None:
         ones, total = F.col("row_count").cast("double"), F.col("rows").cast("double")
         levels = levels.where(F.try_divide(ones * (total - ones), total * (total - 1)) > min_variance)
-    found = levels.select("series", "level", "mode").orderBy("series", "level").take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise UnusableDataError(
-            f"{', '.join(columns)} have over {MAX_INDICATORS} levels; set min_variance or use SparseOneHot"
-        )
+    found = sorted(levels.select("series", "level", "mode").collect())
     encoded: dict[int, Indicators] = {}
     for series, level, mode in found:
         encoded.setdefault(series, Indicators(columns[series], mode, [])).levels.append(level)

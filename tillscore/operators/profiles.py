@@ -1,23 +1,29 @@
-"""From transactions to one behavioural profile per customer.
+"""From transactions to one behavioural profile per customer, or per any other key.
 
-Everything per customer is a plain aggregation, never a window, so a reseller with a third of all rows is
+Everything per key is a plain aggregation, never a window, so a reseller with a third of all rows is
 reduced to one row per input partition before anything is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.errors import MissingInputError, TillscoreError
+from tillscore.functions.names import plain_name
 from tillscore.functions.numbers import finite, log_magnitude
 from tillscore.functions.times import calendar_parts, parse_time
+from tillscore.operators.census import Census, with_popularity
 from tillscore.operators.favourites import Favourites
 from tillscore.operators.joins import lookup
+from tillscore.operators.ordering import running_totals
 from tillscore.schema import CUSTOMER, TIME
 from tillscore.session import concurrently
 from tillscore.sources.scratch import materialize
 
-# The aggregates of a profile, by transaction column; each becomes the column <column>_<aggregate>.
+# The aggregates of the standard profile, by transaction column.
 AGGREGATES = {
     "amount": ("sum", "mean", "std", "count"),
     "log_amount": ("sum", "mean", "std"),
@@ -34,7 +40,51 @@ POPULARITY_COLUMNS = ("product_id", "provider_id")
 # Bookkeeping columns, which say nothing about behaviour.
 UNUSED_COLUMNS = ("transaction_id", "batch_id", "subscription_id", "account_id", "currency_code")
 
-_SQL_FUNCTION = {"sum": "sum", "mean": "avg", "std": "stddev_samp", "count": "count", "max": "max"}
+_SQL_FUNCTION = {"sum": "sum", "mean": "avg", "std": "stddev_samp", "count": "count", "min": "min", "max": "max"}
+# These need every distinct value of a key, so they are worked out from counts per key and value.
+_FROM_VALUE_COUNTS = ("median", "nunique")
+
+
+@dataclass(frozen=True)
+class ProfileSpec:
+    """What a profile holds, in this order, for each value of ``key``.
+
+    ``aggregates`` gives ``<column>_<aggregate>`` for any of sum, mean, std, count, min, max, median and nunique; the
+    calendar parts and ``log_amount`` count as columns. ``popularity`` gives ``<column>_mean_freq``, the mean number
+    of rows in the whole table that share a row's value. ``favourites`` gives each column's most frequent value.
+    """
+
+    key: str = CUSTOMER
+    aggregates: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    popularity: Sequence[str] = ()
+    favourites: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        known = [*_SQL_FUNCTION, *_FROM_VALUE_COUNTS]
+        if unknown := [name for wanted in self.aggregates.values() for name in wanted if name not in known]:
+            raise TillscoreError(f"Unknown aggregate {unknown[0]!r}; the choices are {', '.join(known)}")
+
+    @classmethod
+    def standard(cls, transactions: DataFrame) -> "ProfileSpec":
+        """The standard profile, as far as the transactions have its columns."""
+        present = with_transaction_features(transactions).columns
+        return cls(
+            aggregates={name: wanted for name, wanted in AGGREGATES.items() if name in present},
+            popularity=[name for name in POPULARITY_COLUMNS if name in present],
+            favourites=[name for name in FAVOURITE_COLUMNS if name in present],
+        )
+
+    def checked_against(self, transactions: DataFrame) -> "ProfileSpec":
+        """This specification without the popularity columns that are absent; any other absent column is an error."""
+        present = with_transaction_features(transactions).columns
+        if missing := [name for name in (self.key, *self.aggregates, *self.favourites) if name not in present]:
+            raise MissingInputError(f"The profile needs columns that the transactions lack: {', '.join(missing)}")
+        return replace(self, popularity=[name for name in self.popularity if name in present])
+
+    @property
+    def columns(self) -> list[str]:
+        aggregated = [f"{name}_{aggregate}" for name, wanted in self.aggregates.items() for aggregate in wanted]
+        return [self.key, *aggregated, *(f"{name}_mean_freq" for name in self.popularity), *self.favourites]
 
 
 def drop_unused(transactions: DataFrame) -> DataFrame:
@@ -49,88 +99,79 @@ def with_calendar_parts(transactions: DataFrame) -> DataFrame:
 
 
 def with_transaction_features(transactions: DataFrame) -> DataFrame:
-    """Add what the input allows of the calendar parts and ``log_amount``; non-finite amounts become null."""
+    """Add what the input allows of the calendar parts and ``log_amount``; non-finite numbers become null."""
     if TIME in transactions.columns:
         transactions = with_calendar_parts(transactions)
-    if dict(transactions.dtypes).get("fraud_result") in ("float", "double"):
-        transactions = transactions.withColumn("fraud_result", finite("fraud_result"))
+    fractional = [name for name, kind in transactions.dtypes if kind in ("float", "double") or name == "amount"]
+    transactions = transactions.withColumns({name: finite(name) for name in fractional if name == plain_name(name)})
     if "amount" in transactions.columns:
-        amount = finite("amount")
-        transactions = transactions.withColumns({"amount": amount, "log_amount": log_magnitude(amount)})
+        transactions = transactions.withColumn("log_amount", log_magnitude(F.col("amount")))
     return transactions
 
 
-def customer_statistics(transactions: DataFrame, favourites: Sequence[str] = FAVOURITE_COLUMNS) -> DataFrame:
-    """The part of a profile that depends on the customer's own rows alone.
-
-    A tie for a favourite goes to the smallest value. A result without data, such as the standard deviation
-    of one amount, is 0, or ``'0'`` for text. Without ``favourites`` this also runs on a stream.
-    """
-    rows = _customer_rows(transactions)
-    return Favourites.of(transactions, favourites).aggregate(rows, *_numeric_aggregates(rows))
-
-
-def popularity_counts(transactions: DataFrame) -> DataFrame | None:
-    """Rows per product and per provider, guests included, from one scan; None without either column."""
-    columns = _present(transactions, POPULARITY_COLUMNS)
-    if not columns:
-        return None
-    return transactions.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("freq"))
-
+def customer_profiles(
+    transactions: DataFrame, spec: ProfileSpec | None = None, census: Census | None = None
+) -> DataFrame:
+    """One row per key; by default each customer's spend, fraud, timing, product popularity and favourite levels.
 
-def customer_popularity(transactions: DataFrame, counts: DataFrame, default: float | None = 0.0) -> DataFrame:
-    """Each customer's mean of the ``popularity_counts`` of what they bought, or ``default`` if there is none."""
-    rows = lookup(transactions.where(F.col(CUSTOMER).isNotNull()), _frequency_tables(counts))
-    return rows.groupBy(CUSTOMER).agg(*_mean_frequencies(rows, default))
+    Rows without a key have no profile but count towards popularity. A tie for a favourite goes to the smallest value.
+    A result without data, such as the standard deviation of one amount, is 0, or ``'0'`` for text.
 
+    One scan takes the ``census``, unless it is given, and one more builds the profiles. A specification of plain
+    aggregates alone needs no census, and also runs on a stream.
+    """
+    spec = spec.checked_against(transactions) if spec else ProfileSpec.standard(transactions)
+    rows = with_transaction_features(transactions)
+    keyed, favourites = rows.where(F.col(spec.key).isNotNull()), Favourites(spec.key, [], {})
+    if spec.favourites or spec.popularity:
+        census = census or Census.take(rows, spec.favourites, spec.popularity)
+        keyed, favourites = concurrently(
+            rows.sparkSession,
+            partial(with_popularity, keyed, census.popularity),
+            partial(Favourites.of, spec.key, census.combinations, spec.favourites),
+        )
+    plain = [
+        F.expr(f"coalesce({_SQL_FUNCTION[aggregate]}(`{name}`), 0)").alias(f"{name}_{aggregate}")
+        for name, wanted in spec.aggregates.items()
+        for aggregate in wanted
+        if aggregate in _SQL_FUNCTION
+    ]
+    profiles = favourites.aggregate(keyed, *plain, *_mean_frequencies(spec.popularity, default=0.0))
+    for name, wanted in spec.aggregates.items():
+        if set(wanted) & set(_FROM_VALUE_COUNTS):
+            counted = _from_value_counts(keyed.select(spec.key, F.col(name).alias("value")), name, "median" in wanted)
+            profiles = profiles.join(counted, spec.key, "left").fillna(0, counted.columns[1:])
+    return profiles.select(*spec.columns)
 
-def customer_profiles(transactions: DataFrame) -> DataFrame:
-    """One row per customer: spend, fraud and timing statistics, product popularity and favourite levels.
 
-    Guests have no profile but count towards popularity. Columns that the input lacks are left out.
-    """
-    rows, counts = _customer_rows(transactions), popularity_counts(transactions)
-    favourites, frequencies = concurrently(
-        transactions.sparkSession,
-        lambda: Favourites.of(transactions, FAVOURITE_COLUMNS),
-        lambda: {} if counts is None else _frequency_tables(materialize(counts)),
-    )
-    rows = lookup(rows, frequencies)
-    return favourites.aggregate(rows, *_numeric_aggregates(rows), *_mean_frequencies(rows, default=0.0))
+def customer_statistics(transactions: DataFrame, favourites: Sequence[str] = FAVOURITE_COLUMNS) -> DataFrame:
+    """The part of the standard profile that depends on the customer's own rows alone."""
+    spec = ProfileSpec.standard(transactions)
+    own = replace(spec, popularity=(), favourites=[name for name in spec.favourites if name in favourites])
+    return customer_profiles(transactions, own)
 
 
 def with_frequencies(transactions: DataFrame) -> DataFrame:
     """Add to every transaction ``<column>_freq``, how common its value is, and its customer's mean of that."""
-    counts = materialize(popularity_counts(transactions))
-    means = materialize(customer_popularity(transactions, counts, default=None))
-    return lookup(transactions, {**_frequency_tables(counts), CUSTOMER: means})
-
-
-def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [name for name in columns if name in rows.columns]
-
-
-def _customer_rows(transactions: DataFrame) -> DataFrame:
-    return with_transaction_features(transactions.where(F.col(CUSTOMER).isNotNull()))
-
-
-def _frequency_tables(counts: DataFrame) -> Mapping[str, DataFrame]:
-    return {
-        name: counts.where(F.col(name).isNotNull()).select(name, F.col("freq").alias(f"{name}_freq"))
-        for name in _present(counts, POPULARITY_COLUMNS)
-    }
-
-
-def _numeric_aggregates(rows: DataFrame) -> list[Column]:
-    return [
-        F.expr(f"coalesce({_SQL_FUNCTION[aggregate]}({name}), 0) AS {name}_{aggregate}")
-        for name in _present(rows, list(AGGREGATES))
-        for aggregate in AGGREGATES[name]
-    ]
-
-
-def _mean_frequencies(rows: DataFrame, default: float | None) -> list[Column]:
-    return [
-        F.coalesce(F.avg(f"{name}_freq"), F.lit(default)).alias(f"{name}_mean_freq")
-        for name in _present(rows, POPULARITY_COLUMNS)
-    ]
+    columns = ProfileSpec.standard(transactions).popularity
+    encoded = with_popularity(transactions, Census.take(transactions, [], columns).popularity)
+    by_customer = encoded.dropna(subset=CUSTOMER).groupBy(CUSTOMER)
+    means = by_customer.agg(*_mean_frequencies(columns, default=None), F.count("*").alias("_rows"))
+    return lookup(encoded, {CUSTOMER: materialize(means)}, sizes={CUSTOMER: "_rows"}).drop("_rows")
+
+
+def _mean_frequencies(columns: Sequence[str], default: float | None) -> list[Column]:
+    return [F.coalesce(F.avg(f"{name}_freq"), F.lit(default)).alias(f"{name}_mean_freq") for name in columns]
+
+
+def _from_value_counts(values: DataFrame, name: str, with_median: bool) -> DataFrame:
+    """Per key, its number of distinct values and their exact median, which no task needs all of a key's values for."""
+    key, value = values.columns[0], F.col("value")
+    counts = values.where(value.isNotNull()).groupBy(key, value).count()
+    wanted = [F.count("*").alias(f"{name}_nunique")]
+    if with_median:
+        counts = running_totals(counts, [key], value, {"rows": F.col("count")})
+        passed, total = 2 * F.col("rows_so_far"), F.col("rows_total")
+        lower, upper = F.min(F.when(passed >= total, value)), F.min(F.when(passed > total, value))
+        wanted.append((lower / 2 + upper / 2).alias(f"{name}_median"))
+    return counts.groupBy(key).agg(*wanted)

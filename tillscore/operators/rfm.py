@@ -32,7 +32,7 @@ def updated_activity(activity: DataFrame, changes: DataFrame) -> DataFrame:
     Sums are adjusted without reading the customer's other transactions. ``stale`` marks the few rows for which
     that is not enough: the latest time was taken away, or so much value that the remainder has lost its digits.
     """
-    changed = changes.select(F.col(CUSTOMER).alias("changed"))
+    changed = changes.select(F.col(CUSTOMER).alias("changed")).distinct()
     before = activity.join(changed, F.col(CUSTOMER).eqNullSafe(F.col("changed")), "left_semi")
     terms = _activity_terms(changes, F.col("sign")).unionByName(before.withColumn("sign", F.lit(0)))
 
@@ -69,6 +69,11 @@ def customer_rfm(transactions: DataFrame, snapshot: datetime | None = None) -> D
     return rfm_from_activity(materialize(activity) if snapshot is None else activity, snapshot)
 
 
+def stored_measures(transactions: DataFrame) -> DataFrame:
+    """The three measures as a narrow stored table, which clustering can scan cheaply many times."""
+    return materialize(customer_rfm(transactions).select(CUSTOMER, *RFM_COLUMNS))
+
+
 def monthly_rfm(transactions: DataFrame) -> DataFrame:
     """Every customer's measures at the end of each month with sales, from their first purchase on.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.functions.names import column_sql, feature_names, with_plain_names
 from tillscore.functions.scores import score_columns
 from tillscore.models.base import Classifier
 from tillscore.models.registry import ModelVersion
@@ -10,10 +11,18 @@ from tillscore.operators.joins import fits_broadcast, lookup
 from tillscore.schema import CUSTOMER, PROBABILITY
 
 
-def customer_scores(features: DataFrame, serving: ModelVersion) -> DataFrame:
-    """Every customer's probability, 0-100 score and category; a projection, with no shuffle."""
+def customer_scores(features: DataFrame, serving: ModelVersion, with_inputs: bool = False) -> DataFrame:
+    """Every customer's probability, 0-100 score and category; a projection, with no shuffle.
+
+    ``with_inputs`` adds ``inputs``, a map of the customer's features as they were, for tracing a score later.
+    """
     version = F.lit(serving.version).cast("long").alias("model_version")
-    return serving.model.predict(features).select(CUSTOMER, version, *score_columns(F.col(PROBABILITY)))
+    columns = [CUSTOMER, version, *score_columns(F.col(PROBABILITY))]
+    if with_inputs:
+        names = feature_names(features)
+        values = F.expr(f"CAST(array({', '.join(map(column_sql, names))}) AS ARRAY<DOUBLE>)")
+        columns.append(F.map_from_arrays(F.lit(names), values).alias("inputs"))
+    return with_plain_names(serving.model.predict(features)).select(*columns)
 
 
 def answer_lookups(lookups: DataFrame, features: DataFrame, model: Classifier) -> DataFrame:
@@ -24,6 +33,10 @@ def answer_lookups(lookups: DataFrame, features: DataFrame, model: Classifier) -
     asked = lookups.select(CUSTOMER).distinct()
     if not fits_broadcast(features.select(CUSTOMER)) and fits_broadcast(asked):
         features = features.join(F.broadcast(asked), CUSTOMER, "left_semi")
-    answered = lookup(lookups, {CUSTOMER: model.predict(features).select(CUSTOMER, PROBABILITY)})
-    probability = F.col(PROBABILITY)
+    return with_answers(lookups, model.predict(features).select(CUSTOMER, PROBABILITY))
+
+
+def with_answers(lookups: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """``answer_lookups`` from a table that holds each customer's probability."""
+    answered, probability = lookup(lookups, {CUSTOMER: probabilities}), F.col(PROBABILITY)
     return answered.select(*lookups.columns, probability.isNotNull().alias("found"), *score_columns(probability))

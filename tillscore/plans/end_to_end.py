@@ -1,5 +1,6 @@
 """Everything from raw transactions to customer scores, as stages that a later run picks up again."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from functools import cache
@@ -9,43 +10,49 @@ from pyspark.sql import functions as F
 
 from tillscore.errors import MissingInputError
 from tillscore.functions.scores import score_columns
-from tillscore.models.registry import load_local_copy
+from tillscore.models.base import MAX_TRAINING_ROWS
+from tillscore.models.registry import ModelRegistry
 from tillscore.models.tuning import GRID, Candidate
 from tillscore.operators.rfm import RFM_COLUMNS
 from tillscore.operators.splits import with_split
 from tillscore.plans.features import run_feature_job
 from tillscore.plans.labels import run_label_job
-from tillscore.plans.training import LOCAL_COPY, run_training_job
+from tillscore.plans.training import REGISTRY, run_training_job
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
 from tillscore.sources import commits, files
 from tillscore.sources.csv_files import read_csv
-from tillscore.sources.scratch import materialize
-from tillscore.sources.tables import Source, read_table, read_transactions, write_table
+from tillscore.sources.scratch import materialize, temporary_tables
+from tillscore.sources.tables import Source, fingerprint, read_table, read_transactions
 
-# The stages in order, each with the output that it commits last.
-_LAST_OUTPUT = {"features": "features", "labels": "labels", "training": f"training/{LOCAL_COPY}", "scores": "scores"}
-STAGES = tuple(_LAST_OUTPUT)
+STAGES = ("features", "labels", "training", "scores")
+
+_WINNER_FILE = "winner.json"
 
 logger = logging.getLogger(__name__)
 
 
 def run_all_stages(
-    spark: SparkSession, transactions: Source, output: str, only: str | None = None, grid: Sequence[Candidate] = GRID
+    spark: SparkSession,
+    transactions: Source,
+    output: str,
+    only: str | None = None,
+    grid: Sequence[Candidate] = GRID,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    time_layouts: Sequence[str] = (),
 ) -> list[str]:
-    """Run features, labels, training and scoring in turn, skipping the stages that have finished.
+    """Run features, labels, training and scoring in turn, skipping the stages that are up to date.
 
-    Each stage writes ``output/<stage>`` and reads only finished stages. ``only`` runs one stage, finished or
-    not, which makes the later ones unfinished. Returns the names of the stages that ran.
+    Each stage commits under ``output/<stage>``, noting what it was built from. Other transactions or settings
+    therefore run it again, and all later ones too. ``only`` runs one stage, up to date or not. Returns the names of
+    the stages that ran.
     """
-    features, labels, training, scores = (f"{output}/{stage}" for stage in STAGES)
-    opened = cache(lambda: read_transactions(spark, transactions))
-    work = {
-        "features": lambda: run_feature_job(spark, opened(), features),
-        "labels": lambda: run_label_job(spark, opened(), features, labels),
-        "training": lambda: run_training_job(spark, labels, training, grid),
-        "scores": lambda: write_table(_score_with_winner(spark, labels, training), scores),
+    features, labels, training, _ = (f"{output}/{stage}" for stage in STAGES)
+    settings = {
+        "features": (fingerprint(spark, transactions, "the transactions"), list(time_layouts)),
+        "training": (list(grid), max_training_rows),
     }
-    pending = unfinished_stages(spark, output)
+    digests = {stage: hashlib.sha256(repr(settings.get(stage)).encode()).hexdigest()[:16] for stage in STAGES}
+    pending = unfinished_stages(spark, output, digests)
     if only is not None:
         if only not in STAGES:
             raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
@@ -53,18 +60,33 @@ def run_all_stages(
             raise MissingInputError(f"The {only} stage needs the {pending[0]} stage to finish at {output}")
         pending = [only]
 
-    for stage in pending:
-        logger.info("Running the %s stage", stage)
-        work[stage]()
-        files.write_text(spark, _receipt(spark, output, stage), "")
+    def train(folder: str) -> None:
+        # The key is the same for every attempt at this commit, so a stopped one is finished and not repeated.
+        previous = commits.latest(spark, training)
+        key = f"{_built_on(spark, output, 'training')}{digests['training']}-{previous.number + 1 if previous else 0}"
+        run = run_training_job(spark, labels, training, grid, max_training_rows=max_training_rows, run_key=key)
+        files.write_json(spark, f"{folder}/{_WINNER_FILE}", {"run_id": run.run_id, "model_version": run.model_version})
+
+    opened = cache(lambda: read_transactions(spark, transactions))
+    work = {
+        "features": lambda folder: run_feature_job(spark, opened(), folder, time_layouts=time_layouts),
+        "labels": lambda folder: run_label_job(spark, opened(), features, folder, time_layouts=time_layouts),
+        "training": train,
+        "scores": lambda folder: _score_with_winner(spark, labels, training).write.parquet(folder),
+    }
+    with temporary_tables(spark):
+        for stage in pending:
+            logger.info("Running the %s stage", stage)
+            note = _built_on(spark, output, stage) + digests[stage]
+            logger.info("Stored at %s", commits.add(spark, f"{output}/{stage}", work[stage], note=note).folder)
     return pending
 
 
-def unfinished_stages(spark: SparkSession, output: str) -> list[str]:
-    """The first stage that is missing or was built on an outdated input, and all those after it."""
+def unfinished_stages(spark: SparkSession, output: str, digests: dict[str, str] | None = None) -> list[str]:
+    """The first stage that is missing, or was built on an outdated input or other settings, and all those after it."""
     for place, stage in enumerate(STAGES):
-        written = commits.history(spark, f"{output}/{_LAST_OUTPUT[stage]}")
-        if not (written and files.exists(spark, _receipt(spark, output, stage))):
+        commit = commits.latest(spark, f"{output}/{stage}")
+        if not (commit and commit.note.startswith(_built_on(spark, output, stage) + (digests or {}).get(stage, ""))):
             return list(STAGES[place:])
     return []
 
@@ -76,16 +98,15 @@ def stored_scores(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{output}/scores", "the scores")
 
 
-def _receipt(spark: SparkSession, output: str, stage: str) -> str:
-    """The file that marks a stage's current output as built on the current output of the stage before."""
-    *earlier, own = (
-        commits.current_folder(spark, f"{output}/{_LAST_OUTPUT[name]}") for name in STAGES[: STAGES.index(stage) + 1]
-    )
-    return f"{own}/_built_on_{earlier[-1].rpartition('/')[2] if earlier else 'transactions'}"
+def _built_on(spark: SparkSession, output: str, stage: str) -> str:
+    """Names the current result of the stage before."""
+    place = STAGES.index(stage)
+    return commits.latest(spark, f"{output}/{STAGES[place - 1]}").names[-1] + "-" if place else ""
 
 
 def _score_with_winner(spark: SparkSession, labels: str, training: str) -> DataFrame:
-    winner = load_local_copy(spark, f"{training}/{LOCAL_COPY}").model
+    run = files.read_json(spark, f"{commits.current_folder(spark, training)}/{_WINNER_FILE}", "the winning model")
+    winner = ModelRegistry(spark, f"{training}/{REGISTRY}").load(run["model_version"]).model
     scored = materialize(winner.predict(read_csv(spark, labels)).select(CUSTOMER, *RFM_COLUMNS, LABEL, PROBABILITY))
     unlabeled = scored.where(F.col(LABEL).isNull())
     return (

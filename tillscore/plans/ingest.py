@@ -32,7 +32,7 @@ def read_export_lines(spark: SparkSession, exports: Source) -> DataFrame:
 
 
 def run_ingest_job(spark: SparkSession, exports: Source, output: str) -> IngestResult:
-    """Load CSV exports into ``transactions`` and ``quarantine`` under ``output``, replacing earlier ones."""
+    """Load CSV exports into ``transactions`` and ``quarantine`` under ``output``."""
     with cached(check_lines(read_export_lines(spark, exports))) as checked:
         outcomes = dict(checked.groupBy("outcome").count().collect())
         transactions, quarantine = concurrently(

@@ -1,13 +1,16 @@
 """Give every customer a proxy risk label and store it beside their features."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.functions.names import select_exactly
+from tillscore.functions.time_layouts import in_standard_layout
 from tillscore.models.segments import SEGMENT_COUNT, Segmentation
 from tillscore.operators.quality import require_readable_times
 from tillscore.operators.rfm import (
@@ -18,10 +21,13 @@ from tillscore.operators.rfm import (
     rfm_from_activity,
     snapshot_time,
 )
-from tillscore.schema import CUSTOMER, LABEL, SEED
+from tillscore.plans.features import FeatureRecipe
+from tillscore.schema import CUSTOMER, LABEL, SEED, TIME
+from tillscore.session import concurrently
 from tillscore.sources import commits
 from tillscore.sources.csv_files import read_csv, write_csv
-from tillscore.sources.scratch import materialize
+from tillscore.sources.outputs import require_replaceable
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.tables import Source, read_table, read_transactions
 
 SEGMENTS_FILE = "_segments.json"
@@ -56,32 +62,43 @@ def run_label_job(
     strict_times: bool = False,
     seed: int = SEED,
     fitted_on: str | None = None,
+    time_layouts: Sequence[str] = (),
 ) -> LabelResult:
-    """Label the features and store them as headed CSV with the fitted segments, replacing earlier output.
+    """Label the features and store them as headed CSV, with the fitted segments and the features' recipe.
 
-    Unreadable times are reported and count as missing; with ``strict_times`` they fail the job. ``fitted_on``
-    names an earlier output of this job, whose segments are then reused instead of clustering again.
+    Times may also be in any of the ``time_layouts``; recency follows their instants in UTC. Unreadable times are
+    reported and count as missing; with ``strict_times`` they fail the job. ``fitted_on`` names an earlier output of
+    this job, whose segments are then reused instead of clustering again.
     """
-    transactions = read_transactions(spark, transactions, REQUIRED_COLUMNS)
-    features = read_table(spark, features, "the feature table", [CUSTOMER])
-
-    activity = materialize(customer_activity(transactions))
-    unreadable_times = F.coalesce(F.sum("unreadable_times"), F.lit(0))
-    as_of, unreadable = activity.agg(snapshot_time(snapshot).cast("string"), unreadable_times).collect()[0]
-    if unreadable:
-        logger.warning("%d transactions have an unreadable time", unreadable)
-        if strict_times:
-            require_readable_times(transactions)
-
-    rfm = materialize(rfm_from_activity(activity, snapshot).select(CUSTOMER, *RFM_COLUMNS))
-    if fitted_on is None:
-        segmentation = Segmentation.fit(rfm, segments, seed=seed)
-    else:
-        segmentation = Segmentation.load(spark, f"{commits.current_folder(spark, fitted_on)}/{SEGMENTS_FILE}")
-    labels = segmentation.assign(rfm)
-    write_csv(join_labels(features, labels), output, {SEGMENTS_FILE: segmentation.to_document()})
-
-    summary = sorted(measures_by_label(labels).collect())
+    require_replaceable(spark, output)
+    with temporary_tables(spark):
+        transactions = read_transactions(spark, transactions, REQUIRED_COLUMNS)
+        transactions = in_standard_layout(transactions, TIME, time_layouts, utc=True)
+        recipe = FeatureRecipe.stored_with(spark, features)
+        features = read_table(spark, features, "the feature table", [CUSTOMER])
+
+        activity = materialize(customer_activity(transactions))
+        unreadable_times = F.coalesce(F.sum("unreadable_times"), F.lit(0))
+        as_of, unreadable = activity.agg(snapshot_time(snapshot).cast("string"), unreadable_times).collect()[0]
+        if unreadable:
+            logger.warning("%d transactions have an unreadable time", unreadable)
+            if strict_times:
+                require_readable_times(transactions)
+
+        rfm = materialize(rfm_from_activity(activity, snapshot).select(CUSTOMER, *RFM_COLUMNS))
+        if fitted_on is None:
+            segmentation = Segmentation.fit(rfm, segments, seed=seed)
+        else:
+            segmentation = Segmentation.load(spark, f"{commits.current_folder(spark, fitted_on)}/{SEGMENTS_FILE}")
+        labels = segmentation.assign(rfm)
+
+        def attach(folder: str) -> None:
+            segmentation.save(spark, f"{folder}/{SEGMENTS_FILE}")
+            if recipe:
+                recipe.save(folder)
+
+        store = partial(write_csv, join_labels(features, labels), output, attach)
+        _, summary = concurrently(spark, store, lambda: sorted(measures_by_label(labels).collect()))
     logger.info("Snapshot %s; cluster %s is high risk among %s", as_of, segmentation.high_risk, segmentation.segments)
     logger.info("Labels: %s", summary)
     return LabelResult(read_csv(spark, output), as_of, unreadable, segmentation, summary)

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.times import days, parse_time
-from tillscore.models.base import training_set
-from tillscore.models.logistic import fit_logistic
+from tillscore.models.logistic import with_sparse_logistic
 from tillscore.models.segments import Segmentation
-from tillscore.operators.preprocessing import Preprocessor
 from tillscore.operators.profiles import customer_profiles
 from tillscore.operators.rfm import RFM_COLUMNS, customer_activity, customer_rfm, rfm_from_activity, snapshot_time
+from tillscore.operators.sparse_preprocessing import SparsePreprocessor
 from tillscore.operators.splits import with_split
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY, TIME
 from tillscore.session import concurrently
@@ -37,11 +36,9 @@ def predict_from_the_past(transactions: DataFrame, horizon_days: int = HORIZON_D
 
     past, present = concurrently(transactions.sparkSession, inputs, labels)
     split = with_split(materialize(past.join(present, CUSTOMER)))
-    preprocessor = Preprocessor.fit(split.where("NOT is_test").select(*past.columns), impute=False)
-    prepared = preprocessor.transform(split, keep=["recency", "frequency", LABEL, "is_test", "fold"])
-    training = training_set(prepared, preprocessor.features)
-    model = fit_logistic(training)
-    return model.predict(prepared).select(
+    preprocessor = SparsePreprocessor.fit(split.where("NOT is_test").select(*past.columns), impute=False)
+    prepared = materialize(preprocessor.as_vectors(split, [CUSTOMER, "recency", "frequency", LABEL, "is_test"]))
+    return with_sparse_logistic(prepared, prepared.where("NOT is_test")).select(
         CUSTOMER,
         F.col("recency").alias("cutoff_recency"),
         F.col("frequency").alias("cutoff_frequency"),

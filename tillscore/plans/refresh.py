@@ -1,90 +1,126 @@
 """Keep stored per-customer tables in step with a history that takes new and corrected transactions."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscore.operators.history import TransactionHistory
-from tillscore.operators.profiles import (
-    customer_popularity,
-    customer_profiles,
-    customer_statistics,
-    popularity_counts,
-)
+from tillscore.operators.joins import KeySet
+from tillscore.operators.popularity import ITEM, PURCHASE, items_of, mean_popularity, popularity_sums, purchase_counts
+from tillscore.operators.profiles import POPULARITY_COLUMNS, ProfileSpec, customer_statistics
 from tillscore.operators.rfm import REQUIRED_COLUMNS, customer_activity, rfm_from_activity, updated_activity
 from tillscore.schema import CUSTOMER, TRANSACTION
 from tillscore.session import concurrently
-from tillscore.sources.tables import Source, read_table, read_transactions, write_table
+from tillscore.sources.scratch import materialize, temporary_tables
+from tillscore.sources.tables import Source, read_table, read_transactions
 from tillscore.sources.versioned import REMOVED, VersionedTable
 
+# Brings a table from the history version that it reflects to a later one, given the changes between them.
+_Update = Callable[[DataFrame, int, int], None]
+
 
 class CustomerStore:
-    """A folder with the transaction ``history`` and the ``profiles`` and ``activity`` derived from it.
+    """A folder with the transaction ``history`` and the per-customer tables derived from it.
 
-    A derived table is committed under the history version that it reflects. A refresh applies the
-    changes since then, so one that was stopped at any point is finished by running it again.
+    A derived table is committed under the history version that it reflects. A refresh applies the changes since
+    then, so one that was stopped at any point is finished by running it again. It reads only the replaced
+    transactions, those of the touched customers, and the stored counts of the touched products and providers.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, profiles: bool = True, measures: bool = True):
         self.spark = spark
-        self.path = path
-        self.history = TransactionHistory(spark, f"{path}/history")
-        self.profiles = VersionedTable(spark, f"{path}/profiles", CUSTOMER)
-        self.activity = VersionedTable(spark, f"{path}/activity", CUSTOMER)
+        self.history = TransactionHistory(spark, f"{path}/history", by_customer=True)
+        self._activity = VersionedTable(spark, f"{path}/activity", CUSTOMER)
+        self._statistics = VersionedTable(spark, f"{path}/statistics", CUSTOMER)
+        self._popularity = VersionedTable(spark, f"{path}/popularity", CUSTOMER)
+        self._purchases = VersionedTable(spark, f"{path}/purchases", PURCHASE, lookup_columns=[ITEM])
+        self._derived: dict[VersionedTable, tuple[Callable[[int], None], _Update]] = {}
+        if measures:
+            self._derived[self._activity] = self._build_activity, self._update_activity
+        if profiles:
+            self._derived[self._statistics] = self._build_statistics, self._update_statistics
+            self._derived[self._popularity] = self._build_popularity, self._update_popularity
 
     def rfm(self) -> DataFrame:
         """The current measures. Recency is derived on reading, as each new sale changes it for everyone."""
-        return rfm_from_activity(self.activity.read())
-
-    def refresh(self, *tables: VersionedTable) -> None:
-        """Build the given derived tables, or bring them up to the latest version of the history."""
+        return rfm_from_activity(self._activity.read())
+
+    def profiles(self) -> DataFrame:
+        """The current profiles: each customer's own statistics, and the popularity that every sale shifts."""
+        spec, profiles = ProfileSpec.standard(self._no_transactions()), self._statistics.read()
+        if spec.popularity:
+            means = map(mean_popularity, spec.popularity)
+            profiles = profiles.join(self._popularity.read(), CUSTOMER, "left").select("*", *means)
+        return profiles.select(*spec.columns)
+
+    def refresh(self) -> None:
+        """Build the derived tables, or bring them up to the latest version of the history."""
         version = self.history.version()
-        build = {self.profiles: customer_profiles, self.activity: customer_activity}
-        update = {self.profiles: self._update_profiles, self.activity: self._update_activity}
-
-        def first_commit(table: VersionedTable) -> None:
-            table.replace(build[table](self.history.read(version)), version)
-
-        for done in {table.version() for table in tables} - {version}:
-            behind = [table for table in tables if table.version() == done]
-            if done is None:
-                concurrently(self.spark, *(partial(first_commit, table) for table in behind))
-            else:
-                changes = self._stored_changes(done, version)
-                concurrently(self.spark, *(partial(update[table], changes, version) for table in behind))
+        tables = [table for table in self._derived if table is not self._popularity or self._popularity_columns()]
+        reflected = {table: table.version() for table in tables}
+        for done in set(reflected.values()) - {version}:
+            behind = [self._derived[table] for table in tables if reflected[table] == done]
+            with temporary_tables(self.spark):
+                if done is None:
+                    concurrently(self.spark, *(partial(build, version) for build, _ in behind))
+                else:
+                    changes = self._stored_changes(done, version)
+                    concurrently(self.spark, *(partial(update, changes, done, version) for _, update in behind))
+
+    def _no_transactions(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.history.schema())
+
+    def _popularity_columns(self) -> list[str]:
+        return [name for name in POPULARITY_COLUMNS if name in self.history.schema().names]
 
     def _stored_changes(self, after: int, until: int) -> DataFrame:
         changes = self.history.changes(after, until)
-        needed = [name for name in changes.columns if name in (*REQUIRED_COLUMNS, "sign")]
-        return write_table(changes.select(*needed), f"{self.path}/latest_changes")
+        needed = [name for name in changes.columns if name in (*REQUIRED_COLUMNS, *POPULARITY_COLUMNS, "sign")]
+        return materialize(changes.select(*needed))
+
+    def _build_activity(self, version: int) -> None:
+        self._activity.replace(customer_activity(self.history.read(version)), version)
 
-    def _update_activity(self, changes: DataFrame, version: int) -> None:
+    def _update_activity(self, changes: DataFrame, done: int, version: int) -> None:
         """Upsert the changed customers and remove those left without transactions.
 
         Only the customers whose sums cannot simply be adjusted are read from the history again.
         """
-        updated = write_table(updated_activity(self.activity.read(), changes), f"{self.path}/latest_activity")
-        rows, stale = updated.where("NOT stale").drop("stale"), updated.where("stale").select(CUSTOMER)
-        count, with_guests = stale.agg(F.count("*"), F.bool_or(F.col(CUSTOMER).isNull())).collect()[0]
-        if count:
-            rows = rows.union(customer_activity(self.history.read_customers(stale, version, with_guests)))
-        self.activity.upsert(rows.withColumn(REMOVED, F.col("transactions") == 0), version)
-
-    def _update_profiles(self, changes: DataFrame, version: int) -> None:
-        """Update, insert and remove profiles.
-
-        A customer's own statistics are recomputed only if they were touched. Every sale shifts the table-wide
-        popularity counts, though, so those two means are renewed for everyone, from three narrow columns.
-        """
-        stored, transactions = self.profiles.read(), self.history.read(version)
-        touched = changes.select(CUSTOMER).distinct()
-        recomputed = customer_statistics(self.history.read_customers(touched, version))
-        profiles = stored.join(touched, CUSTOMER, "left_anti").select(*recomputed.columns).union(recomputed)
-        if (counts := popularity_counts(transactions)) is not None:
-            counts = write_table(counts, f"{self.path}/latest_popularity")
-            profiles = profiles.join(customer_popularity(transactions, counts), CUSTOMER)
-        self.profiles.replace(profiles.select(*stored.columns), version)
+        updated = materialize(updated_activity(self._activity.read(done, KeySet.of(changes, CUSTOMER)), changes))
+        rows, stale = updated.where("NOT stale").drop("stale"), updated.where("stale")
+        if not stale.isEmpty():
+            rows = rows.union(customer_activity(self.history.read(version, KeySet.of(stale, CUSTOMER))))
+        self._activity.upsert(rows.withColumn(REMOVED, F.col("transactions") == 0), version)
+
+    def _build_statistics(self, version: int) -> None:
+        self._statistics.replace(customer_statistics(self.history.read(version)), version)
+
+    def _update_statistics(self, changes: DataFrame, _done: int, version: int) -> None:
+        """Recompute the touched customers from their own transactions, and remove those who have none left."""
+        touched = KeySet.of(changes.dropna(subset=CUSTOMER), CUSTOMER)
+        recomputed = customer_statistics(self.history.read(version, touched)).withColumn(REMOVED, F.lit(False))
+        self._statistics.upsert(touched.values.join(recomputed, CUSTOMER, "left").fillna({REMOVED: True}), version)
+
+    def _build_popularity(self, version: int) -> None:
+        columns = self._popularity_columns()
+        purchases = materialize(purchase_counts(self.history.read(version).withColumn("sign", F.lit(1)), columns))
+        if self._purchases.version() != version:
+            self._purchases.replace(purchases.drop("before"), version)
+        self._popularity.replace(popularity_sums(purchases, columns), version)
+
+    def _update_popularity(self, changes: DataFrame, done: int, version: int) -> None:
+        """Adjust the purchase counts of the touched items, then the sums of everyone who has bought one of them."""
+        if self._purchases.version() not in (done, version):
+            self._build_popularity(version)
+            return
+        columns = self._popularity_columns()
+        stored = self._purchases.read(done, KeySet.of(items_of(changes, columns), ITEM))
+        purchases = materialize(purchase_counts(changes, columns, stored))
+        if self._purchases.version() != version:
+            self._purchases.upsert(purchases.where("now <> before").withColumn(REMOVED, F.col("now") == 0), version)
+        self._popularity.replace(popularity_sums(purchases, columns, self._popularity.read(done)), version)
 
 
 def run_refresh_job(
@@ -95,10 +131,10 @@ def run_refresh_job(
     The first run needs ``transactions``, the history so far; later runs ignore them.
     """
     deliveries = read_table(spark, deliveries, "the deliveries", [TRANSACTION, "delivery_id", "received_at"])
-    store = CustomerStore(spark, output)
+    store = CustomerStore(spark, output, measures=False)
     if transactions is not None and store.history.version() is None:
         store.history.start(read_transactions(spark, transactions, [TRANSACTION, CUSTOMER]))
-    store.refresh(store.profiles)
+    store.refresh()
     store.history.merge(deliveries)
-    store.refresh(store.profiles)
-    return store.profiles.read()
+    store.refresh()
+    return store.profiles()

@@ -1,25 +1,29 @@
 """Batch scoring with the registry's serving model: whole tables, lookups, requests and raw transactions.
 
-Every job takes an optional ``local_copy``, the stored model that serves if the registry has no production
-version, and fails before reading any data if there is no model at all.
+``local_copy`` names a stored model that serves if the registry has no production version. Every job
+fails before reading any data if there is no model at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscore.models.registry import ModelRegistry
+from tillscore.errors import MissingInputError
+from tillscore.functions.time_layouts import in_standard_layout
+from tillscore.models.registry import ModelRegistry, ModelVersion
 from tillscore.operators import rfm
 from tillscore.operators.requests import responses
 from tillscore.operators.scoring import answer_lookups, customer_scores
 from tillscore.plans.features import REQUIRED_COLUMNS, FeatureRecipe, build_features
-from tillscore.schema import CUSTOMER
+from tillscore.schema import CUSTOMER, TIME
 from tillscore.session import concurrently
+from tillscore.sources.outputs import require_replaceable
+from tillscore.sources.scratch import temporary_tables
 from tillscore.sources.tables import Source, read_table, read_transactions, write_table
 
 
 def run_table_scoring(
     spark: SparkSession, features: Source, registry: str, output: str, local_copy: str | None = None
 ) -> DataFrame:
-    """Score every row of the feature table, replacing earlier output."""
+    """Score every row of the feature table and store the scores."""
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
     features = read_table(spark, features, "the feature table", [CUSTOMER])
     return write_table(customer_scores(features, serving), output)
@@ -37,7 +41,7 @@ def run_lookups(
 def run_request_scoring(
     spark: SparkSession, requests: Source, registry: str, output: str, local_copy: str | None = None
 ) -> DataFrame:
-    """Store a response to every request, rejections included, replacing earlier output."""
+    """Store a response to every request, rejections included."""
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
     return write_table(responses(read_table(spark, requests, "the requests", ["body"]), serving.model), output)
 
@@ -50,17 +54,40 @@ def run_transaction_scoring(
     local_copy: str | None = None,
     fitted_on: str | None = None,
 ) -> DataFrame:
-    """Score every customer straight from their transactions, replacing earlier output.
+    """Score every customer straight from their transactions and store the scores.
 
-    Scaling and levels are learned from these transactions, unless ``fitted_on`` names the stored feature table
-    whose recipe to follow, normally the one that the model was trained on.
+    Features follow the recipe of the feature table ``fitted_on``, or else the one stored with the model. Only for a
+    model without any are scaling and levels learned from these transactions.
     """
     serving = ModelRegistry(spark, registry).load_serving(local_copy)
-    recipe = fitted_on and FeatureRecipe.load(spark, fitted_on)
-    transactions = read_transactions(spark, transactions, dict.fromkeys(REQUIRED_COLUMNS + rfm.REQUIRED_COLUMNS))
-    features, measures = concurrently(
-        spark,
-        lambda: recipe.apply(transactions) if recipe else build_features(transactions)[0],
-        lambda: rfm.customer_rfm(transactions).select(CUSTOMER, *rfm.RFM_COLUMNS),
-    )
-    return write_table(customer_scores(features.join(measures, CUSTOMER), serving), output)
+    folder = fitted_on or serving.recipe_folder
+    return _score_transactions(spark, transactions, serving, folder and FeatureRecipe.load(spark, folder), output)
+
+
+def run_bundle_scoring(spark: SparkSession, transactions: Source, registry: str, output: str) -> DataFrame:
+    """Score transactions with a stored model and its own preprocessing; each score is stored with its inputs."""
+    serving = ModelRegistry(spark, registry).load_serving()
+    if serving.recipe_folder is None:
+        raise MissingInputError(f"Version {serving.version} at {registry} was registered without its preprocessing")
+    recipe = FeatureRecipe.load(spark, serving.recipe_folder)
+    return _score_transactions(spark, transactions, serving, recipe, output, with_inputs=True)
+
+
+def _score_transactions(
+    spark: SparkSession,
+    transactions: Source,
+    serving: ModelVersion,
+    recipe: FeatureRecipe | None,
+    output: str,
+    with_inputs: bool = False,
+) -> DataFrame:
+    require_replaceable(spark, output)
+    with temporary_tables(spark):
+        transactions = read_transactions(spark, transactions, dict.fromkeys(REQUIRED_COLUMNS + rfm.REQUIRED_COLUMNS))
+        in_utc = in_standard_layout(transactions, TIME, recipe.time_layouts if recipe else (), utc=True)
+        features, measures = concurrently(
+            spark,
+            lambda: recipe.apply(transactions) if recipe else build_features(transactions)[0],
+            lambda: rfm.customer_rfm(in_utc).select(CUSTOMER, *rfm.RFM_COLUMNS),
+        )
+        return write_table(customer_scores(features.join(measures, CUSTOMER), serving, with_inputs), output)

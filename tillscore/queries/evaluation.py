@@ -35,7 +35,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table of past runs, rebuilt from their predictions: all five metrics per run and family."""
-    return evaluation.model_quality(_outcomes(spark, data_dir), _MODEL)
+    return evaluation.model_quality(_outcomes(spark, data_dir), _MODEL).drop("rows", "mean_probability")
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

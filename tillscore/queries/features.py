@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.operators.profiles import (
     FAVOURITE_COLUMNS,
+    ProfileSpec,
     customer_profiles,
     customer_statistics,
     with_frequencies,
     with_transaction_features,
 )
 from tillscore.operators.reshape import long_form
-from tillscore.plans.features import build_features, first_customers, run_feature_job
+from tillscore.plans.features import build_features, first_customers, run_feature_job, run_profile_job
 from tillscore.plans.refresh import run_refresh_job
 from tillscore.queries.ingestion import MERGED_TRANSACTIONS_SQL
 from tillscore.queries.shared import stacked_sql, timed_sql
@@ -18,6 +19,18 @@ from tillscore.schema import CUSTOMER, TIME, TRANSACTION
 from tillscore.sources.scratch import work_folder
 from tillscore.sources.tables import load_table
 
+ACCOUNT_PROFILE = ProfileSpec(
+    key="account_id",
+    aggregates={
+        "txn_value": ("sum", "std", "median"),
+        "amount": ("min", "max"),
+        "transaction_hour": ("max",),
+        "product_id": ("nunique",),
+    },
+    popularity=("channel_id",),
+    favourites=("provider_id", "product_category"),
+)
+
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, day, month, year and log magnitude of every transaction."""
@@ -47,6 +60,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_profiles(load_table(spark, data_dir, "raw_transactions"))
 
 
+def custom_profile_job(spark: SparkSession, data_dir: str, spec: ProfileSpec | None = ACCOUNT_PROFILE) -> DataFrame:
+    """Store profiles built to a specification, by default one per account, and return them as read from the CSV."""
+    return run_profile_job(spark, load_table(spark, data_dir, "raw_transactions"), work_folder(spark, "profiles"), spec)
+
+
 def refresh_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles of the history, bring them up to date with the deliveries and return them."""
     history, deliveries = (load_table(spark, data_dir, f"{name}_transactions") for name in ("raw", "incoming"))
@@ -75,11 +93,11 @@ def _transaction_features_sql(transactions: str) -> str:
         FROM ({timed_sql(transactions)})"""
 
 
-def _favourite_sql(column: str) -> str:
+def _favourite_sql(column: str, key: str = CUSTOMER) -> str:
     return f"""
-        LEFT JOIN (SELECT customer_id, {column} FROM rows WHERE {column} IS NOT NULL GROUP BY customer_id, {column}
-                   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, {column}) = 1
-        ) USING (customer_id)"""
+        LEFT JOIN (SELECT {key}, {column} FROM rows WHERE {column} IS NOT NULL GROUP BY {key}, {column}
+                   QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {column}) = 1
+        ) USING ({key})"""
 
 
 def _profiles_sql(transactions: str) -> str:
@@ -136,6 +154,22 @@ FROM ({_transaction_features_sql("raw_transactions")}) WINDOW customer AS (PARTI
 
 PROFILES_SQL = _profiles_sql("raw_transactions")
 
+ACCOUNT_PROFILES_SQL = f"""
+WITH rows AS (
+    SELECT *, CASE WHEN isfinite(txn_value) THEN txn_value END AS finite_value,
+           nullif(count(channel_id) OVER (PARTITION BY channel_id), 0) AS channel_id_freq
+    FROM ({_transaction_features_sql("raw_transactions")})
+), numbers AS (
+    SELECT account_id, sum(finite_value) AS txn_value_sum, stddev_samp(finite_value) AS txn_value_std,
+           median(finite_value) AS txn_value_median, min(finite_amount) AS amount_min, max(finite_amount) AS amount_max,
+           max(transaction_hour) AS transaction_hour_max, count(DISTINCT product_id) AS product_id_nunique,
+           avg(channel_id_freq) AS channel_id_mean_freq
+    FROM rows WHERE account_id IS NOT NULL GROUP BY account_id
+)
+SELECT filled.*, coalesce(provider_id, 0) AS provider_id, coalesce(product_category, '0') AS product_category
+FROM (SELECT coalesce(COLUMNS(*), 0) FROM numbers) filled
+{_favourite_sql("provider_id", "account_id")} {_favourite_sql("product_category", "account_id")}"""
+
 CUSTOMER_STATISTICS_SQL = f"""
 SELECT * EXCLUDE (product_id_mean_freq, provider_id_mean_freq, {", ".join(FAVOURITE_COLUMNS)}) FROM ({PROFILES_SQL})"""
 

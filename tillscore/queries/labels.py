@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from tillscore.models.segments import Segmentation
 from tillscore.operators.history import apply_deliveries
-from tillscore.operators.rfm import RFM_COLUMNS, customer_rfm, label_transitions, measures_by_label, monthly_rfm
+from tillscore.operators.rfm import (
+    RFM_COLUMNS,
+    customer_rfm,
+    label_transitions,
+    measures_by_label,
+    monthly_rfm,
+    stored_measures,
+)
 from tillscore.plans.features import run_feature_job
 from tillscore.plans.labels import run_label_job
 from tillscore.queries.shared import timed_sql
 from tillscore.schema import CUSTOMER, LABEL
 from tillscore.session import concurrently, small_table
-from tillscore.sources.scratch import materialize, work_folder
+from tillscore.sources.scratch import work_folder
 from tillscore.sources.tables import load_table
 
 REPORTING_DATE = datetime(2025, 7, 1)
@@ -92,11 +99,6 @@ def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures_by_label(load_table(spark, data_dir, "labeled_features"))
 
 
-def stored_measures(transactions: DataFrame) -> DataFrame:
-    """The three measures as a narrow stored table, which clustering can scan cheaply many times."""
-    return materialize(customer_rfm(transactions).select(CUSTOMER, *RFM_COLUMNS))
-
-
 _MEASURES_SQL = """
     count(ts) AS frequency,
     ln(nullif(greatest(1 + coalesce(sum(txn_value) FILTER (isfinite(txn_value)), 0), 0), 0)) AS monetary,

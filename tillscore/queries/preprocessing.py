@@ -6,13 +6,13 @@ from tillscore.functions.names import feature_names
 from tillscore.operators.encoding import SparseOneHot
 from tillscore.operators.history import apply_deliveries
 from tillscore.operators.imputation import approximate_medians, fill_levels, fill_numbers, medians, modes
-from tillscore.operators.preprocessing import Preprocessor, fit_scalings
+from tillscore.operators.preprocessing import fit_scalings
 from tillscore.operators.profiles import customer_profiles
-from tillscore.operators.reshape import long_form
 from tillscore.operators.selection import feature_variances, keep_selected
+from tillscore.operators.sparse_preprocessing import SparsePreprocessor
 from tillscore.queries.features import PROFILES_SQL, REFRESHED_PROFILES_SQL, preprocessed_sql
 from tillscore.queries.shared import FEATURE_VALUES_SQL, MONEY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
-from tillscore.schema import CUSTOMER, TRANSACTION
+from tillscore.schema import TRANSACTION
 from tillscore.session import concurrently
 from tillscore.sources.scratch import materialize, work_folder
 from tillscore.sources.tables import load_table, write_table
@@ -55,19 +55,19 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scaled and encoded feature of the profiles, before any is dropped for low variance."""
     profiles = materialize(customer_profiles(load_table(spark, data_dir, "raw_transactions")))
-    return long_form(Preprocessor.fit(profiles).transform(profiles), CUSTOMER)
+    return SparsePreprocessor.fit(profiles).as_rows(profiles)
 
 
 def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the history's profiles, then apply the reloaded state to refreshed ones."""
     history, deliveries = (load_table(spark, data_dir, f"{name}_transactions") for name in ("raw", "incoming"))
-    saved = f"{work_folder(spark, 'preprocessor')}/preprocessor.json"
+    saved = work_folder(spark, "preprocessor")
     _, later_profiles = concurrently(
         spark,
-        lambda: Preprocessor.fit(materialize(customer_profiles(history)), impute=False).save(spark, saved),
+        lambda: SparsePreprocessor.fit(materialize(customer_profiles(history)), impute=False).save(saved),
         lambda: materialize(customer_profiles(apply_deliveries(history, deliveries))),
     )
-    return long_form(Preprocessor.load(spark, saved).transform(later_profiles), CUSTOMER)
+    return SparsePreprocessor.load(spark, saved).as_rows(later_profiles)
 
 
 def variance_select(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streaming jobs, each backfilled from its stored feed with a stop and a restart between the batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.queries.ingestion import CHECKED_LINES_SQL, MERGED_TRANSACTIONS_SQL
@@ -23,44 +25,45 @@ from tillscore.streaming.serving import LookupResponder, RequestMonitor, Request
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export lines continuously and return the ledger per file."""
-    return replay(ExportLoader(spark, work_folder(spark, "exports")), load_table(spark, data_dir, "export_lines"))
+    job = partial(ExportLoader, spark, work_folder(spark, "exports"))
+    return replay(job, load_table(spark, data_dir, "export_lines"))
 
 
 def stream_customer_aggs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's spend, fraud and timing statistics current and return the final ones."""
-    job = StatisticsTracker(spark, work_folder(spark, "statistics"))
+    job = partial(StatisticsTracker, spark, work_folder(spark, "statistics"))
     return replay(job, load_table(spark, data_dir, "raw_transactions"))
 
 
 def stream_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three measures current through new, late and corrected transactions and return the final ones."""
-    job = RfmTracker(spark, work_folder(spark, "rfm"), load_table(spark, data_dir, "raw_transactions"))
+    job = partial(RfmTracker, spark, work_folder(spark, "rfm"), load_table(spark, data_dir, "raw_transactions"))
     return replay(job, load_table(spark, data_dir, "incoming_transactions"))
 
 
 def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer scores current as deliveries arrive and return the final ones."""
-    serving = open_registry(spark, data_dir).load_serving()
-    job = Rescorer(spark, work_folder(spark, "rescoring"), load_table(spark, data_dir, "raw_transactions"), serving)
+    history, serving = load_table(spark, data_dir, "raw_transactions"), open_registry(spark, data_dir).load_serving()
+    job = partial(Rescorer, spark, work_folder(spark, "rescoring"), history, serving)
     return replay(job, load_table(spark, data_dir, "incoming_transactions")).drop("model_version")
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request exactly once as it arrives and return the response table."""
-    job = RequestScorer(spark, work_folder(spark, "responses"), open_registry(spark, data_dir).load_serving())
+    job = partial(RequestScorer, spark, work_folder(spark, "responses"), open_registry(spark, data_dir).load_serving())
     return replay(job, load_table(spark, data_dir, "prediction_requests"))
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track volume, rejections and accepted risk hour by hour and return the final hours."""
-    job = RequestMonitor(spark, work_folder(spark, "monitor"), open_registry(spark, data_dir).load_serving())
+    job = partial(RequestMonitor, spark, work_folder(spark, "monitor"), open_registry(spark, data_dir).load_serving())
     return replay(job, load_table(spark, data_dir, "prediction_requests"))
 
 
 def stream_lookup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer lookups as they arrive and return the latest answer for each customer."""
     features, serving = load_table(spark, data_dir, "labeled_features"), open_registry(spark, data_dir).load_serving()
-    job = LookupResponder(spark, work_folder(spark, "lookups"), features, serving)
+    job = partial(LookupResponder, spark, work_folder(spark, "lookups"), features, serving)
     return replay(job, load_table(spark, data_dir, "customer_lookups"))
 
 

@@ -16,10 +16,13 @@ from tillscore.models.scorecard import Scorecard
 from tillscore.models.trees import BOOSTED, FOREST
 from tillscore.models.tuning import GRID, LOGISTIC, PENALTIES, Candidate, fit_candidate, tune
 from tillscore.operators.evaluation import area_under_roc
+from tillscore.operators.history import apply_deliveries
 from tillscore.operators.rfm import RFM_COLUMNS
 from tillscore.operators.splits import labeled_only, with_split
+from tillscore.plans.bundle import run_bundle_training
 from tillscore.plans.end_to_end import run_all_stages, stored_scores
 from tillscore.plans.out_of_time import predict_from_the_past
+from tillscore.plans.scoring import run_bundle_scoring
 from tillscore.plans.training import run_training_job
 from tillscore.queries.shared import open_registry
 from tillscore.schema import CUSTOMER, LABEL, PROBABILITY
@@ -142,6 +145,34 @@ def transactions_to_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_scores(spark, output)
 
 
+def model_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a model with its preprocessing, then score the history and the current transactions from storage."""
+    history, folder = load_table(spark, data_dir, "raw_transactions"), work_folder(spark, "bundle")
+    current = apply_deliveries(history, load_table(spark, data_dir, "incoming_transactions"))
+    labels = run_bundle_training(spark, history, f"{folder}/registry").labels
+
+    def scored(dataset: str, transactions: DataFrame) -> DataFrame:
+        scores = run_bundle_scoring(spark, transactions, f"{folder}/registry", f"{folder}/{dataset}")
+        return scores.withColumn("dataset", F.lit(dataset))
+
+    before, after = concurrently(spark, lambda: scored("history", history), lambda: scored("current", current))
+    inputs, popularity = F.col("inputs"), "num__product_id_mean_freq"
+    return (
+        before.join(labels, CUSTOMER, "left")
+        .unionByName(after, allowMissingColumns=True)
+        .select(
+            "dataset",
+            CUSTOMER,
+            LABEL,
+            inputs["recency"].cast("long").alias("recency"),
+            F.coalesce(inputs[popularity], F.lit(0.0)).alias(popularity),
+            "risk_probability",
+            "credit_score",
+            "risk_category",
+        )
+    )
+
+
 def publish_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A release rehearsal on a copy of the registry: publish a new model, then serve from storage alone.
 

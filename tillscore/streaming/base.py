@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillscore.models.registry import ModelVersion, load_local_copy, save_local_copy
+from tillscore.session import unless_set
+from tillscore.sources import commits
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.versioned import VersionedTable
 
 # Keeps a backlog from becoming one enormous batch.
 MAX_FILES_PER_BATCH = 1_000
 
-_DEDUPLICATION_SALTS = 64
+# Streaming state grows with the customers and ids seen, so it is kept off the heap unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -33,7 +43,8 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a stream every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
         writer = self._writer(feed).option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        with unless_set(self.spark, _STATE_SETTINGS):
+            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -44,14 +55,32 @@ class StreamJob(ABC):
         """The transformation and its sink."""
 
 
-def without_copies(feed: DataFrame, key: str) -> DataFrame:
-    """Pass on the first row of each key, however late its copies come.
+class ServingJob(StreamJob):
+    """A job that scores with one model for life: ``serving`` is stored beside the checkpoint on the first start.
 
-    Streaming deduplication has no map-side step, so copies are first thinned per input partition; otherwise
-    a client stuck retrying one request would load a single task.
+    A restart goes on with that copy whatever has been promoted since, unless ``switch_model`` asks for a change.
     """
-    salted = feed.withColumn("_salt", F.spark_partition_id() % _DEDUPLICATION_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def __init__(self, spark: SparkSession, output: str, serving: ModelVersion, switch_model: bool = False):
+        super().__init__(spark, output)
+        pinned = f"{output}/model"
+        if switch_model or commits.latest(spark, pinned) is None:
+            save_local_copy(spark, serving.model, serving.version, pinned)
+        self.serving = load_local_copy(spark, pinned)
+        # Grows with every switch, so tables that depend on the model can tell when they are outdated.
+        self.model_number = commits.latest(spark, pinned).number
+
+
+def first_sightings(feed: DataFrame, key: str) -> DataFrame:
+    """In update mode, each key's row once, in the batch that first brings it, however late its copies come.
+
+    ``dropDuplicates`` has no map-side step, so a client stuck retrying one request would load a single task. An
+    aggregation has one. A key is new if all its rows carry the time of the same batch.
+    """
+    values = [F.first(name).alias(name) for name in feed.columns if name != key]
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    seen = feed.withColumn("_batch_time", F.current_timestamp()).groupBy(key).agg(*values, is_new)
+    return seen.where("_is_new").drop("_is_new")
 
 
 def is_committed(table: VersionedTable, batch_id: int) -> bool:
@@ -67,3 +96,16 @@ def upsert_batch(table: VersionedTable, updates: DataFrame, batch_id: int) -> No
         updates.write.format("noop").mode("append").save()
     else:
         table.upsert(updates, batch_id)
+
+
+def add_to_totals(table: VersionedTable, counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts per key to the stored ones exactly once, under its batch id as the version."""
+    with temporary_tables(table.spark):
+        # Storing the batch writes any state, also if it is a repeat, and only once however often it is read.
+        counts = materialize(counts)
+        if is_committed(table, batch_id):
+            return
+        if table.version() is not None:
+            counts = counts.unionByName(table.read().join(counts, table.key, "left_semi"))
+        totals = (F.sum(name).alias(name) for name in counts.columns if name != table.key)
+        table.upsert(counts.groupBy(table.key).agg(*totals), batch_id)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscore.models.registry import ModelVersion
-from tillscore.operators.preprocessing import Preprocessor
 from tillscore.operators.profiles import customer_statistics
 from tillscore.operators.rfm import RFM_COLUMNS
 from tillscore.operators.scoring import customer_scores
+from tillscore.operators.sparse_preprocessing import SparsePreprocessor
 from tillscore.plans.refresh import CustomerStore
 from tillscore.schema import CUSTOMER, DELIVERIES, TRANSACTIONS
-from tillscore.sources import files
+from tillscore.sources import commits
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.versioned import VersionedTable
-from tillscore.streaming.base import StreamJob, upsert_batch
+from tillscore.streaming.base import ServingJob, StreamJob, upsert_batch
 
 
 class StatisticsTracker(StreamJob):
@@ -45,9 +46,9 @@ class RfmTracker(StreamJob):
     def __init__(self, spark: SparkSession, output: str, transactions: DataFrame):
         """``transactions`` are those from before the feed; they are read on the very first start only."""
         super().__init__(spark, output)
-        self._store = CustomerStore(spark, output)
+        self._store = CustomerStore(spark, output, profiles=False)
         self._store.history.start(transactions)
-        self._store.refresh(self._store.activity)
+        self._store.refresh()
 
     def result(self) -> DataFrame:
         return self._store.rfm().drop("snapshot")
@@ -57,10 +58,10 @@ class RfmTracker(StreamJob):
 
     def _apply(self, deliveries: DataFrame, _batch_id: int) -> None:
         self._store.history.merge(deliveries)
-        self._store.refresh(self._store.activity)
+        self._store.refresh()
 
 
-class Rescorer(StreamJob):
+class Rescorer(ServingJob):
     """Scores from a feed of new and corrected transactions, with preprocessing frozen at the first start.
 
     Every batch moves the snapshot and the popularity counts, and with them everyone's score, so the score
@@ -69,18 +70,27 @@ class Rescorer(StreamJob):
 
     schema = DELIVERIES
 
-    def __init__(self, spark: SparkSession, output: str, transactions: DataFrame, serving: ModelVersion):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        transactions: DataFrame,
+        serving: ModelVersion,
+        switch_model: bool = False,
+    ):
         """``transactions`` are those from before the feed; they are read on the very first start only."""
-        super().__init__(spark, output)
-        self._serving = serving
-        self._scores = VersionedTable(spark, f"{output}/scores", CUSTOMER)
+        super().__init__(spark, output, serving, switch_model)
+        self._scores = VersionedTable(spark, f"{output}/scores/model-{self.model_number}", CUSTOMER)
         self._store = CustomerStore(spark, output)
         self._store.history.start(transactions)
-        saved = f"{output}/preprocessor.json"
-        if not files.exists(spark, saved):
-            self._store.refresh(self._store.profiles, self._store.activity)
-            Preprocessor.fit(self._store.profiles.read(), impute=False).save(spark, saved)
-        self._preprocessor = Preprocessor.load(spark, saved)
+        saved = f"{output}/preprocessor"
+        if commits.latest(spark, saved) is None:
+            self._store.refresh()
+            with temporary_tables(spark):
+                profiles = materialize(self._store.profiles())
+                commits.add(spark, saved, SparsePreprocessor.fit(profiles, impute=False).save)
+        fitted = SparsePreprocessor.load(spark, commits.current_folder(spark, saved))
+        self._preprocessor = fitted.for_features(self.serving.model.features)
         self._rescore()
 
     def result(self) -> DataFrame:
@@ -96,7 +106,7 @@ class Rescorer(StreamJob):
     def _rescore(self) -> None:
         version = self._store.history.version()
         if self._scores.version() != version:
-            self._store.refresh(self._store.profiles, self._store.activity)
-            features = self._preprocessor.transform(self._store.profiles.read())
+            self._store.refresh()
+            features = self._preprocessor.transform(self._store.profiles())
             inputs = features.join(self._store.rfm().select(CUSTOMER, *RFM_COLUMNS), CUSTOMER)
-            self._scores.replace(customer_scores(inputs, self._serving), version)
+            self._scores.replace(customer_scores(inputs, self.serving), version)

@@ -1,33 +1,31 @@
 """Load CSV exports as they land."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillscore.errors import MissingInputError
 from tillscore.operators.ingest import accepted_records, check_lines, file_ledger, quarantined_lines
 from tillscore.schema import EXPORT_LINES
 from tillscore.session import cached, concurrently
-from tillscore.sources import commits
+from tillscore.sources import files
 from tillscore.sources.csv_files import with_file_position
 from tillscore.sources.versioned import VersionedTable
-from tillscore.streaming.base import MAX_FILES_PER_BATCH, StreamJob, is_committed
+from tillscore.streaming.base import MAX_FILES_PER_BATCH, StreamJob, add_to_totals, is_committed
 
 
 class ExportLoader(StreamJob):
     """Appends accepted records and refused lines to their tables, and keeps a ledger per file.
 
-    A batch adds to both tables in one commit and then to the ledger in another. Both bear the batch id, so a
-    batch that is repeated after a restart does only what it had not finished.
+    Both are plain Parquet tables with a partition per batch, which is renamed into place when it is complete. The
+    ledger is committed last, so a batch that is repeated after a restart does only what it had not finished.
     """
 
     schema = EXPORT_LINES
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._batches = f"{output}/batches"
         self._ledger = VersionedTable(spark, f"{output}/ledger", "file_name")
 
     def read_csv_feed(self, landing: str) -> DataFrame:
@@ -48,10 +46,8 @@ class ExportLoader(StreamJob):
         return self._committed("quarantine")
 
     def _committed(self, table: str) -> DataFrame:
-        batches = commits.history(self.spark, self._batches)
-        if not batches:
-            raise MissingInputError(f"Nothing has been loaded into {self.output} yet")
-        return self.spark.read.parquet(*(f"{batch.folder}/{table}" for batch in batches))
+        files.require_path(self.spark, f"{self.output}/{table}", f"any loaded {table}")
+        return self.spark.read.parquet(f"{self.output}/{table}").drop("stream_batch")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self._load)
@@ -60,20 +56,12 @@ class ExportLoader(StreamJob):
         if is_committed(self._ledger, batch_id):
             return
         with cached(check_lines(lines)) as checked:
-            if commits.latest_version(self.spark, self._batches) != batch_id:
-                commits.add(self.spark, self._batches, partial(self._write_tables, checked), batch_id, "batch")
-            self._ledger.upsert(self._with_earlier_counts(file_ledger(checked)), batch_id)
-
-    def _write_tables(self, checked: DataFrame, folder: str) -> None:
-        concurrently(
-            self.spark,
-            lambda: accepted_records(checked).write.parquet(f"{folder}/transactions"),
-            lambda: quarantined_lines(checked).write.parquet(f"{folder}/quarantine"),
-        )
-
-    def _with_earlier_counts(self, counts: DataFrame) -> DataFrame:
-        if self._ledger.version() is None:
-            return counts
-        earlier = self._ledger.read().join(counts, "file_name", "left_semi")
-        totals = (F.sum(name).alias(name) for name in counts.columns if name != "file_name")
-        return counts.unionByName(earlier).groupBy("file_name").agg(*totals)
+            tables = {"transactions": accepted_records(checked), "quarantine": quarantined_lines(checked)}
+            concurrently(self.spark, *(partial(self._append, *table, batch_id) for table in tables.items()))
+            add_to_totals(self._ledger, file_ledger(checked), batch_id)
+
+    def _append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        partition, draft = f"{self.output}/{table}/stream_batch={batch_id}", f"{self.output}/drafts/{uuid.uuid4().hex}"
+        if not files.exists(self.spark, partition):
+            rows.write.parquet(draft)
+            files.move(self.spark, draft, partition)

@@ -1,26 +1,25 @@
 """Running a stored table through a streaming job, to backfill its tables or rehearse a recovery."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.schema import SEED
-from tillscore.session import session_settings
 from tillscore.sources import files
 from tillscore.sources.scratch import work_folder
 from tillscore.streaming.base import StreamJob
 
 PORTIONS = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
-def replay(job: StreamJob, table: DataFrame, portions: int = PORTIONS) -> DataFrame:
-    """Land all rows in random portions, starting and stopping the job for each, and return its result.
+def replay(new_job: Callable[[], StreamJob], table: DataFrame, portions: int = PORTIONS) -> DataFrame:
+    """Land all rows in random portions, starting the job afresh from its folder for each, and return its result.
 
     Random portions part copies from each other and deliver many rows late, as a real feed may. The files
     land in ``<output>/landing``, where the job can go on reading afterwards.
     """
-    spark, landing = job.spark, f"{job.output}/landing"
+    spark = table.sparkSession
     staging = work_folder(spark, "replay")
     table.withColumn("portion", F.floor(F.rand(SEED) * portions)).write.partitionBy("portion").parquet(staging)
     staged = [name for name in files.list_names(spark, staging) if name.startswith("portion=")]
@@ -28,12 +27,9 @@ def replay(job: StreamJob, table: DataFrame, portions: int = PORTIONS) -> DataFr
         table.write.parquet(f"{staging}/portion=0")
         staged = ["portion=0"]
 
-    # A stream fixes its number of state stores at its first start; many more than input files would sit idle.
-    arriving = sum(name.endswith(".parquet") for name in files.list_names(spark, f"{staging}/{staged[0]}"))
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), 2 * arriving)
     for name in staged:
+        job = new_job()
+        landing = f"{job.output}/landing"
         files.move(spark, f"{staging}/{name}", f"{landing}/{staging.rpartition('/')[2]}/{name}")
-        with session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-            query = job.start(job.read_feed(landing))
-        query.awaitTermination()
+        job.start(job.read_feed(landing)).awaitTermination()
     return job.result()

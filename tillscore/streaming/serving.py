@@ -8,81 +8,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillscore.models.registry import ModelVersion
-from tillscore.operators.requests import hourly_summary, responses, with_request_probability
-from tillscore.operators.scoring import answer_lookups
-from tillscore.schema import CUSTOMER, LOOKUPS, REQUESTS
-from tillscore.sources.tables import write_table
+from tillscore.operators.joins import KeySet
+from tillscore.operators.requests import hourly_summary, hourly_totals, responses, with_request_probability
+from tillscore.operators.scoring import with_answers
+from tillscore.schema import CUSTOMER, LOOKUPS, PROBABILITY, REQUESTS
+from tillscore.sources.scratch import materialize, temporary_tables
 from tillscore.sources.versioned import VersionedTable
-from tillscore.streaming.base import StreamJob, is_committed, upsert_batch, without_copies
+from tillscore.streaming.base import ServingJob, add_to_totals, first_sightings, is_committed
 
 
-class RequestScorer(StreamJob):
+class RequestScorer(ServingJob):
     """Appends one response per request row. Spark's file sink makes that exactly once across restarts."""
 
     schema = REQUESTS
 
-    def __init__(self, spark: SparkSession, output: str, serving: ModelVersion):
-        super().__init__(spark, output)
-        self._serving = serving
-        self._responses = f"{output}/responses"
-
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._responses)
+        return self.spark.read.parquet(f"{self.output}/responses")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        requests = feed.withColumn("model_version", F.lit(self._serving.version).cast("long"))
-        return responses(requests, self._serving.model).writeStream.format("parquet").option("path", self._responses)
+        requests = feed.withColumn("model_version", F.lit(self.serving.version).cast("long"))
+        answers = responses(requests, self.serving.model)
+        return answers.writeStream.format("parquet").option("path", f"{self.output}/responses")
 
 
-class RequestMonitor(StreamJob):
+class RequestMonitor(ServingJob):
     """Keeps the ``hourly_summary`` current, counting each request id once."""
 
     schema = REQUESTS
 
-    def __init__(self, spark: SparkSession, output: str, serving: ModelVersion):
-        super().__init__(spark, output)
-        self._serving = serving
+    def __init__(self, spark: SparkSession, output: str, serving: ModelVersion, switch_model: bool = False):
+        super().__init__(spark, output, serving, switch_model)
         self._hours = VersionedTable(spark, f"{output}/hours", "hour_start")
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return hourly_summary(self._hours.read())
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        # Scoring comes first so that the shuffles carry a few bytes per request instead of its body.
-        scored = without_copies(with_request_probability(feed, self._serving.model), "request_id")
-        updates = hourly_summary(scored).writeStream.outputMode("update")
-        return updates.foreachBatch(lambda batch, batch_id: upsert_batch(self._hours, batch, batch_id))
+        # Scoring comes first so that the shuffle and the state hold a few bytes per request instead of its body.
+        scored = first_sightings(with_request_probability(feed, self.serving.model), "request_id")
+        return scored.writeStream.outputMode("update").foreachBatch(self._count)
+
+    def _count(self, scored: DataFrame, batch_id: int) -> None:
+        add_to_totals(self._hours, hourly_totals(scored), batch_id)
+
 
+class LookupResponder(ServingJob):
+    """Keeps, for every customer asked for, the number of distinct lookups, the latest one and its answer.
 
-class LookupResponder(StreamJob):
-    """Keeps, for every customer asked for, the number of distinct lookups, the latest one and its answer."""
+    The ``features`` are scored once per model, and batches look their customers up in those stored probabilities.
+    """
 
     schema = LOOKUPS
 
-    def __init__(self, spark: SparkSession, output: str, features: DataFrame, serving: ModelVersion):
-        super().__init__(spark, output)
-        self._features = features
-        self._serving = serving
+    def __init__(
+        self, spark: SparkSession, output: str, features: DataFrame, serving: ModelVersion, switch_model: bool = False
+    ):
+        super().__init__(spark, output, serving, switch_model)
         self._answers = VersionedTable(spark, f"{output}/answers", CUSTOMER)
+        self._probabilities = VersionedTable(spark, f"{output}/probabilities", CUSTOMER)
+        if self._probabilities.version() != self.model_number:
+            scored = self.serving.model.predict(features).select(CUSTOMER, PROBABILITY)
+            self._probabilities.replace(scored, self.model_number)
 
     def result(self) -> DataFrame:
         return self._answers.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        latest = F.max(F.struct("requested_at", "lookup_id"))
-        per_customer = (
-            without_copies(feed.where(F.col(CUSTOMER).isNotNull()), "lookup_id")
-            .groupBy(CUSTOMER)
-            .agg(
-                F.count("*").alias("lookups"),
-                latest["lookup_id"].alias("last_lookup_id"),
-                latest["requested_at"].alias("last_requested_at"),
-            )
-        )
-        return per_customer.writeStream.outputMode("update").foreachBatch(self._answer)
+        lookups = first_sightings(feed.where(F.col(CUSTOMER).isNotNull()), "lookup_id")
+        return lookups.writeStream.outputMode("update").foreachBatch(self._answer)
 
-    def _answer(self, asked: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators once, however often the join reads it.
-        asked = write_table(asked, f"{self.output}/current_batch")
-        if not is_committed(self._answers, batch_id):
-            self._answers.upsert(answer_lookups(asked, self._features, self._serving.model), batch_id)
+    def _answer(self, lookups: DataFrame, batch_id: int) -> None:
+        each = lookups.selectExpr(
+            CUSTOMER, "1L AS lookups", "lookup_id AS last_lookup_id", "requested_at AS last_requested_at"
+        )
+        with temporary_tables(self.spark):
+            # Storing the batch writes its state, also if it is a repeat, and only once however often it is read.
+            asked = materialize(_combined_lookups(each))
+            if is_committed(self._answers, batch_id):
+                return
+            customers = KeySet.of(asked, CUSTOMER)
+            if self._answers.version() is not None:
+                asked = _combined_lookups(asked.union(self._answers.read(among=customers).select(*asked.columns)))
+            self._answers.upsert(with_answers(asked, self._probabilities.read(among=customers)), batch_id)
+
+
+def _combined_lookups(lookups: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_requested_at", "last_lookup_id"))
+    last = [latest[name].alias(name) for name in ("last_lookup_id", "last_requested_at")]
+    return lookups.groupBy(CUSTOMER).agg(F.sum("lookups").alias("lookups"), *last)
