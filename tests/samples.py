@@ -19,6 +19,8 @@ NAN, INF = math.nan, math.inf
 HEADER = ",".join(TRANSACTIONS.names)
 REGISTRY_COLUMNS = """model_version long, stage string, created_at timestamp_ntz, intercept double,
                       weights array<struct<feature: string, weight: double>>"""
+REPAYMENT_COLUMNS = """instalment_id long, loan_id long, customer_id long, opened_at timestamp_ntz,
+                       due_at timestamp_ntz, amount_due double, paid_at timestamp_ntz"""
 
 # 02:30 on this day does not exist in the test session's time zone.
 CLOCK_CHANGE = datetime(2025, 3, 9, 2, 30)
@@ -71,7 +73,7 @@ def random_transactions(chance: random.Random, count: int) -> list[dict]:
             "fraud_result": chance.choice([0, 0, 1, None]),
         }
 
-    return [one() for _ in range(count)]
+    return [{**one(), "account_id": number % 23 or None} for number in range(count)]
 
 
 def random_deliveries(chance: random.Random, count: int, ids: int) -> list[dict]:
@@ -107,6 +109,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "model_versions": (StructType.fromDDL(REGISTRY_COLUMNS), _model_versions()),
         "prediction_requests": (REQUESTS, _requests(chance)),
         "customer_lookups": (LOOKUPS, _lookups(chance)),
+        "repayments": (StructType.fromDDL(REPAYMENT_COLUMNS), _repayments(chance)),
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
@@ -177,3 +180,16 @@ def _lookups(chance: random.Random) -> list[tuple]:
         for n in range(60)
     ]
     return rows + rows[:15]
+
+
+def _repayments(chance: random.Random) -> list[tuple]:
+    def one(number: int) -> tuple:
+        opened = datetime(2026, 3, 8, 2, 30) + timedelta(days=chance.randrange(100))
+        due = opened + timedelta(days=30 * chance.randrange(1, 4))
+        lateness = chance.choice([*[timedelta(-2)] * 4, timedelta(90), timedelta(90, -1)])
+        customer = chance.choice([2**62, chance.randrange(60), chance.randrange(60)])
+        values = customer, opened, due, chance.choice([10.25, -3.0, NAN, INF]), due + lateness
+        return number, number // 3, *(value if chance.random() < 0.9 else None for value in values)
+
+    rows = [one(number) for number in range(400)]
+    return rows + rows[:30]

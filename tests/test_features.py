@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql, stored_files
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import INF, NAN, frame
 from tillscore.errors import UnusableDataError
+from tillscore.models.logistic import with_sparse_logistic
 from tillscore.models.stages import CalendarParts, CustomerProfiler, FeatureEncoder, VarianceFilter
-from tillscore.operators import favourites, preprocessing
+from tillscore.operators import favourites
 from tillscore.operators.encoding import SparseOneHot
 from tillscore.operators.imputation import medians, modes
 from tillscore.operators.preprocessing import Preprocessor
@@ -20,10 +21,12 @@ from tillscore.operators.profiles import customer_profiles, drop_unused, with_ca
 from tillscore.operators.quality import estimated_levels, require_readable_times
 from tillscore.operators.rfm import customer_rfm
 from tillscore.operators.selection import feature_variances, keep_selected
+from tillscore.operators.sparse_preprocessing import SparsePreprocessor
 from tillscore.queries.evidence import approx_woe_bins
 from tillscore.queries.exploration import approx_level_counts
 from tillscore.queries.features import FAVOURITES_SQL, PROFILES_SQL, customer_modes, customer_profile
 from tillscore.queries.preprocessing import approx_median_impute, variance_select
+from tillscore.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -109,17 +112,36 @@ def test_preprocessing_goes_by_column_type(spark, tmp_path):
     assert_same_rows(features, [(math.sqrt(1.5), 0.0, 0.0, 1.0, None, "n"), (0.0, 2.0, 0.0, 0.0, True, "m")])
 
 
-def test_rare_levels_never_leave_spark(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_INDICATORS", 50)
+def test_rare_levels_never_leave_spark(spark):
     table = spark.range(3_000).selectExpr("id AS customer_id", "IF(id < 1000, 'common', string(id)) AS level")
     assert Preprocessor.fit(table, min_variance=0.02).features == ["cat__level_common"]
-    with pytest.raises(UnusableDataError, match="over 50 levels"):
-        Preprocessor.fit(table)
     encoded = SparseOneHot.fit(table, ["level"]).transform(table, ["customer_id"])
     place = "nullif(IF(customer_id < 1000, 2000, customer_id - 1000), 0)"
     assert encoded.where(f"width = 2000 AND position <=> {place}").count() == 3_000
 
 
+def test_twenty_thousand_levels_need_no_column_each(spark, tmp_path):
+    table = spark.range(20_000).selectExpr("id AS customer_id", "id % 2 AS odd", "format_string('%05d', id) AS level")
+    SparsePreprocessor.fit(table).save(str(tmp_path))
+    fitted, few = SparsePreprocessor.load(spark, str(tmp_path)), table.where("customer_id IN (0, 1, 19999)")
+
+    rows = fitted.as_rows(few)
+    expected = [(0, "num__odd", -1.0), (1, "num__odd", 1.0), (19_999, "num__odd", 1.0)]
+    expected += [(1, "cat__level_00001", 1.0), (19_999, "cat__level_19999", 1.0)]
+    assert rows.count() == 3 * 20_000
+    assert_same_rows(rows.where("value <> 0"), expected)
+
+    named = fitted.for_features(["cat__level_19999", "cat__level_00000", "retired"]).transform(few)
+    assert named.columns == ["cat__level_19999", "customer_id"]
+    assert_same_rows(named, [(0.0, 0), (0.0, 1), (1.0, 19_999)])
+
+    vectors = materialize(fitted.as_vectors(table, ["customer_id", "odd"]).withColumnRenamed("odd", "is_high_risk"))
+    last = vectors.where("customer_id = 19999").first().features
+    assert (last.size, list(last.indices), list(last.values)) == (20_000, [0, 19_999], pytest.approx([1, 1]))
+    scored = with_sparse_logistic(vectors, vectors.where("customer_id < 15000"))
+    assert scored.where("(probability > 0.5) <> (is_high_risk = 1)").count() == 0
+
+
 @pytest.mark.parametrize(("threshold", "kept"), [(0.9, ["x", "customer_id"]), (1.0, ["customer_id"])])
 def test_the_variance_threshold_is_strict(spark, threshold, kept):
     table = frame(spark, "customer_id long, x double", [(7, 1.0), (8, 2.0), (9, 3.0)])
@@ -138,14 +160,14 @@ def test_a_saved_pipeline_transforms_like_the_fitted_one(transactions, tmp_path)
 
 def test_variance_selection_stores_the_narrowed_table(spark, awkward_dir, tmp_path):
     variance_select(spark, awkward_dir, str(tmp_path))
-    stored = pd.read_parquet(stored_files(tmp_path))
+    stored = pd.read_parquet(tmp_path)
     assert list(stored) == ["num__amount_sum", "cat__channel_id_web", "monetary", "frequency", "recency", "customer_id"]
     assert len(stored) == 90
 
 
 def test_sketched_medians_are_values_from_the_middle(spark, data_dir, tmp_path):
     report = approx_median_impute(spark, data_dir, str(tmp_path)).collect()
-    given, stored = pd.read_parquet(f"{data_dir}/raw_transactions.parquet"), pd.read_parquet(stored_files(tmp_path))
+    given, stored = pd.read_parquet(f"{data_dir}/raw_transactions.parquet"), pd.read_parquet(tmp_path)
     for name, present, filled, fill_value in report:
         values = given[name][np.isfinite(given[name])]
         assert (present, filled) == (len(values), len(given) - len(values))

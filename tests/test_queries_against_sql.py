@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tillscore.queries import (
+    defaults,
     evaluation,
     evidence,
     exploration,
@@ -31,6 +32,7 @@ CASES = [
     (features.customer_numeric_aggs, features.CUSTOMER_STATISTICS_SQL),
     (features.customer_modes, features.FAVOURITES_SQL),
     (features.customer_profile, features.PROFILES_SQL),
+    (features.custom_profile_job, features.ACCOUNT_PROFILES_SQL),
     (features.refresh_customer_profiles, features.REFRESHED_PROFILES_SQL),
     (features.feature_job, features.FEATURE_TABLE_SQL),
     (features.feature_preview, features.FIRST_CUSTOMERS_SQL),
@@ -48,6 +50,8 @@ CASES = [
     (labels.rfm_at_snapshot, labels.RFM_AT_REPORTING_DATE_SQL),
     (labels.rfm_monthly_history, labels.MONTHLY_RFM_SQL),
     (labels.label_summary, labels.LABEL_SUMMARY_SQL),
+    (defaults.default_label_job, defaults.DEFAULT_LABELS_SQL),
+    (defaults.score_default_backtest, defaults.MONTHLY_DEFAULTS_SQL),
     (evaluation.classification_metrics, evaluation.THRESHOLD_METRICS_SQL),
     (evaluation.roc_auc, evaluation.ROC_AREAS_SQL),
     (evaluation.roc_curve, evaluation.ROC_POINTS_SQL),

@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import HEADER, csv_line
 from tillscore.cli import main
+from tillscore.models.logistic import LogisticModel
+from tillscore.models.registry import PRODUCTION, ModelRegistry
 from tillscore.queries import features, ingestion, streams
 from tillscore.queries.shared import open_registry
 from tillscore.sources import files
@@ -31,12 +33,12 @@ def test_crashes_beside_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp
     inputs, feed, sql = JOBS[job_class]
     serving, landing = open_registry(spark, awkward_dir).load_serving(), tmp_path / "landing"
     arguments = [serving if name == "model" else load_table(spark, awkward_dir, name) for name in inputs]
-    write_marker = files.write_text
+    write_marker = files.write_json
 
     def run(marker_writer=write_marker):
         job = job_class(spark, str(tmp_path / "job"), *arguments)
         with monkeypatch.context() as patch:
-            patch.setattr(files, "write_text", marker_writer)
+            patch.setattr(files, "write_json", marker_writer)
             job.start(job.read_feed(str(landing))).awaitTermination()
         return job
 
@@ -58,7 +60,7 @@ def test_crashes_beside_a_commit_lose_and_repeat_nothing(spark, awkward_dir, tmp
 
 def test_the_loaded_tables_agree_with_the_batch_job(spark, awkward_dir, tmp_path):
     job = ExportLoader(spark, str(tmp_path))
-    replay(job, load_table(spark, awkward_dir, "export_lines"), portions=2)
+    replay(lambda: job, load_table(spark, awkward_dir, "export_lines"), portions=2)
     assert_matches_sql(job.transactions(), ingestion.ACCEPTED_RECORDS_SQL, awkward_dir)
     assert_matches_sql(job.quarantine(), ingestion.QUARANTINED_LINES_SQL, awkward_dir)
 
@@ -86,6 +88,19 @@ def test_a_response_batch_repeated_after_a_crash_is_not_doubled(spark, awkward_d
     assert_matches_sql(spark.read.parquet(str(tmp_path / "responses")), streams.TIMED_RESPONSES_SQL, awkward_dir)
 
 
+def test_a_promotion_between_two_starts_changes_the_model_only_on_request(spark, awkward_dir, tmp_path):
+    registry, landing = ModelRegistry(spark, str(tmp_path / "registry")), tmp_path / "landing"
+    command = ["stream", "requests", "--landing", str(landing), "--output", str(tmp_path), "--registry", registry.path]
+    requests = pq.read_table(f"{awkward_dir}/prediction_requests.parquet")
+    landing.mkdir()
+    for number, options in enumerate([[], [], ["--switch-model"]]):
+        registry.set_stage(registry.register(LogisticModel(0.0, {})), PRODUCTION)
+        pq.write_table(requests[number : number + 1], landing / f"{number}.parquet")
+        assert main([*command, *options]) == 0
+    answered = spark.read.parquet(str(tmp_path / "responses")).select("request_id", "model_version")
+    assert_same_rows(answered, [(0, 1), (1, 1), (2, 3)])
+
+
 def test_the_command_line_resumes_from_state_kept_in_rocksdb(spark, awkward_dir, tmp_path):
     rows, landing = pq.read_table(f"{awkward_dir}/raw_transactions.parquet"), tmp_path / "landing"
     landing.mkdir()
