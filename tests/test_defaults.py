@@ -42,10 +42,10 @@ def test_labels_at_the_edges_of_ninety_days(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "labels")), [(1, 1, 1, 5.0, None), (2, 1, 1, 5.0, None)])
 
 
-def test_the_proxy_report_counts_the_label_jobs_own_labels(spark, awkward_dir):
-    proxy = dict(label_job(spark, awkward_dir).select("customer_id", "is_high_risk").collect())
+def test_the_proxy_report_counts_the_label_jobs_own_labels(spark, data_dir):
+    proxy = dict(label_job(spark, data_dir).select("customer_id", "is_high_risk").collect())
     customers, defaults = Counter(), Counter()
-    for customer, *_, is_default in run_sql(DEFAULT_LABELS_SQL, awkward_dir).fetchall():
+    for customer, *_, is_default in run_sql(DEFAULT_LABELS_SQL, data_dir).fetchall():
         group = {1: "high", 0: "low", None: "unlabelled"}[proxy.get(customer)]
         customers[group] += is_default is not None
         defaults[group] += is_default == 1
@@ -55,7 +55,7 @@ def test_the_proxy_report_counts_the_label_jobs_own_labels(spark, awkward_dir):
         (name, customers[name], defaults[name], rate, defaults[name] / defaults.total(), rate / overall)
         for name, rate in rates.items()
     ]
-    assert_same_rows(proxy_default_validation(spark, awkward_dir), expected)
+    assert_same_rows(proxy_default_validation(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("borrowers", [[], [(1, 0)]])

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import CLOCK_CHANGE, INF, frame
 from tillscore.cli import main

@@ -85,17 +85,17 @@ def spread_out_centres(points: DataFrame, count: int, starts: int, seed: int) ->
     key, *axes = points.columns
     gap = F.array_min("distances")
 
-    def draw(rows: DataFrame, weight: Column, round_: int, draws: int) -> np.ndarray:
+    def draw(rows: DataFrame, weight: Column, step: int, draws: int) -> np.ndarray:
         """Points with chances in proportion to their weight: those whose weight over an exponential is highest."""
         drawn = rows.select("start", key, *axes, weight.alias("weight"), F.explode(F.lit(list(range(draws)))))
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(round_), "start", "col", key), 12) + 0.5) / 2**52
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(step), "start", "col", key), 12) + 0.5) / 2**52
         ranked = drawn.withColumn("priority", F.col("weight") / -F.log(uniform))
         winners = ranked.groupBy("start", "col").agg(*(F.max_by(axis, "priority") for axis in axes)).collect()
         return np.array(sorted(winners))[:, 2:].reshape(starts, draws, len(axes))
 
     seedings = list(draw(points.withColumn("start", F.explode(F.lit(list(range(starts))))), F.lit(1.0), 0, 1))
-    for round_ in range(1, count):
-        drawn = draw(_with_distances(points, seedings), gap + _SAME_POINT, round_, _DRAWS)
+    for step in range(1, count):
+        drawn = draw(_with_distances(points, seedings), gap + _SAME_POINT, step, _DRAWS)
         tried = [np.vstack([centres, point]) for centres, own in zip(seedings, drawn) for point in own]
         costs = np.array(sorted(_with_distances(points, tried).groupBy("start").agg(F.sum(gap)).collect()))[:, 1]
         seedings = [tried[start * _DRAWS + own.argmin()] for start, own in enumerate(costs.reshape(starts, _DRAWS))]

@@ -5,6 +5,7 @@ are clustered on standardised recency, frequency and monetary value, and the lea
 high risk.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -25,6 +26,8 @@ SEGMENT_COUNT = 3
 
 # Means are compared at this many decimals, so that rounding noise does not decide a tie.
 _DECIMALS = 9
+# A task with fewer points than this takes longer to launch than to run.
+_MIN_POINTS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,7 @@ class Segmentation:
             return dict.fromkeys(cluster_counts, scaled)
         with temporary_tables(rfm.sparkSession):
             points = materialize(complete.selectExpr(CUSTOMER, *scaled._coordinates()).toDF(CUSTOMER, *MEASURES))
+            points = points.coalesce(math.ceil(scalings[0].rows / _MIN_POINTS_PER_TASK))
             clusterings = kmeans.best_clusterings(points, cluster_counts, starts, seed=seed)
         return {k: replace(scaled, segments=scaled._segments(clusterings[k])) for k in cluster_counts}
 
