@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
@@ -23,11 +23,11 @@ SCHEMA_FILE = "_schema.json"
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark refuses columns that differ only in case, as one-hot names may, unless this is set.
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
-_INFINITE = r"(?i)\A[+-]?inf(?:inity)?\z"
+_NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 
 
-def write_csv(table: DataFrame, path: str, attach: Callable[[str], None] | None = None) -> int:
-    """Make the table the output at ``path``, as headed CSV, and return its number of rows.
+def write_csv(table: DataFrame, path: str, attach: Callable[[str], None] | None = None) -> None:
+    """Make the table the output at ``path``, as headed CSV.
 
     Null and NaN become empty fields. The column types are stored beside the data, so ``read_csv`` restores the table
     without guessing. ``attach`` may add more to the folder that it is given, under names that start with ``_``.
@@ -38,22 +38,19 @@ def write_csv(table: DataFrame, path: str, attach: Callable[[str], None] | None
         else column_sql(field.name)
         for field in table.schema
     ]
-    texts = [plain_name(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
-    seen, broken = Observation(), F.count_if(F.concat_ws("", *texts).contains("\n"))
-    counted = with_plain_names(table).observe(seen, F.count("*").alias("rows"), broken.alias("with_line_breaks"))
-    rows, spark = counted.selectExpr(*blanked).toDF(*table.columns), table.sparkSession
+    rows, spark = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns), table.sparkSession
+    has_text = any(isinstance(field.dataType, StringType) for field in table.schema)
 
     def write(folder: str) -> None:
         with session_settings(spark, _CASE_SENSITIVE if _clash(table.columns) else {}):
             rows.write.options(**_RFC_4180).csv(folder, header=True)
-        multi_line = seen.get["with_line_breaks"] > 0 or "\n" in "".join(table.columns)
+        multi_line = "\n" in "".join(table.columns) or (has_text and _records_span_lines(spark, folder))
         layout = {"schema": table.schema.jsonValue(), "multi_line": multi_line}
         files.write_json(spark, f"{folder}/{SCHEMA_FILE}", layout)
         if attach:
             attach(folder)
 
     replace_output(spark, path, write)
-    return seen.get["rows"]
 
 
 def read_csv(
@@ -119,6 +116,13 @@ def _scan(spark: SparkSession, path: str, schema: StructType, **options: Any) ->
     return reader.csv(path, by_position).toDF(*schema.names)
 
 
+def _records_span_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a line of our own, well-quoted files ends inside quotes. Only then can they not be read in splits."""
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    lines = spark.read.text(f"{folder}/*.csv", lineSep="\n")
+    return not lines.where(F.col("value").contains('"') & open_quote).isEmpty()
+
+
 def _is_header(fields: Column, names: list[str]) -> Column:
     return fields == F.lit([None if name in NULL_TEXTS else name for name in names]).cast("array<string>")
 
@@ -136,9 +140,9 @@ def _strict_records(spark: SparkSession, path: str, names: list[str]) -> DataFra
 
 
 def _checked_types(records: DataFrame, names: list[str], given: Mapping[str, str], empty_type: str) -> dict[str, str]:
-    """The type of every column. Infinity is a gap in a column that is given as DOUBLE, but other text is an error."""
+    """The type of every column. In one that is given as DOUBLE, NaN and infinity are gaps, but other text is an error."""
     fields = [F.col("fields")[place] for place in range(len(names))]
-    finite = [F.when(~x.rlike(_INFINITE), x) if given.get(name) == "DOUBLE" else x for name, x in zip(names, fields)]
+    finite = [F.when(~x.rlike(_NOT_FINITE), x) if given.get(name) == "DOUBLE" else x for name, x in zip(names, fields)]
     try:
         columns = field_types(records.select(F.array(*finite).alias("fields")), names).collect()
     except PySparkException as error:

@@ -15,6 +15,7 @@ from tillscore.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FILES_PER_CORE = 2
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*])?")
 # The tables written so far inside the innermost ``temporary_tables`` block, if there is one.
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
@@ -47,6 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _made_in_block.get())
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` into a few files per core, for a table that would leave a tiny one per shuffle partition."""
+    return materialize(rows.coalesce(_FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that ``materialize`` makes during the block. Nothing may read them afterwards.
