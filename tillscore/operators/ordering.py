@@ -56,5 +56,8 @@ def running_totals(
     if look_ahead is not None:
         added["following"] = F.coalesce(F.lead("_ahead").over(within), F.first("_next_range_starts").over(so_far))
     added |= {f"{name}_total": F.first(f"_{name}_total").over(so_far) for name in measures}
-    summed = ranged.unionByName(openings, allowMissingColumns=True).withColumns(added)
+    # Hashing the range numbers would put several ranges into some tasks and none into others.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = ranged.unionByName(openings, allowMissingColumns=True).repartitionById(partitions, F.col(RANGE))
+    summed = placed.withColumns(added)
     return summed.where(F.col("_order").isNotNull()).select(*rows.columns, *added)

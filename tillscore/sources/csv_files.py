@@ -140,7 +140,7 @@ def _strict_records(spark: SparkSession, path: str, names: list[str]) -> DataFra
 
 
 def _checked_types(records: DataFrame, names: list[str], given: Mapping[str, str], empty_type: str) -> dict[str, str]:
-    """The type of every column. In one that is given as DOUBLE, NaN and infinity are gaps, but other text is an error."""
+    """The type of every column. In one given as DOUBLE, NaN and infinity are gaps, but other text is an error."""
     fields = [F.col("fields")[place] for place in range(len(names))]
     finite = [F.when(~x.rlike(_NOT_FINITE), x) if given.get(name) == "DOUBLE" else x for name, x in zip(names, fields)]
     try:
