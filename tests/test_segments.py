@@ -63,7 +63,8 @@ def test_labels_mark_the_most_dormant_cluster(spark, folder, clustered):
     assert_same_rows(labeled, [(*row, label.get(row[0])) for row in measures])
 
 
-def test_labels_agree_with_the_best_independent_fit(clustered):
+def test_labels_of_hundreds_of_customers_agree_with_the_best_independent_fit(spark, data_dir):
+    clustered = labels.rfm_kmeans(spark, data_dir).toPandas()
     points = brute_force.standardised(clustered[list(MEASURES)])
     _, best = brute_force.best_kmeans(points, 3)
     dormant = max(range(3), key=lambda cluster: points[best == cluster, 0].mean())
