@@ -25,6 +25,8 @@ from tillscore.sources.scratch import materialize, temporary_tables
 _PIECE_BYTES = 1_024
 # A short text says little, so its advantage is blended with this many bytes of an average one.
 _PRIOR_BYTES = 256
+# A dictionary is put together from stretches of this size; short ones cover several languages more evenly.
+_SEGMENT_BYTES = 64
 _LEVEL = 3
 _BAD, _GOOD = 0, 1
 
@@ -46,7 +48,7 @@ class CompressionClassifier:
         labels: DataFrame,
         max_documents_per_class: int = 4_000,
         max_pieces_per_class: int = 16_000,
-        dictionary_bytes: int = 65_536,
+        dictionary_bytes: int = 16_384,
     ) -> "CompressionClassifier":
         """Learn from the documents to which ``labels`` (doc_id, label) gives 1 for good or 0 for bad.
 
@@ -131,7 +133,7 @@ def _dictionary(texts: DataFrame, max_pieces: int, size: int) -> bytes:
     chosen = texts.select(pieces).distinct().orderBy(F.xxhash64("piece"), "piece").limit(max_pieces)
     samples = [row.piece.encode() for row in materialize(chosen).collect()]
     try:
-        return zstandard.train_dictionary(size, samples, k=256, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # With too little text to choose from, all of it is the dictionary.
         return b"".join(samples)[:size]
