@@ -15,9 +15,11 @@ from tests.samples import frame
 from tillscore.errors import UnusableDataError
 from tillscore.models.base import training_set
 from tillscore.models.explanations import explain_scores
-from tillscore.models.logistic import LogisticModel, fit_logistic
+from tillscore.models.logistic import LogisticModel, fit_logistic, with_sparse_logistic
 from tillscore.models.trees import BOOSTED, FOREST, EarlyStopped, fit_trees
 from tillscore.models.tuning import Candidate, tune
+from tillscore.operators.preprocessing import Preprocessor
+from tillscore.operators.sparse_preprocessing import SparsePreprocessor
 from tillscore.operators.splits import with_split
 from tillscore.queries import training
 from tillscore.queries.labels import measures_sql
@@ -95,6 +97,16 @@ def test_separable_and_badly_scaled_rows_still_reach_the_minimum(spark):
     assert (10 * design.T @ errors + weights) / np.abs(design).max(axis=0) == pytest.approx(0, abs=1e-6)
 
 
+def test_the_model_on_sparse_vectors_is_the_minimiser_on_the_same_features_as_columns(spark):
+    columns = ["id AS customer_id", "hash(id) % 9 AS x", "string(id % 7) AS level"]
+    table = spark.range(0, 200, 1, 1).selectExpr(*columns, "int(id % 7 > id % 5) AS is_high_risk")
+    inputs = table.drop("is_high_risk")
+    wide = Preprocessor.fit(inputs, impute=False).transform(inputs).toPandas().drop(columns="customer_id")
+    vectors = SparsePreprocessor.fit(inputs, impute=False).as_vectors(table, ["customer_id", "is_high_risk"])
+    result = with_sparse_logistic(vectors, vectors).drop("features").orderBy("customer_id").toPandas()
+    assert result.probability.values == pytest.approx(exact_probabilities(wide, result.assign(is_test=False)), abs=1e-3)
+
+
 def test_overflowing_features_fail_clearly(spark):
     table = frame(spark, "customer_id long, is_high_risk long, a double", [(1, 0, 1e300), (2, 1, 0.0)])
     prepared = training_set(table, ["a"])

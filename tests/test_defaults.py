@@ -1,7 +1,7 @@
 """Real default labels, and the proxy label and scores against them."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.samples import NAN, REPAYMENT_COLUMNS, frame
 from tillscore.cli import main
 from tillscore.operators.defaults import backtest_by_loan_month, proxy_against_defaults
+from tillscore.operators.portfolio import roll_rates, vintage_curves
 from tillscore.plans.defaults import run_default_label_job
 from tillscore.queries.defaults import DEFAULT_LABELS_SQL, REPORTING_TIME, proxy_default_validation
 from tillscore.queries.labels import label_job
@@ -75,3 +76,16 @@ def test_a_borrower_has_an_outcome_of_their_own_in_each_month(spark):
     scores = frame(spark, columns, [(1, 0.401, 40, "Low"), (2, 0.409, 40, "Low"), (3, 0.69, 69, "High")])
     expected = [(january, 3, 1, 2, 1, 0.5, 0.25), (march, 1, 0, 1, 0, 0.401, None)]
     assert_same_rows(backtest_by_loan_month(frame(spark, REPAYMENT_COLUMNS, rows), scores, REPORTING_TIME), expected)
+
+
+def test_vintages_and_roll_rates_of_three_loans(spark):
+    def day(month, number=1):
+        return datetime(2026, month, number)
+
+    # One loan is never paid, one a month and a half late, and one on time.
+    rows = [(n, n, 7, day(1, 5), day(1, 20), 1.0, paid) for n, paid in enumerate([None, day(3, 5), day(1, 20)])]
+    ledger = frame(spark, REPAYMENT_COLUMNS, rows + rows[:1])
+    curve = [(day(1), month, 3, month // 3, month // 3 / 3) for month in range(4)]
+    assert_same_rows(vintage_curves(ledger, day(5, 15)), curve)
+    moves = [(day(2), 0, 30, 2, 1.0), (day(3), 30, 60, 1, 0.5), (day(3), 30, None, 1, 0.5), (day(4), 60, 90, 1, 1.0)]
+    assert_same_rows(roll_rates(ledger, day(5, 15)), moves)

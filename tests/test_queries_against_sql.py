@@ -52,6 +52,8 @@ CASES = [
     (labels.label_summary, labels.LABEL_SUMMARY_SQL),
     (defaults.default_label_job, defaults.DEFAULT_LABELS_SQL),
     (defaults.score_default_backtest, defaults.MONTHLY_DEFAULTS_SQL),
+    (defaults.vintage_default_curves, defaults.VINTAGES_SQL),
+    (defaults.arrears_roll_rates, defaults.ROLL_RATES_SQL),
     (evaluation.classification_metrics, evaluation.THRESHOLD_METRICS_SQL),
     (evaluation.roc_auc, evaluation.ROC_AREAS_SQL),
     (evaluation.roc_curve, evaluation.ROC_POINTS_SQL),

@@ -14,9 +14,10 @@ from tests.compare import assert_same_rows
 from tests.samples import INF, NAN, frame
 from tillscore.operators import quantiles
 from tillscore.operators.correlation import pairwise_correlations
-from tillscore.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup, matching
+from tillscore.operators.joins import BROADCAST_SETTING, GROUP_ROWS, fits_broadcast, join_groups, lookup, matching
 from tillscore.operators.ordering import running_totals
 from tillscore.session import session_settings
+from tillscore.sources.scratch import materialize
 
 FRACTIONS = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
 
@@ -97,3 +98,20 @@ def test_correlations_survive_large_offsets_and_many_batches(spark):
     for (a, b), (count, correlation) in found.items():
         assert count == len(table[[a, b]].dropna())
         assert correlation == pytest.approx(expected[a][b], abs=1e-7)
+
+
+def test_known_group_sizes_spread_a_hot_key_and_lose_no_row(spark, as_if_large):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 10000) AS key")
+    groups = materialize(rows.groupBy("key").agg(F.count("*").alias(GROUP_ROWS)))
+    by_parts = join_groups(rows, groups, ["key"], ["id"], rows_per_salt=100)
+    for joined in (by_parts, lookup(rows, {"key": groups}, sizes={"key": GROUP_ROWS})):
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count(GROUP_ROWS)).collect()
+        assert sum(size for _, size in tasks) == 30_000 and max(size for _, size in tasks) < 6_000
+
+
+def test_the_size_of_a_table_includes_what_is_nested_in_it(spark):
+    def table(entries):
+        return spark.range(10).selectExpr(f"array_repeat(struct(id, repeat('x', 100) AS text), {entries}) AS nested")
+
+    with session_settings(spark, {BROADCAST_SETTING: "100000"}):
+        assert fits_broadcast(table(10)) and not fits_broadcast(table(100))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscore.models.segments import Segmentation
-from tillscore.operators import defaults
+from tillscore.operators import defaults, portfolio
 from tillscore.operators.rfm import stored_measures
 from tillscore.plans.defaults import run_default_label_job
 from tillscore.queries.evaluation import areas_sql
@@ -38,6 +38,16 @@ def score_default_backtest(spark: SparkSession, data_dir: str, reporting_time: d
     return defaults.backtest_by_loan_month(repayments, score_transactions(spark, data_dir), reporting_time)
 
 
+def vintage_default_curves(spark: SparkSession, data_dir: str, reporting_time: datetime = REPORTING_TIME) -> DataFrame:
+    """How fast each month's loans go bad, to see early whether newer lending is worse than older."""
+    return portfolio.vintage_curves(load_table(spark, data_dir, "repayments"), reporting_time)
+
+
+def arrears_roll_rates(spark: SparkSession, data_dir: str, reporting_time: datetime = REPORTING_TIME) -> DataFrame:
+    """Month by month, how many late loans catch up and how many fall further behind."""
+    return portfolio.roll_rates(load_table(spark, data_dir, "repayments"), reporting_time)
+
+
 def _default_labels_sql(by: str) -> str:
     return f"""
         SELECT {by}, count(*) AS instalments, max(days_past_due) AS max_days_past_due,
@@ -66,3 +76,30 @@ FROM (SELECT loan_month, count(*) AS customers, count(*) FILTER (is_default = 1)
              avg(risk_probability) AS mean_probability
       FROM outcomes GROUP BY loan_month) counted
 JOIN ({areas_sql("outcomes", "loan_month")}) USING (loan_month)"""
+
+VINTAGES_SQL = f"""
+WITH loans AS (
+    SELECT date_trunc('month', min(opened_at)) AS loan_month,
+           min(due_at) FILTER (paid_at IS NULL OR paid_at >= due_at + INTERVAL 90 DAY) + INTERVAL 90 DAY AS defaulted_at
+    FROM repayments GROUP BY loan_id
+)
+SELECT loan_month, date_diff('month', loan_month, month_end) - 1 AS months_on_book, count(*) AS loans,
+       count(*) FILTER (defaulted_at < month_end) AS defaulted, defaulted / count(*) AS default_rate
+FROM (SELECT *, unnest(generate_series(loan_month + INTERVAL 1 MONTH, TIMESTAMP '{REPORTING_TIME}', INTERVAL 1 MONTH))
+                    AS month_end
+      FROM loans)
+GROUP BY loan_month, month_end"""
+
+ROLL_RATES_SQL = f"""
+WITH months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(due_at)), TIMESTAMP '{REPORTING_TIME}', INTERVAL 1 MONTH))
+               AS month
+    FROM repayments
+), stages AS (
+    SELECT loan_id, month, least(max(date_sub('day', due_at, month)) // 30 * 30, 90) AS stage
+    FROM repayments JOIN months ON due_at < month AND (paid_at IS NULL OR paid_at >= month) GROUP BY loan_id, month
+)
+SELECT early.month, early.stage AS from_stage, late.stage AS to_stage, count(*) AS loans,
+       count(*) / sum(count(*)) OVER (PARTITION BY early.month, early.stage) AS share
+FROM stages early LEFT JOIN stages late ON early.loan_id = late.loan_id AND late.month = early.month + INTERVAL 1 MONTH
+WHERE early.month < TIMESTAMP '{REPORTING_TIME}' GROUP BY 1, 2, 3"""
