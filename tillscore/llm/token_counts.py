@@ -1,41 +1,79 @@
 """Counting tokens without tokenising the corpus.
 
 A tokenizer never merges across certain boundaries, so a text's count is the sum over the pre-tokens between them.
-Spark cuts the texts and counts each document's pre-tokens. The tokenizer sees every distinct pre-token once, and
-only its number of pieces is kept and joined back; no document's token ids ever exist.
+The tokenizer sees every distinct pre-token of the corpus once, and only its number of pieces is kept. That is joined
+to each document's pre-token frequencies: in the task for the common pre-tokens, whose counts are broadcast, and by
+shuffle for the long tail. No document's token ids ever exist.
 """
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillscore.errors import UnusableDataError
-from tillscore.functions.barrier import computed_once
 from tillscore.llm.batches import in_slices
 from tillscore.llm.columns import indexes, text_key, text_or_empty
 from tillscore.operators.joins import GROUP_ROWS, broadcast_budget, join_groups
 from tillscore.sources.scratch import materialize, temporary_tables
 
-# Where a text may be cut, finest first: for tokenizers that drop white space and set punctuation apart from
-# letters, for those that only drop white space, and for those that attach a space to the word after it.
+_DOCUMENT = ["doc_id", "text_key"]
+_PARTLY_COUNTED = "text_key int, n_bytes int, tokens long, rare array<struct<pre_token: string, frequency: long>>"
+_PROBE = " It's one of the best,  isn't it?!\n\nYes: e.g. 3.14; naïve\tcafé... www.example.com  "
+# What an entry of the broadcast table takes besides its text.
+_ENTRY_BYTES = 80
+
+
+@dataclass(frozen=True)
+class Boundary:
+    """Where no token spans a text: before one of the bytes ``before``, if it follows one of ``after``.
+
+    With ``drops_white_space``, texts are also cut at all ASCII white space, which is left out.
+    """
+
+    before: bytes = b""
+    after: bytes = b""
+    drops_white_space: bool = False
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, end to end, and for each the number of its text."""
+        content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = _is_among(content[1:], self.before) & _is_among(content[:-1], self.after)
+        # A text's last byte is never cut off: a space alone would pass for the prefix of an empty text.
+        is_cut[ends - 1] = False
+        if self.drops_white_space:
+            is_space = _is_among(content, string.whitespace.encode())
+            is_cut[1:-1] |= is_space[:-1] & ~is_space[1:]
+        is_cut[0] = is_cut[ends] = True
+        offsets = np.flatnonzero(is_cut)
+        pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(offsets, ends), prepend=0))
+        return pc.ascii_trim_whitespace(pieces) if self.drops_white_space else pieces, owners
+
+
+# The last bytes of the UTF-8 forms of Unicode white space, and of SentencePiece's sign for a space.
+_SPACE_ENDINGS = {*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
+# Finest first: for tokenizers that drop white space and set punctuation apart from letters, for those that only drop
+# white space, and for those that attach a space to the word after it.
 _BOUNDARIES = (
-    r"[ \t-\r]+|(?=[.,;:!?])(?<=[A-Za-z])",
-    r"[ \t-\r]+",
-    r"(?s)(?= .)(?<=[\p{L}\p{N}\p{P}])",
+    Boundary(b".,;:!?", string.ascii_letters.encode(), drops_white_space=True),
+    Boundary(drops_white_space=True),
+    Boundary(b" ", bytes(set(range(256)) - _SPACE_ENDINGS)),
 )
-_PROBE = " It's one of the best,  isn't it?!\n\nYes: e.g. 3.14; naïve\tcafé... www.example.com  "
-# What an entry of a broadcast hash table takes besides its text.
-_ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -67,62 +105,58 @@ class TokenizerFile:
         return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, boundary: str | None = None) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, boundary: Boundary | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes (UTF-8) and n_tokens of the whole ``text``.
 
     No begin or end tokens are added; special strings inside a text count as the tokenizer reads them by default.
-    ``boundary`` is a regular expression for the places that no token spans. By default it is the finest of the
-    usual ones under which a probe text encodes unchanged, and a tokenizer that fits none is refused.
+    The default ``boundary`` is the finest of the usual ones under which a probe text encodes unchanged, and a
+    tokenizer that fits none is refused.
 
-    A null text is empty. Repeated rows and rows without an id are each counted, and other columns are ignored.
+    A null text is empty. Repeated rows and rows without an id are each counted. An empty table gives no rows, and
+    other columns are ignored.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
-    pre_tokens = F.split(F.concat(F.lit(tokenizer.prefix), text_or_empty()), boundary or _finest_boundary(tokenizer))
-    cut = docs.select(
-        "doc_id", text_key(), F.octet_length(text_or_empty()).alias("n_bytes"), pre_tokens.alias("pre_tokens")
-    )
-    document = ["doc_id", "text_key", "n_bytes"]
-    tokens = F.sum(F.col("frequency") * F.col("pieces")).alias("tokens")
+    boundary = boundary or _finest_boundary(tokenizer)
+    text = F.concat(F.lit(tokenizer.prefix), F.make_valid_utf8(text_or_empty())).alias("text")
+    texts = docs.select("doc_id", text_key(), F.octet_length(text_or_empty()).alias("n_bytes"), text)
     with temporary_tables(docs.sparkSession) as keep:
-        distinct = cut.select(F.explode("pre_tokens").alias("text")).groupBy("text").count()
-        counted = partial(_count_pieces, tokenizer=tokenizer)
-        vocabulary = materialize(distinct.mapInArrow(counted, f"pre_token string, {GROUP_ROWS} long, pieces long"))
-        is_common = F.col(GROUP_ROWS) >= _least_common_frequency(vocabulary)
+        seen = texts.select("text").mapInArrow(partial(_tally, boundary=boundary), "text string, count long")
+        distinct = seen.groupBy("text").agg(F.sum("count").alias(GROUP_ROWS))
+        count_pieces = partial(_count_pieces, tokenizer=tokenizer)
+        vocabulary = materialize(distinct.mapInArrow(count_pieces, f"pre_token string, {GROUP_ROWS} long, pieces long"))
 
-        # Common pre-tokens are summed where the document lies, into one row that also counts its repeats.
-        common = F.broadcast(vocabulary.where(is_common).drop(GROUP_ROWS))
-        partly_summed = materialize(
-            _frequencies(cut)
-            .join(common, "pre_token", "left")
-            .groupBy(*document, F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token"))
-            .agg(tokens, F.sum("frequency").alias("frequency"), F.count_if("is_first").alias("repeats"))
-        )
-        rare = partly_summed.where(F.col("pre_token").isNotNull()).select(*document, "pre_token", "frequency")
-        rare = join_groups(rare, vocabulary.where(~is_common), ["pre_token"], document)
-        shares = partly_summed.select(*document, "tokens", "repeats").union(
-            rare.select(*document, F.col("frequency") * F.col("pieces"), F.lit(0))
+        is_common = F.col(GROUP_ROWS) >= _least_common_frequency(vocabulary)
+        listed = vocabulary.where(is_common).select("pre_token", "pieces").toArrow().to_pydict()
+        common = docs.sparkSession.sparkContext.broadcast(dict(zip(*listed.values())))
+        sum_common = partial(_sum_common, boundary=boundary, common=common)
+        counted = materialize(texts.mapInArrow(sum_common, f"doc_id {texts.dtypes[0][1]}, {_PARTLY_COUNTED}"))
+        common.unpersist()
+
+        rare = counted.select(*_DOCUMENT, F.inline("rare"))
+        rare = join_groups(rare, vocabulary.where(~is_common), ["pre_token"], _DOCUMENT)
+        shares = rare.select(*_DOCUMENT, (F.col("frequency") * F.col("pieces")).alias("tokens"))
+        totals = (
+            shares.unionByName(counted.drop("rare"), allowMissingColumns=True)
+            .groupBy(*_DOCUMENT)
+            .agg(F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("tokens"), F.count("n_bytes").alias("rows"))
         )
-        totals = shares.groupBy(*document).agg(F.sum("tokens").alias("tokens"), F.sum("repeats").alias("repeats"))
-        each_row = totals.withColumn("repeat", F.explode(indexes(F.col("repeats"))))
-        n_tokens = F.expr("tokens div repeats").alias("n_tokens")
-        return keep(each_row.select("doc_id", F.col("n_bytes").cast("long"), n_tokens))
+        each_row = totals.withColumn("repeat", F.explode(indexes(F.col("rows"))))
+        return keep(each_row.selectExpr("doc_id", "bigint(n_bytes) AS n_bytes", "tokens div rows AS n_tokens"))
 
 
-def _finest_boundary(tokenizer: TokenizerFile) -> str:
-    encode, probe = tokenizer.encoder(), tokenizer.prefix + _PROBE
+def _is_among(content: np.ndarray, members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))[content]
+
+
+def _finest_boundary(tokenizer: TokenizerFile) -> Boundary:
+    encode, probe = tokenizer.encoder(), [tokenizer.prefix + _PROBE]
     for boundary in _BOUNDARIES:
-        if [list(chain(*encode(regex.split(boundary, probe))))] == encode([probe]):
+        pre_tokens, _ = boundary.cut(pa.array(probe))
+        if [list(chain(*encode(pre_tokens.to_pylist())))] == encode(probe):
             return boundary
     raise UnusableDataError("This tokenizer merges across spaces; pass the boundary that its tokens never span")
 
 
-def _count_pieces(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
-    encode = tokenizer.encoder()
-    for batch in in_slices(batches):
-        pieces = pa.array(map(len, encode(batch["text"].to_pylist())), pa.int64())
-        yield pa.record_batch([batch["text"], batch["count"], pieces], ["pre_token", GROUP_ROWS, "pieces"])
-
-
 def _least_common_frequency(vocabulary: DataFrame) -> float:
     """The lowest power of two such that all pre-tokens at least that frequent fit the broadcast budget."""
     octave = (F.length(F.bin(GROUP_ROWS)) - 1).alias("octave")
@@ -135,18 +169,31 @@ def _least_common_frequency(vocabulary: DataFrame) -> float:
     return least
 
 
-def _frequencies(cut: DataFrame) -> DataFrame:
-    """One row per document and distinct pre-token. They are counted as runs of a sorted array, without a shuffle."""
-    ordered, ends = F.col("ordered"), F.col("ends")
-    document = cut.drop("pre_tokens").columns
-    run_ends = F.filter(indexes(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
+def _tally(batches: Iterator[pa.RecordBatch], boundary: Boundary) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        pre_tokens, counts = boundary.cut(batch["text"])[0].value_counts().flatten()
+        yield pa.record_batch({"text": pre_tokens.cast(batch["text"].type), "count": counts})
 
-    def run(end: Column, at: Column) -> Column:
-        frequency = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
-        return F.struct(ordered[end].alias("pre_token"), frequency.alias("frequency"), (at == 0).alias("is_first"))
 
-    return (
-        cut.select(*document, computed_once(F.sort_array("pre_tokens")).alias("ordered"))
-        .select("*", computed_once(run_ends).alias("ends"))
-        .select(*document, F.inline(F.transform(ends, run)))
-    )
+def _count_pieces(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
+    encode = tokenizer.encoder()
+    for batch in in_slices(batches):
+        pieces = pa.array(map(len, encode(batch["text"].to_pylist())), pa.int64())
+        yield pa.record_batch({"pre_token": batch["text"], GROUP_ROWS: batch[GROUP_ROWS], "pieces": pieces})
+
+
+def _sum_common(batches: Iterator[pa.RecordBatch], boundary: Boundary, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per document, the ``tokens`` of its common pre-tokens, and the frequencies of its ``rare`` ones."""
+    for batch in in_slices(batches):
+        pre_tokens, owners = boundary.cut(batch["text"])
+        coded = pre_tokens.dictionary_encode()
+        pairs, frequencies = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+        owners, codes = np.divmod(pairs, 1 << 32)
+        known = map(common.value.get, coded.dictionary.to_numpy(zero_copy_only=False), repeat(-1))
+        pieces = np.fromiter(known, np.int64)[codes]
+        is_rare = pieces < 0
+        tokens = np.bincount(owners, frequencies * pieces.clip(0), len(batch)).astype(np.int64)
+        entries = [coded.dictionary.take(codes[is_rare]).cast(batch["text"].type), pa.array(frequencies[is_rare])]
+        bounds = np.searchsorted(owners[is_rare], np.arange(len(batch) + 1)).astype(np.int32)
+        rare = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["pre_token", "frequency"]))
+        yield batch.drop_columns("text").append_column("tokens", pa.array(tokens)).append_column("rare", rare)
