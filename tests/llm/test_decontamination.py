@@ -62,8 +62,10 @@ def test_text_of_three_words_in_which_every_shingle_is_common(spark, as_if_large
 
 def test_odd_rows(spark):
     item = "One, two; THREE four_five six\nseven (eight) nine 10 Élan"
-    items = [(2, item), (2, item), (10, item.lower()), (3, "İx Ünï"), (None, "solo"), (4, None), (5, "?!"), (6, "a a a")]
-    texts = [item, item.upper(), "one two three four five six seven eight nine", "İX-Ünï ünï", "a solo a a a a", "", None]
+    items = [(2, item), (2, item), (10, item.lower()), (3, "İx Ünï")]
+    items += [(None, "solo"), (4, None), (5, "?!"), (6, "a a a"), (7, "ΟΔΟΣ straße")]
+    texts = [item, item.upper(), "one two three four five six seven eight nine"]
+    texts += ["İX-Ünï ünï", "a solo a a a a", "", None, "ΟΔΟΣ'Straße", "οδος strasse"]
     rows = [*enumerate(texts), (0, item), (1, "solo"), (None, item), (None, "a\u00a0solo \U0001f381")]
     assert_equals_brute_force(spark, rows, items, Overlap())
 

@@ -87,20 +87,13 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _candidates(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document, the windows that may occur in it and where they would start."""
-    words = F.col("words")
-    split = windows.select("window").distinct().select("window", computed_once(F.split("window", " ")).alias("words"))
-    split = split.withColumn("width", F.least(F.size(words), F.lit(overlap.shingle_words)))
-    widths = sorted(row.width for row in split.select("width").distinct().collect()) or [overlap.shingle_words]
-    own_shingles = F.coalesce(*(F.when(F.col("width") == width, _shingles(words, width)) for width in widths))
-    shingles = materialize(
-        split.select("window", F.size(words).alias("length"), F.posexplode(own_shingles).alias("offset", "shingle"))
-    )
+    split = _with_folded_words(windows.select("window", F.col("window").alias("text")).distinct())
+    width = F.least("n_words", F.lit(overlap.shingle_words))
+    widths = sorted(row[0] for row in split.select(width).distinct().collect()) or [overlap.shingle_words]
+    shingles = _shingles(split, widths).where(F.col("width") == width)
+    shingles = materialize(shingles.selectExpr("window", "n_words AS length", "position AS offset", "shingle"))
 
-    in_corpus = (
-        docs.select(_document(), computed_once(_words("text")).alias("words"))
-        .select("document", F.size(words).alias("n_words"), F.explode(F.array(*(_shingles(words, n) for n in widths))))
-        .select("document", "n_words", F.posexplode("col").alias("position", "shingle"))
-    )
+    in_corpus = _shingles(_with_folded_words(docs.select("doc_id", text_key(), "text")), widths).drop("width")
     matches = materialize(matching(in_corpus, materialize(shingles.select("shingle").distinct())))
 
     frequencies = materialize(matches.groupBy("shingle").agg(F.count("*").alias("frequency")))
@@ -116,8 +109,9 @@ def _candidates(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFr
     placed = lookup(matches, {"shingle": prefixes}).withColumn("start", F.col("position") - F.col("offset"))
     long_enough = F.col("n_words") >= F.col("length")
     inside = F.col("start").between(0, F.col("n_words") - F.col("length"))
+    document = F.struct("doc_id", "text_key").alias("document")
     listed = F.collect_set(F.struct("start", "length", "window")).alias("candidates")
-    return materialize(placed.where(long_enough & inside).groupBy("document").agg(listed))
+    return materialize(placed.where(long_enough & inside).groupBy(document).agg(listed))
 
 
 def _with_occurrences(docs: DataFrame, candidates: DataFrame, overlap: Overlap) -> DataFrame:
@@ -144,9 +138,21 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(_WORD), 0)
 
 
-def _shingles(words: Column, width: int) -> Column:
-    starts = indexes(F.size(words) - width + 1)
-    return F.transform(starts, lambda start: F.xxhash64(*(words[start + offset] for offset in range(width))))
+def _with_folded_words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words`` in upper case. That is far quicker than ``_words`` and only adds candidates."""
+    words = F.regexp_extract_all(F.upper(text_or_empty()), F.lit(_WORD_IN_ANY_CASE), 0)
+    return texts.withColumn("words", computed_once(words)).withColumn("n_words", F.size("words")).drop("text")
+
+
+def _shingles(split: DataFrame, widths: list[int]) -> DataFrame:
+    """Replace ``words`` by a row for each ``position`` and ``width`` that fit, with the hash of that ``shingle``."""
+    shifted = (F.slice("words", offset + 1, F.col("n_words")).alias(f"word{offset}") for offset in range(max(widths)))
+    placed = split.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead")).drop("words")
+    hashes = (
+        F.struct(F.lit(width).alias("width"), F.xxhash64(*(f"ahead.word{n}" for n in range(width))).alias("shingle"))
+        for width in widths
+    )
+    return placed.select("*", F.inline(F.array(*hashes))).where("position + width <= n_words").drop("ahead")
 
 
 def _stretch(words: Column, start: Column, length: Column) -> Column:
