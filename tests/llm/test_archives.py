@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+import zlib
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import with_clashing_columns
@@ -50,20 +51,19 @@ def test_odd_pages_come_back_exactly(spark, as_if_large, tmp_path):
     assert capture.response.payload.decode() == lookalike and capture.n_records == 3
 
 
-def test_the_files_are_standard_archives(spark, tmp_path):
+def test_the_files_are_standard_archives_with_a_gzip_member_per_record(spark, tmp_path):
     archived(spark, tmp_path, [(1, "http://a.example/b\r\nInjected: 1", "<p>é</p>")])
-    content = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "archives").glob("*.gz"))
-    kinds = []
-    while content:
-        head, _, content = content.partition(b"\r\n\r\n")
+    rest, kinds = b"".join(path.read_bytes() for path in (tmp_path / "archives").glob("*.warc.gz")), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        head, _, content = member.decompress(rest).partition(b"\r\n\r\n")
         version, *lines = head.decode().split("\r\n")
         headers = dict(line.split(": ") for line in lines)
         assert version == "WARC/1.1" and "WARC-Date" in headers and "Injected" not in headers
         assert re.fullmatch(r"<urn:uuid:\w{8}(-\w{4}){3}-\w{12}>", headers["WARC-Record-ID"])
-        length = int(headers["Content-Length"])
-        assert content[length : length + 4] == b"\r\n\r\n"
+        assert member.eof and content[int(headers["Content-Length"]) :] == b"\r\n\r\n"
         kinds.append(headers["WARC-Type"])
-        content = content[length + 4 :]
+        rest = member.unused_data
     assert kinds == ["request", "response", "metadata"]
 
 

@@ -1,9 +1,10 @@
 """Writing and reading web archives (WARC, ISO 28500) through Spark's own file sources.
 
 Archives can therefore lie on any file system that Spark reaches, and a task that is lost leaves no half-written
-file behind. Records end in a blank line, so they are written, and streamed back, as "lines" with that separator.
+file behind. Spark's text source passes any bytes through unchanged, which is all that is asked of it here.
 """
 
+import gzip
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
@@ -17,10 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillscore.functions.barrier import computed_once
 from tillscore.llm.columns import text_or_empty
 from tillscore.operators.joins import GROUP_ROWS, join_groups
+from tillscore.sources import files
 from tillscore.sources.scratch import materialize, temporary_tables
 
 _LINE_END = "\r\n"
 _BLANK_LINE = 2 * _LINE_END
+# The text writer ends every row with a separator. It supplies the zero that ends a gzip member's length field.
+_ROW_END = b"\0"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(
@@ -57,7 +61,7 @@ _READ_BYTES = 1 << 16
 def write_archives(
     pages: DataFrame, path: str, min_revisit_bytes: int = 100, captured_at: str = "1970-01-01T00:00:00Z"
 ) -> None:
-    """Archive ``pages`` (page_id, url, html) as gzip files in the new folder ``path``.
+    """Archive ``pages`` (page_id, url, html) in the new folder ``path``, as .warc.gz with a member per record.
 
     Each row becomes a request, a response and a metadata record; the last holds ``page-id`` and ``payload-length``.
     The payload is the html in UTF-8, empty if it is null. Of equal payloads of at least ``min_revisit_bytes``, the
@@ -65,22 +69,25 @@ def write_archives(
     an id is always a response. Control characters and spaces are left out of a URL, and a null one is empty.
     Record ids derive from the row, so reruns agree and repeated rows repeat their records. Other columns are ignored.
     """
-    payload = text_or_empty("html").cast("binary")
+    spark, payload = pages.sparkSession, text_or_empty("html").cast("binary")
     rows = pages.select(
         "page_id",
         F.regexp_replace(text_or_empty("url"), r"[\x00-\x20]", "").alias("url"),
         payload.alias("payload"),
         computed_once(F.sha2(payload, 256)).alias("digest"),
     )
-    with temporary_tables(pages.sparkSession):
+    with temporary_tables(spark):
         eligible = rows.where(F.col("page_id").isNotNull()).groupBy("digest", F.length("payload").alias("size"))
         firsts = eligible.agg(F.min("page_id").alias("first_id"), F.count("*").alias(GROUP_ROWS))
         # Short payloads are never revisited, but they are listed too, so that the join knows which of them are hot.
         shared = materialize(firsts.where(F.col(GROUP_ROWS) > 1))
         is_revisit = (F.col("size") >= min_revisit_bytes) & (F.col("page_id") > F.col("first_id"))
         joined = join_groups(rows, shared, ["digest"], ["page_id"], "left")
-        records = joined.select(_transaction(is_revisit.eqNullSafe(True), captured_at))
-        records.write.text(path, compression="gzip", lineSep=_BLANK_LINE)
+        members = F.arrow_udf(_gzip_members, "binary")(_transaction(is_revisit.eqNullSafe(True), captured_at))
+        joined.select(members.cast("string")).write.text(path, lineSep=_ROW_END.decode())
+    for name in files.list_names(spark, path):
+        if name.endswith(".txt"):
+            files.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -99,7 +106,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
 
 
 def _transaction(is_revisit: Column, captured_at: str) -> Column:
-    """The three records of a page, without the blank line that ends the last."""
+    """The bytes of a page's three records."""
     url, page_id = F.col("url"), F.col("page_id")
     response_id = _record_id("response", page_id)
 
@@ -113,7 +120,7 @@ def _transaction(is_revisit: Column, captured_at: str) -> Column:
             "Content-Type": F.lit(content_type),
             "Content-Length": F.octet_length(block),
         }
-        return F.concat(F.lit("WARC/1.1" + _LINE_END), _lines(headers), F.lit(_LINE_END), block)
+        return F.concat(F.lit("WARC/1.1" + _LINE_END), _lines(headers), F.lit(_LINE_END), block, F.lit(_BLANK_LINE))
 
     host, target = (F.regexp_extract(url, r"://([^/?#]*)/?([^#]*)", group) for group in (1, 2))
     asked = F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1" + _LINE_END), _lines({"Host": host}), F.lit(_LINE_END))
@@ -135,7 +142,16 @@ def _transaction(is_revisit: Column, captured_at: str) -> Column:
         Refers_To=F.when(is_revisit, _record_id("response", F.col("first_id"))),
     )
     request = companion("request", "application/http; msgtype=request", asked)
-    return F.concat_ws(_BLANK_LINE, request, response, companion("metadata", "application/warc-fields", facts))
+    return F.array(request, response, companion("metadata", "application/warc-fields", facts)).cast("array<binary>")
+
+
+def _gzip_members(transactions: pa.Array) -> pa.Array:
+    def row(records: list[bytes]) -> bytes:
+        members = b"".join(gzip.compress(record, compresslevel=1, mtime=0) for record in records)
+        # Only the length of a record of 16 MB or more ends in another byte; an empty member then follows it.
+        return (members if members.endswith(_ROW_END) else members + gzip.compress(b"", mtime=0))[:-1]
+
+    return pa.array([row(records.as_py()) for records in transactions], pa.binary())
 
 
 def _record_id(role: str, page_id: Column) -> Column:
