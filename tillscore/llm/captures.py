@@ -56,16 +56,13 @@ def with_capture_ids(records: DataFrame) -> DataFrame:
         grouped = pairs.toDF("record_id", "capture_id").groupBy("record_id")
         return grouped.agg(F.min("capture_id").alias("capture_id"))
 
-    def through(links: DataFrame, placed: DataFrame) -> DataFrame:
-        """Each link's first record, with the capture in which its second is placed."""
-        found = lookup(links.toDF("record_id", "named"), {"named": placed.toDF("named", "capture_id")})
-        return found.select("record_id", "capture_id").dropna()
-
-    named_by_answers = mentions(answers).select("named", "record_id")
-    naming_answers = through(mentions(companions), answers.select("record_id").distinct().select("*", "record_id"))
-    direct = materialize(smallest(named_by_answers.union(naming_answers)))
+    # These joins are of stored tables and need no particular layout afterwards, so Spark can split a hot id.
+    answer_ids = answers.select(F.col("record_id").alias("named"))
+    naming_answers = mentions(companions).join(answer_ids, "named", "semi").select("record_id", "named")
+    direct = materialize(smallest(naming_answers.union(mentions(answers).select("named", "record_id"))))
     either_way = mentions(companions).union(mentions(companions).select("named", "record_id"))
-    indirect = smallest(through(either_way, direct)).withColumnRenamed("capture_id", "indirect_id")
+    neighbours = either_way.join(direct.withColumnRenamed("record_id", "named"), "named")
+    indirect = smallest(neighbours.select("record_id", "capture_id")).withColumnRenamed("capture_id", "indirect_id")
 
     placed = companions.join(direct, "record_id", "left").join(indirect, "record_id", "left")
     orphan_id = F.coalesce(F.array_min("concurrent_to"), "record_id")
