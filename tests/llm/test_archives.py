@@ -47,8 +47,10 @@ def test_odd_pages_come_back_exactly(spark, as_if_large, tmp_path):
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     assert_same_rows(page_index(captures), expected)
     capture = captures.where("target_uri = 'http://site.example/7'").first()
-    assert (capture.request.http_line, capture.request.fields) == ("GET /7 HTTP/1.1", {"host": "site.example"})
-    assert capture.response.payload.decode() == lookalike and capture.n_records == 3
+    (request,), (metadata,) = capture.requests, capture.metadata
+    assert (request.http_line, request.fields) == ("GET /7 HTTP/1.1", {"host": "site.example"})
+    assert capture.response.payload.decode() == lookalike and metadata.fields["payload-length"] == str(len(lookalike))
+    assert captures.where("size(requests) <> 1 OR size(metadata) <> 1").count() == 0
 
 
 def test_the_files_are_standard_archives_with_a_gzip_member_per_record(spark, tmp_path):
@@ -76,16 +78,24 @@ def test_records_join_whichever_side_names_the_other_and_across_files(spark, tmp
     (tmp_path / "plain.warc").write_bytes(b"".join(plain))
 
     captures = assemble_captures(materialize(read_records(spark, str(tmp_path))))
-    parts = captures.select("target_uri", "request.record_id", "response.payload", "metadata.record_id", "n_records")
+    parts = captures.select("target_uri", "requests.record_id", "response.payload", "metadata.record_id")
     expected = [
-        ("http://a1.example/", "<q1>", b"\xff\xfe", "<m1>", 4),
-        ("http://a2.example/", "<q2>", b"", "<m2>", 3),
-        ("http://a3.example/", None, b"", None, 1),
-        ("http://m4.example/", "<q4>", None, "<m4>", 2),
+        ("http://a1.example/", ["<q1>"], b"\xff\xfe", ["<m1>", "<m9>"]),
+        ("http://a2.example/", ["<q2>"], b"", ["<m2>"]),
+        ("http://a3.example/", [], b"", []),
+        ("http://m4.example/", ["<q4>"], None, ["<m4>"]),
     ]
     assert_same_rows(parts, expected)
 
 
+def test_a_response_that_most_records_name_is_spread_over_rows_and_loses_none(spark, tmp_path):
+    notes = [record("metadata", f"m{number}", "a") for number in range(300)]
+    (tmp_path / "hot.warc").write_bytes(b"".join([record("response", "a"), *notes]))
+    rows = assemble_captures(materialize(read_records(spark, str(tmp_path))), records_per_row=50).collect()
+    assert sorted((row.part, row.response is not None) for row in rows) == [(part, part == 0) for part in range(6)]
+    assert len({each.record_id for row in rows for each in row.metadata}) == 300
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     parts = [b"junk\r\nmore junk\r\n", record("response", "a"), record("response", "b", block=b"12345", length=2)]
     parts += [record("response", "c", length="x"), record("response", "d"), record("response", "e", length=10**15)]

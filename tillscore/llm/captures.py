@@ -4,72 +4,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.operators.joins import lookup
-from tillscore.sources.scratch import materialize
+from tillscore.sources.scratch import materialize, materialize_narrow
 
 _ANSWERS = ("response", "revisit", "resource")
 _COMPANIONS = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: capture_id, target_uri, date, request, response and metadata.
+def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> DataFrame:
+    """One row per capture: capture_id, part, target_uri, date, the response, and all its requests and metadata.
 
     ``records`` is a stored table from ``read_records``; it is scanned several times. A response, revisit or resource
     record is a capture and gives it its id. Request and metadata records join it through ``WARC-Concurrent-To``,
     whichever side names the other and in whichever file they lie, directly or by way of one other such record. One
     that could join several takes the smallest id. Those that reach no response form captures with a null response.
 
-    Records that share an id count once. Of several requests or metadata records, the one with the smallest id is
-    nested and ``n_records`` counts them all, so a row stays small; ``with_capture_ids`` gives every one. Damaged
-    records, records without an id and other types of record belong to no capture. No records give no rows.
+    Nested records are in order of id. Should more than ``records_per_row`` join one capture, they are dealt over
+    rows of about that many, numbered by ``part``; the response is always in part 0. Records that share an id count
+    once. Damaged records, records without an id and other types belong to no capture. No records give no rows.
     """
+    kind = F.col("record_type")
 
-    def first(kinds: tuple[str, ...], *content: str) -> Column:
-        is_wanted = F.col("record_type").isin(*kinds)
-        order = F.when(is_wanted, F.struct("record_id", "payload_sha256", "target_uri"))
-        return F.min_by(F.when(is_wanted, F.struct("record_id", *content)), order)
+    def listed(wanted: str, *content: str) -> Column:
+        found = F.collect_list(F.when(kind == wanted, F.struct("record_id", *content)))
+        return F.array_sort(found, lambda one, other: F.when(one.record_id < other.record_id, -1).otherwise(1))
 
-    answer_first = F.struct(~F.col("record_type").isin(*_ANSWERS), "target_uri", "date")
-    stored = ["declared_digest", "payload_bytes", "payload_sha256", "payload"]
+    answers, companions = _with_capture_ids(records)
+    sizes = companions.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("record_id"), F.col("parts")), F.lit(0)).cast("int").alias("part")
+    dealt = lookup(companions, {"capture_id": materialize_narrow(sizes.where("parts > 1"))})
+
+    is_answer = kind.isin(*_ANSWERS)
+    stored = ["http_line", "fields", "declared_digest", "payload_bytes", "payload_sha256", "payload"]
+    response = F.when(is_answer, F.struct("record_id", "record_type", "refers_to", *stored))
+    leading = F.min(F.struct(~is_answer, "target_uri", "date"))
     return (
-        with_capture_ids(records)
-        .groupBy("capture_id")
+        answers.unionByName(dealt, allowMissingColumns=True)
+        .groupBy("capture_id", part)
         .agg(
-            F.min(answer_first).target_uri.alias("target_uri"),
-            F.min(answer_first).date.alias("date"),
-            first(("request",), "http_line", "fields", "payload").alias("request"),
-            first(_ANSWERS, "record_type", "refers_to", "http_line", "fields", *stored).alias("response"),
-            first(("metadata",), "fields", "payload").alias("metadata"),
-            F.count("*").alias("n_records"),
+            leading.target_uri.alias("target_uri"),
+            leading.date.alias("date"),
+            F.min_by(response, F.when(is_answer, F.struct("payload_sha256", kind))).alias("response"),
+            listed("request", "http_line", "fields", "payload").alias("requests"),
+            listed("metadata", "fields", "payload").alias("metadata"),
         )
     )
 
 
-def with_capture_ids(records: DataFrame) -> DataFrame:
-    """The records that belong to a capture, each with its ``capture_id``."""
-    sound = records.drop("capture_id").where(F.col("error").isNull() & F.col("record_id").isNotNull())
-    answers, companions = (sound.where(F.col("record_type").isin(*kinds)) for kinds in (_ANSWERS, _COMPANIONS))
-
-    def mentions(rows: DataFrame) -> DataFrame:
-        return rows.select("record_id", F.explode("concurrent_to").alias("named"))
-
-    def smallest(pairs: DataFrame) -> DataFrame:
-        grouped = pairs.toDF("record_id", "capture_id").groupBy("record_id")
-        return grouped.agg(F.min("capture_id").alias("capture_id"))
-
-    # These joins are of stored tables and need no particular layout afterwards, so Spark can split a hot id.
-    answer_ids = answers.select(F.col("record_id").alias("named"))
-    naming_answers = mentions(companions).join(answer_ids, "named", "semi").select("record_id", "named")
-    direct = materialize(smallest(naming_answers.union(mentions(answers).select("named", "record_id"))))
-    either_way = mentions(companions).union(mentions(companions).select("named", "record_id"))
-    neighbours = either_way.join(direct.withColumnRenamed("record_id", "named"), "named")
-    indirect = smallest(neighbours.select("record_id", "capture_id")).withColumnRenamed("capture_id", "indirect_id")
-
-    placed = companions.join(direct, "record_id", "left").join(indirect, "record_id", "left")
-    orphan_id = F.coalesce(F.array_min("concurrent_to"), "record_id")
-    placed = placed.withColumn("capture_id", F.coalesce("capture_id", "indirect_id", orphan_id)).drop("indirect_id")
-    return answers.withColumn("capture_id", F.col("record_id")).unionByName(placed)
-
-
 def page_index(captures: DataFrame) -> DataFrame:
     """For captures that ``write_archives`` stored: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
@@ -77,8 +57,8 @@ def page_index(captures: DataFrame) -> DataFrame:
     All three are null if that response is not among the captures.
     """
     pages = materialize(
-        captures.select(
-            F.try_element_at("metadata.fields", F.lit("page-id")).try_cast("long").alias("page_id"),
+        captures.dropna(subset="response").select(
+            F.get("metadata", 0).fields["page-id"].try_cast("long").alias("page_id"),
             "response.payload_bytes",
             F.col("response.payload_sha256").alias("payload_digest"),
             "response.record_type",
@@ -97,3 +77,29 @@ def page_index(captures: DataFrame) -> DataFrame:
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )
+
+
+def _with_capture_ids(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that are captures, and the distinct ones that accompany them, each with its ``capture_id``."""
+    sound = records.drop("capture_id").where(F.col("error").isNull() & F.col("record_id").isNotNull())
+    answers, companions = (sound.where(F.col("record_type").isin(*kinds)) for kinds in (_ANSWERS, _COMPANIONS))
+
+    def mentions(rows: DataFrame) -> DataFrame:
+        return rows.select("record_id", F.explode("concurrent_to").alias("named"))
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        grouped = pairs.toDF("record_id", "capture_id").groupBy("record_id")
+        return grouped.agg(F.min("capture_id").alias("capture_id"))
+
+    # These joins are of stored tables and need no particular layout afterwards, so Spark can split a hot id.
+    answer_ids = answers.select(F.col("record_id").alias("named"))
+    naming_answers = mentions(companions).join(answer_ids, "named", "semi").select("record_id", "named")
+    direct = materialize(smallest(naming_answers.union(mentions(answers).select("named", "record_id"))))
+    either_way = mentions(companions).union(mentions(companions).select("named", "record_id"))
+    neighbours = either_way.join(direct.withColumnRenamed("record_id", "named"), "named").drop("named")
+    indirect = materialize_narrow(smallest(neighbours)).withColumnRenamed("capture_id", "indirect_id")
+
+    distinct = companions.dropDuplicates(["record_id"])
+    placed = distinct.join(direct, "record_id", "left").join(indirect, "record_id", "left")
+    capture_id = F.coalesce("capture_id", "indirect_id", F.array_min("concurrent_to"), "record_id")
+    return answers.withColumn("capture_id", F.col("record_id")), placed.withColumn("capture_id", capture_id)
