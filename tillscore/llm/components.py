@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.operators.joins import lookup
-from tillscore.sources.scratch import materialize
+from tillscore.sources.scratch import materialize_narrow
 
 LINKS = "node long, parent long"
 
@@ -20,14 +20,14 @@ _BATCHES_AT_ONCE = 100
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked ``node`` but the smallest of each component, with that smallest as its ``parent``.
 
-    Rounds alternate between contracting the links that meet in a task and jumping from parents to grandparents,
+    Passes alternate between contracting the links that meet in a task and jumping from parents to grandparents,
     until only disjoint stars are left. Links are dealt by their larger end, so a star's centre gathers nothing.
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        links = materialize(links.repartition("node").mapInArrow(_contract, LINKS))
+        links = materialize_narrow(links.repartition("node").mapInArrow(_contract, LINKS))
         forked = (F.max("parent") > F.min("parent")).alias("forked")
-        parents = materialize(links.groupBy("node").agg(F.min("parent").alias("parent"), forked))
+        parents = materialize_narrow(links.groupBy("node").agg(F.min("parent").alias("parent"), forked))
         above = {"parent": parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))}
         if not lookup(parents, above).where(F.col("forked") | F.col("grandparent").isNotNull()).count():
             return parents.drop("forked")

@@ -24,7 +24,7 @@ from tillscore.llm.columns import indexes
 from tillscore.llm.components import LINKS, connected_components
 from tillscore.llm.shingle_sets import MINWISE_HASHES, SKETCHES, TOKEN_BYTES, TOKENS
 from tillscore.operators.joins import GROUP_ROWS, SALT, broadcast_if_small, join_groups, lookup
-from tillscore.sources.scratch import materialize, temporary_tables
+from tillscore.sources.scratch import materialize, materialize_narrow, temporary_tables
 
 # A document with more shingles than this counts as several towards the size of a leaf.
 _SHINGLES_PER_DOCUMENT = 1_000
@@ -89,7 +89,7 @@ def near_duplicate_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) ->
         classes = _labelled(sets.select("fingerprint", "doc_id", GROUP_ROWS), _components(sets, texts, join))
         classes = classes.where((F.col(GROUP_ROWS) > 1) | (F.col("label") != F.col("doc_id"))).drop("doc_id")
         rows = sketches.select("doc_id", "n_shingles", "fingerprint")
-        linked = join_groups(rows.where(takes_part), materialize(classes), ["fingerprint"], ["doc_id"], "left")
+        linked = join_groups(rows.where(takes_part), materialize_narrow(classes), ["fingerprint"], ["doc_id"], "left")
         component = F.coalesce("label", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
         every_row = linked.unionByName(rows.where(~takes_part), allowMissingColumns=True)
@@ -111,13 +111,27 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFram
     groups = leaves if crowds is None else leaves.unionByName(_random_blocks(crowds, join))
     suspects = _suspects(groups.withColumn("label", F.col("doc_id")), join)
     wanted = suspects.select("doc_id") if crowds is None else suspects.select("doc_id").union(crowds.select("doc_id"))
-    texts = materialize(texts.join(broadcast_if_small(materialize(wanted.distinct())), "doc_id", "semi").distinct())
+    wanted = broadcast_if_small(materialize_narrow(wanted.distinct()))
+    texts = materialize(texts.join(wanted, "doc_id", "semi").distinct())
     components = connected_components(_confirm(suspects, texts, join))
-    if crowds is None:
-        return components
-    stragglers = _suspects(_straggler_tiles(materialize(_labelled(crowds, components)), join), join)
-    late_links = materialize(_confirm(stragglers, texts, join))
-    return components if late_links.isEmpty() else connected_components(components.union(late_links))
+    return components if crowds is None else _with_stragglers(components, crowds, texts, join)
+
+
+def _with_stragglers(
+    components: DataFrame, crowds: DataFrame, texts: DataFrame, join: ChosenPath, final: bool = False
+) -> DataFrame:
+    """Add the links of the members that are outside their crowd's largest component.
+
+    Where those are the majority, they may all be edits of one original that only its own blocks have met. They then
+    meet the largest component first, and only those who are still outside it afterwards meet each other.
+    """
+    members = materialize_narrow(_labelled(crowds, components))
+    layout = materialize_narrow(_block_layout(members, join))
+    final = final or layout.where("open_blocks > settled_blocks").isEmpty()
+    links = materialize_narrow(_confirm(_suspects(_straggler_tiles(members, layout, final), join), texts, join))
+    if not links.isEmpty():
+        components = connected_components(components.union(links))
+    return components if final else _with_stragglers(components, crowds, texts, join, final=True)
 
 
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame | None]:
@@ -130,7 +144,7 @@ def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame
     is_large = F.col("load") > join.leaf_size
     leaves, crowds = [], []
     while True:
-        members = materialize(members.withColumn("tokens", F.when(is_large, F.col("tokens"))))
+        members = materialize_narrow(members.withColumn("tokens", F.when(is_large, F.col("tokens"))))
         leaves.append(members.where(~is_large).select(F.col("node").alias("group"), *_MEMBER))
         verdicts = _crowd_verdicts(members.where(is_large), join)
         kinds = {row.is_crowd for row in verdicts.select("is_crowd").distinct().collect()}
@@ -141,7 +155,8 @@ def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame
         if False not in kinds:
             break
         members = _in_shared_nodes(_branch(large.where("NOT is_crowd"), _chosen_coordinates(join)))
-    return reduce(DataFrame.union, leaves), materialize(reduce(DataFrame.union, crowds).distinct()) if crowds else None
+    in_crowds = materialize_narrow(reduce(DataFrame.union, crowds).distinct()) if crowds else None
+    return reduce(DataFrame.union, leaves), in_crowds
 
 
 def _branch(members: DataFrame, coordinates: Column) -> DataFrame:
@@ -166,7 +181,8 @@ def _in_shared_nodes(members: DataFrame) -> DataFrame:
     nodes = members.groupBy("node").agg(
         F.count("*").alias(GROUP_ROWS), F.sum(_load()).alias("load"), F.min("doc_id").alias("first_id")
     )
-    return join_groups(members, materialize(nodes.where(F.col(GROUP_ROWS) > 1)), ["node"], ["doc_id"]).drop(SALT)
+    shared = materialize_narrow(nodes.where(F.col(GROUP_ROWS) > 1))
+    return join_groups(members, shared, ["node"], ["doc_id"]).drop(SALT)
 
 
 def _crowd_verdicts(large: DataFrame, join: ChosenPath) -> DataFrame:
@@ -176,31 +192,35 @@ def _crowd_verdicts(large: DataFrame, join: ChosenPath) -> DataFrame:
     probes = probed.agg(F.collect_set(F.struct("doc_id", "sketch")).alias("probe"))
     similarity = F.arrow_udf(shingle_sets.mean_similarities, "double")("probe.sketch")
     exhausted = (F.size("probe") == 1) | (F.size("path") + join.branches > TOKENS)
-    return materialize(probes.select("node", (exhausted | (join.branches * similarity >= 1)).alias("is_crowd")))
+    return materialize_narrow(probes.select("node", (exhausted | (join.branches * similarity >= 1)).alias("is_crowd")))
 
 
 def _random_blocks(crowds: DataFrame, join: ChosenPath) -> DataFrame:
     """Deal each crowd into leaf-sized groups twice over, so that the groups of one deal bridge those of the other."""
-    sizes = materialize(crowds.groupBy("crowd").agg(F.ceil(F.sum(_load()) / join.leaf_size).alias("blocks")))
+    sizes = materialize_narrow(crowds.groupBy("crowd").agg(F.ceil(F.sum(_load()) / join.leaf_size).alias("blocks")))
     dealt = lookup(crowds, {"crowd": sizes}).withColumn("deal", F.explode(indexes(F.lit(2))))
     block = F.pmod(F.xxhash64("crowd", "deal", "doc_id"), F.col("blocks"))
     return dealt.select(F.xxhash64("crowd", "deal", block).alias("group"), *_MEMBER)
 
 
-def _straggler_tiles(crowds: DataFrame, join: ChosenPath) -> DataFrame:
-    """Groups in which each member outside a crowd's largest component meets every other member of the crowd."""
-    components = crowds.groupBy("crowd", "label").agg(F.sum(_load()).alias("load"))
-    block_size = join.leaf_size / 2
-    layout = components.groupBy("crowd").agg(
+def _block_layout(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Per crowd: its largest component, and how many half leaves the members outside and inside it fill."""
+    components, block_size = members.groupBy("crowd", "label").agg(F.sum(_load()).alias("load")), join.leaf_size / 2
+    return components.groupBy("crowd").agg(
         F.max(F.struct("load", "label")).label.alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / block_size).alias("open_blocks"),
         F.ceil(F.max("load") / block_size).alias("settled_blocks"),
     )
-    members = lookup(crowds, {"crowd": materialize(layout)}).where(F.col("open_blocks") > 0)
+
+
+def _straggler_tiles(members: DataFrame, layout: DataFrame, with_each_other: bool) -> DataFrame:
+    """Groups of two blocks: every open block with every settled one and, if asked, with every open one."""
+    members = lookup(members, {"crowd": layout}).where(F.col("open_blocks") > 0)
     open_blocks, settled_blocks, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("doc_id")
     is_open = F.col("label") != F.col("largest")
     block = F.when(is_open, F.pmod(draw, open_blocks)).otherwise(open_blocks + F.pmod(draw, settled_blocks))
-    partners = indexes(F.when(is_open, open_blocks + settled_blocks).otherwise(open_blocks))
+    of_open = F.sequence(F.lit(0) if with_each_other else open_blocks, open_blocks + settled_blocks - 1)
+    partners = F.when(is_open, of_open).otherwise(indexes(open_blocks))
     tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
     return members.withColumn("partner", F.explode(partners)).select(tile.alias("group"), "label", *_MEMBER)
 
@@ -211,7 +231,7 @@ def _suspects(members: DataFrame, join: ChosenPath) -> DataFrame:
     groups = members.groupBy("group").agg(F.collect_list(F.struct("label", *_MEMBER)).alias("members"))
     found = groups.select("members").mapInArrow(compare, "suspects array<long>").distinct()
     named = found.withColumn("group", F.xxhash64("suspects"))
-    return materialize(named.select("group", F.explode("suspects").alias("doc_id")))
+    return materialize_narrow(named.select("group", F.explode("suspects").alias("doc_id")))
 
 
 def _confirm(suspects: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
