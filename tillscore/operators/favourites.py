@@ -24,11 +24,10 @@ class Favourites:
     levels: dict[str, list] | None
 
     @classmethod
-    def of(cls, key: str, seen: DataFrame, columns: Sequence[str]) -> "Favourites":
-        """Look up the levels of the columns in a table that has them all."""
+    def of(cls, key: str, combinations: DataFrame, columns: Sequence[str]) -> "Favourites":
+        """Look up the levels of the columns in a table of their combinations."""
         if not (columns := list(columns)):
             return cls(key, [], {})
-        combinations = seen.select(*columns).distinct()
         found = combinations.groupingSets([[name] for name in columns], *columns).count().take(MAX_COUNTERS + 1)
         if len(found) > MAX_COUNTERS:
             return cls(key, columns, None)

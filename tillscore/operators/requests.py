@@ -61,8 +61,13 @@ def rejections(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
 def request_inputs(requests: DataFrame, signature: Sequence[str]) -> DataFrame:
     """The requests with their ``error`` and, meaningful where there is none, a column per signature feature."""
     own = [*(name for name in requests.columns if name != "body"), "error"]
-    values = [F.col("features")[name] for name in signature]
-    return check_requests(requests, signature).select(*own, *values).toDF(*own, *signature)
+    expected = F.lit(sorted(signature)).cast("array<string>")
+    # Keys come sorted, so nearly every request already has its values in this order.
+    by_name = F.transform(expected, lambda name: F.col("features")[name])
+    in_order = F.when(F.map_keys("features") == expected, F.map_values("features")).otherwise(by_name)
+    checked = check_requests(requests, signature).withColumn("features", computed_once(in_order))
+    values = [F.expr(f"get(features, {place})") for place in range(len(signature))]
+    return checked.select(*own, *values).toDF(*own, *sorted(signature))
 
 
 def with_request_probability(requests: DataFrame, model: Classifier) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from tillscore.functions.barrier import computed_once
 from tillscore.functions.csv_records import NULL_TEXTS, null_if_missing, record_fields, typed_field_sql
 from tillscore.functions.names import column_sql, plain_name, with_plain_names
 from tillscore.operators.ingest import field_types
-from tillscore.session import session_settings
+from tillscore.session import concurrently, session_settings
 from tillscore.sources import commits, files
 from tillscore.sources.outputs import replace_output
 
@@ -41,16 +42,15 @@ def write_csv(table: DataFrame, path: str, attach: Callable[[str], None] | None
     rows, spark = with_plain_names(table).selectExpr(*blanked).toDF(*table.columns), table.sparkSession
     has_text = any(isinstance(field.dataType, StringType) for field in table.schema)
 
-    def write(folder: str) -> None:
+    def write_rows(folder: str) -> None:
         with session_settings(spark, _CASE_SENSITIVE if _clash(table.columns) else {}):
-            rows.write.options(**_RFC_4180).csv(folder, header=True)
+            rows.write.options(**_RFC_4180).csv(folder, mode="append", header=True)
         multi_line = "\n" in "".join(table.columns) or (has_text and _records_span_lines(spark, folder))
         layout = {"schema": table.schema.jsonValue(), "multi_line": multi_line}
         files.write_json(spark, f"{folder}/{SCHEMA_FILE}", layout)
-        if attach:
-            attach(folder)
 
-    replace_output(spark, path, write)
+    writers = [write_rows, attach] if attach else [write_rows]
+    replace_output(spark, path, lambda folder: concurrently(spark, *(partial(write, folder) for write in writers)))
 
 
 def read_csv(
