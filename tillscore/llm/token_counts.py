@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillscore.errors import UnusableDataError
-from tillscore.llm.batches import in_slices
+from tillscore.llm.batches import in_slices, prefer_small_batches
 from tillscore.llm.columns import indexes, text_key, text_or_empty
 from tillscore.operators.joins import GROUP_ROWS, broadcast_budget, join_groups
 from tillscore.sources.scratch import materialize, temporary_tables
@@ -32,8 +32,8 @@ from tillscore.sources.scratch import materialize, temporary_tables
 _DOCUMENT = ["doc_id", "text_key"]
 _PARTLY_COUNTED = "text_key int, n_bytes int, tokens long, rare array<struct<pre_token: string, frequency: long>>"
 _PROBE = " It's one of the best,  isn't it?!\n\nYes: e.g. 3.14; naïve\tcafé... www.example.com  "
-# What an entry of the broadcast table takes besides its text.
-_ENTRY_BYTES = 80
+# What an entry of the broadcast dictionary takes in a Python worker, besides its text.
+_ENTRY_BYTES = 160
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, boundary: Boundary | None
     A null text is empty. Repeated rows and rows without an id are each counted. An empty table gives no rows, and
     other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     tokenizer = TokenizerFile.read(tokenizer_path)
     boundary = boundary or _finest_boundary(tokenizer)
     text = F.concat(F.lit(tokenizer.prefix), F.make_valid_utf8(text_or_empty())).alias("text")
