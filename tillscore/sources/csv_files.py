@@ -74,7 +74,7 @@ def read_csv(
         layout = files.read_json(spark, f"{path}/{SCHEMA_FILE}", "the CSV schema")
         schema = StructType.fromJson(layout["schema"])
         # Spark reads a field that equals nullValue as null. No text here does, so "" stays the empty string.
-        return _scan(spark, path, schema, multiLine=layout["multi_line"], lineSep="\n", nullValue="￿")
+        return _scan(spark, path, schema, multiLine=layout["multi_line"], lineSep="\n", nullValue="\uffff")
 
     names = csv_header(spark, path)
     as_text = StructType([StructField(name, StringType()) for name in names])
