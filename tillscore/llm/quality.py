@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
+from tillscore.llm.batches import prefer_small_batches
 from tillscore.llm.columns import text_or_empty, whole_row
 from tillscore.sources.scratch import materialize, temporary_tables
 
@@ -86,6 +87,7 @@ class CompressionClassifier:
         return self._scored(docs).where(F.col("score") >= threshold).select("row.*")
 
     def _scored(self, docs: DataFrame) -> DataFrame:
+        prefer_small_batches(docs.sparkSession)
         probability = 1 / (1 + F.exp(-(self.slope * self._advantage() + self.intercept)))
         sized = docs.select(whole_row(), *self._sizes())
         return sized.select("row", F.when(F.col("n_bytes") > 0, probability).otherwise(0.0).alias("score"))

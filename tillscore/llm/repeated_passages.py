@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscore.llm.batches import hashed_words, in_slices, odd_multipliers, pack_rows, run_hashes, unpack_rows
+from tillscore.llm.batches import (
+    hashed_words,
+    in_slices,
+    odd_multipliers,
+    pack_rows,
+    prefer_small_batches,
+    run_hashes,
+    unpack_rows,
+)
 from tillscore.llm.columns import text_key, whole_row
 from tillscore.operators.joins import GROUP_ROWS, SALT, broadcast_if_small, join_groups
 from tillscore.sources.scratch import materialize, temporary_tables
@@ -80,6 +88,7 @@ def without_repeated_passages(docs: DataFrame, passages: Passages = Passages())
 
 
 def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     keyed = docs.select(whole_row(), F.col("doc_id").cast("long"), text_key())
     with temporary_tables(docs.sparkSession) as keep:
         spans = keep(_copied_spans(keyed.select(*_DOCUMENT, "row.text").dropna(), passages))
