@@ -81,6 +81,13 @@ def test_very_long_texts_count_to_their_end(spark):
     assert_same_rows(clean, docs.where("doc_id > 1"))
 
 
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(3, 5)], ids=str)
+def test_a_passage_is_found_wherever_it_lies_around_the_edge_of_a_block(spark, overlap):
+    item = prose("item", 11)
+    rows = [(lead, f"{prose(lead, lead)} {item} {prose(-lead, lead % 3)}") for lead in (0, 1, *range(243, 259))]
+    assert_equals_brute_force(spark, rows, [(1, item), (2, item.split()[-1])], overlap)
+
+
 def test_empty_tables(spark):
     assert_equals_brute_force(spark, [], [(1, "a")], Overlap())
     assert_equals_brute_force(spark, [(1, "a")], [], Overlap())

@@ -5,6 +5,9 @@ stretch of a document that holds the required share of that set must hold one of
 its prefix, and for whole containment the very rarest. So only prefixes are joined to the corpus; a match fixes
 where the window would lie, bounds on length and position discard it cheaply, and the rest is checked word by word.
 
+A match carries the few words around it, so it is checked without fetching its document again. The corpus is only
+scanned; what is stored and shuffled are the matches and a narrow row per document.
+
 Words are runs of digits, letters a to z (A to Z count as those) and characters outside ASCII.
 """
 
@@ -15,11 +18,16 @@ from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
 from tillscore.llm.columns import ascii_lower, indexes, text_key, text_or_empty, whole_row
-from tillscore.operators.joins import broadcast_if_small, lookup, matching
+from tillscore.operators.joins import broadcast_budget, broadcast_if_small, lookup
 from tillscore.sources.scratch import materialize, temporary_tables
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Texts are shingled in blocks of this many words, so that no row per shingle holds a long text.
+_BLOCK_WORDS = 256
+# The Bloom filter is a table of 64-bit slots. A shingle sets a few bits of one, and a broadcast row takes these bytes.
+_SLOTS_PER_SHINGLE = 2
+_BITS_PER_SHINGLE = 4
+_SLOT_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,16 @@ class Overlap:
     shingle_words: int = 5
     min_containment: float = 1.0
 
+    @property
+    def margin(self) -> int:
+        """The most words of a window that can precede one of its shingles."""
+        return max(self.window_words - self.shingle_words, 0)
+
+    @property
+    def context_words(self) -> int:
+        """The length of the stretch that holds every window around a shingle."""
+        return self.margin + self.window_words
+
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_hit, spans and item_ids.
@@ -48,15 +66,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     """
     with temporary_tables(docs.sparkSession) as keep:
         windows = _windows(benchmark, overlap)
-        n_words = F.regexp_count(text_or_empty("row.text"), F.lit(_WORD_IN_ANY_CASE)).cast("long")
-        verified = _with_occurrences(docs.select("doc_id", "text"), _candidates(docs, windows, overlap), overlap)
-        verified = materialize(verified.select("document", n_words.alias("n_words"), "occurrences"))
-
-        found = verified.select("document", F.explode(F.array_distinct("occurrences.window")).alias("window"))
-        items = lookup(found, {"window": windows}).groupBy("document").agg(F.collect_set("item_id").alias("item_ids"))
-        covered = F.transform("occurrences", lambda each: F.sequence(each.start, each.start + each.length - 1))
-        hit = computed_once(F.sort_array(F.array_distinct(F.flatten(covered)))).alias("hit")
-        report = verified.select("document", "n_words", hit).join(items, "document", "left")
+        found = lookup(_occurrences(docs, windows, overlap), {"window": windows})
+        stretches = F.collect_set(F.struct("start", "length"))
+        covered = F.transform(stretches, lambda each: F.sequence(each.start, each.start + each.length - 1))
+        hits = found.groupBy("document").agg(
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"), F.collect_set("item_id").alias("item_ids")
+        )
+        n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("n_words")
+        report = docs.select(_document(), n_words).join(hits.hint("merge"), "document", "left")
+        report = report.withColumn("hit", F.coalesce("hit", F.array()))
         return keep(
             report.select(
                 "document.doc_id",
@@ -71,8 +89,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which ``contamination`` finds no hit."""
     with temporary_tables(docs.sparkSession) as keep:
-        candidates = keep(_candidates(docs, _windows(benchmark, overlap), overlap))
-    return _with_occurrences(docs, candidates, overlap).where(F.size("occurrences") == 0).select("row.*")
+        contaminated = keep(_occurrences(docs, _windows(benchmark, overlap), overlap).select("document").distinct())
+    keyed = docs.select(whole_row(), _document())
+    return keyed.join(broadcast_if_small(contaminated), "document", "anti").select("row.*")
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -80,79 +99,103 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     words = F.col("words")
     length = F.least(F.size(words), F.lit(overlap.window_words))
     every_window = F.transform(indexes(F.size(words) - length + 1), lambda start: _stretch(words, start, length))
-    items = benchmark.select("item_id", computed_once(_words("text")).alias("words")).where(F.size(words) > 0)
+    items = benchmark.select("item_id", _words(ascii_lower(text_or_empty())).alias("words")).where(F.size(words) > 0)
     listed = items.select("item_id", F.explode(every_window).alias("window"))
     return materialize(listed.select("item_id", F.array_join("window", " ").alias("window")).distinct())
 
 
-def _candidates(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """Per document, the windows that may occur in it and where they would start."""
-    split = _with_folded_words(windows.select("window", F.col("window").alias("text")).distinct())
-    width = F.least("n_words", F.lit(overlap.shingle_words))
-    widths = sorted(row[0] for row in split.select(width).distinct().collect()) or [overlap.shingle_words]
-    shingles = _shingles(split, widths).where(F.col("width") == width)
+def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """A stored table of ``document``, ``window``, and the ``start`` and ``length`` of the stretch where it occurs."""
+    distinct = windows.select("window", F.col("window").alias("text")).distinct()
+    width = F.least(F.size(F.split("window", " ")), F.lit(overlap.shingle_words))
+    widths = sorted(row[0] for row in windows.select(width).distinct().collect()) or [1]
+    shingles = _shingles(distinct, widths, overlap).where(F.col("width") == width)
     shingles = materialize(shingles.selectExpr("window", "n_words AS length", "position AS offset", "shingle"))
 
-    in_corpus = _shingles(_with_folded_words(docs.select("doc_id", text_key(), "text")), widths).drop("width")
-    matches = materialize(matching(in_corpus, materialize(shingles.select("shingle").distinct())))
+    in_corpus = _probably_among(_shingles(docs.select(_document(), "text"), widths, overlap), shingles)
+    context = F.slice("block", F.col("position") % _BLOCK_WORDS + 1, overlap.context_words).alias("context")
+    matches = materialize(in_corpus.select("document", "n_words", "position", "shingle", context))
 
-    frequencies = materialize(matches.groupBy("shingle").agg(F.count("*").alias("frequency")))
+    placed = lookup(matches, {"shingle": _prefixes(shingles, matches, overlap)})
+    placed = placed.withColumn("start", F.col("position") - F.col("offset"))
+    long_enough = F.col("n_words") >= F.col("length")
+    inside = F.col("start").between(0, F.col("n_words") - F.col("length"))
+    verified = placed.where(long_enough & inside).where(_holds_window(overlap))
+    return materialize(verified.select("document", "window", "start", "length"))
+
+
+def _prefixes(shingles: DataFrame, matches: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each window's rarest shingles in the corpus, as many as leave too few others for an occurrence."""
+    counts = matches.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = materialize(counts.join(shingles.select("shingle").distinct(), "shingle", "semi"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     size, required = _set_sizes(F.col("length"), overlap)
-    prefixes = materialize(
+    return materialize(
         lookup(shingles, {"shingle": frequencies})
         .withColumn("place", F.row_number().over(rarest_first))
         .where((F.col("place") <= size - required + 1) & F.col("frequency").isNotNull())
         .select("shingle", "window", "length", "offset")
     )
 
-    placed = lookup(matches, {"shingle": prefixes}).withColumn("start", F.col("position") - F.col("offset"))
-    long_enough = F.col("n_words") >= F.col("length")
-    inside = F.col("start").between(0, F.col("n_words") - F.col("length"))
-    document = F.struct("doc_id", "text_key").alias("document")
-    listed = F.collect_set(F.struct("start", "length", "window")).alias("candidates")
-    return materialize(placed.where(long_enough & inside).groupBy(document).agg(listed))
 
+def _holds_window(overlap: Overlap) -> Column:
+    """Whether a match's ``context`` has enough of the ``window`` in the place that the shingle's ``offset`` fixes."""
+    stretch = F.slice("context", overlap.margin - F.col("offset") + 1, F.col("length"))
+    there = ascii_lower(F.array_join(stretch, " "))
+    if overlap.min_containment >= 1:
+        return there == F.col("window")
+    size, required = _set_sizes(F.col("length"), overlap)
+    agrees = F.zip_with(F.split(there, " "), F.split("window", " "), lambda word, wanted: word == wanted)
+    shared = F.filter(indexes(size), lambda at: F.array_min(F.slice(agrees, at + 1, F.col("length") - size + 1)))
+    return F.size(shared) >= required
 
-def _with_occurrences(docs: DataFrame, candidates: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each input ``row`` with the ``occurrences`` among its candidates, verified on the words themselves."""
 
-    def occurs(candidate: Column) -> Column:
-        size, required = _set_sizes(candidate.length, overlap)
-        there, wanted = _stretch(F.col("words"), candidate.start, candidate.length), F.split(candidate.window, " ")
-        width = candidate.length - size + 1
-        shared = F.filter(indexes(size), lambda at: F.slice(there, at + 1, width) == F.slice(wanted, at + 1, width))
-        return (there == wanted) | ((required < size) & (F.size(shared) >= required))
+def _probably_among(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """All rows whose ``shingle`` is among the stored ones, and a few others.
 
-    joined = docs.select(whole_row(), _document()).join(broadcast_if_small(candidates), "document", "left")
-    words = computed_once(F.when(F.col("candidates").isNotNull(), _words("row.text")))
-    occurrences = F.coalesce(F.filter("candidates", occurs), F.array())
-    return joined.select("*", words.alias("words")).select("row", "document", occurrences.alias("occurrences"))
+    The Bloom filter never outgrows the broadcast budget; a benchmark too large for it lets more of the others pass.
+    """
+    room = broadcast_budget(rows.sparkSession) // _SLOT_BYTES
+    slots = max(min(_SLOTS_PER_SHINGLE * shingles.count(), room), 1)
+    slot = F.pmod(F.shiftright("shingle", 6 * _BITS_PER_SHINGLE), F.lit(slots))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {6 * n}) & 63))" for n in range(_BITS_PER_SHINGLE)))
+    bloom = F.broadcast(shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits")))
+    return rows.join(bloom, (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
 
 
 def _document() -> Column:
     return F.struct("doc_id", text_key()).alias("document")
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(_WORD), 0)
+def _words(text: Column) -> Column:
+    return computed_once(F.regexp_extract_all(text, F.lit(_WORD), 0))
 
 
-def _with_folded_words(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` in upper case. That is far quicker than ``_words`` and only adds candidates."""
-    words = F.regexp_extract_all(F.upper(text_or_empty()), F.lit(_WORD_IN_ANY_CASE), 0)
-    return texts.withColumn("words", computed_once(words)).withColumn("n_words", F.size("words")).drop("text")
+def _blocks(texts: DataFrame, overlap: Overlap) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and a row per ``block``: its words with their contexts, null beyond the text."""
 
+    def block(number: Column) -> Column:
+        first = number * _BLOCK_WORDS
+        own_words = F.least(F.col("n_words") - first, F.lit(_BLOCK_WORDS))
+        return _stretch(F.col("words"), first - overlap.margin, own_words + overlap.context_words - 1)
 
-def _shingles(split: DataFrame, widths: list[int]) -> DataFrame:
-    """Replace ``words`` by a row for each ``position`` and ``width`` that fit, with the hash of that ``shingle``."""
-    shifted = (F.slice("words", offset + 1, F.col("n_words")).alias(f"word{offset}") for offset in range(max(widths)))
-    placed = split.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead")).drop("words")
-    hashes = (
-        F.struct(F.lit(width).alias("width"), F.xxhash64(*(f"ahead.word{n}" for n in range(width))).alias("shingle"))
-        for width in widths
-    )
-    return placed.select("*", F.inline(F.array(*hashes))).where("position + width <= n_words").drop("ahead")
+    split = texts.withColumn("words", _words(text_or_empty())).withColumn("n_words", F.size("words"))
+    blocks = F.transform(indexes(F.ceil(F.col("n_words") / _BLOCK_WORDS).cast("int")), block)
+    return split.select("*", F.posexplode(blocks).alias("number", "block")).drop("text", "words")
+
+
+def _shingles(texts: DataFrame, widths: list[int], overlap: Overlap) -> DataFrame:
+    """A row of ``_blocks`` for each ``position`` and ``width`` that fit, with the hash of that ``shingle``.
+
+    Words are hashed in upper case, which is far quicker than ``ascii_lower`` and only adds candidates.
+    """
+    codes = computed_once(F.transform("block", lambda word: F.xxhash64(F.upper(word))))
+    own_places = F.explode(F.sequence(F.lit(0), F.size("block") - overlap.context_words))
+    placed = _blocks(texts, overlap).withColumn("codes", codes).withColumn("place", own_places)
+    ahead = [F.get("codes", F.col("place") + (overlap.margin + step)) for step in range(max(widths))]
+    hashes = (F.struct(F.lit(width).alias("width"), F.xxhash64(*ahead[:width]).alias("shingle")) for width in widths)
+    position = (F.col("number") * _BLOCK_WORDS + F.col("place")).alias("position")
+    return placed.select("*", position, F.inline(F.array(*hashes))).where("position + width <= n_words")
 
 
 def _stretch(words: Column, start: Column, length: Column) -> Column:
