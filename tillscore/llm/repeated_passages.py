@@ -9,6 +9,8 @@ the smallest hash starts. That depends on the window's content alone, so equal w
    a window, the later document's window is a copy.
 4. The first of each run of equal neighbours may have an equal further away, in another bucket or behind suffixes
    with other words on the left. Those few windows are matched by hash, so no copy is missed.
+
+Only texts that share a seed or lose words are shuffled; a Bloom filter of bounded size lets the others pass by.
 """
 
 import re
@@ -30,8 +32,9 @@ from tillscore.llm.batches import (
     run_hashes,
     unpack_rows,
 )
+from tillscore.llm.bloom import join_few
 from tillscore.llm.columns import text_key, whole_row
-from tillscore.operators.joins import GROUP_ROWS, SALT, broadcast_if_small, join_groups
+from tillscore.operators.joins import GROUP_ROWS, SALT, join_groups
 from tillscore.sources.scratch import materialize, temporary_tables
 
 _DOCUMENT = ["doc_id", "text_key"]
@@ -92,7 +95,7 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
     keyed = docs.select(whole_row(), F.col("doc_id").cast("long"), text_key())
     with temporary_tables(docs.sparkSession) as keep:
         spans = keep(_copied_spans(keyed.select(*_DOCUMENT, "row.text").dropna(), passages))
-    joined = keyed.join(broadcast_if_small(spans), _DOCUMENT, "left")
+    joined = join_few(keyed, spans, _DOCUMENT, "left")
     left_over = F.arrow_udf(_cut, "string")(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
     return joined.withColumns({"text": F.coalesce(left_over, "row.text"), "spans": F.coalesce("spans", F.array())})
 
@@ -101,7 +104,8 @@ def _copied_spans(texts: DataFrame, passages: Passages) -> DataFrame:
     suffixes = materialize(texts.mapInArrow(partial(_sparse_suffixes, passages=passages), _SUFFIXES))
     repeated = _in_several_documents(suffixes, ["seed"], "position", passages)
     wanted = repeated.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("position", SALT, GROUP_ROWS)).alias("wanted"))
-    contexts = texts.join(wanted, _DOCUMENT).mapInArrow(partial(_contexts, passages=passages), _CONTEXTS)
+    sharing = join_few(texts, materialize(wanted), _DOCUMENT)
+    contexts = sharing.mapInArrow(partial(_contexts, passages=passages), _CONTEXTS)
     suffix_array = contexts.repartition("seed", "bucket").sortWithinPartitions("seed", "after", "before")
     findings = materialize(suffix_array.mapInArrow(partial(_compare_neighbours, passages=passages), _FINDINGS))
 
