@@ -5,12 +5,15 @@ import hashlib
 import re
 import zlib
 
+from pyspark.sql import SparkSession
+
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 from tests.samples import frame
 from tillscore.llm.captures import assemble_captures, page_index
 from tillscore.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from tillscore.llm.warc_files import read_records, write_archives
+from tillscore.session import session_settings
 from tillscore.sources.scratch import materialize
 
 
@@ -105,5 +108,15 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert_same_rows(found, [(*entry, None) for entry in sound.items()])
 
 
+def test_a_plain_archive_larger_than_a_partition_is_streamed_in_one_piece(spark, tmp_path):
+    blocks = {f"a{n}": b"\r\n\r\n" + record("response", "inside") * n + b"\r\n\r" * (n % 3) for n in range(120)}
+    (tmp_path / "large.warc").write_bytes(b"".join(record("response", name, block=blocks[name]) for name in blocks))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = read_records(spark, str(tmp_path)).select("record_id", "payload", "error")
+        assert_same_rows(found, [(f"<{name}>", block, None) for name, block in blocks.items()])
+        for session in (SparkSession.getActiveSession(), SparkSession.builder.getOrCreate(), found.sparkSession):
+            assert session.conf.get("spark.sql.files.maxPartitionBytes") == "10000"
+
+
 def test_an_empty_table(spark, tmp_path):
     assert page_index(assemble_captures(archived(spark, tmp_path, []))).collect() == []

@@ -56,6 +56,8 @@ _HEADERS = {
 }
 _BATCH_BYTES = 8 << 20
 _READ_BYTES = 1 << 16
+# No archive is this large.
+_UNSPLIT_SIZE = "1t"
 
 
 def write_archives(
@@ -96,13 +98,26 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
     ``fields`` holds the HTTP headers, or the content of a ``warc-fields`` block, under lower-case names; the last of
     a name counts. The payload is what follows the HTTP headers, as stored, or else the block. Its size and SHA-256
     are measured even if ``with_payload`` is off. Damaged bytes give a row with an ``error``, and reading resumes at
-    the next record. A ``.gz`` file, of one member or many, is streamed by one task; any other is read whole.
+    the next record. Each file, plain or ``.gz`` of one member or many, is streamed by one task and never held whole.
     """
-    is_compressed = F.col("_metadata.file_name").endswith(".gz")
     file, content = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("content")
-    streamed = spark.read.text(path, lineSep=_BLANK_LINE).where(is_compressed).select(file, content)
-    whole = spark.read.text(path, wholetext=True).where(~is_compressed).select(file, content)
-    return streamed.union(whole).mapInArrow(lambda batches: _parse(batches, with_payload), from_arrow_schema(_RECORD))
+    is_compressed = F.col("_metadata.file_name").endswith(".gz")
+    compressed = spark.read.text(path, lineSep=_BLANK_LINE).where(is_compressed).select(file, content)
+    plain = _read_unsplit(spark, path).where(~is_compressed).select(file, content)
+    return compressed.union(plain).mapInArrow(lambda batches: _parse(batches, with_payload), from_arrow_schema(_RECORD))
+
+
+def _read_unsplit(spark: SparkSession, path: str) -> DataFrame:
+    """Files cut at blank lines, each in a task of its own, since only a record's length tells where the next starts.
+
+    A scan takes its split size from the session that made it, so the caller's settings need not change.
+    """
+    session = spark._jsparkSession.newSession()
+    sizes = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), _UNSPLIT_SIZE)
+    for name, value in (spark.conf.getAll | sizes).items():
+        if session.conf().get(name, None) != value:
+            session.conf().set(name, value)
+    return DataFrame(session.read().option("lineSep", _BLANK_LINE).text(path), spark)
 
 
 def _transaction(is_revisit: Column, captured_at: str) -> Column:
