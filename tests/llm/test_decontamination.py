@@ -88,6 +88,12 @@ def test_a_passage_is_found_wherever_it_lies_around_the_edge_of_a_block(spark, o
     assert_equals_brute_force(spark, rows, [(1, item), (2, item.split()[-1])], overlap)
 
 
+def test_rows_are_dropped_by_their_own_text_when_the_hits_are_too_many_to_broadcast(spark, as_if_large):
+    clean = [(1, "clean"), (1, "clean"), (None, "clean"), (2, None)]
+    docs = documents(spark, [*clean, (1, "a leak"), (None, "a leak"), (3, "Leak!")])
+    assert_same_rows(without_contaminated(docs, benchmark(spark, [(1, "leak")])), documents(spark, clean))
+
+
 def test_empty_tables(spark):
     assert_equals_brute_force(spark, [], [(1, "a")], Overlap())
     assert_equals_brute_force(spark, [(1, "a")], [], Overlap())

@@ -67,7 +67,10 @@ def test_odd_rows(spark, as_if_large):
     assert_same_rows(found, [*brute_force(rows, join), (None, 1, None, True)])
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_row_of_each_group_stays_with_its_columns(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("as_if_large")
     text = prose(0, 200)
     staying = [(1, text, "first"), (3, None, None), (4, None, None), (None, text, "no id")]
     docs = documents(spark, [*staying, (1, text, "first"), (2, edited(text, 0, 1), "second")]).select("source", "*")

@@ -17,17 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
+from tillscore.llm.bloom import BloomFilter, filter_by
 from tillscore.llm.columns import ascii_lower, indexes, text_key, text_or_empty, whole_row
-from tillscore.operators.joins import broadcast_budget, broadcast_if_small, lookup
+from tillscore.operators.joins import lookup
 from tillscore.sources.scratch import materialize, temporary_tables
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Texts are shingled in blocks of this many words, so that no row per shingle holds a long text.
 _BLOCK_WORDS = 256
-# The Bloom filter is a table of 64-bit slots. A shingle sets a few bits of one, and a broadcast row takes these bytes.
-_SLOTS_PER_SHINGLE = 2
-_BITS_PER_SHINGLE = 4
-_SLOT_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -90,8 +87,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     """The rows, with all their columns, in which ``contamination`` finds no hit."""
     with temporary_tables(docs.sparkSession) as keep:
         contaminated = keep(_occurrences(docs, _windows(benchmark, overlap), overlap).select("document").distinct())
-    keyed = docs.select(whole_row(), _document())
-    return keyed.join(broadcast_if_small(contaminated), "document", "anti").select("row.*")
+    return filter_by(docs.select(whole_row(), _document()), contaminated, "anti").select("row.*")
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -112,7 +108,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataF
     shingles = _shingles(distinct, widths, overlap).where(F.col("width") == width)
     shingles = materialize(shingles.selectExpr("window", "n_words AS length", "position AS offset", "shingle"))
 
-    in_corpus = _probably_among(_shingles(docs.select(_document(), "text"), widths, overlap), shingles)
+    in_corpus = _shingles(docs.select(_document(), "text"), widths, overlap)
+    in_corpus = BloomFilter.of(shingles, ["shingle"]).passing(in_corpus)
     context = F.slice("block", F.col("position") % _BLOCK_WORDS + 1, overlap.context_words).alias("context")
     matches = materialize(in_corpus.select("document", "n_words", "position", "shingle", context))
 
@@ -150,19 +147,6 @@ def _holds_window(overlap: Overlap) -> Column:
     return F.size(shared) >= required
 
 
-def _probably_among(rows: DataFrame, shingles: DataFrame) -> DataFrame:
-    """All rows whose ``shingle`` is among the stored ones, and a few others.
-
-    The Bloom filter never outgrows the broadcast budget; a benchmark too large for it lets more of the others pass.
-    """
-    room = broadcast_budget(rows.sparkSession) // _SLOT_BYTES
-    slots = max(min(_SLOTS_PER_SHINGLE * shingles.count(), room), 1)
-    slot = F.pmod(F.shiftright("shingle", 6 * _BITS_PER_SHINGLE), F.lit(slots))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {6 * n}) & 63))" for n in range(_BITS_PER_SHINGLE)))
-    bloom = F.broadcast(shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits")))
-    return rows.join(bloom, (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
-
-
 def _document() -> Column:
     return F.struct("doc_id", text_key()).alias("document")
 

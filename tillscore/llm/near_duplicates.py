@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.llm import shingle_sets
+from tillscore.llm.bloom import filter_by
 from tillscore.llm.columns import indexes
 from tillscore.llm.components import LINKS, connected_components
 from tillscore.llm.shingle_sets import MINWISE_HASHES, SKETCHES, TOKEN_BYTES, TOKENS
@@ -101,8 +102,8 @@ def without_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) ->
     by_id = near_duplicate_classes(docs, join).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    single = docs.join(broadcast_if_small(special.select("doc_id")), "doc_id", "anti")
-    repeated = docs.join(broadcast_if_small(special.where("kept").select("doc_id")), "doc_id", "semi")
+    single = filter_by(docs, special.select("doc_id"), "anti")
+    repeated = filter_by(docs, special.where("kept").select("doc_id"), "semi")
     return single.union(repeated.dropDuplicates(["doc_id"])).to(docs.schema)
 
 
@@ -111,8 +112,7 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFram
     groups = leaves if crowds is None else leaves.unionByName(_random_blocks(crowds, join))
     suspects = _suspects(groups.withColumn("label", F.col("doc_id")), join)
     wanted = suspects.select("doc_id") if crowds is None else suspects.select("doc_id").union(crowds.select("doc_id"))
-    wanted = broadcast_if_small(materialize_narrow(wanted.distinct()))
-    texts = materialize(texts.join(wanted, "doc_id", "semi").distinct())
+    texts = materialize(filter_by(texts, materialize_narrow(wanted.distinct()), "semi").distinct())
     components = connected_components(_confirm(suspects, texts, join))
     return components if crowds is None else _with_stragglers(components, crowds, texts, join)
 
