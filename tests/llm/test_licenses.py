@@ -77,3 +77,44 @@ def test_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="marks"):
         scan_licenses(documents(spark, rows), [Template("x", "one two", "three")])
+
+
+def test_a_respelled_word_does_not_hide_a_licence(spark):
+    # The misspellings are made up for the test.
+    edits = [
+        ("MIT", "sublicense", "sub license"),
+        ("MIT", "sublicense", "sub-license"),
+        ("MIT", "sublicense", "sublicence"),
+        ("ISC", "fee", "charge"),
+        ("BSD-2-Clause", "Redistributions", "Redistribution"),
+        ("BSD-3-Clause", "Redistributions", "Redistribution"),
+        ("Unlicense", "unencumbered", "unincumbered"),
+        ("MPL-2.0", "Mozilla", "Mozila"),
+        ("LGPL-2.1", "GNU ", ""),
+    ]
+    texts = {each.license: each.text for each in reversed(standard_templates())}
+    rows = [(n, texts[name].replace(old, new)) for n, (name, old, new) in enumerate(edits)]
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "license", "coverage > 0.9 AND coverage < 1")
+    assert_same_rows(found, [(n, name, True) for n, (name, _, _) in enumerate(edits)])
+
+
+@pytest.mark.parametrize("min_coverage", [0.3, 0.7, 0.8, 1.0])
+def test_coverage_alone_decides_whichever_words_are_missing(spark, min_coverage):
+    words = prose(0, 10).split()
+    kept = [chosen for size in range(11) for chosen in combinations(words, size)]
+    docs = documents(spark, [(n, " ".join(chosen)) for n, chosen in enumerate(kept)])
+    found = scan_licenses(docs, [Template("x", " ".join(words), "")], min_coverage).select("doc_id", "coverage")
+    shares = [len(chosen) / 10 for chosen in kept]
+    assert_same_rows(found, [(n, share if share >= min_coverage else 0.0) for n, share in enumerate(shares)])
+
+
+def test_insertions_may_lie_anywhere_within_twice_the_length(spark):
+    words = prose(0, 20).split()
+    rows = [(n, " ".join([prose(1, 30), *words[:n], prose(2, 20), *words[n:], prose(3, 30)])) for n in range(20)]
+    found = scan_licenses(documents(spark, rows), [Template("x", " ".join(words), "")])
+    assert_same_rows(found.selectExpr("license", "size(matches)"), [("x", 1)] * 20)
+
+
+def test_another_version_is_not_taken_for_a_known_one(spark):
+    texts = ["Licensed under the Apache License, Version 1.0.", "under the GNU General Public License, version 1"]
+    assert [row.license for row in scan_licenses(documents(spark, enumerate(texts))).collect()] == [None, None]

@@ -5,11 +5,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. A match must include every word of ``marks``, which tell it from similar ones."""
+    """One wording of a licence. A match must include every word of ``marks``.
+
+    Marks are only for the words that tell it from another licence, version or variant that is worded alike.
+    """
 
     license: str
     text: str
-    marks: str
+    marks: str = ""
 
 
 # The standard texts and file headers, as their stewards publish them.
@@ -35,9 +38,9 @@ _GNU = """is free software: you can redistribute it and/or modify it under the t
 Free Software Foundation, either version {version} of the License"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# The GNU licences: short name, full name, the word that sets the name apart, and versions.
+# The GNU licences: short name, full name, the word that sets a variant apart, and versions.
 _GNU_FAMILIES = (
-    ("GPL", "GNU General Public License", "general", ("2", "3")),
+    ("GPL", "GNU General Public License", "", ("2", "3")),
     ("LGPL", "GNU Lesser General Public License", "lesser", ("2.1", "3")),
     ("AGPL", "GNU Affero General Public License", "affero", ("3",)),
 )
@@ -50,26 +53,26 @@ _COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 def standard_templates() -> list[Template]:
     """Templates named by SPDX identifier, and one for the notice that grants nothing."""
     templates = [
-        Template("MIT", _MIT, "sublicense"),
-        Template("MIT", "under the MIT License", "MIT License"),
-        Template("ISC", _ISC, "fee"),
-        Template("BSD-2-Clause", _BSD, "redistributions"),
-        Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "redistributions endorse"),
+        Template("MIT", _MIT),
+        Template("MIT", "under the MIT License", "MIT"),
+        Template("ISC", _ISC),
+        Template("BSD-2-Clause", _BSD),
+        Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
         Template("Apache-2.0", _APACHE, "Apache 2"),
         Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
-        Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
-        Template("Unlicense", _UNLICENSE, "unencumbered"),
+        Template("MPL-2.0", _MOZILLA, "2"),
+        Template("Unlicense", _UNLICENSE),
         Template("CC0-1.0", "CC0 1.0", "CC0"),
-        Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "rights reserved"),
+        Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ]
     for short, name, mark, versions in _GNU_FAMILIES:
         for version in versions:
             for text in (_GNU.format(name=name, version=version), f"under the {name}, version {version}"):
-                templates.append(Template(f"{short}-{float(version)}", text, f"GNU {mark} {version}"))
+                templates.append(Template(f"{short}-{float(version)}", text, f"{mark} {version}"))
     for combination in _COMBINATIONS:
         spelled_out = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
         for version in _COMMONS_VERSIONS:
-            for text in (f"CC {combination} {version}", f"Creative Commons {spelled_out} {version}"):
-                templates.append(Template(f"CC-{combination}-{version}", text, text))
+            for name, marks in (("CC", f"{combination} {version}"), ("Creative Commons", f"{spelled_out} {version}")):
+                templates.append(Template(f"CC-{combination}-{version}", f"{name} {marks}", marks))
     names = dict.fromkeys(template.license for template in templates)
-    return templates + [Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}") for name in names]
+    return templates + [Template(name, f"SPDX-License-Identifier: {name}", name) for name in names]

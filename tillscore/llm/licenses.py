@@ -1,19 +1,23 @@
 """Finding licence texts and notices in documents by patience alignment.
 
-Spark picks, for each document, the templates whose marks it holds; only those pairs are aligned. The alignment
-anchors on words that occur once in both text and template, keeps the longest chain of anchors that is in order on
-both sides, and treats each gap between anchors the same way. Coverage is the share of the template's words aligned.
+A match may miss only so many of a template's words, so of any one more than that it holds at least one. The rarest
+are taken as probes. Spark picks, for each document, the templates of which it holds a probe and enough words in all,
+and those pairs are aligned around the probes. Both tests follow from the coverage asked for and lose no match.
+
+The alignment anchors on words that occur once in both text and template, keeps the longest chain of anchors that is in
+order on both sides, and treats each gap between anchors the same way. Coverage is the share of the template's words
+aligned.
 """
 
 import json
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscore.functions.barrier import computed_once
@@ -22,12 +26,16 @@ from tillscore.llm.license_templates import Template, standard_templates
 
 _WORD = r"[\p{L}\p{N}]+"
 _MATCHES = "array<struct<license: string, coverage: double, aligned_words: int, start: int, end: int>>"
+_SCREENS = "array<struct<words: array<string>, marks: array<string>, probes: array<string>, needed: int>>"
 
 
 class _Wording(NamedTuple):
     license: str
     words: list[str]
     marks: set[str]
+    counts: Counter[str]
+    needed: int
+    probes: list[int]
 
 
 class _Match(NamedTuple):
@@ -42,33 +50,32 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     """One row per row of ``docs``: doc_id, the ``license`` and ``coverage`` of the best match, and all ``matches``.
 
     A template, by default one of ``standard_templates``, matches a stretch of up to twice its length in which its
-    marks and ``min_coverage`` of its words are aligned. Case and punctuation do not matter. More aligned words make
-    a better match; ties go to higher coverage, then to the earlier place and the earlier template. Of overlapping
+    marks, if any, and ``min_coverage`` of its words are aligned. Case and punctuation do not matter. More aligned words
+    make a better match; ties go to higher coverage, then to the earlier place and the earlier template. Of overlapping
     matches the best is kept. They are listed best first, with character offsets from 0, ends excluded.
 
     Whole texts are scanned. Without a match, as for null and empty texts, the licence is null and the coverage 0.
     Repeated rows and rows without an id are scanned like any other, and other columns are ignored.
     """
     templates = standard_templates() if templates is None else templates
-    wordings = [_Wording(each.license, _words(each.text), set(_words(each.marks))) for each in templates]
-    if not all(wording.marks and wording.marks <= set(wording.words) for wording in wordings):
-        raise ValueError("Every template needs at least one mark, and its marks must be words of its text")
+    if not 0 < min_coverage <= 1:
+        raise ValueError("min_coverage must be above 0 and at most 1")
+    frequency = Counter(word for each in templates for word in _words(each.text))
+    wordings = [_wording(each, frequency, min_coverage) for each in templates]
 
     @F.arrow_udf(_MATCHES)
     def align(texts: pa.Array, candidates: pa.Array) -> pa.Array:
         kinds = pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int32()
         found = [
-            _best_matches(text.as_py(), [wordings[number] for number in numbers], min_coverage) if numbers else []
+            _best_matches(text.as_py(), [wordings[number] for number in numbers]) if numbers else []
             for text, numbers in zip(texts, candidates.to_pylist())
         ]
         return pa.array(found, pa.list_(pa.struct(zip(_Match._fields, kinds))))
 
-    marks = F.from_json(F.lit(json.dumps([sorted(wording.marks) for wording in wordings])), "array<array<string>>")
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
-    held = computed_once(F.array_intersect(words, F.array_distinct(F.flatten(marks)))).alias("held")
-    candidates = F.filter(
-        indexes(F.size(marks)), lambda number: F.forall(marks[number], lambda mark: F.array_contains("held", mark))
-    )
+    vocabulary = F.from_json(F.lit(json.dumps(list(frequency))), "array<string>")
+    held = computed_once(F.array_intersect(words, vocabulary)).alias("held")
+    candidates = _candidates(F.col("held"), wordings)
     screened = docs.select("doc_id", "text", held).select("*", computed_once(candidates).alias("candidates"))
     matches = align(F.when(F.size("candidates") > 0, F.col("text")), "candidates")
     best = F.get("matches", 0)
@@ -118,10 +125,44 @@ def _words(text: str) -> list[str]:
     return [word.lower() for word in regex.findall(_WORD, text)]
 
 
-def _best_matches(text: str, wordings: list[_Wording], min_coverage: float) -> list[_Match]:
+def _wording(template: Template, frequency: Counter[str], min_coverage: float) -> _Wording:
+    """A template's words, how many of them a match needs, and the positions of its probes.
+
+    Rarity is judged among the templates, and then by length. It changes the cost but not what is found.
+    """
+    words, marks = _words(template.text), set(_words(template.marks))
+    if not words or not marks <= set(words):
+        raise ValueError("Every template needs at least one word, and its marks must be words of its text")
+    needed = next(count for count in range(1, len(words) + 1) if count / len(words) >= min_coverage)
+    rarest_first = sorted(range(len(words)), key=lambda at: (frequency[words[at]], -len(words[at])))
+    return _Wording(template.license, words, marks, Counter(words), needed, rarest_first[: len(words) - needed + 1])
+
+
+def _candidates(held: Column, wordings: list[_Wording]) -> Column:
+    """The numbers of the templates that a document with the ``held`` words can match."""
+    listed = [
+        dict(words=words, marks=sorted(marks), probes=[words[at] for at in probes], needed=needed)
+        for _, words, marks, _, needed, probes in wordings
+    ]
+    screens = F.from_json(F.lit(json.dumps(listed)), _SCREENS)
+
+    def is_held(word: Column) -> Column:
+        return F.array_contains(held, word)
+
+    def can_match(number: Column) -> Column:
+        screen = screens[number]
+        has_enough = F.size(F.filter(screen.words, is_held)) >= screen.needed
+        return F.arrays_overlap(screen.probes, held) & F.forall(screen.marks, is_held) & has_enough
+
+    return F.filter(indexes(F.size(screens)), can_match)
+
+
+def _best_matches(text: str, wordings: list[_Wording]) -> list[_Match]:
     tokens = list(regex.finditer(_WORD, text))
-    words = [token[0].lower() for token in tokens]
-    found = [match for wording in wordings for match in _matches(words, wording, min_coverage)]
+    words, places = [token[0].lower() for token in tokens], defaultdict(list)
+    for at, word in enumerate(words):
+        places[word].append(at)
+    found = [match for wording in wordings for match in _matches(words, places, wording)]
     taken, best = set(), []
     for match in sorted(found, key=lambda match: (-match.aligned_words, -match.coverage, match.end, -match.start)):
         if taken.isdisjoint(span := range(match.start, match.end)):
@@ -130,14 +171,30 @@ def _best_matches(text: str, wordings: list[_Wording], min_coverage: float) -> l
     return best
 
 
-def _matches(words: list[str], wording: _Wording, min_coverage: float) -> Iterator[_Match]:
-    """Align around each occurrence of one mark: exactly where the template would lie, and with room for insertions."""
-    length, mark = len(wording.words), max(sorted(wording.marks), key=len)
-    offset = wording.words.index(mark)
-    for origin in (at - offset for at, word in enumerate(words) if word == mark):
+def _matches(words: list[str], places: dict[str, list[int]], wording: _Wording) -> Iterator[_Match]:
+    """Align around each occurrence of a probe: exactly where the template would lie, and with room for insertions.
+
+    Insertions that lie mostly on one side can exceed that room. Such a match still opens with one of the template's
+    first words, as many as there are probes, so where nothing was found the longest stretch from each is tried too.
+    """
+    length, covered = len(wording.words), set()
+    for origin in sorted({at - offset for offset in wording.probes for at in places[wording.words[offset]]}):
         for room in (0, length // 2):
-            start = max(origin - room, 0)
-            pairs = patience_alignment(words[start : origin + length + room], wording.words)
-            if len(pairs) / length >= min_coverage and wording.marks <= {wording.words[at] for _, at in pairs}:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                yield _Match(wording.license, len(pairs) / length, len(pairs), first, last + 1)
+            if match := _match_within(words, max(origin - room, 0), origin + length + room, wording):
+                covered.update(range(match.start, match.end))
+                yield match
+    for start in sorted(at for word in set(wording.words[: len(wording.probes)]) for at in places[word]):
+        is_free = covered.isdisjoint(range(start, start + wording.needed))
+        if is_free and (match := _match_within(words, start, start + 2 * length, wording)):
+            yield match
+
+
+def _match_within(words: list[str], start: int, end: int, wording: _Wording) -> _Match | None:
+    stretch = words[start:end]
+    if (wording.counts & Counter(stretch)).total() < wording.needed:
+        return None
+    pairs = patience_alignment(stretch, wording.words)
+    if len(pairs) < wording.needed or not wording.marks <= {wording.words[at] for _, at in pairs}:
+        return None
+    first, last = start + pairs[0][0], start + pairs[-1][0]
+    return _Match(wording.license, len(pairs) / len(wording.words), len(pairs), first, last + 1)
