@@ -118,3 +118,44 @@ def test_insertions_may_lie_anywhere_within_twice_the_length(spark):
 def test_another_version_is_not_taken_for_a_known_one(spark):
     texts = ["Licensed under the Apache License, Version 1.0.", "under the GNU General Public License, version 1"]
     assert [row.license for row in scan_licenses(documents(spark, enumerate(texts))).collect()] == [None, None]
+
+
+def test_a_whole_licence_is_matched_to_its_end_and_told_from_its_opening(spark):
+    grant = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies"""
+    whole = f"""{grant}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+    ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
+    OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
+    header = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+    MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0"""
+    cases = [(whole, "ISC", "text"), (grant, "ISC", "excerpt"), (header, "MPL-2.0", "header")]
+    rows = [(n, f"{text}. {prose(n, 30)}") for n, (text, _, _) in enumerate(cases)]
+    found = scan_licenses(documents(spark, rows)).selectExpr("inline(matches)").drop("aligned_words")
+    assert_same_rows(found, [(name, 1.0, 0, len(text), form) for text, name, form in cases])
+
+
+def test_every_excerpt_is_part_of_a_whole_wording():
+    templates = standard_templates()
+    whole = [each for each in templates if each.form in ("text", "header")]
+    excerpts = {each.license: each.text for each in templates if each.form == "excerpt"}
+    assert {each.license for each in whole} == {*excerpts, "CC0-1.0"} and len(excerpts) == 12
+    for name, text in excerpts.items():
+        assert any(each.license == name and each.text.partition(text)[2] for each in whole)
+
+
+def test_long_licences_are_found_without_the_header_in_their_appendix(spark):
+    texts = {each.license: each.text for each in standard_templates() if each.form == "text"}
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"]
+    terms = [texts[name].partition("END OF TERMS")[0].replace("sublicense", "sub-license") for name in names]
+    found = scan_licenses(documents(spark, enumerate(terms))).orderBy("doc_id").collect()
+    assert [[(each.license, each.form) for each in row.matches] for row in found] == [[(n, "text")] for n in names]
+    assert all(row.matches[0].end - row.matches[0].start > 0.98 * len(terms[row.doc_id]) for row in found)
+
+
+def test_a_shortened_licence_does_not_displace_its_neighbours(spark):
+    texts = {each.license: each.text for each in standard_templates() if each.form == "text"}
+    parts = [texts["Apache-2.0"].partition("END OF TERMS")[0], texts["MIT"], texts["BSD-3-Clause"], texts["ISC"]]
+    (row,) = scan_licenses(documents(spark, [(1, "\n".join(parts))])).collect()
+    assert [each.license for each in row.matches] == ["Apache-2.0", "BSD-3-Clause", "MIT", "ISC"]

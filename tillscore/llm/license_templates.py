@@ -1,6 +1,10 @@
-"""The wording of common licences and of the one-line notices that name them."""
+"""The wording of common licences: whole texts, file headers, their openings, and one-line notices that name them.
+
+The Affero and Creative Commons Attribution licences are known by their headers and notices only.
+"""
 
 from dataclasses import dataclass
+from importlib.resources import files
 
 
 @dataclass(frozen=True)
@@ -8,14 +12,17 @@ class Template:
     """One wording of a licence. A match must include every word of ``marks``.
 
     Marks are only for the words that tell it from another licence, version or variant that is worded alike.
+    ``form`` says what the wording is: a whole "text", a whole file "header", the "excerpt" that opens one of those,
+    or a short "notice".
     """
 
     license: str
     text: str
     marks: str = ""
+    form: str = "notice"
 
 
-# The standard texts and file headers, as their stewards publish them.
+# The openings of the standard texts and file headers, which are often quoted alone.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -38,6 +45,56 @@ _GNU = """is free software: you can redistribute it and/or modify it under the t
 Free Software Foundation, either version {version} of the License"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# What follows each opening, to the end of the text or header.
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_APACHE_REST = """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
+software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+either express or implied. See the License for the specific language governing permissions and limitations under the
+License."""
+_MOZILLA_REST = "http://mozilla.org/MPL/2.0/."
+_GNU_REST = """or (at your option) any later version. This {work} is distributed in the hope that it will be useful, but
+WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+{name} for more details. You should have received a copy of the {name} along with this {work}; if not, {address}"""
+_GNU_BY_POST = "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+_GNU_ONLINE = "see <https://www.gnu.org/licenses/>."
+_UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to <https://unlicense.org/>"""
+
+# The texts of many pages, which are kept in ``license_texts``, and their marks. The Affero licence repeats nearly all
+# of GPL-3.0, but not its preamble's warning that programs are "threatened" by patents.
+_LONG_TEXTS = {
+    "Apache-2.0": "Apache 2",
+    "MPL-2.0": "2",
+    "CC0-1.0": "",
+    "GPL-2.0": "2",
+    "GPL-3.0": "3 threatened",
+    "LGPL-2.1": "lesser 2.1",
+    "LGPL-3.0": "lesser 3",
+}
 # The GNU licences: short name, full name, the word that sets a variant apart, and versions.
 _GNU_FAMILIES = (
     ("GPL", "GNU General Public License", "", ("2", "3")),
@@ -53,22 +110,24 @@ _COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 def standard_templates() -> list[Template]:
     """Templates named by SPDX identifier, and one for the notice that grants nothing."""
     templates = [
-        Template("MIT", _MIT),
+        *_whole_and_excerpt("MIT", "text", _MIT, _MIT_REST),
         Template("MIT", "under the MIT License", "MIT"),
-        Template("ISC", _ISC),
-        Template("BSD-2-Clause", _BSD),
-        Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
-        Template("Apache-2.0", _APACHE, "Apache 2"),
+        *_whole_and_excerpt("ISC", "text", _ISC, _ISC_REST),
+        *_whole_and_excerpt("BSD-2-Clause", "text", _BSD, _BSD_REST),
+        *_whole_and_excerpt("BSD-3-Clause", "text", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_REST, "endorse"),
+        *_whole_and_excerpt("Apache-2.0", "header", _APACHE, _APACHE_REST, "Apache 2"),
         Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
-        Template("MPL-2.0", _MOZILLA, "2"),
-        Template("Unlicense", _UNLICENSE),
+        *_whole_and_excerpt("MPL-2.0", "header", _MOZILLA, _MOZILLA_REST, "2"),
+        *_whole_and_excerpt("Unlicense", "text", _UNLICENSE, _UNLICENSE_REST),
         Template("CC0-1.0", "CC0 1.0", "CC0"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ]
+    for name, marks in _LONG_TEXTS.items():
+        text = (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8")
+        templates.append(Template(name, text, marks, "text"))
     for short, name, mark, versions in _GNU_FAMILIES:
         for version in versions:
-            for text in (_GNU.format(name=name, version=version), f"under the {name}, version {version}"):
-                templates.append(Template(f"{short}-{float(version)}", text, f"{mark} {version}"))
+            templates += _gnu_templates(f"{short}-{float(version)}", name, version, f"{mark} {version}")
     for combination in _COMBINATIONS:
         spelled_out = "-".join(_CONDITIONS[condition] for condition in combination.split("-"))
         for version in _COMMONS_VERSIONS:
@@ -76,3 +135,18 @@ def standard_templates() -> list[Template]:
                 templates.append(Template(f"CC-{combination}-{version}", f"{name} {marks}", marks))
     names = dict.fromkeys(template.license for template in templates)
     return templates + [Template(name, f"SPDX-License-Identifier: {name}", name) for name in names]
+
+
+def _whole_and_excerpt(license: str, form: str, opening: str, rest: str, marks: str = "") -> list[Template]:
+    return [Template(license, f"{opening} {rest}", marks, form), Template(license, opening, marks, "excerpt")]
+
+
+def _gnu_templates(license: str, name: str, version: str, marks: str) -> list[Template]:
+    work = "library" if license == "LGPL-2.1" else "program"
+    opening = _GNU.format(name=name, version=version)
+    rest = _GNU_REST.format(name=name, work=work, address=_GNU_ONLINE if version == "3" else _GNU_BY_POST)
+    return [
+        Template(license, f"This {work} {opening}, {rest}", marks, "header"),
+        Template(license, opening, marks, "excerpt"),
+        Template(license, f"under the {name}, version {version}", marks),
+    ]

@@ -10,9 +10,10 @@ aligned.
 """
 
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,8 +26,9 @@ from tillscore.llm.columns import indexes, text_or_empty
 from tillscore.llm.license_templates import Template, standard_templates
 
 _WORD = r"[\p{L}\p{N}]+"
-_MATCHES = "array<struct<license: string, coverage: double, aligned_words: int, start: int, end: int>>"
-_SCREENS = "array<struct<words: array<string>, marks: array<string>, probes: array<string>, needed: int>>"
+_MATCHES = "array<struct<license: string, coverage: double, aligned_words: int, start: int, end: int, form: string>>"
+_COUNTS = "array<struct<word: string, times: int>>"
+_SCREENS = f"array<struct<counts: {_COUNTS}, marks: array<string>, probes: array<string>, needed: int>>"
 
 
 class _Wording(NamedTuple):
@@ -35,7 +37,9 @@ class _Wording(NamedTuple):
     marks: set[str]
     counts: Counter[str]
     needed: int
-    probes: list[int]
+    probes: dict[str, list[int]]
+    bits: dict[str, int]
+    form: str
 
 
 class _Match(NamedTuple):
@@ -44,6 +48,7 @@ class _Match(NamedTuple):
     aligned_words: int
     start: int
     end: int
+    form: str
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8) -> DataFrame:
@@ -52,7 +57,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     A template, by default one of ``standard_templates``, matches a stretch of up to twice its length in which its
     marks, if any, and ``min_coverage`` of its words are aligned. Case and punctuation do not matter. More aligned words
     make a better match; ties go to higher coverage, then to the earlier place and the earlier template. Of overlapping
-    matches the best is kept. They are listed best first, with character offsets from 0, ends excluded.
+    matches the best is kept. They are listed best first, with character offsets from 0, ends excluded. Each has
+    its template's ``form``, which tells whether its coverage is of a whole text or header, an excerpt or a notice.
 
     Whole texts are scanned. Without a match, as for null and empty texts, the licence is null and the coverage 0.
     Repeated rows and rows without an id are scanned like any other, and other columns are ignored.
@@ -65,7 +71,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     @F.arrow_udf(_MATCHES)
     def align(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-        kinds = pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int32()
+        kinds = pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int32(), pa.string()
         found = [
             _best_matches(text.as_py(), [wordings[number] for number in numbers]) if numbers else []
             for text, numbers in zip(texts, candidates.to_pylist())
@@ -74,9 +80,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
     vocabulary = F.from_json(F.lit(json.dumps(list(frequency))), "array<string>")
-    held = computed_once(F.array_intersect(words, vocabulary)).alias("held")
-    candidates = _candidates(F.col("held"), wordings)
-    screened = docs.select("doc_id", "text", held).select("*", computed_once(candidates).alias("candidates"))
+    held = computed_once(F.array_intersect("words", vocabulary)).alias("held")
+    split = docs.select("doc_id", "text", computed_once(words).alias("words"))
+    counted = split.select("doc_id", "text", F.size("words").alias("size"), held)
+    candidates = _candidates(F.col("held"), F.col("size"), wordings)
+    screened = counted.select("doc_id", "text", computed_once(candidates).alias("candidates"))
     matches = align(F.when(F.size("candidates") > 0, F.col("text")), "candidates")
     best = F.get("matches", 0)
     return screened.select("doc_id", computed_once(matches).alias("matches")).select(
@@ -126,7 +134,7 @@ def _words(text: str) -> list[str]:
 
 
 def _wording(template: Template, frequency: Counter[str], min_coverage: float) -> _Wording:
-    """A template's words, how many of them a match needs, and the positions of its probes.
+    """A template's words, how many a match needs, the positions of its probes, and those of all words as bits.
 
     Rarity is judged among the templates, and then by length. It changes the cost but not what is found.
     """
@@ -135,14 +143,24 @@ def _wording(template: Template, frequency: Counter[str], min_coverage: float) -
         raise ValueError("Every template needs at least one word, and its marks must be words of its text")
     needed = next(count for count in range(1, len(words) + 1) if count / len(words) >= min_coverage)
     rarest_first = sorted(range(len(words)), key=lambda at: (frequency[words[at]], -len(words[at])))
-    return _Wording(template.license, words, marks, Counter(words), needed, rarest_first[: len(words) - needed + 1])
+    probes, bits = {}, dict.fromkeys(words, 0)
+    for at in rarest_first[: len(words) - needed + 1]:
+        probes.setdefault(words[at], []).append(at)
+    for at, word in enumerate(words):
+        bits[word] |= 1 << at
+    return _Wording(template.license, words, marks, Counter(words), needed, probes, bits, template.form)
 
 
-def _candidates(held: Column, wordings: list[_Wording]) -> Column:
-    """The numbers of the templates that a document with the ``held`` words can match."""
+def _candidates(held: Column, size: Column, wordings: list[_Wording]) -> Column:
+    """The numbers of the templates that a document of ``size`` words can match with the ``held`` ones."""
     listed = [
-        dict(words=words, marks=sorted(marks), probes=[words[at] for at in probes], needed=needed)
-        for _, words, marks, _, needed, probes in wordings
+        {
+            "counts": [{"word": word, "times": times} for word, times in wording.counts.items()],
+            "marks": sorted(wording.marks),
+            "probes": list(wording.probes),
+            "needed": wording.needed,
+        }
+        for wording in wordings
     ]
     screens = F.from_json(F.lit(json.dumps(listed)), _SCREENS)
 
@@ -151,50 +169,102 @@ def _candidates(held: Column, wordings: list[_Wording]) -> Column:
 
     def can_match(number: Column) -> Column:
         screen = screens[number]
-        has_enough = F.size(F.filter(screen.words, is_held)) >= screen.needed
-        return F.arrays_overlap(screen.probes, held) & F.forall(screen.marks, is_held) & has_enough
+        has_clues = F.arrays_overlap(screen.probes, held) & F.forall(screen.marks, is_held)
+        counts = F.filter(screen.counts, lambda each: is_held(each.word))
+        shared = F.aggregate(counts, F.lit(0), lambda total, each: total + each.times)
+        return (size >= screen.needed) & has_clues & (shared >= screen.needed)
 
     return F.filter(indexes(F.size(screens)), can_match)
 
 
 def _best_matches(text: str, wordings: list[_Wording]) -> list[_Match]:
     tokens = list(regex.finditer(_WORD, text))
-    words, places = [token[0].lower() for token in tokens], defaultdict(list)
-    for at, word in enumerate(words):
-        places[word].append(at)
-    found = [match for wording in wordings for match in _matches(words, places, wording)]
+    words = [token[0].lower() for token in tokens]
+    found = [match for each in wordings for region in _regions(words, each) for match in _matches(words, region, each)]
     taken, best = set(), []
-    for match in sorted(found, key=lambda match: (-match.aligned_words, -match.coverage, match.end, -match.start)):
+    for match in sorted(found, key=_rank):
         if taken.isdisjoint(span := range(match.start, match.end)):
             taken.update(span)
             best.append(match._replace(start=tokens[match.start].start(), end=tokens[match.end - 1].end()))
     return best
 
 
-def _matches(words: list[str], places: dict[str, list[int]], wording: _Wording) -> Iterator[_Match]:
-    """Align around each occurrence of a probe: exactly where the template would lie, and with room for insertions.
-
-    Insertions that lie mostly on one side can exceed that room. Such a match still opens with one of the template's
-    first words, as many as there are probes, so where nothing was found the longest stretch from each is tried too.
+def _rank(match: _Match) -> tuple:
+    return -match.aligned_words, -match.coverage, match.end, -match.start
+
+
+def _most_alignable(stretch: list[str], wording: _Wording) -> int:
+    """The length of the longest common subsequence, which no alignment exceeds, by the bit-parallel method."""
+    unmatched = everything = (1 << len(wording.words)) - 1
+    for bits in filter(None, map(wording.bits.get, stretch)):
+        met = unmatched & bits
+        unmatched = (unmatched + met) | (unmatched - met)
+    return len(wording.words) - (unmatched & everything).bit_count()
+
+
+def _regions(words: list[str], wording: _Wording) -> list[range]:
+    """The parts of a text outside which no match lies. A stretch gains at most one alignable word per step it moves."""
+    regions, start, longest = [], 0, 2 * len(wording.words)
+    while start + wording.needed <= len(words):
+        step = wording.needed - _most_alignable(words[start : start + longest], wording)
+        if step <= 0:
+            step = wording.needed
+            first = regions.pop().start if regions and start < regions[-1].stop else start
+            regions.append(range(first, min(start + step + longest, len(words))))
+        start += step
+    return regions
+
+
+def _matches(words: list[str], region: range, wording: _Wording) -> Iterator[_Match]:
+    """A template's matches in a region. Each attempt keeps to the gap that the earlier matches leave around it."""
+    edges, tried = [region.start, region.stop], set()
+    for at, stretches in _attempts(words, region, wording):
+        # The edges open and close the gaps in turn.
+        if (gap := bisect_right(edges, at)) % 2:
+            untried = {(max(start, edges[gap - 1]), min(end, edges[gap])) for start, end in stretches} - tried
+            tried |= untried
+            if found := [match for start, end in untried if (match := _match_within(words, start, end, wording))]:
+                best = min(found, key=_rank)
+                edges[gap:gap] = best.start, best.end
+                yield best
+
+
+def _attempts(words: list[str], region: range, wording: _Wording) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Places, with the stretches to align around each: where the template would lie, and with room for insertions.
+
+    Probes come first, beginning with those that most agree on where that is. Insertions that lie mostly on one side
+    can exceed the room. Such a match still opens with one of the template's first words, one more than it may miss,
+    so the longest stretch from each of those follows.
     """
-    length, covered = len(wording.words), set()
-    for origin in sorted({at - offset for offset in wording.probes for at in places[wording.words[offset]]}):
-        for room in (0, length // 2):
-            if match := _match_within(words, max(origin - room, 0), origin + length + room, wording):
-                covered.update(range(match.start, match.end))
-                yield match
-    for start in sorted(at for word in set(wording.words[: len(wording.probes)]) for at in places[word]):
-        is_free = covered.isdisjoint(range(start, start + wording.needed))
-        if is_free and (match := _match_within(words, start, start + 2 * length, wording)):
-            yield match
+    length = len(wording.words)
+    origins = [(at, at - offset) for at in region for offset in wording.probes.get(words[at], ())]
+    votes = Counter(origin for _, origin in origins)
+    for at, origin in sorted(origins, key=lambda pair: -votes[pair[1]]):
+        yield at, [(origin - room, origin + length + room) for room in (0, length // 2)]
+    openings = set(wording.words[: length - wording.needed + 1])
+    yield from ((at, [(at, at + 2 * length)]) for at in region if words[at] in openings)
 
 
 def _match_within(words: list[str], start: int, end: int, wording: _Wording) -> _Match | None:
     stretch = words[start:end]
-    if (wording.counts & Counter(stretch)).total() < wording.needed:
-        return None
-    pairs = patience_alignment(stretch, wording.words)
-    if len(pairs) < wording.needed or not wording.marks <= {wording.words[at] for _, at in pairs}:
+    if not wording.marks.issubset(stretch) or (wording.counts & Counter(stretch)).total() < wording.needed:
         return None
-    first, last = start + pairs[0][0], start + pairs[-1][0]
-    return _Match(wording.license, len(pairs) / len(wording.words), len(pairs), first, last + 1)
+    aligned = patience_alignment(stretch, wording.words)
+    for pairs in (_without_stray_ends(aligned), aligned):
+        if len(pairs) >= wording.needed and wording.marks <= {wording.words[at] for _, at in pairs}:
+            first, last = start + pairs[0][0], start + pairs[-1][0]
+            return _Match(wording.license, len(pairs) / len(wording.words), len(pairs), first, last + 1, wording.form)
+    return None
+
+
+def _without_stray_ends(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """An alignment without ends in which more words differ than agree.
+
+    Where a licence lacks its start or end, common words of the text beside it align by chance, and the match would
+    reach into a neighbouring licence and displace it.
+    """
+    for _ in range(2):
+        skipped = ((abs(b[0] - a[0]) - 1, abs(b[1] - a[1]) - 1) for a, b in pairwise(pairs))
+        scores = list(accumulate((1 - max(gap) * all(gap) for gap in skipped), initial=0))[::-1]
+        pairs = pairs[::-1][scores.index(max(scores)) :]
+    return pairs
