@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a passage of 50 words or more only in the first document that has it; drop documents cut to nothing."""
+    """Leave a passage of 50 words or more only where it first occurs; drop documents cut to nothing."""
     return without_repeated_passages(docs)
 
 

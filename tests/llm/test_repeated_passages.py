@@ -13,11 +13,11 @@ from tillscore.session import session_settings
 
 
 def assert_equals_brute_force(result, rows, min_words):
-    first_document, removed = {}, {}
+    first_place, removed = {}, {}
     for doc_id, text in sorted(rows):
         words, removed[doc_id] = words_of(text), set()
         for start in range(len(words) - min_words + 1):
-            if first_document.setdefault(" ".join(words[start : start + min_words]), doc_id) < doc_id:
+            if first_place.setdefault(" ".join(words[start : start + min_words]), (doc_id, start)) < (doc_id, start):
                 removed[doc_id].update(range(start, start + min_words))
     found, texts = result.collect(), dict(rows)
     assert len(found) == len(rows) and any(removed.values())
@@ -52,14 +52,35 @@ def test_a_passage_in_most_documents_and_a_very_long_text(spark):
 def test_odd_rows_and_the_documents_that_are_left(spark):
     fifty = prose(0, 50)
     almost, twice, respaced = fifty.rpartition(" ")[0], f"{fifty} {fifty}", fifty.replace(" ", "\t ")
-    untouched = [(1, twice), (1, twice), (None, fifty), (4, f" {almost}\n"), (5, None), (6, "")]
+    untouched = [(None, fifty), (4, f" {almost}\n"), (5, None), (6, "")]
     rows = [*untouched, (2, f"Start\n{respaced}  end."), (3, fifty), (7, f"é {fifty}"), (7, "other")]
+    rows += [(1, twice), (1, twice)]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     left = without_repeated_passages(docs)
-    expected = documents(spark, [*untouched, (2, "Start\nend."), (7, "é"), (7, "other")])
+    expected = documents(spark, [*untouched, (1, fifty), (1, fifty), (2, "Start\nend."), (7, "é"), (7, "other")])
     assert left.dtypes == docs.dtypes
     assert_same_rows(left, expected.withColumn("n_chars", F.length("text")))
 
 
+def test_passages_that_repeat_inside_one_document(spark):
+    own, shared, short = prose("own", 50), prose("shared", 70), prose("short", 49)
+    rows = [
+        (1, f"{own} {prose(1, 9)} {own}"),
+        (2, f"{prose(2, 30)} {shared} {prose(3, 5)} {shared} {shared}"),
+        (3, shared),
+        (4, f"{short} {prose(4, 5)} {short}"),
+        (5, f"{prose(5, 7)} " * 3_000),
+    ]
+    assert_equals_brute_force(cut_repeated_passages(documents(spark, rows)), rows, 50)
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 1_000])
+def test_texts_that_share_an_id_cut_themselves_but_not_each_other(spark, as_if_large, bucket_rows):
+    fifty = prose(0, 50)
+    rows = [(1, f"{fifty} a {fifty}"), (1, f"b {fifty} c {fifty}"), (1, f"d e {fifty}")]
+    left = cut_repeated_passages(documents(spark, rows), Passages(bucket_rows=bucket_rows)).select("text")
+    assert_same_rows(left, [(f"{fifty} a",), (f"b {fifty} c",), (f"d e {fifty}",)])
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []

@@ -73,7 +73,7 @@ FROM payloads
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier document has, and what was cut."""
+    """Every document without the passages of 50 words or more that occur earlier in the corpus, and what was cut."""
     cut = cut_repeated_passages(load_table(spark, data_dir, "documents"))
     return cut.select("doc_id", (F.col("n_removed") > 0).alias("has_repeats"), "n_removed", "spans", "text")
 

@@ -1,12 +1,12 @@
-"""Removing passages that repeat across documents, with a sparse suffix array over words.
+"""Removing passages that repeat within or across documents, with a sparse suffix array over words.
 
 A window is a run of ``min_words`` words. Its minimiser is the place in it where the run of ``seed_words`` words with
 the smallest hash starts. That depends on the window's content alone, so equal windows choose the same place.
 
-1. Only the suffixes at minimisers are kept, and of those only the ones whose seed occurs in two documents.
+1. Only the suffixes at minimisers are kept, and of those only the ones whose seed occurs in two places.
 2. They are bucketed by seed, a frequent seed into several buckets, and sorted by the words that follow.
 3. Neighbours in that order are compared, and their match is extended to the right and to the left. Where it covers
-   a window, the later document's window is a copy.
+   a window, the later one, by document and then by position, is a copy.
 4. The first of each run of equal neighbours may have an equal further away, in another bucket or behind suffixes
    with other words on the left. Those few windows are matched by hash, so no copy is missed.
 
@@ -66,8 +66,9 @@ class Passages:
 def cut_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_removed (words), the removed spans and the ``text`` that is left.
 
-    A word is removed if it lies in a run of ``min_words`` words that a document with a smaller id has too, so the
-    first document with a passage keeps it. Words are separated by ASCII white space and compared by hash, case
+    A word is removed if it lies in a run of ``min_words`` words that also starts earlier in its text or occurs in a
+    document with a smaller id, so a passage stays where it first occurs. The two runs may overlap: of a phrase that
+    is repeated on end, one turn is left. Words are separated by ASCII white space and compared by hash, case
     included. Spans are word positions from 0, ends excluded. A text without spans comes back untouched.
 
     Null and short texts have no spans. Rows without an id take no part and come back as they are. Rows that share an
@@ -102,25 +103,28 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
 
 def _copied_spans(texts: DataFrame, passages: Passages) -> DataFrame:
     suffixes = materialize(texts.mapInArrow(partial(_sparse_suffixes, passages=passages), _SUFFIXES))
-    repeated = _in_several_documents(suffixes, ["seed"], "position", passages)
+    repeated = _in_several_places(suffixes, ["seed"], "position", passages)
     wanted = repeated.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("position", SALT, GROUP_ROWS)).alias("wanted"))
     sharing = join_few(texts, materialize(wanted), _DOCUMENT)
     contexts = sharing.mapInArrow(partial(_contexts, passages=passages), _CONTEXTS)
     suffix_array = contexts.repartition("seed", "bucket").sortWithinPartitions("seed", "after", "before")
     findings = materialize(suffix_array.mapInArrow(partial(_compare_neighbours, passages=passages), _FINDINGS))
 
-    undecided = _in_several_documents(findings.dropna(subset="hash"), ["seed", "hash"], "start", passages)
+    undecided = _in_several_places(findings.dropna(subset="hash"), ["seed", "hash"], "start", passages)
+    first_start = F.min("start").over(Window.partitionBy(*_DOCUMENT, "seed", "hash"))
+    decided = undecided.withColumn("is_copy", (F.col("doc_id") > F.col("first_id")) | (F.col("start") > first_start))
     stretch = [*_DOCUMENT, "start", "end"]
     copies = findings.where(F.col("hash").isNull()).select(*stretch)
-    return _merged(copies.union(undecided.where(F.col("doc_id") > F.col("first_id")).select(*stretch)))
+    return _merged(copies.union(decided.where("is_copy").select(*stretch)))
 
 
-def _in_several_documents(rows: DataFrame, keys: list[str], place: str, passages: Passages) -> DataFrame:
-    """The rows whose key occurs in more than one document, with its number of rows and its first document."""
+def _in_several_places(rows: DataFrame, keys: list[str], place: str, passages: Passages) -> DataFrame:
+    """The rows whose key occurs in more than one document or place, with its number of rows and its first document."""
+    recurs = (F.min("doc_id") < F.max("doc_id")) | (F.min(place) < F.max(place))
     groups = rows.groupBy(*keys).agg(
-        F.count("*").alias(GROUP_ROWS), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+        F.count("*").alias(GROUP_ROWS), F.min("doc_id").alias("first_id"), recurs.alias("recurs")
     )
-    shared = materialize(groups.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    shared = materialize(groups.where("recurs").drop("recurs"))
     return join_groups(rows, shared, keys, ["doc_id", place], rows_per_salt=passages.bucket_rows)
 
 
@@ -217,9 +221,11 @@ def _matched_words(side: np.ndarray) -> np.ndarray:
 
 def _judge_windows(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray, margin: int) -> np.ndarray:
     """Per suffix and number of words that a window starts before it: whether it is a copy, and whether undecided."""
-    doc_id, seed, occurrences, nearest, farthest = (
-        batch[name].to_numpy() for name in ("doc_id", "seed", "occurrences", "nearest", "farthest")
+    doc_id, text, position, seed, occurrences, nearest, farthest = (
+        batch[name].to_numpy() for name in (*_DOCUMENT, "position", "seed", "occurrences", "nearest", "farthest")
     )
+    earliest_first = np.lexsort((position, doc_id))
+    rank = np.argsort(earliest_first)
     same_seed = seed[1:] == seed[:-1]
     met_its_only_partner = (occurrences == 2) & (np.append(same_seed, False) | np.append(False, same_seed))
     copied, undecided = verdicts = np.zeros((2, len(batch), margin + 1), bool)
@@ -229,9 +235,12 @@ def _judge_windows(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray, m
         rows = np.flatnonzero(has_window)
         run_starts = np.flatnonzero(~np.append(False, equals_previous)[rows])
         run_sizes = np.diff(run_starts, append=len(rows))
-        is_copy = doc_id[rows] > np.repeat(np.minimum.reduceat(doc_id[rows], run_starts), run_sizes)
+        first = np.repeat(earliest_first[np.minimum.reduceat(rank[rows], run_starts)], run_sizes)
+        # Another text under the first one's id is not cut by it, but may still repeat itself.
+        is_namesake = (doc_id[rows] == doc_id[first]) & (text[rows] != text[first])
+        is_copy = ~is_namesake & ((doc_id[rows] > doc_id[first]) | (position[rows] > position[first]))
         met_all = (np.repeat(run_sizes, run_sizes) == occurrences[rows]) | met_its_only_partner[rows]
-        copied[rows, reach], undecided[rows, reach] = is_copy, ~is_copy & ~met_all
+        copied[rows, reach], undecided[rows, reach] = is_copy, is_namesake | (~is_copy & ~met_all)
     return verdicts
 
 
