@@ -16,7 +16,7 @@ from tillscore.errors import UnusableDataError
 from tillscore.models.base import training_set
 from tillscore.models.explanations import explain_scores
 from tillscore.models.logistic import LogisticModel, fit_logistic, with_sparse_logistic
-from tillscore.models.trees import BOOSTED, FOREST, EarlyStopped, fit_trees
+from tillscore.models.trees import BOOSTED, FOREST, BatchedForest, EarlyStopped, TreeModel, fit_trees
 from tillscore.models.tuning import Candidate, tune
 from tillscore.operators.preprocessing import Preprocessor
 from tillscore.operators.sparse_preprocessing import SparsePreprocessor
@@ -137,6 +137,23 @@ def test_boosting_stopped_early_is_the_shorter_model(spark, awkward_dir):
     assert_same_rows(EarlyStopped(longer, 3).predict(table), shorter.predict(table), tolerance=1e-15)
 
 
+@pytest.mark.parametrize("depth", [0, 6])
+def test_walking_a_forest_in_batches_gives_the_very_same_probabilities(spark, awkward_dir, depth):
+    table = load_table(spark, awkward_dir, "labeled_features")
+    model = fit_trees(training_set(with_split(table), ["recency", "monetary", "num__amount_sum"]), FOREST, 7, depth)
+    # Half days fall exactly on the thresholds.
+    rows = table.union(table.withColumn("recency", table.recency + 0.5)).drop("monetary")
+    assert_same_rows(BatchedForest(model).predict(rows), model.predict(rows), tolerance=0)
+
+
+def test_tuning_never_walks_the_trees_row_by_row(spark, monkeypatch):
+    table = spark.range(0, 90, 1, 1).selectExpr("id AS customer_id", "id % 2 AS x", "id % 2 AS is_high_risk")
+    monkeypatch.delattr(TreeModel, "predict")
+    grid = [Candidate(family, max_depth=1, trees=trees) for family in (FOREST, BOOSTED) for trees in (1, 2)]
+    families = tune(training_set(with_split(table), ["x"]), grid)
+    assert [trial.fold_aucs for family in families.values() for trial in family.trials] == [[1.0] * 3] * 4
+
+
 def test_every_forest_of_a_grid_gets_a_fit_of_its_own(spark, awkward_dir):
     split = with_split(load_table(spark, awkward_dir, "labeled_features"))
     prepared = training_set(split, ["recency", "monetary", "num__amount_sum"])
