@@ -15,6 +15,7 @@ from tillscore.operators import evaluation
 from tillscore.operators.splits import part_sizes, with_split
 from tillscore.queries.evaluation import ROC_AREAS_SQL, approx_roc_auc
 from tillscore.queries.training import stratified_folds, stratified_split
+from tillscore.session import session_settings
 
 
 @settings(database=None)
@@ -87,3 +88,21 @@ def test_bounds_hold_the_true_area(spark, request, folder):
         else:
             assert low <= exact[key] <= high <= low + 0.002
             assert middle == pytest.approx((low + high) / 2)
+
+
+def test_interleaved_models_are_measured_exactly_with_a_window_over_their_stretches_only(spark, as_if_large, capsys):
+    columns = ["nullif(id % 3, 0) AS model", "abs(hash(id)) % 2 AS is_high_risk", "id % 101 / 101 AS probability"]
+    scored = spark.range(900).selectExpr(*columns)
+    areas = evaluation.area_under_roc(scored, ["model"]).select("model", "roc_auc")
+    areas.explain()
+    assert capsys.readouterr().out.count("Window [") == 1
+    models = scored.fillna(0).toPandas().groupby("model")
+    expected = [(int(key) or None, float(brute_force.auc(own.is_high_risk, own.probability))) for key, own in models]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(areas, expected, tolerance=1e-14)
+
+
+def test_pair_counts_stay_exact_beyond_64_bits(spark):
+    many = 5_000_000_001
+    counts = frame(spark, "probability double, tp long, fp long", [(0.9, many, 1), (0.1, 1, many)])
+    assert evaluation._ranked_totals(counts, []).first().won == 2 * many * many + 2 * many
