@@ -3,17 +3,21 @@
 from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.event_log import rows_scanned, rows_under
 from tests.samples import arrow_table, frame, served
 from tillscore.models.logistic import LogisticModel
-from tillscore.operators.history import apply_deliveries
+from tillscore.operators.history import TransactionHistory, apply_deliveries
+from tillscore.operators.joins import BROADCAST_SETTING
 from tillscore.operators.profiles import customer_profiles
+from tillscore.plans import refresh
 from tillscore.plans.features import run_feature_job
 from tillscore.plans.refresh import CustomerStore
 from tillscore.schema import DELIVERIES, TRANSACTIONS
+from tillscore.session import session_settings
 from tillscore.sources import commits, files
 from tillscore.sources.tables import load_table
 from tillscore.streaming.customers import Rescorer
@@ -48,6 +52,41 @@ def test_a_one_row_delivery_reads_little_of_the_history(spark, tmp_path):
     assert_same_rows(CustomerStore(spark, job.output).profiles(), from_scratch)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_a_broad_delivery_regroups_no_purchases_and_a_small_one_catches_up(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_bytes
+):
+    history, feed = (load_table(spark, awkward_dir, f"{name}_transactions") for name in ("raw", "incoming"))
+    broad, store = feed.where("delivery_id % 5 > 0"), CustomerStore(spark, str(tmp_path), measures=False)
+    store.history.start(history)
+    store.refresh()
+    store.history.merge(broad)
+    with monkeypatch.context() as patch, session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        patch.setattr(refresh, "_RECOUNT_ROWS", 0)
+        store.refresh()
+    assert commits.latest(spark, str(tmp_path / "purchases")).version == 0
+    assert_same_rows(store.profiles(), customer_profiles(apply_deliveries(history, broad)))
+
+    store.history.merge(feed)
+    store.refresh()
+    assert commits.latest(spark, str(tmp_path / "purchases")).version == 2
+    assert_same_rows(store.profiles(), customer_profiles(apply_deliveries(history, feed)))
+
+
+def test_new_ids_outside_the_history_do_not_make_reading_it_a_shuffle(spark, tmp_path, capsys):
+    history = TransactionHistory(spark, str(tmp_path))
+    history.start(spark.range(100).selectExpr("id AS transaction_id", "0 AS amount"))
+    versions = ["timestamp_ntz'2025-01-01' AS received_at", "id AS delivery_id"]
+    history.merge(spark.range(2_000).where("id = 0 OR id > 98").selectExpr("id transaction_id", "1 amount", *versions))
+    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
+        current, lost = history.read(), history.changes(0, 1).where("sign < 0")
+    current.explain()
+    lost.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_same_rows(current, [(number, int(not 0 < number < 99)) for number in range(2_000)])
+    assert_same_rows(lost, [(0, 0, -1), (99, 0, -1)])
+
+
 def test_the_feature_job_scans_the_transactions_twice(spark, awkward_dir, as_if_large, tmp_path):
     transactions = load_table(spark, awkward_dir, "raw_transactions")
     with rows_scanned(spark, tmp_path / "log") as rows:

@@ -55,9 +55,12 @@ class TransactionHistory:
         """The columns of a transaction."""
         return StructType([field for field in self._table.schema() if field.name not in _VERSION])
 
-    def read(self, version: int | None = None, among: KeySet | None = None) -> DataFrame:
-        """The transactions as of a version, by default the latest: all, or those of some ids or customers."""
-        return self._table.read(version, among).drop(*_VERSION)
+    def read(self, version: int | None = None, among: KeySet | None = None, by: str | None = None) -> DataFrame:
+        """The transactions as of a version, by default the latest: all, or those of some ids or customers.
+
+        With the customer column as ``by``, they come from the copy in that order, if there is one.
+        """
+        return self._table.read(version, among, by).drop(*_VERSION)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Make each transaction's newest delivery its only row."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscore.operators.census import FREQ, with_popularity
 from tillscore.operators.joins import lookup
 from tillscore.operators.reshape import stack_levels
 from tillscore.schema import CUSTOMER
@@ -59,6 +60,15 @@ def popularity_sums(purchases: DataFrame, columns: Sequence[str], stored: DataFr
     return terms.groupBy(CUSTOMER).agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
 
 
+def recounted_sums(transactions: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The result of ``popularity_sums``, from all the transactions and the ``popularity`` of their census."""
+    sums = []
+    for name in popularity.drop(FREQ).columns:
+        weight = F.coalesce(F.sum(F.col(f"{name}_{FREQ}").cast(_COUNT)), F.lit(0)).cast(_PRODUCTS)
+        sums += [F.count(name).alias(f"{name}_rows"), weight.alias(f"{name}_weight")]
+    return with_popularity(transactions.dropna(subset=CUSTOMER), popularity).groupBy(CUSTOMER).agg(*sums)
+
+
 def mean_popularity(column: str) -> Column:
     """A profile's ``<column>_mean_freq``, from the columns of ``popularity_sums``."""
     mean = F.try_divide(F.col(f"{column}_weight").cast("double"), f"{column}_rows")

@@ -6,10 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscore.operators.census import FREQ, Census
 from tillscore.operators.history import TransactionHistory
-from tillscore.operators.joins import KeySet
-from tillscore.operators.popularity import ITEM, PURCHASE, items_of, mean_popularity, popularity_sums, purchase_counts
-from tillscore.operators.profiles import POPULARITY_COLUMNS, ProfileSpec, customer_statistics
+from tillscore.operators.joins import KeySet, fits_broadcast
+from tillscore.operators.popularity import (
+    ITEM,
+    PURCHASE,
+    items_of,
+    mean_popularity,
+    popularity_sums,
+    purchase_counts,
+    recounted_sums,
+)
+from tillscore.operators.profiles import (
+    FAVOURITE_COLUMNS,
+    POPULARITY_COLUMNS,
+    ProfileSpec,
+    customer_statistics,
+    with_transaction_features,
+)
 from tillscore.operators.rfm import REQUIRED_COLUMNS, customer_activity, rfm_from_activity, updated_activity
 from tillscore.schema import CUSTOMER, TRANSACTION
 from tillscore.session import concurrently
@@ -20,6 +35,12 @@ from tillscore.sources.versioned import REMOVED, VersionedTable
 # Brings a table from the history version that it reflects to a later one, given the changes between them.
 _Update = Callable[[DataFrame, int, int], None]
 
+# Adjusting a stored purchase count costs several times more than counting a transaction. Popularity is therefore
+# recounted once the changes, or the counts that their items reach, exceed this many rows and their share of all counts.
+_RECOUNT_ROWS = 20_000
+_CHANGED_SHARE = 0.01
+_REACHED_SHARE = 0.25
+
 
 class CustomerStore:
     """A folder with the transaction ``history`` and the per-customer tables derived from it.
@@ -27,6 +48,7 @@ class CustomerStore:
     A derived table is committed under the history version that it reflects. A refresh applies the changes since
     then, so one that was stopped at any point is finished by running it again. It reads only the replaced
     transactions, those of the touched customers, and the stored counts of the touched products and providers.
+    A delivery that reaches a large share of those counts has the popularity recounted from the history instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, profiles: bool = True, measures: bool = True):
@@ -34,6 +56,7 @@ class CustomerStore:
         self.history = TransactionHistory(spark, f"{path}/history", by_customer=True)
         self._activity = VersionedTable(spark, f"{path}/activity", CUSTOMER)
         self._statistics = VersionedTable(spark, f"{path}/statistics", CUSTOMER)
+        self._combinations = VersionedTable(spark, f"{path}/combinations", FREQ)
         self._popularity = VersionedTable(spark, f"{path}/popularity", CUSTOMER)
         self._purchases = VersionedTable(spark, f"{path}/purchases", PURCHASE, lookup_columns=[ITEM])
         self._derived: dict[VersionedTable, tuple[Callable[[int], None], _Update]] = {}
@@ -77,11 +100,11 @@ class CustomerStore:
 
     def _stored_changes(self, after: int, until: int) -> DataFrame:
         changes = self.history.changes(after, until)
-        needed = [name for name in changes.columns if name in (*REQUIRED_COLUMNS, *POPULARITY_COLUMNS, "sign")]
-        return materialize(changes.select(*needed))
+        needed = (*REQUIRED_COLUMNS, *POPULARITY_COLUMNS, *FAVOURITE_COLUMNS, "sign")
+        return materialize(changes.select(*(name for name in changes.columns if name in needed)))
 
     def _build_activity(self, version: int) -> None:
-        self._activity.replace(customer_activity(self.history.read(version)), version)
+        self._activity.replace(customer_activity(self.history.read(version, by=CUSTOMER)), version)
 
     def _update_activity(self, changes: DataFrame, done: int, version: int) -> None:
         """Upsert the changed customers and remove those left without transactions.
@@ -94,34 +117,72 @@ class CustomerStore:
             rows = rows.union(customer_activity(self.history.read(version, KeySet.of(stale, CUSTOMER))))
         self._activity.upsert(rows.withColumn(REMOVED, F.col("transactions") == 0), version)
 
-    def _build_statistics(self, version: int) -> None:
-        self._statistics.replace(customer_statistics(self.history.read(version)), version)
+    def _build_statistics(self, version: int, census: Census | None = None) -> None:
+        transactions = self.history.read(version, by=CUSTOMER)
+        self._statistics.replace(customer_statistics(transactions, census=census or self._census(version)), version)
 
-    def _update_statistics(self, changes: DataFrame, _done: int, version: int) -> None:
+    def _update_statistics(self, changes: DataFrame, done: int, version: int) -> None:
         """Recompute the touched customers from their own transactions, and remove those who have none left."""
-        touched = KeySet.of(changes.dropna(subset=CUSTOMER), CUSTOMER)
-        recomputed = customer_statistics(self.history.read(version, touched)).withColumn(REMOVED, F.lit(False))
-        self._statistics.upsert(touched.values.join(recomputed, CUSTOMER, "left").fillna({REMOVED: True}), version)
+        touched, census = KeySet.of(changes.dropna(subset=CUSTOMER), CUSTOMER), self._census(version, changes, done)
+        if not fits_broadcast(touched.values) and touched.values.count() > _RECOUNT_ROWS:
+            # Picking out their transactions would shuffle the history, which costs more than recomputing everyone.
+            self._build_statistics(version, census)
+            return
+        recomputed = customer_statistics(self.history.read(version, touched), census=census)
+        rows = touched.values.join(recomputed.withColumn(REMOVED, F.lit(False)), CUSTOMER, "left")
+        self._statistics.upsert(rows.fillna({REMOVED: True}), version)
+
+    def _census(self, version: int, changes: DataFrame | None = None, done: int | None = None) -> Census | None:
+        """The combinations of levels that favourites are chosen from, stored to spare each refresh a scan."""
+        if not (columns := [name for name in FAVOURITE_COLUMNS if name in self.history.schema().names]):
+            return None
+        if (counted := self._combinations.version()) != version:
+            if done is not None and counted == done:
+                terms = self._combinations.read().union(with_transaction_features(changes).select(*columns, "sign"))
+            else:
+                terms = with_transaction_features(self.history.read(version)).withColumn(FREQ, F.lit(1))
+            counts = terms.groupBy(*columns).agg(F.sum(FREQ).alias(FREQ))
+            self._combinations.replace(counts.where(F.col(FREQ) > 0), version)
+        combinations = self._combinations.read()
+        return Census(combinations, combinations.select(FREQ).limit(0))
 
     def _build_popularity(self, version: int) -> None:
-        columns = self._popularity_columns()
-        purchases = materialize(purchase_counts(self.history.read(version).withColumn("sign", F.lit(1)), columns))
+        columns, transactions = self._popularity_columns(), self.history.read(version, by=CUSTOMER)
+        purchases = materialize(purchase_counts(transactions.withColumn("sign", F.lit(1)), columns))
         if self._purchases.version() != version:
             self._purchases.replace(purchases.drop("before"), version)
         self._popularity.replace(popularity_sums(purchases, columns), version)
 
     def _update_popularity(self, changes: DataFrame, done: int, version: int) -> None:
-        """Adjust the purchase counts of the touched items, then the sums of everyone who has bought one of them."""
+        """Adjust the purchase counts of the touched items, then the sums of everyone who has bought one of them.
+
+        A recount needs no purchase counts and leaves them as they are; the next small delivery builds them anew.
+        """
+        columns = self._popularity_columns()
+        if (items := self._items_worth_adjusting(changes, columns)) is None:
+            transactions = self.history.read(version, by=CUSTOMER)
+            popularity = Census.take(transactions, [], columns).popularity
+            self._popularity.replace(recounted_sums(transactions, popularity), version)
+            return
         if self._purchases.version() not in (done, version):
             self._build_popularity(version)
             return
-        columns = self._popularity_columns()
-        stored = self._purchases.read(done, KeySet.of(items_of(changes, columns), ITEM))
-        purchases = materialize(purchase_counts(changes, columns, stored))
+        purchases = materialize(purchase_counts(changes, columns, self._purchases.read(done, items)))
         if self._purchases.version() != version:
             self._purchases.upsert(purchases.where("now <> before").withColumn(REMOVED, F.col("now") == 0), version)
         self._popularity.replace(popularity_sums(purchases, columns, self._popularity.read(done)), version)
 
+    def _items_worth_adjusting(self, changes: DataFrame, columns: list[str]) -> KeySet | None:
+        """The items that the changes touch, or None if a recount costs less than adjusting their purchase counts."""
+
+        def is_large(rows: int, share: float) -> bool:
+            return rows > _RECOUNT_ROWS and rows > share * self._purchases.read().count()
+
+        if is_large(changes.count(), _CHANGED_SHARE):
+            return None
+        items = KeySet.of(items_of(changes, columns), ITEM)
+        return None if is_large(self._purchases.read(among=items).count(), _REACHED_SHARE) else items
+
 
 def run_refresh_job(
     spark: SparkSession, deliveries: Source, output: str, transactions: Source | None = None
