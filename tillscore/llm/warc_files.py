@@ -112,11 +112,9 @@ def _read_unsplit(spark: SparkSession, path: str) -> DataFrame:
 
     A scan takes its split size from the session that made it, so the caller's settings need not change.
     """
-    session = spark._jsparkSession.newSession()
-    sizes = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), _UNSPLIT_SIZE)
-    for name, value in (spark.conf.getAll | sizes).items():
-        if session.conf().get(name, None) != value:
-            session.conf().set(name, value)
+    session = spark._jsparkSession.cloneSession()
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf().set(name, _UNSPLIT_SIZE)
     return DataFrame(session.read().option("lineSep", _BLANK_LINE).text(path), spark)
 
 
