@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import frame
 from tillscore.errors import UnusableDataError
-from tillscore.models.base import training_set
+from tillscore.models.base import predict_each, training_set
 from tillscore.models.explanations import explain_scores
 from tillscore.models.logistic import LogisticModel, fit_logistic, with_sparse_logistic
 from tillscore.models.trees import BOOSTED, FOREST, BatchedForest, EarlyStopped, TreeModel, fit_trees
@@ -24,6 +24,7 @@ from tillscore.operators.splits import with_split
 from tillscore.queries import training
 from tillscore.queries.labels import measures_sql
 from tillscore.queries.shared import timed_sql
+from tillscore.sources.scratch import materialize
 from tillscore.sources.tables import load_table
 
 
@@ -154,6 +155,31 @@ def test_tuning_never_walks_the_trees_row_by_row(spark, monkeypatch):
     assert [trial.fold_aucs for family in families.values() for trial in family.trials] == [[1.0] * 3] * 4
 
 
+@pytest.mark.parametrize("family", [FOREST, BOOSTED])
+def test_tuning_sends_each_fold_to_python_once_for_all_candidates(spark, monkeypatch, capsys, family):
+    stored = []
+
+    def record(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("tillscore.models.tuning.materialize", record)
+    columns = ["id AS customer_id", "id % 7 AS x", "id % 11 AS y", "int(id % 7 + id % 3 > id % 11) AS is_high_risk"]
+    split = with_split(spark.range(0, 300, 1, 1).selectExpr(*columns))
+    prepared, sizes = training_set(split, ["x", "y"]), [(3, 2), (2, 1), (1, 2)]
+    trials = tune(prepared, [Candidate(family, trees=trees, max_depth=depth) for trees, depth in sizes])[family].trials
+
+    assert len(stored) == 3
+    for rows in stored:
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    for fold in range(3):
+        models = {number: fit_trees(prepared, family, *size, fold) for number, size in enumerate(sizes)}
+        scored = predict_each(split.where(f"fold = {fold}"), models, "candidate", ["is_high_risk"]).toPandas()
+        expected = [brute_force.auc(each.is_high_risk, each.probability) for _, each in scored.groupby("candidate")]
+        assert [trial.fold_aucs[fold] for trial in trials] == pytest.approx(expected, abs=1e-12)
+
+
 def test_every_forest_of_a_grid_gets_a_fit_of_its_own(spark, awkward_dir):
     split = with_split(load_table(spark, awkward_dir, "labeled_features"))
     prepared = training_set(split, ["recency", "monetary", "num__amount_sum"])
